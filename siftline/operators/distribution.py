@@ -1,28 +1,27 @@
 """Exact medians and quartiles of groups of any size.
 
 Spark's exact ``percentile`` gathers all of a group's values in one task. Here the rows are first reduced
-to a count per distinct value. If even that is too much for one task, the wanted ranks are selected rather
-than sorted for: the value axis is cut into slices, slice totals show which slices hold those ranks, and
-only they are put in order.
+to a count per distinct value. A group that is still too large is narrowed rather than sorted: the value
+axis is cut into slices, and every slice that holds none of the wanted ranks shrinks to a single row. That
+changes no wanted quantile, and leaves few rows to put in order.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftline.operators.joins import attach_statistics, broadcast_if_small, join_null_safe
-from siftline.workspace import Measured, materialize
+from siftline.operators.joins import attach_statistics, lookup_join
+from siftline.workspace import Measured, materialize, measure, store
 
 COLUMN_NAME = "column_name"
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-SLICES_PER_TASK = 16
-MAX_SLICES = 4_096
+# Slices per unit of a value's logarithm, for each step of narrowing. The first step, with slices under 1%
+# wide, is usually the only one; after the last, a slice has room for only a few thousand distinct doubles.
+_RESOLUTIONS = (2**7, 2**19, 2**31, 2**43)
+_WORTH_SHRINKING = 8
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,7 @@ class Distribution:
     def of(cls, frame: DataFrame, column: str, groups: Sequence[str] = ()) -> "Distribution":
         """Count the values of one column, which must be finite numbers or null."""
         counts = frame.groupBy(*groups, F.col(column).alias("value")).agg(F.count("*").alias("weight"))
-        return cls(materialize(counts), tuple(groups))
+        return cls(measure(store(counts, "counts")), tuple(groups))
 
     @classmethod
     def of_columns(cls, frame: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> "Distribution":
@@ -77,32 +76,34 @@ class Distribution:
 
         A quantile is interpolated linearly at position ``p * (n - 1)`` of the sorted values.
         """
-        present = self.counts.where(F.isnotnull("value"))
-        if self.table.tasks == 1:
-            ranked = _accumulate(present, self.groups, "value")
-        else:
-            ranked = self._values_around(present, fractions.values())
+        ranked = _accumulate(self.narrowed(fractions.values()), self.groups, "value")
         quantiles = (_interpolate(fraction).alias(name) for name, fraction in fractions.items())
         return ranked.groupBy(*self.groups).agg(F.max("n").alias("n"), *quantiles)
 
-    def _values_around(self, present: DataFrame, fractions: Iterable[float]) -> DataFrame:
-        """Like ``_accumulate``, but only for the slices of the value axis that hold a wanted rank."""
-        slice_keys = [*self.groups, "_slice"]
-        sliced = _slice_values(present, min(self.table.tasks * SLICES_PER_TASK, MAX_SLICES))
-        totals = sliced.groupBy(*slice_keys).agg(F.sum("weight").alias("weight"))
-        wanted = (
-            _accumulate(totals, self.groups, "_slice")
-            .withColumn("before", F.col("through") - F.col("weight"))
-            .where(reduce(or_, map(_holds_position, fractions)))
-            .select(*slice_keys, "n", "before")
-        )
-        values = (
-            join_null_safe(sliced, broadcast_if_small(materialize(wanted)), slice_keys)
-            .groupBy(*slice_keys, "n", "before", "value")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        in_slice = Window.partitionBy(*slice_keys).orderBy("value")
-        return values.withColumn("through", F.col("before") + F.sum("weight").over(in_slice))
+    def narrowed(self, fractions: Collection[float]) -> DataFrame:
+        """Counts with the same quantiles at ``fractions``, in which no group is too large for one task."""
+        counts = self.counts.where(F.isnotnull("value"))
+        if self.table.tasks == 1:
+            return counts
+
+        keys = [*self.groups, "_slice"]
+        for resolution in _RESOLUTIONS:
+            sliced = counts.withColumn("_slice", F.expr(f"floor(signum(value) * log1p(abs(value)) * {resolution})"))
+            totals = sliced.groupBy(*keys).agg(
+                F.min("value").alias("value"), F.sum("weight").alias("weight"), F.count("*").alias("rows")
+            )
+            slices = materialize(
+                _accumulate(totals, self.groups, "_slice")
+                .where(F.col("rows") >= _WORTH_SHRINKING)
+                .select(*keys, "value", "weight", "rows", _holds_a_position(fractions).alias("wanted"))
+            )
+            marks = slices.derive(slices.frame.select(*keys, "wanted"))
+            kept = lookup_join(sliced, marks, keys).where("wanted IS NOT FALSE")
+            counts = kept.select(*counts.columns).union(slices.frame.where("NOT wanted").select(*counts.columns))
+            if slices.frame.where(f"wanted AND rows > {slices.task_rows}").isEmpty():
+                break
+        # Pooled groups repeat their values, and no slicing parts equal values.
+        return counts.groupBy(*self.groups, "value").agg(F.sum("weight").alias("weight"))
 
 
 def describe(distribution: Distribution) -> DataFrame:
@@ -138,17 +139,10 @@ def _accumulate(counts: DataFrame, groups: Sequence[str], order: str) -> DataFra
     return counts.withColumns({"through": F.sum("weight").over(so_far), "n": F.sum("weight").over(whole)})
 
 
-def _slice_values(counts: DataFrame, slices: int) -> DataFrame:
-    """Add ``_slice``, rising with the value. The cuts are estimates, which affects balance only."""
-    if counts.isEmpty():
-        return counts.withColumn("_slice", F.lit(0.0))
-    slicer = QuantileDiscretizer(numBuckets=slices, relativeError=0.25 / slices, inputCol="value", outputCol="_slice")
-    return slicer.fit(counts).transform(counts).withMetadata("_slice", {})
-
-
-def _holds_position(fraction: float) -> Column:
-    position = f"{fraction}D * (n - 1)"
-    return F.expr(f"through > floor({position}) AND before <= ceil({position})")
+def _holds_a_position(fractions: Collection[float]) -> Column:
+    """Whether an accumulated row covers one of the two ranks that a quantile lies between."""
+    positions = (f"{fraction}D * (n - 1)" for fraction in fractions)
+    return F.expr(" OR ".join(f"(through > floor({at}) AND through - weight <= ceil({at}))" for at in positions))
 
 
 def _interpolate(fraction: float) -> Column:

@@ -1,13 +1,13 @@
 """Enrichment of a table of keys through an unreliable service."""
 
 import asyncio
-import math
 from collections.abc import Awaitable, Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,10 +50,9 @@ class FetchPolicy:
         """The pause doubles with every failed call."""
         return self.first_pause_seconds * 2 ** (attempt - 1)
 
-    def divide_among(self, cores: int) -> tuple[int, int]:
-        """A number of tasks, and of call slots in each, whose product stays within the limit."""
-        slots = math.ceil(self.max_in_flight / cores)
-        return self.max_in_flight // slots, slots
+    def slots_of(self, task: int, tasks: int) -> int:
+        """One task's share of the calls in flight. The shares of all tasks add up to the limit."""
+        return len(range(task % tasks, self.max_in_flight, tasks))
 
 
 def outcome_schema(requests: DataFrame, key: str) -> StructType:
@@ -69,32 +68,29 @@ def fetch_keys(requests: DataFrame, key: str, lookup: Lookup, policy: FetchPolic
     The result is lazy and calls the service whenever it is computed, so store it before using it twice.
     The lookup must be safe to repeat, because Spark reruns the task of a lost executor.
     """
-    tasks, slots = policy.divide_among(requests.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(policy.max_in_flight, requests.sparkSession.sparkContext.defaultParallelism)
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = policy.slots_of(TaskContext.get().partitionId(), tasks)
         with asyncio.Runner() as runner:
             for batch in batches:
                 outcomes = runner.run(_fetch_batch(batch.to_pylist(), lookup, policy, slots))
                 yield pa.RecordBatch.from_struct_array(outcomes).add_column(0, key, batch[key])
 
-    return requests.repartition(tasks).mapInArrow(fetch_partition, outcome_schema(requests, key))
+    return requests.repartition(tasks, key).mapInArrow(fetch_partition, outcome_schema(requests, key))
 
 
 def summarize_outcomes(outcomes: DataFrame) -> DataFrame:
     """One row of counts. ``exhausted`` are the failures that were still retryable at their last call."""
-    return outcomes.agg(*outcome_counts())
-
-
-def outcome_counts() -> list[Column]:
     ok = F.col("ok")
-    return [
+    return outcomes.agg(
         F.count("*").alias("requests"),
         F.count_if(ok).alias("successes"),
         F.count_if(~ok).alias("failures"),
         F.count_if(ok & (F.col("attempts") > 1)).alias("retried_successes"),
         F.count_if(F.col("error").isin(*RETRYABLE)).alias("exhausted"),
         F.coalesce(F.sum("attempts"), F.lit(0)).alias("calls"),
-    ]
+    )
 
 
 def retried_keys(outcomes: DataFrame, key: str) -> DataFrame:

@@ -17,12 +17,6 @@ def require_columns(frame: DataFrame, columns: Iterable[str]) -> None:
         raise InputError(f"Missing columns: {', '.join(missing)}")
 
 
-def require_rows(frame: DataFrame, description: str) -> None:
-    """Fail if ``frame`` is empty."""
-    if frame.isEmpty():
-        raise InputError(f"No {description} in the input")
-
-
 def require_unique(frame: DataFrame, keys: Sequence[str]) -> None:
     """Fail if two rows share their keys, which would multiply rows in a many-to-one join."""
     repeated = frame.groupBy(*keys).count().where(F.col("count") > 1).orderBy(*keys).take(_EXAMPLES)

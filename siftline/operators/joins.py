@@ -19,11 +19,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def broadcast_if_small(table: Measured) -> DataFrame:
-    """The table, marked for broadcast only if its measured size allows it."""
-    return F.broadcast(table.frame) if table.fits_broadcast else table.frame
-
-
 def checked_lookup(lookup: DataFrame, keys: Sequence[str]) -> Measured:
     """Measure a lookup table for ``lookup_join``, refusing one that repeats a key."""
     measured = materialize(lookup)
@@ -78,8 +73,9 @@ def unmatched_keys(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 def repeated_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys on more than one row, with their ``copies`` and how many distinct ``variants`` those are.
 
-    Identical rows are merged first, so the rows of a hot key are spread by their other columns.
+    Only the keys are shuffled to find the repeats, and only the repeated rows to compare them. Identical rows
+    merge before that shuffle, and the others are spread by all their columns, so a hot key is no hot task.
     """
-    variants = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
-    per_key = variants.groupBy(*keys).agg(F.sum("_copies").alias("copies"), F.count("*").alias("variants"))
-    return per_key.where(F.col("copies") > 1)
+    repeated = frame.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    variants = lookup_join(frame, repeated, keys).where(F.isnotnull("copies")).distinct()
+    return variants.groupBy(*keys, "copies").agg(F.count("*").alias("variants"))

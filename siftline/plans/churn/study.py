@@ -13,7 +13,7 @@ from siftline.plans.churn.schema import CUSTOMER_SCHEMA, KEY, LABELLED_SCHEMA
 from siftline.sources.csv_files import read_csv
 from siftline.sources.metrics import report_metrics
 from siftline.sources.tables import write_parquet
-from siftline.workspace import run_together, scratch_folder
+from siftline.workspace import run_together, store
 
 METRICS_SCHEMA = (
     "customers bigint, churn_rate double, t_statistic double, t_pvalue double, "
@@ -34,8 +34,7 @@ def run_churn_study(spark: SparkSession, source: str, output: str) -> StudyResul
     between leavers and stayers, whether the contract is independent of leaving, and the held-out AUC.
     """
     # The study passes over its input many times, each time for a few columns, so the text is parsed once.
-    parsed = read_csv(spark, source, LABELLED_SCHEMA)
-    subscribers = write_parquet(parsed, f"{scratch_folder(spark, 'churn')}/subscribers")
+    subscribers = store(read_csv(spark, source, LABELLED_SCHEMA), "subscribers")
 
     def train() -> list:
         experiment = Experiment(subscribers)

@@ -52,7 +52,8 @@ def reconcile_summaries(left: DataFrame, right: DataFrame) -> DataFrame:
         "total": is_close,
         "average": lambda one, other: is_close(round_half_even(one, 6), round_half_even(other, 6)),
     }
-    return reconcile(left.withColumnsRenamed(short_names), right.withColumnsRenamed(short_names), ["event_type"], agreement)
+    left, right = (summary.withColumnsRenamed(short_names) for summary in (left, right))
+    return reconcile(left, right, ["event_type"], agreement)
 
 
 def compare_definitions(events: DataFrame) -> DataFrame:

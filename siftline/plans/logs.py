@@ -16,7 +16,7 @@ from siftline.operators.periods import Periods
 from siftline.operators.ranking import top_rows, with_place
 from siftline.operators.sketches import DEFAULT_RANK_ERROR, approx_quantiles, frequent_keys
 from siftline.sources.csv_files import read_csv
-from siftline.workspace import materialize
+from siftline.workspace import materialize, store
 
 LOG_SCHEMA = "ip string, ts string, method string, path string, status string, bytes string, user_agent string"
 TOP_ADDRESSES = 10
@@ -56,7 +56,7 @@ def build_report(log: DataFrame, top_addresses: int = TOP_ADDRESSES) -> DataFram
 
     The log is read once. Each row has its ``share_pct`` of all requests and its ``place`` in its section.
     """
-    counts = materialize(count_sections(log, [*traffic_sections(), ("ip", null_to_empty("ip"))])).frame
+    counts = store(count_sections(log, [*traffic_sections(), ("ip", null_to_empty("ip"))]), "counts")
     section, requests = F.col("section"), F.col("requests")
     totals = counts.where(section == "status").agg(
         total(requests).alias("all_requests"), total(F.when(is_server_error("label"), requests)).alias("errors")

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from siftline.operators.distribution import Distribution
 from siftline.plans.orders.cleaning import FillPrices, sales_amount
-from siftline.workspace import Measured, materialize
+from siftline.workspace import measure
 
-_MEASURES = {
-    "row_count": "count(1)",
+_CELL_MEASURES = {
     "id_count": "count(order_id)",
     "quantity": "sum(quantity)",
     "priced_rows": "count(_amount)",
@@ -27,18 +26,20 @@ _MEASURES = {
     "unpriced_rows": "count(_units)",
     "unpriced_units": "sum(_units)",
 }
+_MEASURES = ("row_count", *_CELL_MEASURES)
 
 
 def digest_orders(orders: DataFrame, dimensions: Sequence[str], runs: Sequence[str] = ()) -> DataFrame:
     """Digest orders whose prices are not yet filled. Each value of ``runs`` gets a digest of its own."""
-    keys = [*runs, "category"]
+    keys, is_price = [*runs, "category"], F.grouping("unit_price") == 0
     amounts = {"_amount": sales_amount(), "_units": F.expr("IF(unit_price IS NULL, quantity * (1 - discount), NULL)")}
     return (
         orders.withColumns(amounts)
         .groupingSets([[*keys, "unit_price"], [*keys, *dimensions]], *keys, "unit_price", *dimensions)
         .agg(
-            (F.grouping("unit_price") == 0).alias("is_price"),
-            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in _MEASURES.items()),
+            is_price.alias("is_price"),
+            F.count("*").alias("row_count"),
+            *(F.when(~is_price, F.expr(aggregate)).alias(name) for name, aggregate in _CELL_MEASURES.items()),
         )
     )
 
@@ -50,14 +51,14 @@ def merge_digests(digests: DataFrame) -> DataFrame:
 
 
 def price_cells(
-    digest: DataFrame | Measured, fill_rule: Callable[[Distribution], FillPrices], runs: Sequence[str] = ()
+    digest: DataFrame, fill_rule: Callable[[Distribution], FillPrices], runs: Sequence[str] = ()
 ) -> DataFrame:
-    """The digest's cells with prices filled.
+    """The cells of a stored digest, with prices filled.
 
     Each has its keys, ``row_count``, ``id_count`` (rows with an order id), ``quantity``, ``priced_rows``
     (rows with an amount) and ``sales``.
     """
-    digest = materialize(digest)
+    digest = measure(digest)
     price_keys = (*runs, "category")
     counts = digest.frame.where("is_price").selectExpr(*price_keys, "unit_price AS value", "row_count AS weight")
     fill_prices = fill_rule(Distribution(digest.derive(counts), price_keys))

@@ -24,7 +24,7 @@ from siftline.plans.orders.cleaning import FillPrices, monitor_steps, screen_pri
 from siftline.plans.orders.digest import digest_orders, price_cells
 from siftline.plans.orders.schema import read_orders
 from siftline.sources.snapshots import Snapshot, Snapshots
-from siftline.workspace import Measured, materialize
+from siftline.workspace import Measured, materialize, store
 
 PERIOD_DAYS = 30
 BRIEFING_LINES = 3
@@ -75,14 +75,21 @@ class SalesMonitor:
     z_limit: float = DEFAULT_Z_LIMIT
 
     @classmethod
-    def of(cls, raw: DataFrame, breakdowns: Sequence[str] = BREAKDOWNS) -> "SalesMonitor":
+    def of(
+        cls,
+        raw: DataFrame,
+        breakdowns: Sequence[str] = BREAKDOWNS,
+        period_days: int = PERIOD_DAYS,
+        z_limit: float = DEFAULT_Z_LIMIT,
+    ) -> "SalesMonitor":
         """Scan the orders once. Leave out the breakdowns that will not be asked for."""
-        return cls.from_digest(monitor_digest(raw, breakdowns))
+        return cls.from_digest(store(monitor_digest(raw, breakdowns), "digest"), period_days, z_limit)
 
     @classmethod
     def from_digest(
-        cls, digest: DataFrame | Measured, period_days: int = PERIOD_DAYS, z_limit: float = DEFAULT_Z_LIMIT
+        cls, digest: DataFrame, period_days: int = PERIOD_DAYS, z_limit: float = DEFAULT_Z_LIMIT
     ) -> "SalesMonitor":
+        """The monitor of a stored ``monitor_digest``."""
         usable = price_cells(digest, FillPrices.for_monitor).where("order_date IS NOT NULL AND priced_rows > 0")
         return cls(materialize(usable.drop("quantity", "priced_rows")), period_days, z_limit)
 
@@ -199,7 +206,7 @@ def run_sales_monitor(
 
     Fails if the input or one of its columns is missing, or if no usable order is left after cleaning.
     """
-    monitor = SalesMonitor.from_digest(monitor_digest(read_orders(spark, source)), period_days, z_limit)
+    monitor = SalesMonitor.of(read_orders(spark, source), BREAKDOWNS, period_days, z_limit)
     if not monitor.has_orders:
         raise InputError(f"No order in {source} has a valid date, quantity and price")
     return Snapshots(spark, output).add(monitor.tables())

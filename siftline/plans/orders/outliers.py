@@ -83,7 +83,8 @@ def run_approx_price_fill(raw: DataFrame, output: str, rank_error: float = DEFAU
         )
     )
     write_parquet(impute_medians(orders, estimates, ["unit_price"], ["category"]), f"{output}/filled_orders")
-    return estimates.frame.selectExpr("category", "n", "median AS median_price", "IF(n > 0, rows - n, 0) AS filled_rows")
+    filled_rows = "IF(n > 0, rows - n, 0) AS filled_rows"
+    return estimates.frame.selectExpr("category", "n", "median AS median_price", filled_rows)
 
 
 def run_approx_winsorize(raw: DataFrame, output: str, rank_error: float = DEFAULT_RANK_ERROR) -> DataFrame:

@@ -18,7 +18,7 @@ from siftline.plans.orders.cleaning import FillPrices, FullCleaning
 from siftline.plans.orders.schema import NUMBER_COLUMNS, ORDER_COLUMNS, order_text, parse_amounts, parse_orders
 from siftline.sources.metrics import report_metrics
 from siftline.sources.tables import write_parquet
-from siftline.workspace import run_together, scratch_folder
+from siftline.workspace import run_together
 
 ORDER_RULES = (
     Field("order_id", TEXT),
@@ -66,26 +66,27 @@ def unmatched_categories(raw: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def check_order_rules(raw: DataFrame, categories: DataFrame) -> DataFrame:
-    """The raw cells of every order, with its ``errors`` as ``column:code``."""
+def split_by_rules(raw: DataFrame, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The raw cells of the orders that keep every rule, and those of the others with their ``errors``."""
     known = categories.select("category", F.lit(True).alias("in_lookup")).distinct()
-    checked = validation.check_text(lookup_join(raw, known, ["category"]), ORDER_RULES)
-    return checked.select(*ORDER_COLUMNS, validation.error_labels().alias("errors"))
+    checked, valid = validation.check_text(lookup_join(raw, known, ["category"]), ORDER_RULES), validation.is_valid()
+    errors = validation.error_labels().alias("errors")
+    return checked.where(valid).select(*ORDER_COLUMNS), checked.where(~valid).select(*ORDER_COLUMNS, errors)
 
 
 def run_order_quarantine(raw: DataFrame, categories: DataFrame, output: str) -> QuarantineResult:
-    """Write the orders that keep every rule to ``accepted``, and the others with their errors to ``quarantine``."""
-    spark = raw.sparkSession
-    checked = write_parquet(check_order_rules(raw, categories), f"{scratch_folder(spark, 'orders')}/checked")
-    valid = validation.is_valid()
-    return QuarantineResult(
-        *run_together(
-            spark,
-            lambda: write_parquet(checked.where(valid).drop("errors"), f"{output}/accepted"),
-            lambda: write_parquet(checked.where(~valid), f"{output}/quarantine"),
-            lambda: report_metrics(checked.agg(*validation.validity_counts()), output),
-        )
+    """Write the orders that keep every rule to ``accepted``, and the others to ``quarantine``.
+
+    Each table checks the input for itself, which costs less than storing a checked copy for both to read.
+    """
+    valid, invalid = split_by_rules(raw, categories)
+    accepted, quarantine = run_together(
+        raw.sparkSession,
+        lambda: write_parquet(valid, f"{output}/accepted"),
+        lambda: write_parquet(invalid, f"{output}/quarantine"),
     )
+    stored = quarantine.select("errors").union(accepted.select(F.array()))
+    return QuarantineResult(accepted, quarantine, report_metrics(stored.agg(*validation.validity_counts()), output))
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
@@ -117,7 +118,8 @@ def compare_cleanings(raw: DataFrame) -> DataFrame:
         F.avg("sales_amount").alias("average_order"),
     ]
     cleaned = zip(presets, run_together(raw.sparkSession, *presets.values()))
-    return reduce(DataFrame.unionByName, (orders.agg(F.lit(name).alias("preset"), *figures) for name, orders in cleaned))
+    rows = (orders.agg(F.lit(name).alias("preset"), *figures) for name, orders in cleaned)
+    return reduce(DataFrame.unionByName, rows)
 
 
 def disputed_orders(raw: DataFrame) -> DataFrame:

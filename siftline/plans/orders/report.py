@@ -13,7 +13,7 @@ from siftline.plans.orders.cleaning import FillPrices, clean_for_report, report_
 from siftline.plans.orders.digest import digest_orders, merge_digests, price_cells
 from siftline.plans.orders.schema import read_orders
 from siftline.sources.snapshots import RUN, Snapshot, Snapshots, end_of_day_stamp
-from siftline.workspace import Measured, checkpoint, materialize
+from siftline.workspace import materialize, store
 
 TOP_REGIONS = 5
 REPORT_TABLE = "report"
@@ -24,8 +24,8 @@ def report_digest(raw: DataFrame) -> DataFrame:
     return digest_orders(report_steps(screen_prices(raw)), ["region"])
 
 
-def build_report(digest: DataFrame | Measured, top_regions: int = TOP_REGIONS, runs: Sequence[str] = ()) -> DataFrame:
-    """The report as one table with the sections ``total``, ``category`` and ``region``.
+def build_report(digest: DataFrame, top_regions: int = TOP_REGIONS, runs: Sequence[str] = ()) -> DataFrame:
+    """The report of a stored digest, as one table with the sections ``total``, ``category`` and ``region``.
 
     ``orders`` counts all rows in the total, and rows with an order id elsewhere. ``place`` follows the
     unrounded sales; the sales of categories are then rounded to cents and the total quantity truncated.
@@ -39,8 +39,9 @@ def build_report(digest: DataFrame | Measured, top_regions: int = TOP_REGIONS, r
     overall = cells.groupBy(*runs).agg(
         F.lit("total").alias("section"), F.lit("all").alias("label"), total("row_count").alias("orders"), *figures
     )
+    measures = ["id_count", "quantity", "sales", "priced_rows"]
     parts = (
-        cells.unpivot([*runs, "id_count", "quantity", "sales", "priced_rows"], ["category", "region"], "section", "label")
+        cells.unpivot([*runs, *measures], ["category", "region"], "section", "label")
         .where(F.isnotnull("label"))
         .groupBy(*runs, "section", "label")
         .agg(total("id_count").alias("orders"), *figures)
@@ -69,7 +70,7 @@ def month_end_reports(raw: DataFrame, top_regions: int = TOP_REGIONS) -> DataFra
     once; only the digest of each month is repeated for the months after it.
     """
     dated = report_steps(screen_prices(raw)).withColumn("as_of", F.last_day(parse_date("order_date")))
-    monthly = checkpoint(digest_orders(dated, ["region"], runs=["as_of"])).where(F.isnotnull("as_of"))
+    monthly = store(digest_orders(dated, ["region"], runs=["as_of"]), "digest").where(F.isnotnull("as_of"))
     months = materialize(monthly.select("as_of").distinct())
     months = months.derive(with_place(months, ["as_of"], name="month_no"))
     seen_by_runs = (
@@ -78,7 +79,7 @@ def month_end_reports(raw: DataFrame, top_regions: int = TOP_REGIONS) -> DataFra
         .drop("as_of")
     )
     cumulative = lookup_join(merge_digests(seen_by_runs), months, ["month_no"]).drop("month_no")
-    return build_report(cumulative, top_regions, runs=["as_of"])
+    return build_report(store(cumulative, "digest"), top_regions, runs=["as_of"])
 
 
 def largest_orders(raw: DataFrame, count: int = 20) -> DataFrame:
@@ -91,7 +92,7 @@ def largest_orders(raw: DataFrame, count: int = 20) -> DataFrame:
 
 def run_sales_report(spark: SparkSession, source: str, output: str, top_regions: int = TOP_REGIONS) -> Snapshot:
     """Report on order CSV files, and keep the report under a new run stamp beside the earlier ones."""
-    report = build_report(report_digest(read_orders(spark, source)), top_regions)
+    report = build_report(store(report_digest(read_orders(spark, source)), "digest"), top_regions)
     return Snapshots(spark, output).add({REPORT_TABLE: report})
 
 

@@ -54,8 +54,11 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         F.count(parse_integer(value)).alias("integers"),
         F.count(parse_number(value)).alias("numbers"),
     )
-    inferred = "CASE non_null WHEN 0 THEN 'empty' WHEN integers THEN 'integer' WHEN numbers THEN 'float' ELSE 'text' END"
-    return columns.selectExpr("file_id", "column_no", "column_name", "records", "non_null", f"{inferred} AS inferred_type")
+    narrowest = F.expr(
+        "CASE non_null WHEN 0 THEN 'empty' WHEN integers THEN 'integer' WHEN numbers THEN 'float' ELSE 'text' END"
+    )
+    figures = ["file_id", "column_no", "column_name", "records", "non_null"]
+    return columns.select(*figures, narrowest.alias("inferred_type"))
 
 
 def check_for_monitor(files: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from siftline.sources.export import export_table
 from siftline.sources.json_documents import with_document
 from siftline.sources.metrics import report_metrics
 from siftline.sources.tables import write_parquet
-from siftline.workspace import run_together, scratch_folder
+from siftline.workspace import run_together, scratch_folder, store
 
 KEY = "item_id"
 DEFAULT_CHUNKS = 16
@@ -125,12 +125,11 @@ def stored_outcomes(requests: DataFrame, output: str) -> DataFrame:
 
 def save_products(outcomes: DataFrame, output: str) -> LoadResult:
     """Validate stored outcomes, writing ``products`` in both formats and the rest to ``quarantine``."""
-    spark = outcomes.sparkSession
-    checked = write_parquet(check_products(outcomes), f"{scratch_folder(spark, 'products')}/checked")
+    checked = store(check_products(outcomes), "checked")
     valid, invalid = validation.split_valid(checked, [KEY])
     rejected = invalid.select(KEY, "body", validation.error_labels().alias("errors"))
     copies, quarantine, failed = run_together(
-        spark,
+        outcomes.sparkSession,
         lambda: export_table(valid, f"{output}/products"),
         lambda: write_parquet(rejected, f"{output}/quarantine"),
         fetch.failed_keys(outcomes, KEY).count,

@@ -9,7 +9,7 @@ from siftline.plans.churn.schema import KEY, LABEL, labelled, model_features
 from siftline.plans.churn.study import METRICS_SCHEMA, run_churn_study
 from siftline.sources.metrics import read_metrics
 from siftline.sources.replay import as_csv_files, replay
-from siftline.sources.tables import read_table
+from siftline.sources.tables import read_table, spread
 from siftline.streaming import churn as streams
 from siftline.workspace import scratch_folder
 
@@ -96,7 +96,8 @@ def churn_score_saved_model(spark: SparkSession, tables: str) -> DataFrame:
     """The new customers' scores from a saved and reloaded model, beside those from before saving."""
     fitted = _experiment(spark, tables).forest
     reloaded = model.load_model(model.save_model(fitted, scratch_folder(spark, "churn")))
-    scored = model.score(fitted, model.score(reloaded, _new_customers(spark, tables)), "probability_before_save")
+    customers = spread(_new_customers(spark, tables))
+    scored = model.score(fitted, model.score(reloaded, customers), "probability_before_save")
     return scored.select(KEY, "probability", "probability_before_save")
 
 
@@ -105,7 +106,7 @@ def stream_churn_scoring(spark: SparkSession, tables: str) -> DataFrame:
     saved = model.load_model(model.save_model(_experiment(spark, tables).forest, scratch_folder(spark, "churn")))
     customers = _new_customers(spark, tables)
     output = replay(customers, lambda source, output: streams.start_churn_scoring(spark, source, saved, output))
-    in_batch = model.score(saved, customers, "batch_probability").select(KEY, "batch_probability")
+    in_batch = model.score(saved, spread(customers), "batch_probability").select(KEY, "batch_probability")
     return streams.read_scores(spark, output).join(in_batch, KEY, "left")
 
 

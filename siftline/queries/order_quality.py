@@ -6,7 +6,7 @@ from siftline.operators.joins import repeated_keys
 from siftline.operators.profiling import profile_columns, value_counts
 from siftline.plans.orders import outliers, quality
 from siftline.plans.orders.schema import PARSERS, order_text
-from siftline.sources.export import compare_copies, export_table
+from siftline.sources.export import run_verified_export
 from siftline.sources.tables import read_table
 from siftline.workspace import scratch_folder
 
@@ -49,8 +49,7 @@ def order_rule_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 def verified_export(spark: SparkSession, tables: str) -> DataFrame:
     """Proof that the orders come back unchanged from an export to CSV and to Parquet."""
-    orders = _orders(spark, tables)
-    return compare_copies(orders, export_table(orders, scratch_folder(spark, "export")))
+    return run_verified_export(_orders(spark, tables), scratch_folder(spark, "export"))
 
 
 def category_medians(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from siftline.functions.text import missing_words_to_null
 from siftline.operators.guards import require_columns
@@ -34,22 +34,24 @@ def read_csv(
     schema: StructType | str | None = None,
     missing_words: Sequence[str] = (),
     multiline: bool = True,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Read CSV files that share one header. Fails if ``path`` does not exist.
 
     The columns of ``schema`` are required, are found by name and get its types; a cell that does not fit
-    its type becomes null. All other columns are text, in which ``missing_words`` become null.
+    its type becomes null. All other columns are text, unless ``infer_types`` pays an extra pass to find
+    their types. In text columns, ``missing_words`` become null.
 
     Quoted fields may hold line breaks, which makes each file the work of one task. If they never do, pass
     ``multiline=False`` and Spark splits large files.
     """
     filesystem.require_input(spark, path)
     options = {**READ_OPTIONS, "multiLine": multiline}
-    frame = spark.read.options(**options).csv(path)
+    frame = spark.read.options(**options, inferSchema=infer_types).csv(path)
     if schema is not None:
         declared = {field.name: field for field in (StructType.fromDDL(schema) if isinstance(schema, str) else schema)}
         require_columns(frame, declared)
-        in_file_order = StructType([declared.get(name, StructField(name, StringType())) for name in frame.columns])
+        in_file_order = StructType([declared.get(field.name, field) for field in frame.schema])
         if in_file_order != frame.schema:
             frame = spark.read.options(**options).schema(in_file_order).csv(path)
     if missing_words:

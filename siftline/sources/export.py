@@ -1,19 +1,20 @@
 """Exports that are read back and checked against their source."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.functions.numeric import total
 from siftline.functions.text import null_to_empty
-from siftline.sources.csv_files import write_csv
+from siftline.operators.joins import attach_scalars
+from siftline.sources.csv_files import read_csv, write_csv
 from siftline.sources.tables import write_parquet
 from siftline.workspace import run_together
 
 _WRITERS = {"csv": write_csv, "parquet": write_parquet}
-_SOURCE = "source"
+_HASH_SEEDS = (1, 2)
 
 
 def export_table(frame: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -22,35 +23,60 @@ def export_table(frame: DataFrame, folder: str) -> dict[str, DataFrame]:
     return dict(zip(_WRITERS, run_together(frame.sparkSession, *writes)))
 
 
+def run_verified_export(frame: DataFrame, output: str) -> DataFrame:
+    """Export a table, then ``compare_copies``. Their columns are taken from the written files."""
+    spark = frame.sparkSession
+    export_table(frame, output)
+    copies = {"csv": read_csv(spark, f"{output}/csv", frame.schema), "parquet": spark.read.parquet(f"{output}/parquet")}
+    return compare_copies(frame, copies)
+
+
 def compare_copies(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFrame:
     """One row per copy (``file_format``) and column: the copy's size, and whether it ``matches`` the source.
 
     A copy matches if it holds exactly the source's rows, each as often; null and empty text are alike.
-    All tables meet in a single aggregation by whole row, in which identical rows merge before the shuffle.
+    That is decided by fingerprints, so each table is scanned once and no row is shuffled.
     """
-    columns, tables = source.columns, {_SOURCE: source, **copies}
-    cells = [null_to_empty(F.col(name).cast("string")).alias(name) for name in columns]
-    tagged = (frame.select(*cells, F.lit(origin).alias("_origin")) for origin, frame in tables.items())
-    occurrences = (
-        reduce(DataFrame.unionByName, tagged)
-        .groupBy(*columns)
-        .agg(*(F.count_if(F.col("_origin") == origin).alias(f"_in_{origin}") for origin in tables))
+    columns = source.columns
+    per_column = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(_text(name) != "").alias("filled_cells"),
+            total(F.length(_text(name))).alias("characters"),
+        )
+        for name in columns
+    )
+    figures = [
+        F.count("*").alias("rows_read"),
+        F.array(*per_column).alias("columns"),
+        fingerprint(columns).alias("found"),
+    ]
+    summaries = (
+        copy.agg(F.lit(origin).alias("file_format"), F.lit(len(copy.columns)).alias("columns_read"), *figures)
+        for origin, copy in copies.items()
     )
+    compared = attach_scalars(reduce(DataFrame.union, summaries), source.agg(fingerprint(columns).alias("expected")))
+    return compared.select("*", F.inline("columns")).selectExpr(
+        "file_format",
+        "column_name",
+        "rows_read",
+        "columns_read",
+        "filled_cells",
+        "characters",
+        f"found = expected AND columns_read = {len(columns)} AS matches",
+    )
+
+
+def fingerprint(columns: Sequence[str]) -> Column:
+    """Aggregate: the row count and the exact sums of two independent 64-bit hashes of every row.
+
+    The order of the rows does not matter. A lost, added, repeated or altered row changes the fingerprint,
+    but for a chance of about one in 2^128.
+    """
+    cells = [_text(name) for name in columns]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(28,0)")) for seed in _HASH_SEEDS)
+    return F.concat_ws(":", F.count("*"), *sums)
+
 
-    figures = []
-    for origin, copy in copies.items():
-        held = F.col(f"_in_{origin}")
-        whole_copy = [total(held).alias("rows_read"), F.lit(len(copy.columns)).alias("columns_read")]
-        matches = (F.count_if(held != F.col(f"_in_{_SOURCE}")) == 0).alias("matches")
-        figures += [
-            F.struct(
-                F.lit(origin).alias("file_format"),
-                F.lit(name).alias("column_name"),
-                *whole_copy,
-                total(F.when(F.col(name) != "", held)).alias("filled_cells"),
-                total(held * F.length(name)).alias("characters"),
-                matches,
-            )
-            for name in columns
-        ]
-    return occurrences.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+def _text(name: str) -> Column:
+    return null_to_empty(F.col(name).cast("string"))

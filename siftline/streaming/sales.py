@@ -18,7 +18,6 @@ from siftline.sources.snapshots import Snapshots
 from siftline.sources.tables import small_table, write_parquet
 from siftline.streaming.runner import Pace, read_arrivals, start_batches
 from siftline.streaming.tables import AppendTable
-from siftline.workspace import Measured, materialize, run_together
 
 _ALERT_SCHEMA = "as_of date, previous_status string, status string, change_pct double, anomaly_days bigint"
 
@@ -28,7 +27,7 @@ def start_report_refresh(
 ) -> StreamingQuery:
     """Keep a snapshot of the sales report after every batch."""
 
-    def publish(digest: Measured, batch_id: int) -> None:
+    def publish(digest: DataFrame, batch_id: int) -> None:
         tables = {report.REPORT_TABLE: report.build_report(digest, top_regions)}
         Snapshots(spark, output).write(_stamp(batch_id), tables)
 
@@ -57,7 +56,7 @@ def start_sales_monitor(
     """
     snapshots = Snapshots(spark, output)
 
-    def publish(digest: Measured, batch_id: int) -> None:
+    def publish(digest: DataFrame, batch_id: int) -> None:
         sales = SalesMonitor.from_digest(digest, period_days, z_limit)
         if sales.has_orders:
             stored = snapshots.write(_stamp(batch_id), sales.tables() if details else {SUMMARY_TABLE: sales.summary()})
@@ -85,7 +84,7 @@ def _start_digesting(
     output: str,
     pace: Pace,
     digest_of: Callable[[DataFrame], DataFrame],
-    publish: Callable[[Measured, int], None],
+    publish: Callable[[DataFrame, int], None],
 ) -> StreamingQuery:
     """Add each batch to the stored digest, and publish from the sum.
 
@@ -100,8 +99,7 @@ def _start_digesting(
         session, arrived = orders.sparkSession, digest_of(orders)
         if batch_id > 0:
             arrived = merge_digests(arrived.union(session.read.schema(arrived.schema).parquet(folder(batch_id - 1))))
-        digest = materialize(arrived)
-        run_together(session, lambda: write_parquet(digest.frame, folder(batch_id)), lambda: publish(digest, batch_id))
+        publish(write_parquet(arrived, folder(batch_id)), batch_id)
 
     return start_batches(read_arrivals(spark, source, ORDER_SCHEMA, pace), output, pace, refresh)
 

@@ -13,16 +13,17 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from siftline.sources import filesystem
+from siftline.sources.tables import write_parquet
 
 # Session settings that move the line between the small-table and large-table plans.
 TASK_ROWS_SETTING = "spark.siftline.taskRows"
 BROADCAST_BYTES_SETTING = "spark.siftline.broadcastBytes"
-DEFAULT_TASK_ROWS = 250_000
+DEFAULT_TASK_ROWS = 100_000
 DEFAULT_BROADCAST_BYTES = 16 << 20
 TASK_BYTES = 64 << 20
 
@@ -53,46 +54,56 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once into a scratch Parquet table. A long table reads back faster than from a checkpoint."""
+    return write_parquet(frame, f"{scratch_folder(frame.sparkSession, purpose)}/table")
+
+
 @dataclass(frozen=True)
 class Measured:
-    """A table that is cheap to read again, with upper bounds on its size."""
+    """A table that is cheap to read again, with its size: exact when measured, an upper bound when derived."""
 
     frame: DataFrame
     rows: int
     size_bytes: int
 
+    @property
+    def task_rows(self) -> int:
+        """The most rows that an operator should hand to one task."""
+        return self._setting(TASK_ROWS_SETTING, DEFAULT_TASK_ROWS)
+
     @property
     def tasks(self) -> int:
         """How many tasks it takes to give each a comfortable share of the table."""
-        task_rows = self._setting(TASK_ROWS_SETTING, DEFAULT_TASK_ROWS)
-        return max(1, math.ceil(self.rows / task_rows), math.ceil(self.size_bytes / TASK_BYTES))
+        return max(1, math.ceil(self.rows / self.task_rows), math.ceil(self.size_bytes / TASK_BYTES))
 
     @property
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= self._setting(BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
 
     def derive(self, frame: DataFrame) -> "Measured":
-        """Carry the bounds over to a table that is computed from this one and is no larger."""
+        """Carry the size over to a table that is computed from this one and is no larger."""
         return replace(self, frame=frame)
 
     def _setting(self, name: str, default: int) -> int:
         return int(self.frame.sparkSession.conf.get(name, str(default)))
 
 
-def materialize(table: DataFrame | Measured) -> Measured:
-    """Checkpoint a table and measure it in the same job.
+def measure(stored: DataFrame) -> Measured:
+    """Measure a table that is already stored."""
+    rows, size_bytes = stored.agg(*_size_figures(stored)).first()
+    return _sized(stored, rows, size_bytes)
+
 
-    The result has no more partitions than its size calls for. A small summary therefore sits in one
-    partition, and whatever is computed from it needs no further shuffle.
-    """
+def materialize(table: DataFrame | Measured) -> Measured:
+    """Checkpoint a table and measure it, in one job."""
     if isinstance(table, Measured):
         return table
-    observed = table.observe("size", F.expr("count(1)"), F.expr(f"coalesce(sum({_row_bytes_sql(table)}), 0)"))
+    observed = table.observe("size", *_size_figures(table))
     stored = checkpoint(observed)
     # Read from the finished query itself. An Observation would wait for an event that a busy cluster may drop.
     size = observed._jdf.queryExecution().observedMetrics().apply("size")
-    measured = Measured(stored, rows=size.getLong(0), size_bytes=size.getLong(1))
-    return measured.derive(stored.coalesce(measured.tasks))
+    return _sized(stored, rows=size.getLong(0), size_bytes=size.getLong(1))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -102,11 +113,17 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
-def _row_bytes_sql(frame: DataFrame) -> str:
-    """Roughly a row's size in memory: a word per column and one more, plus its variable-length data."""
+def _sized(stored: DataFrame, rows: int, size_bytes: int) -> Measured:
+    """Give a table no more partitions than its size calls for. Work on a single one needs no shuffle."""
+    measured = Measured(stored, rows, size_bytes)
+    return measured.derive(stored.coalesce(measured.tasks))
+
+
+def _size_figures(frame: DataFrame) -> list[Column]:
+    """Aggregates: the rows, and their size in memory as a word per cell and row plus all variable-length data."""
     terms = [f"{8 * (len(frame.columns) + 1)}L"]
     for field in frame.schema:
         if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
             quoted = field.name.replace("`", "``")
             terms.append(f"coalesce(octet_length(CAST(`{quoted}` AS STRING)), 0)")
-    return " + ".join(terms)
+    return [F.expr("count(1) AS rows"), F.expr(f"coalesce(sum({' + '.join(terms)}), 0) AS size_bytes")]

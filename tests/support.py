@@ -1,7 +1,8 @@
 """Helpers for comparing tables and for running the SQL statements."""
 
+import csv
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,13 @@ from pyspark.sql import DataFrame
 RELATIVE_TOLERANCE = 1e-9
 
 
+def write_csv_file(path: Path, header: Sequence[str], rows: Iterable[Sequence]) -> str:
+    """Write a CSV file as a spreadsheet would, with a byte order mark and CRLF."""
+    with path.open("w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file).writerows([header, *rows])
+    return str(path)
+
+
 def run_sql(statement: str, tables: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a folder of Parquet tables."""
     with duckdb.connect() as connection:
