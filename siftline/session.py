@@ -12,6 +12,9 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes building plans five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let the batches of a stream and the steps of a job reuse each other's generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

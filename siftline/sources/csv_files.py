@@ -12,6 +12,8 @@ from siftline.sources import filesystem
 READ_OPTIONS = {
     "header": True,
     "escape": '"',
+    # Left unset, the parser takes NUL for this character and drops it from the text.
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     # A file whose header differs from the others fails the job instead of being read by position.
     "enforceSchema": False,

@@ -9,6 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from siftline.sources import filesystem
 from siftline.sources.csv_files import READ_OPTIONS
 
+BatchHandler = Callable[[DataFrame, int], None]
+
+# No row is dropped for lateness, so no group ever leaves the state. RocksDB keeps it on disk, not on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,8 +49,20 @@ def paced_writer(stream: DataFrame, output: str, pace: Pace) -> DataStreamWriter
     return writer.trigger(processingTime=f"{round(pace.interval_seconds * 1000)} milliseconds")
 
 
-def start_batches(
-    stream: DataFrame, output: str, pace: Pace, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
-) -> StreamingQuery:
-    """Call ``handle`` with the rows and the number of each batch."""
-    return paced_writer(stream, output, pace).outputMode(output_mode).foreachBatch(handle).start()
+def start_batches(stream: DataFrame, output: str, pace: Pace, handle: BatchHandler) -> StreamingQuery:
+    """Call ``handle`` with the new rows and the number of each batch."""
+    return paced_writer(stream, output, pace).foreachBatch(handle).start()
+
+
+def start_updates(aggregate: DataFrame, output: str, pace: Pace, handle: BatchHandler) -> StreamingQuery:
+    """Call ``handle`` with the groups of a streaming aggregate that each batch changed, and its number."""
+    conf = aggregate.sparkSession.conf
+    unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
+    # A query copies the session's settings as it starts, so they are needed only for that moment.
+    try:
+        for name in unset:
+            conf.set(name, _STATE_SETTINGS[name])
+        return paced_writer(aggregate, output, pace).outputMode("update").foreachBatch(handle).start()
+    finally:
+        for name in unset:
+            conf.unset(name)

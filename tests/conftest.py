@@ -8,10 +8,17 @@ from siftline.sources.tables import small_table
 from siftline.workspace import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from tests.sample_tables import write_empty_tables, write_odd_tables
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # No test runs long enough to repay the optimizing compiler.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

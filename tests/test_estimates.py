@@ -26,7 +26,9 @@ def assert_near_quantile(estimate: float, values: list[float], fraction: float,
 
 
 def test_response_sizes(spark, tables):
-    statement = "SELECT coalesce(status, ''), list(bytes::BIGINT) FROM access_log WHERE bytes ~ '[0-9]+' GROUP BY 1"
+    statement = """
+        SELECT coalesce(status, ''), list(bytes::BIGINT)
+        FROM access_log WHERE regexp_full_match(bytes, '[0-9]{1,18}') GROUP BY 1"""
     sizes = dict(run_sql(statement, tables)[1])
     described = logs.approx_bytes_describe(spark, tables).collect()
     assert sorted(row["status"] for row in described) == sorted(sizes)
@@ -66,7 +68,8 @@ def test_fences(spark, tables, empty_tables):
 
 def test_the_written_orders_follow_the_returned_estimates(spark, odd_tables, tmp_path):
     raw = read_table(spark, odd_tables, "raw_orders").repartition(4)
-    fences = outliers.run_approx_winsorize(raw, str(tmp_path), rank_error=0.05).where("column_name = 'quantity'").first()
+    estimates = outliers.run_approx_winsorize(raw, str(tmp_path), rank_error=0.05)
+    fences = estimates.where("column_name = 'quantity'").first()
     clamped = spark.read.parquet(f"{tmp_path}/clamped_orders")
     figures = clamped.selectExpr("count(1)", "count(quantity)", "max(quantity)").first()
     assert figures == (raw.count(), fences["n"], fences["upper_fence"])

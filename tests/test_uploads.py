@@ -36,7 +36,8 @@ def random_file(chance: random.Random) -> str:
     writer = csv.writer(text, quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
     writer.writerow(chance.sample([*ORDER_COLUMNS, "note, quoted"], chance.choice([8, 8, 5])))
     for _ in range(chance.randrange(12)):
-        writer.writerow("".join(chance.choices(pieces, k=chance.choice([1, 1, 3]))) for _ in range(chance.randrange(10)))
+        lengths = chance.choices([1, 1, 3], k=chance.randrange(10))
+        writer.writerow("".join(chance.choices(pieces, k=length)) for length in lengths)
     return text.getvalue()
 
 
