@@ -103,6 +103,12 @@ def failed_keys(outcomes: DataFrame, key: str) -> DataFrame:
     return outcomes.where("NOT ok").select(key, "attempts", "error")
 
 
+def failures_by_error(outcomes: DataFrame) -> DataFrame:
+    """Per last ``error``: its ``failures``, the ``calls`` that they took, and whether a rerun might help."""
+    figures = [F.count("*").alias("failures"), F.sum("attempts").alias("calls")]
+    return outcomes.where("NOT ok").groupBy("error").agg(*figures, F.col("error").isin(*RETRYABLE).alias("retryable"))
+
+
 async def _fetch_batch(requests: list[dict], lookup: Lookup, policy: FetchPolicy, slots: int) -> pa.StructArray:
     outcomes: list[tuple | None] = [None] * len(requests)
     waiting, free_slots = enumerate(requests), asyncio.Semaphore(slots)

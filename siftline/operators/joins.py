@@ -56,12 +56,6 @@ def attach_statistics(frame: DataFrame, statistics: DataFrame | Measured, groups
     return attach_scalars(frame, statistics.frame if isinstance(statistics, Measured) else statistics)
 
 
-def one_row_per(summary: DataFrame, key: str, values: Sequence[str | int], zero: Sequence[str] = ()) -> DataFrame:
-    """Give a summary a row for each of ``values``. Rows that it lacked hold 0 in ``zero``, else null."""
-    wanted = summary.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(key))
-    return wanted.join(summary, key, "left").fillna(0, subset=list(zero))
-
-
 def unmatched_keys(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """The keys that only one side has, with ``in_lookup`` and their number of ``fact_rows``."""
     used = facts.groupBy(key).agg(F.count("*").alias("fact_rows"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siftline.functions.numeric import finite
 from siftline.functions.probability import chi_square_tail, student_t_two_sided
-from siftline.operators.joins import one_row_per
+from siftline.operators.aggregation import one_row_per
 from siftline.workspace import materialize
 
 

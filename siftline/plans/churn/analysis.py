@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from siftline.functions.numeric import finite
 from siftline.ml.metrics import roc_auc
 from siftline.operators import significance
+from siftline.operators.aggregation import one_row_per
 from siftline.operators.distribution import Distribution
-from siftline.operators.joins import one_row_per
 from siftline.operators.outliers import box_stats
 from siftline.operators.ranking import with_place
 from siftline.plans.churn.schema import CATEGORICAL_ATTRIBUTES, LABEL, NUMERIC_ATTRIBUTES, is_labelled, labelled

@@ -5,7 +5,9 @@ monitor  Strict. Repairs prices in two stages, clamps discounts and drops the ro
 full     Repairs prices and quantities, clamps their outliers and rounds the amounts.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +19,33 @@ from siftline.operators.cleaning import impute_medians, winsorize
 from siftline.operators.distribution import COLUMN_NAME, Distribution
 from siftline.operators.joins import lookup_join
 from siftline.operators.outliers import iqr_fences
-from siftline.plans.orders.schema import parse_amounts
-from siftline.workspace import Measured
+from siftline.plans.orders.schema import ORDER_COLUMNS, parse_amounts
+from siftline.workspace import Measured, materialize
 
 CLAMPED_COLUMNS = ("quantity", "unit_price")
+FULLY_CLEANED_COLUMNS = (
+    "order_id",
+    "order_date",
+    "order_date_display",
+    "order_year",
+    "order_month",
+    "region",
+    "category",
+    "quantity",
+    "unit_price",
+    "discount",
+    "sales_amount",
+)
 
 
-def screen_prices(raw: DataFrame) -> DataFrame:
-    """Where all three start: numbers are parsed, and a price that is not above 0 is missing."""
-    return parse_amounts(raw).withColumn("unit_price", positive("unit_price"))
+def screen_prices(parsed: DataFrame) -> DataFrame:
+    """A price that is not above 0 is missing."""
+    return parsed.withColumn("unit_price", positive("unit_price"))
+
+
+def screened_orders(raw: DataFrame) -> DataFrame:
+    """Where all three cleanings start, and what the functions below mean by ``orders``."""
+    return screen_prices(parse_amounts(raw))
 
 
 def sales_amount() -> Column:
@@ -74,30 +94,40 @@ def report_steps(orders: DataFrame) -> DataFrame:
     return orders.withColumns({"discount": _discount_or_zero(), "region": or_unknown("region")})
 
 
-def clean_for_report(raw: DataFrame, prices: Distribution | None = None) -> DataFrame:
-    """Every order, lightly cleaned. Pass ``prices`` if their distribution is already known."""
-    orders = screen_prices(raw)
-    return FillPrices.for_report(prices or price_distribution(orders)).price(report_steps(orders))
+def apply_report_cleaning(orders: DataFrame, prices: Distribution) -> DataFrame:
+    return FillPrices.for_report(prices).price(report_steps(orders))
+
+
+def clean_for_report(raw: DataFrame) -> DataFrame:
+    """Every order, lightly cleaned."""
+    orders = screened_orders(raw)
+    return apply_report_cleaning(orders, price_distribution(orders))
 
 
 def monitor_steps(orders: DataFrame) -> DataFrame:
-    """The part of the strict cleaning that looks at one row at a time. It drops nothing yet."""
-    return orders.withColumns(
+    """The part of the strict cleaning that looks at one row at a time.
+
+    It drops nothing yet. A row without a date loses its quantity too, so it can never get an amount.
+    """
+    return orders.withColumn("order_date", parse_date("order_date")).withColumns(
         {
-            "order_date": parse_date("order_date"),
             "region": or_unknown("region"),
             "category": or_unknown("category"),
-            "quantity": positive("quantity"),
+            "quantity": F.when(F.isnotnull("order_date"), positive("quantity")),
             "discount": clip(_discount_or_zero(), 0.0, 1.0),
         }
     )
 
 
-def clean_for_monitor(raw: DataFrame, prices: Distribution | None = None) -> DataFrame:
+def apply_monitor_cleaning(orders: DataFrame, prices: Distribution) -> DataFrame:
+    """The strict cleaning short of its last step: unusable rows are still there, without a ``sales_amount``."""
+    return FillPrices.for_monitor(prices).price(monitor_steps(orders))
+
+
+def clean_for_monitor(raw: DataFrame) -> DataFrame:
     """The usable orders, strictly cleaned. The rows that are dropped still count toward the medians."""
-    orders = screen_prices(raw)
-    priced = FillPrices.for_monitor(prices or price_distribution(orders)).price(monitor_steps(orders))
-    return priced.dropna(subset=["order_date", "quantity", "unit_price"])
+    orders = screened_orders(raw)
+    return apply_monitor_cleaning(orders, price_distribution(orders)).dropna(subset=["sales_amount"])
 
 
 def in_date_order(orders: DataFrame) -> DataFrame:
@@ -107,21 +137,25 @@ def in_date_order(orders: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FullCleaning:
-    """The stages of the full cleaning.
+    """What the full cleaning learns from the orders, and the steps that apply it.
 
     One scan counts the quantities and prices of each category. The medians come from those counts, and so
     do the quartiles of the filled columns, which would otherwise cost a second pass over the orders.
     """
 
-    orders: DataFrame
     observed: Distribution
-    medians: Measured
 
     @classmethod
-    def of(cls, raw: DataFrame) -> "FullCleaning":
-        orders = screen_prices(raw)
-        observed = Distribution.of_columns(orders, CLAMPED_COLUMNS, ["category"])
-        return cls(orders, observed, observed.where(F.isnotnull("category")).medians())
+    def learn(cls, orders: DataFrame) -> "FullCleaning":
+        return cls(Distribution.of_columns(orders, CLAMPED_COLUMNS, ["category"]))
+
+    @cached_property
+    def medians(self) -> Measured:
+        return self.observed.where(F.isnotnull("category")).medians()
+
+    @cached_property
+    def fences(self) -> Measured:
+        return materialize(iqr_fences(self.filled_columns()))
 
     def prices(self) -> Distribution:
         """The ``price_distribution`` of the same orders."""
@@ -133,20 +167,17 @@ class FullCleaning:
     def filled_columns(self) -> Distribution:
         return self.filled_by_category().pooled(COLUMN_NAME)
 
-    def fences(self) -> DataFrame:
-        return iqr_fences(self.filled_columns())
-
-    def imputed(self) -> DataFrame:
-        """The orders with missing quantities and prices at their category's median."""
-        return impute_medians(self.orders, self.medians, CLAMPED_COLUMNS, ["category"])
+    def impute(self, orders: DataFrame) -> DataFrame:
+        """Give missing quantities and prices their category's median."""
+        return impute_medians(orders, self.medians, CLAMPED_COLUMNS, ["category"])
 
-    def clamped(self, fences: Measured | None = None) -> DataFrame:
-        """The imputed orders within the whole-column fences, keeping the earlier values as ``..._before``."""
-        both = self.imputed().withColumns({f"{name}_before": F.col(name) for name in CLAMPED_COLUMNS})
-        return winsorize(both, fences or self.fences(), CLAMPED_COLUMNS)
+    def clamp(self, orders: DataFrame) -> DataFrame:
+        """Impute, then clamp to the whole-column fences, keeping the unclamped values as ``..._before``."""
+        both = self.impute(orders).withColumns({f"{name}_before": F.col(name) for name in CLAMPED_COLUMNS})
+        return winsorize(both, self.fences, CLAMPED_COLUMNS)
 
-    def cleaned(self) -> DataFrame:
-        return finish_full_cleaning(self.clamped())
+    def apply(self, orders: DataFrame) -> DataFrame:
+        return finish_full_cleaning(self.clamp(orders))
 
 
 def was_clamped() -> Column:
@@ -164,24 +195,29 @@ def finish_full_cleaning(clamped: DataFrame) -> DataFrame:
             "discount": _discount_or_zero(),
         }
     )
-    return settled.select(
-        "order_id",
-        "order_date",
-        date_label("order_date").alias("order_date_display"),
-        F.year("order_date").alias("order_year"),
-        F.month("order_date").alias("order_month"),
-        "region",
-        "category",
-        "quantity",
-        "unit_price",
-        "discount",
-        round_half_even(sales_amount(), 2).alias("sales_amount"),
+    return settled.withColumns(
+        {
+            "order_date_display": date_label("order_date"),
+            "order_year": F.year("order_date"),
+            "order_month": F.month("order_date"),
+            "sales_amount": round_half_even(sales_amount(), 2),
+        }
     )
 
 
 def clean_fully(raw: DataFrame) -> DataFrame:
     """Every order, fully cleaned."""
-    return FullCleaning.of(raw).cleaned()
+    orders = screened_orders(raw)
+    return FullCleaning.learn(orders).apply(orders).select(*FULLY_CLEANED_COLUMNS)
+
+
+def side_by_side(orders: DataFrame, **cleanings: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply several cleanings in one scan. Each leaves its version of the row as a struct under its name."""
+    frame = orders.withColumn("_given", F.struct(*ORDER_COLUMNS))
+    for name, clean in cleanings.items():
+        others = [column for column in frame.columns if column not in ORDER_COLUMNS]
+        frame = clean(frame).select("_given.*", *others, F.struct(*ORDER_COLUMNS, "sales_amount").alias(name))
+    return frame.drop("_given")
 
 
 def _discount_or_zero() -> Column:

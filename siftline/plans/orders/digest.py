@@ -11,7 +11,7 @@ this, the streams never reread old orders, and all month ends are backfilled tog
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftline.operators.distribution import Distribution
@@ -50,6 +50,18 @@ def merge_digests(digests: DataFrame) -> DataFrame:
     return digests.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _MEASURES))
 
 
+def accumulate_digests(digests: DataFrame, number: str, last: int) -> DataFrame:
+    """Turn digests that are numbered 1 to ``last`` into cumulative ones: each then covers all up to its own.
+
+    A row's running sums are repeated until its keys next occur, so the work is linear in the result.
+    """
+    keys = [name for name in digests.columns if name not in (number, *_MEASURES)]
+    in_turn = Window.partitionBy(*keys).orderBy(number)
+    running = {name: F.sum(name).over(in_turn) for name in _MEASURES}
+    summed = digests.withColumns({**running, "_until": F.lead(number, 1, last + 1).over(in_turn) - 1})
+    return summed.withColumn(number, F.explode(F.sequence(number, "_until"))).drop("_until")
+
+
 def price_cells(
     digest: DataFrame, fill_rule: Callable[[Distribution], FillPrices], runs: Sequence[str] = ()
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from siftline.operators.anomalies import (
 from siftline.operators.joins import attach_scalars
 from siftline.operators.periods import Periods, best_and_worst, compare_as_of_each_day, overall_change
 from siftline.operators.ranking import with_place
-from siftline.plans.orders.cleaning import FillPrices, monitor_steps, screen_prices
+from siftline.plans.orders.cleaning import FillPrices, monitor_steps, screened_orders
 from siftline.plans.orders.digest import digest_orders, price_cells
 from siftline.plans.orders.schema import read_orders
 from siftline.sources.snapshots import Snapshot, Snapshots
@@ -56,8 +56,8 @@ def health_status(change_pct: Column, anomaly_days: Column) -> Column:
 
 
 def monitor_digest(raw: DataFrame, breakdowns: Sequence[str] = BREAKDOWNS) -> DataFrame:
-    """Digest orders by day. Unusable rows are filed under no date, since their prices still count."""
-    orders = monitor_steps(screen_prices(raw)).withColumns(
+    """Digest orders by day. Unusable rows are in it too, since their prices count toward the medians."""
+    orders = monitor_steps(screened_orders(raw)).withColumns(
         {
             "order_date": F.when(F.isnotnull("quantity"), F.col("order_date")),
             "discount_group": percent_label("discount"),

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.functions.numeric import total
+from siftline.operators.aggregation import one_row_per
 from siftline.operators.cleaning import impute_medians, winsorize
 from siftline.operators.distribution import COLUMN_NAME
-from siftline.operators.joins import lookup_join, one_row_per
+from siftline.operators.joins import lookup_join
 from siftline.operators.outliers import clamping_effect, iqr_fences, with_fences
 from siftline.operators.sketches import DEFAULT_RANK_ERROR, approx_quantiles
-from siftline.plans.orders.cleaning import CLAMPED_COLUMNS, FullCleaning, screen_prices, was_clamped
+from siftline.plans.orders.cleaning import CLAMPED_COLUMNS, FullCleaning, screened_orders, was_clamped
 from siftline.sources.tables import write_parquet
 from siftline.workspace import materialize
 
@@ -18,7 +19,7 @@ _FENCES = ("lower_fence", "upper_fence")
 
 def category_medians(raw: DataFrame) -> DataFrame:
     """Per known category: its rows, and the number and exact median of its prices and its quantities."""
-    cleaning = FullCleaning.of(raw)
+    cleaning = FullCleaning.learn(screened_orders(raw))
     keys = cleaning.observed.groups
     sizes = cleaning.observed.counts.where(F.isnotnull("category")).groupBy(*keys).agg(F.sum("weight").alias("rows"))
 
@@ -40,8 +41,8 @@ def category_medians(raw: DataFrame) -> DataFrame:
 
 def fence_report(raw: DataFrame) -> DataFrame:
     """For quantity and price: the fences of the filled column, and the values beyond them before and after."""
-    cleaning = FullCleaning.of(raw)
-    effect = clamping_effect(cleaning.filled_columns(), cleaning.fences()).select(
+    cleaning = FullCleaning.learn(screened_orders(raw))
+    effect = clamping_effect(cleaning.filled_columns(), cleaning.fences).select(
         COLUMN_NAME, "n", "q1", "q3", *_FENCES, "below", "above", "min_after", "max_after", "outside_after"
     )
     return one_row_per(effect, COLUMN_NAME, CLAMPED_COLUMNS, zero=["n", "below", "above", "outside_after"])
@@ -49,7 +50,8 @@ def fence_report(raw: DataFrame) -> DataFrame:
 
 def clamped_rows(raw: DataFrame) -> DataFrame:
     """The orders that the full cleaning clamps, with quantity and price before and after."""
-    changed = FullCleaning.of(raw).clamped().where(was_clamped())
+    orders = screened_orders(raw)
+    changed = FullCleaning.learn(orders).clamp(orders).where(was_clamped())
     pairs = (column for name in CLAMPED_COLUMNS for column in (f"{name}_before", f"{name} AS {name}_after"))
     return changed.selectExpr("order_id", "category", *pairs)
 
@@ -60,10 +62,11 @@ def run_winsorize_by_category(raw: DataFrame, output: str) -> DataFrame:
     One pair of fences for all would cut a dear category down to the limits of the cheap ones. Orders
     without a category stay unclamped.
     """
-    cleaning = FullCleaning.of(raw)
+    orders = screened_orders(raw)
+    cleaning = FullCleaning.learn(orders)
     filled = cleaning.filled_by_category().where(F.isnotnull("category"))
     fences = materialize(iqr_fences(filled))
-    write_parquet(winsorize(cleaning.imputed(), fences, CLAMPED_COLUMNS, ["category"]), f"{output}/clamped_orders")
+    write_parquet(winsorize(cleaning.impute(orders), fences, CLAMPED_COLUMNS, ["category"]), f"{output}/clamped_orders")
     return clamping_effect(filled, fences).selectExpr(
         "category", COLUMN_NAME, "n", *_FENCES, "below + above AS outliers", "mean_before", "mean_after"
     )
@@ -71,7 +74,7 @@ def run_winsorize_by_category(raw: DataFrame, output: str) -> DataFrame:
 
 def run_approx_price_fill(raw: DataFrame, output: str, rank_error: float = DEFAULT_RANK_ERROR) -> DataFrame:
     """Write all orders with bad prices at an estimate of their category's median; return the estimates."""
-    orders = screen_prices(raw)
+    orders = screened_orders(raw)
     estimates = materialize(
         orders.where(F.isnotnull("category"))
         .groupBy("category")
@@ -89,7 +92,7 @@ def run_approx_price_fill(raw: DataFrame, output: str, rank_error: float = DEFAU
 
 def run_approx_winsorize(raw: DataFrame, output: str, rank_error: float = DEFAULT_RANK_ERROR) -> DataFrame:
     """Write all orders clamped to fences from estimated quartiles; return those with exact outlier counts."""
-    orders = screen_prices(raw)
+    orders = screened_orders(raw)
     values = orders.unpivot([], list(CLAMPED_COLUMNS), COLUMN_NAME, "value")
     quartiles = values.groupBy(COLUMN_NAME).agg(
         F.count("value").alias("n"), *approx_quantiles("value", {"q1": 0.25, "q3": 0.75}, rank_error)

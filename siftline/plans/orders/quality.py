@@ -1,20 +1,21 @@
 """How sound a delivery of raw orders is, and what each way of cleaning does to it."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.functions.numeric import is_close, total
+from siftline.functions.parsing import parse_date
 from siftline.operators import validation
+from siftline.operators.aggregation import aggregate_rows, one_row_per
 from siftline.operators.distribution import COLUMN_NAME, Distribution, describe
-from siftline.operators.joins import lookup_join, one_row_per, unmatched_keys
-from siftline.operators.profiling import null_counts
+from siftline.operators.joins import lookup_join, unmatched_keys
 from siftline.operators.reconcile import verdict
 from siftline.operators.validation import DATE, NOT_BLANK, NUMBER, TEXT, Field, Rule, between, greater_than
 from siftline.plans.orders import cleaning
-from siftline.plans.orders.cleaning import FillPrices, FullCleaning
+from siftline.plans.orders.cleaning import FullCleaning
 from siftline.plans.orders.schema import NUMBER_COLUMNS, ORDER_COLUMNS, order_text, parse_amounts, parse_orders
 from siftline.sources.metrics import report_metrics
 from siftline.sources.tables import write_parquet
@@ -91,35 +92,42 @@ def run_order_quarantine(raw: DataFrame, categories: DataFrame, output: str) ->
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Rows, missing values and extremes of the orders: once as merely parsed, and once as fully cleaned."""
-    stages = {"raw": parse_orders(raw), "clean": cleaning.clean_fully(raw)}
-    figures = [
-        F.count("*").alias("row_count"),
-        *null_counts([name for name in ORDER_COLUMNS if name != "order_id"]),
-        F.max("quantity").cast("double").alias("max_quantity"),
-        F.min("unit_price").alias("min_unit_price"),
-    ]
-    audits = (orders.agg(F.lit(stage).alias("stage"), *figures) for stage, orders in stages.items())
-    return reduce(DataFrame.unionByName, audits)
+    audited = [name for name in ORDER_COLUMNS if name != "order_id"]
+    as_parsed = F.struct(*audited).withField("order_date", parse_date("order_date"))
+    orders = cleaning.screen_prices(parse_amounts(raw).withColumn("raw", as_parsed))
+    stages = cleaning.side_by_side(orders, clean=FullCleaning.learn(orders).apply)
+
+    def audit(stage: str) -> list[Column]:
+        return [
+            F.lit(stage).alias("stage"),
+            F.count("*").alias("row_count"),
+            *(F.count_if(F.isnull(f"{stage}.{name}")).alias(f"missing_{name}") for name in audited),
+            F.max(f"{stage}.quantity").cast("double").alias("max_quantity"),
+            F.min(f"{stage}.unit_price").alias("min_unit_price"),
+        ]
+
+    return aggregate_rows(stages, map(audit, ["raw", "clean"]))
 
 
 def compare_cleanings(raw: DataFrame) -> DataFrame:
-    """The key figures under each way of cleaning. All three take their medians from one shared count."""
-    full = FullCleaning.of(raw)
-    presets = {
-        "full": full.cleaned,
-        "report": lambda: cleaning.clean_for_report(raw, full.prices()),
-        "monitor": lambda: cleaning.clean_for_monitor(raw, full.prices()),
-    }
-    figures = [
-        F.count("*").alias("orders"),
-        F.count("sales_amount").alias("priced_orders"),
-        total(F.col("quantity").cast("double")).alias("total_quantity"),
-        total("sales_amount").alias("total_sales"),
-        F.avg("sales_amount").alias("average_order"),
-    ]
-    cleaned = zip(presets, run_together(raw.sparkSession, *presets.values()))
-    rows = (orders.agg(F.lit(name).alias("preset"), *figures) for name, orders in cleaned)
-    return reduce(DataFrame.unionByName, rows)
+    """The key figures under each way of cleaning. One scan learns what all three need, and one applies them."""
+    orders = cleaning.screened_orders(raw)
+    full = FullCleaning.learn(orders)
+    versions = _report_and_monitor(cleaning.side_by_side(orders, full=full.apply), full.prices())
+    kept_rows = {"full": F.lit(True), "report": F.lit(True), "monitor": F.isnotnull("monitor.sales_amount")}
+
+    def key_figures(preset: str) -> list[Column]:
+        kept, amount = kept_rows[preset], f"{preset}.sales_amount"
+        return [
+            F.lit(preset).alias("preset"),
+            F.count_if(kept).alias("orders"),
+            F.count(amount).alias("priced_orders"),
+            total(F.when(kept, F.col(f"{preset}.quantity").cast("double"))).alias("total_quantity"),
+            total(amount).alias("total_sales"),
+            F.avg(amount).alias("average_order"),
+        ]
+
+    return aggregate_rows(versions, map(key_figures, kept_rows))
 
 
 def disputed_orders(raw: DataFrame) -> DataFrame:
@@ -127,15 +135,17 @@ def disputed_orders(raw: DataFrame) -> DataFrame:
 
     Both cleanings run side by side on each row, so there is one shuffle by order and no join.
     """
-    orders = cleaning.screen_prices(raw)
-    prices = cleaning.price_distribution(orders)
-    identified = orders.where(F.isnotnull("order_id")).withColumn("screened", F.struct(*ORDER_COLUMNS))
-    reported = FillPrices.for_report(prices).price(cleaning.report_steps(identified))
-    restored = reported.selectExpr("screened.*", "sales_amount AS report_amount")
-    both = FillPrices.for_monitor(prices).price(cleaning.monitor_steps(restored))
-    totals = both.groupBy("order_id").agg(
-        F.sum("report_amount").alias("report_sales"),
-        F.sum(F.when(F.isnotnull("order_date"), F.col("sales_amount"))).alias("monitor_sales"),
-    )
-    outcome = verdict("report_sales", "monitor_sales", is_close("report_sales", "monitor_sales"), ("report", "monitor"))
+    orders = cleaning.screened_orders(raw)
+    versions = _report_and_monitor(orders.where(F.isnotnull("order_id")), cleaning.price_distribution(orders))
+    sides = ("report", "monitor")
+    totals = versions.groupBy("order_id").agg(*(F.sum(f"{side}.sales_amount").alias(f"{side}_sales") for side in sides))
+    outcome = verdict("report_sales", "monitor_sales", is_close("report_sales", "monitor_sales"), sides)
     return totals.withColumn("verdict", outcome).where(F.col("verdict") != "match")
+
+
+def _report_and_monitor(orders: DataFrame, prices: Distribution) -> DataFrame:
+    return cleaning.side_by_side(
+        orders,
+        report=partial(cleaning.apply_report_cleaning, prices=prices),
+        monitor=partial(cleaning.apply_monitor_cleaning, prices=prices),
+    )

@@ -9,8 +9,8 @@ from siftline.functions.numeric import round_half_even, total, whole_part
 from siftline.functions.parsing import parse_date
 from siftline.operators.joins import lookup_join
 from siftline.operators.ranking import top_rows, with_place
-from siftline.plans.orders.cleaning import FillPrices, clean_for_report, report_steps, screen_prices
-from siftline.plans.orders.digest import digest_orders, merge_digests, price_cells
+from siftline.plans.orders.cleaning import FillPrices, clean_for_report, report_steps, screened_orders
+from siftline.plans.orders.digest import accumulate_digests, digest_orders, price_cells
 from siftline.plans.orders.schema import read_orders
 from siftline.sources.snapshots import RUN, Snapshot, Snapshots, end_of_day_stamp
 from siftline.workspace import materialize, store
@@ -21,7 +21,7 @@ MONTH_END_TABLE = "month_end_report"
 
 
 def report_digest(raw: DataFrame) -> DataFrame:
-    return digest_orders(report_steps(screen_prices(raw)), ["region"])
+    return digest_orders(report_steps(screened_orders(raw)), ["region"])
 
 
 def build_report(digest: DataFrame, top_regions: int = TOP_REGIONS, runs: Sequence[str] = ()) -> DataFrame:
@@ -67,19 +67,15 @@ def month_end_reports(raw: DataFrame, top_regions: int = TOP_REGIONS) -> DataFra
     """The report as it would have read on the last day, ``as_of``, of every month that has orders.
 
     Each run sees the orders dated up to then, and takes its medians from those alone. The orders are read
-    once; only the digest of each month is repeated for the months after it.
+    once; the digest of each month is then added to those of the months after it.
     """
-    dated = report_steps(screen_prices(raw)).withColumn("as_of", F.last_day(parse_date("order_date")))
+    dated = report_steps(screened_orders(raw)).withColumn("as_of", F.last_day(parse_date("order_date")))
     monthly = store(digest_orders(dated, ["region"], runs=["as_of"]), "digest").where(F.isnotnull("as_of"))
     months = materialize(monthly.select("as_of").distinct())
     months = months.derive(with_place(months, ["as_of"], name="month_no"))
-    seen_by_runs = (
-        lookup_join(monthly, months, ["as_of"])
-        .withColumn("month_no", F.explode(F.sequence("month_no", F.lit(months.rows))))
-        .drop("as_of")
-    )
-    cumulative = lookup_join(merge_digests(seen_by_runs), months, ["month_no"]).drop("month_no")
-    return build_report(store(cumulative, "digest"), top_regions, runs=["as_of"])
+    numbered = lookup_join(monthly, months, ["as_of"]).drop("as_of")
+    cumulative = lookup_join(accumulate_digests(numbered, "month_no", months.rows), months, ["month_no"])
+    return build_report(store(cumulative.drop("month_no"), "digest"), top_regions, runs=["as_of"])
 
 
 def largest_orders(raw: DataFrame, count: int = 20) -> DataFrame:

@@ -12,7 +12,14 @@ from siftline.operators.joins import attach_scalars, checked_lookup, lookup_join
 from siftline.operators.outliers import clamping_effect
 from siftline.operators.pivot import Pivot
 from siftline.operators.ranking import with_place
-from siftline.plans.orders.cleaning import FullCleaning, clean_fully, finish_full_cleaning, was_clamped
+from siftline.plans.orders.cleaning import (
+    FULLY_CLEANED_COLUMNS,
+    FullCleaning,
+    clean_fully,
+    finish_full_cleaning,
+    screened_orders,
+    was_clamped,
+)
 from siftline.plans.orders.schema import read_orders
 from siftline.sources.csv_files import write_csv
 from siftline.sources.metrics import report_metrics
@@ -20,6 +27,9 @@ from siftline.sources.tables import write_parquet
 from siftline.workspace import Measured, materialize, run_together
 
 LOOKUP_COLUMNS = ("category", "category_name_ko", "category_group")
+METRICS_SCHEMA = (
+    "order_rows bigint, unmatched_rows bigint, rows_written bigint, rows_clamped bigint, outliers_left bigint"
+)
 
 log = logging.getLogger(__name__)
 
@@ -117,20 +127,21 @@ def run_sales_cleaning(spark: SparkSession, source: str, categories: DataFrame,
     The input is read twice: once for medians and fences, and once to clean it. The written table is read
     once, which both checks its row count and yields the summaries.
     """
-    raw = read_orders(spark, source)
+    orders = screened_orders(read_orders(spark, source))
     lookup = category_lookup(categories)
-    cleaning = FullCleaning.of(raw)
-    fences = materialize(cleaning.fences())
+    cleaning = FullCleaning.learn(orders)
 
     written = Observation()
-    clamped = cleaning.clamped(fences).observe(
+    clamped = cleaning.clamp(orders).observe(
         written, F.count("*").alias("rows_written"), F.count_if(was_clamped()).alias("rows_clamped")
     )
-    saved = write_csv(lookup_join(finish_full_cleaning(clamped), lookup, ["category"]), f"{output}/cleaned_orders")
+    cleaned = finish_full_cleaning(clamped).select(*FULLY_CLEANED_COLUMNS)
+    saved = write_csv(lookup_join(cleaned, lookup, ["category"]), f"{output}/cleaned_orders")
     segments = segment_totals(saved)
 
     def report() -> dict[str, int]:
-        left = clamping_effect(cleaning.filled_columns(), fences).agg(total("outside_after").alias("outliers_left"))
+        effect = clamping_effect(cleaning.filled_columns(), cleaning.fences)
+        left = effect.agg(total("outside_after").alias("outliers_left"))
         counts = lookup_coverage(segments, lookup).withColumns({name: F.lit(n) for name, n in written.get.items()})
         return report_metrics(attach_scalars(counts, left), output)
 

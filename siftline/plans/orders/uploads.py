@@ -39,17 +39,14 @@ def run_upload_load(files: DataFrame, output: str) -> DataFrame:
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per file and header field: its records, its filled cells, and the narrowest type that holds them all."""
-    # The header is exploded as record 0, so that a file without data still has its columns.
-    records = _documents(files).select(
-        "file_id",
-        F.size("header").alias("width"),
-        F.size("records").cast("bigint").alias("records"),
-        F.posexplode(F.concat(F.array("header"), F.transform("records", lambda record: split_fields(record)))),
+    # A file without data keeps one null record, so that its columns are still listed.
+    records = _documents(files).select("file_id", "header", F.explode_outer("records").alias("record"))
+    cells = records.withColumn("fields", split_fields("record")).select(
+        "file_id", "fields", F.posexplode("header").alias("index", "column_name")
     )
-    cells = records.selectExpr("file_id", "records", "pos = 0 AS is_header", "posexplode(slice(col, 1, width))")
-    value = F.when(~F.col("is_header"), missing_words_to_null("col"))
-    columns = cells.groupBy("file_id", (F.col("pos") + 1).alias("column_no"), "records").agg(
-        F.max(F.when(F.col("is_header"), F.col("col"))).alias("column_name"),
+    value = missing_words_to_null(F.get("fields", F.col("index")))
+    columns = cells.groupBy("file_id", (F.col("index") + 1).alias("column_no"), "column_name").agg(
+        F.count("fields").alias("records"),
         F.count(value).alias("non_null"),
         F.count(parse_integer(value)).alias("integers"),
         F.count(parse_number(value)).alias("numbers"),

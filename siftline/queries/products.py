@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftline.operators.fetch import FetchPolicy, summarize_outcomes
+from siftline.operators.fetch import FetchPolicy, failures_by_error, summarize_outcomes
 from siftline.plans import products
 from siftline.sources.metrics import read_metrics
 from siftline.sources.recorded_calls import instant_playback, real_time_playback
@@ -25,6 +25,11 @@ def fetch_summary(spark: SparkSession, tables: str) -> DataFrame:
     return summarize_outcomes(product_collection(spark, tables))
 
 
+def fetch_failures_by_error(spark: SparkSession, tables: str) -> DataFrame:
+    """Why keys could not be fetched: the failed keys and the calls spent on them, per last error."""
+    return failures_by_error(product_collection(spark, tables))
+
+
 def keyed_fetch_live(spark: SparkSession, tables: str) -> DataFrame:
     """The collection against the clock: replies take their time, slow calls are cancelled, pauses double.
 

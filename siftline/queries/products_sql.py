@@ -48,6 +48,12 @@ SELECT count(*) AS requests, count(*) FILTER (ok) AS successes, count(*) FILTER
 FROM outcomes
 """
 
+FAILURES_BY_ERROR = f"""
+WITH {_OUTCOMES}
+SELECT error, count(*) AS failures, sum(attempts)::BIGINT AS calls, error IN ('timeout', 'connection') AS retryable
+FROM outcomes WHERE NOT ok GROUP BY error
+"""
+
 VALID_PRODUCTS = f"WITH {_CHECKED} SELECT item_id, id, name, category, price FROM checked WHERE len(errors) = 0"
 
 REJECTED_PRODUCTS = f"WITH {_CHECKED} SELECT item_id, body, errors FROM checked WHERE len(errors) > 0"

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from siftline.plans.orders import cleaning, report, summaries
-from siftline.sources.metrics import report_metrics
+from siftline.sources.metrics import read_metrics, report_metrics
 from siftline.sources.replay import as_csv_files, replay
 from siftline.sources.tables import read_table
 from siftline.streaming import sales as streams
@@ -14,8 +14,14 @@ from siftline.workspace import Measured, scratch_folder
 
 def sales_clean_full(spark: SparkSession, tables: str) -> DataFrame:
     """Every order parsed, filled, clamped, priced and named, as the cleaning job wrote it."""
-    source, categories = as_csv_files(_orders(spark, tables)), read_table(spark, tables, "category_info")
-    return summaries.run_sales_cleaning(spark, source, categories, scratch_folder(spark, "sales")).orders
+    return _run_cleaning(spark, tables, scratch_folder(spark, "sales")).orders
+
+
+def sales_cleaning_checks(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleaning job's own checks: rows read back and written, unmatched and clamped rows, outliers left."""
+    output = scratch_folder(spark, "sales")
+    _run_cleaning(spark, tables, output)
+    return read_metrics(spark, output, summaries.METRICS_SCHEMA)
 
 
 def region_category_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,5 +78,10 @@ def _orders(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "raw_orders")
 
 
+def _run_cleaning(spark: SparkSession, tables: str, output: str) -> summaries.CleaningResult:
+    source, categories = as_csv_files(_orders(spark, tables)), read_table(spark, tables, "category_info")
+    return summaries.run_sales_cleaning(spark, source, categories, output)
+
+
 def _segments(spark: SparkSession, tables: str) -> Measured:
     return summaries.segment_totals(cleaning.clean_fully(_orders(spark, tables)))

@@ -12,6 +12,14 @@ WITH {CLEANINGS}
 SELECT full_rows.*, category_name_ko, category_group FROM full_rows LEFT JOIN category_info USING (category)
 """
 
+CLEANING_CHECKS = f"""
+WITH {CLEANINGS}
+SELECT count(*) AS order_rows, count(*) - count(category_group) AS unmatched_rows, count(*) AS rows_written,
+       count(*) FILTER (quantity <> quantity_after OR unit_price <> unit_price_after) AS rows_clamped,
+       0::BIGINT AS outliers_left
+FROM clamped LEFT JOIN category_info USING (category)
+"""
+
 REGION_CATEGORY_SUMMARY = f"""
 WITH {CLEANINGS}
 SELECT *, (row_number() OVER (ORDER BY total_sales DESC, region, category))::INT AS place

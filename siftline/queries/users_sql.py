@@ -2,6 +2,8 @@
 
 from siftline.queries.macros_sql import date, error_code, json_integer, json_number, json_string, stripped
 
+_FIELD_ORDER = "id username email age is_active signup_date profile profile.country profile.tier profile.score".split()
+
 _RECORDS = """
 envelopes AS (
     SELECT page_id, coalesce(json_valid(body), false) AS readable,
@@ -55,6 +57,13 @@ RECORD_OUTCOMES = f"WITH {_CHECKED} SELECT page_id, record_no, id, is_valid FROM
 
 ERROR_CODES = f"WITH {_CHECKED} SELECT * FROM errors"
 
+REJECTED_USERS = f"""
+WITH {_CHECKED}
+SELECT page_id, record_no, id,
+       list(field || ':' || code ORDER BY list_position({_FIELD_ORDER}, field), length(field), field) AS errors
+FROM errors JOIN typed USING (page_id, record_no) GROUP BY page_id, record_no, id
+"""
+
 VALID_USERS = f"""
 WITH {_CHECKED}
 SELECT page_id, record_no, id, username, lower({stripped("email")}) AS email, age::INT AS age, is_active,

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.functions.numeric import total
 from siftline.functions.text import null_to_empty
-from siftline.operators.joins import attach_scalars
+from siftline.operators.aggregation import aggregate_rows
 from siftline.sources.csv_files import read_csv, write_csv
 from siftline.sources.tables import write_parquet
 from siftline.workspace import run_together
@@ -37,34 +38,25 @@ def compare_copies(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFr
     A copy matches if it holds exactly the source's rows, each as often; null and empty text are alike.
     That is decided by fingerprints, so each table is scanned once and no row is shuffled.
     """
-    columns = source.columns
-    per_column = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(_text(name) != "").alias("filled_cells"),
-            total(F.length(_text(name))).alias("characters"),
+    expected = source.agg(fingerprint(source.columns)).first()[0]
+
+    def describe(file_format: str, copy: DataFrame) -> DataFrame:
+        matches = (fingerprint(copy.columns) == expected) & F.lit(copy.columns == source.columns)
+        figures = (
+            [
+                F.lit(file_format).alias("file_format"),
+                F.lit(name).alias("column_name"),
+                F.count("*").alias("rows_read"),
+                F.lit(len(copy.columns)).alias("columns_read"),
+                F.count_if(_text(name) != "").alias("filled_cells"),
+                total(F.length(_text(name))).alias("characters"),
+                matches.alias("matches"),
+            ]
+            for name in copy.columns
         )
-        for name in columns
-    )
-    figures = [
-        F.count("*").alias("rows_read"),
-        F.array(*per_column).alias("columns"),
-        fingerprint(columns).alias("found"),
-    ]
-    summaries = (
-        copy.agg(F.lit(origin).alias("file_format"), F.lit(len(copy.columns)).alias("columns_read"), *figures)
-        for origin, copy in copies.items()
-    )
-    compared = attach_scalars(reduce(DataFrame.union, summaries), source.agg(fingerprint(columns).alias("expected")))
-    return compared.select("*", F.inline("columns")).selectExpr(
-        "file_format",
-        "column_name",
-        "rows_read",
-        "columns_read",
-        "filled_cells",
-        "characters",
-        f"found = expected AND columns_read = {len(columns)} AS matches",
-    )
+        return aggregate_rows(copy, figures)
+
+    return reduce(DataFrame.union, starmap(describe, copies.items()))
 
 
 def fingerprint(columns: Sequence[str]) -> Column:

@@ -37,7 +37,9 @@ def start_report_refresh(
 def read_latest_report(spark: SparkSession, output: str) -> DataFrame:
     """The newest snapshot, or the report of no orders if none has arrived."""
     latest = Snapshots(spark, output).latest(report.REPORT_TABLE)
-    return latest or report.build_report(report.report_digest(small_table(spark, [], ORDER_SCHEMA)))
+    if latest is None:
+        return report.build_report(report.report_digest(small_table(spark, [], ORDER_SCHEMA)))
+    return latest
 
 
 def start_sales_monitor(
@@ -69,7 +71,8 @@ def start_sales_monitor(
 
 def read_latest_summary(spark: SparkSession, output: str) -> DataFrame:
     """The monitor's newest summary; no rows until there is one."""
-    return Snapshots(spark, output).latest(SUMMARY_TABLE) or small_table(spark, [], monitor.SUMMARY_SCHEMA)
+    latest = Snapshots(spark, output).latest(SUMMARY_TABLE)
+    return small_table(spark, [], monitor.SUMMARY_SCHEMA) if latest is None else latest
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
@@ -105,7 +108,7 @@ def _start_digesting(
 
 
 def _raise_alert(alerts: AppendTable, earlier: DataFrame | None, summary: DataFrame, batch_id: int) -> None:
-    before = earlier.first()["status"] if earlier else STATUSES[0]
+    before = STATUSES[0] if earlier is None else earlier.first()["status"]
     now = summary.first()
     if STATUSES.index(now["status"]) > STATUSES.index(before):
         alert = (now["current_end"], before, now["status"], now["change_pct"], now["anomaly_days"])

@@ -40,6 +40,7 @@ STATEMENTS = {
     events.event_anomaly_days: events_sql.UNUSUAL_DAYS,
     events.stream_event_summary: events_sql.SUMMARY_BY_DAY,
     users.user_validation: users_sql.RECORD_OUTCOMES,
+    users.user_quarantine: users_sql.REJECTED_USERS,
     users.users_normalized: users_sql.VALID_USERS,
     users.user_validation_summary: users_sql.PAGE_SUMMARIES,
     users.user_field_types: users_sql.FIELD_TYPES,
@@ -47,6 +48,7 @@ STATEMENTS = {
     users.user_validation_errors: users_sql.ERROR_CODES,
     products.product_collection: products_sql.FETCH_OUTCOMES,
     products.fetch_summary: products_sql.FETCH_COUNTS,
+    products.fetch_failures_by_error: products_sql.FAILURES_BY_ERROR,
     products.product_etl: products_sql.VALID_PRODUCTS,
     products.product_quarantine: products_sql.REJECTED_PRODUCTS,
     products.product_etl_resume: products_sql.LOAD_COUNTS,
@@ -66,6 +68,7 @@ STATEMENTS = {
     order_quality.cleaning_preset_comparison: order_quality_sql.COMPARED_CLEANINGS,
     order_quality.order_totals_reconcile: order_quality_sql.DISPUTED_ORDERS,
     sales.sales_clean_full: sales_sql.FULLY_CLEANED_ORDERS,
+    sales.sales_cleaning_checks: sales_sql.CLEANING_CHECKS,
     sales.region_category_summary: sales_sql.REGION_CATEGORY_SUMMARY,
     sales.sales_pivot: sales_sql.SALES_PIVOT,
     sales.category_group_summary: sales_sql.CATEGORY_GROUP_SUMMARY,
