@@ -120,7 +120,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("siftline").setLevel(logging.INFO)
     try:
         _present(job(build_session(), **arguments))
-    except (FileNotFoundError, InputError, VerificationError) as refusal:
+    except (FileNotFoundError, FileExistsError, InputError, VerificationError) as refusal:
         raise SystemExit(f"siftline: {refusal}") from refusal
 
 

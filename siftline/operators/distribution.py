@@ -1,15 +1,16 @@
 """Exact medians and quartiles of groups of any size.
 
 Spark's exact ``percentile`` gathers all of a group's values in one task. Here the rows are first reduced
-to a count per distinct value. A group that is still too large is narrowed rather than sorted: the value
-axis is cut into slices, and every slice that holds none of the wanted ranks shrinks to a single row. That
-changes no wanted quantile, and leaves few rows to put in order.
+to a count per distinct value. If that is still too much for one task, the wanted ranks are selected rather
+than sorted for: the value axis is cut into slices, the slices' totals show which of them hold those ranks,
+and only the values in these are put in order.
 """
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from siftline.operators.joins import attach_statistics, lookup_join
@@ -18,27 +19,41 @@ from siftline.workspace import Measured, materialize, measure, store
 COLUMN_NAME = "column_name"
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Slices per unit of a value's logarithm, for each step of narrowing. The first step, with slices under 1%
-# wide, is usually the only one; after the last, a slice has room for only a few thousand distinct doubles.
+# Slices per unit of a value's logarithm. The first resolution, with slices under 1% wide, usually suffices.
+# A crowded slice is cut again at the next one; at the last, it has room for only a few thousand doubles.
 _RESOLUTIONS = (2**7, 2**19, 2**31, 2**43)
-_WORTH_SHRINKING = 8
+
+# A group is small if a task can take this many of its size, which keeps tasks even when several share one.
+_GROUPS_PER_TASK = 10
 
 
 @dataclass(frozen=True)
 class Distribution:
     """How often each value occurs in each group.
 
-    ``counts`` has the group columns, ``value`` and ``weight``. A null value counts the missing cells.
+    ``counts`` has the group columns, ``value`` and ``weight``; a null value counts the missing cells. If a group
+    may be too large for one task, ``outline`` is the same table with the ``rows`` of each slice merged into one.
     """
 
-    table: Measured
+    counts: DataFrame
     groups: tuple[str, ...]
+    outline: Measured | None = None
 
     @classmethod
     def of(cls, frame: DataFrame, column: str, groups: Sequence[str] = ()) -> "Distribution":
         """Count the values of one column, which must be finite numbers or null."""
-        counts = frame.groupBy(*groups, F.col(column).alias("value")).agg(F.count("*").alias("weight"))
-        return cls(measure(store(counts, "counts")), tuple(groups))
+        return cls.from_counts(_count_values(frame, column, groups), groups)
+
+    @classmethod
+    def by_group_size(cls, frame: DataFrame, column: str, groups: Sequence[str]) -> list["Distribution"]:
+        """Like ``of``, but in parts, so that a long tail of small groups is not sliced along with the large ones."""
+        counts = _count_values(frame, column, groups)
+        if counts.tasks == 1 or not groups:
+            return [cls.from_counts(counts, groups)]
+        large = counts.frame.groupBy(*groups).count().where(F.col("count") > counts.task_rows // _GROUPS_PER_TASK)
+        marked = lookup_join(counts.frame, large, groups)
+        of_small, of_large = (marked.where(test("count")).drop("count") for test in (F.isnull, F.isnotnull))
+        return [cls(of_small, tuple(groups)), cls.from_counts(counts.derive(of_large), groups)]
 
     @classmethod
     def of_columns(cls, frame: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> "Distribution":
@@ -46,26 +61,33 @@ class Distribution:
         cells = frame.unpivot(list(groups), list(columns), COLUMN_NAME, "value")
         return cls.of(cells, "value", [*groups, COLUMN_NAME])
 
-    @property
-    def counts(self) -> DataFrame:
-        return self.table.frame
+    @classmethod
+    def from_counts(cls, counts: Measured, groups: Sequence[str]) -> "Distribution":
+        if counts.tasks == 1:
+            return cls(counts.frame, tuple(groups))
+        outline = _merge(counts.frame.withColumn("rows", F.lit(1)), groups, _slice(_RESOLUTIONS[0]))
+        return cls(counts.frame, tuple(groups), materialize(outline.drop("slice")))
 
     def where(self, condition: Column) -> "Distribution":
-        return Distribution(self.table.derive(self.counts.where(condition)), self.groups)
+        """Only the groups that meet a condition on the group columns."""
+        return self._changed(lambda counts: counts.where(condition))
 
     def relabelled(self, group: str, label: Column) -> "Distribution":
         """Replace a group column. Groups that get the same label become one."""
-        return Distribution(self.table.derive(self.counts.withColumn(group, label)), self.groups)
+        return self._changed(lambda counts: counts.withColumn(group, label))
 
     def pooled(self, *groups: str) -> "Distribution":
         """The same values under fewer group columns."""
-        return Distribution(self.table.derive(self.counts.select(*groups, "value", "weight")), groups)
+        return replace(self._changed(lambda counts: counts.drop(*set(self.groups) - set(groups))), groups=groups)
 
     def filled(self, medians: Measured) -> "Distribution":
         """What the values would be after missing cells took their group's median, without a new scan."""
-        joined = attach_statistics(self.counts, medians, self.groups)
-        counts = joined.select(*self.groups, F.coalesce("value", "median").alias("value"), "weight")
-        return Distribution(self.table.derive(counts), self.groups)
+
+        def fill(counts: DataFrame) -> DataFrame:
+            joined = attach_statistics(counts, medians, self.groups)
+            return joined.withColumn("value", F.coalesce("value", "median")).select(*counts.columns)
+
+        return self._changed(fill)
 
     def medians(self) -> Measured:
         """``n`` and ``median`` per group, stored for use as a lookup."""
@@ -76,42 +98,49 @@ class Distribution:
 
         A quantile is interpolated linearly at position ``p * (n - 1)`` of the sorted values.
         """
-        ranked = _accumulate(self.narrowed(fractions.values()), self.groups, "value")
         quantiles = (_interpolate(fraction).alias(name) for name, fraction in fractions.items())
-        return ranked.groupBy(*self.groups).agg(F.max("n").alias("n"), *quantiles)
-
-    def narrowed(self, fractions: Collection[float]) -> DataFrame:
-        """Counts with the same quantiles at ``fractions``, in which no group is too large for one task."""
-        counts = self.counts.where(F.isnotnull("value"))
-        if self.table.tasks == 1:
-            return counts
-
-        keys = [*self.groups, "_slice"]
-        for resolution in _RESOLUTIONS:
-            sliced = counts.withColumn("_slice", F.expr(f"floor(signum(value) * log1p(abs(value)) * {resolution})"))
-            totals = sliced.groupBy(*keys).agg(
-                F.min("value").alias("value"), F.sum("weight").alias("weight"), F.count("*").alias("rows")
-            )
-            slices = materialize(
-                _accumulate(totals, self.groups, "_slice")
-                .where(F.col("rows") >= _WORTH_SHRINKING)
-                .select(*keys, "value", "weight", "rows", _holds_a_position(fractions).alias("wanted"))
-            )
-            marks = slices.derive(slices.frame.select(*keys, "wanted"))
-            kept = lookup_join(sliced, marks, keys).where("wanted IS NOT FALSE")
-            counts = kept.select(*counts.columns).union(slices.frame.where("NOT wanted").select(*counts.columns))
-            if slices.frame.where(f"wanted AND rows > {slices.task_rows}").isEmpty():
+        return self.values_around(fractions.values()).groupBy(*self.groups).agg(F.max("n").alias("n"), *quantiles)
+
+    def with_quantiles(self, **fractions: float) -> DataFrame:
+        """The counts of the non-null values, each beside the ``quantiles`` of its group."""
+        values = self.counts.where(F.isnotnull("value"))
+        if self.outline is not None:
+            return attach_statistics(values, self.quantiles(**fractions), self.groups)
+        group = _in_value_order(self.groups, Window.unboundedFollowing)
+        quantiles = {name: _interpolate(fraction, group) for name, fraction in fractions.items()}
+        return _accumulate(values, self.groups).withColumns(quantiles).drop("through")
+
+    def values_around(self, fractions: Collection[float]) -> DataFrame:
+        """Few enough values for one task per group, among them those that the quantiles lie between.
+
+        Each has its group's size ``n``, and the number of the group's values up to it as ``through``.
+        """
+        groups, values = self.groups, self.counts.where(F.isnotnull("value"))
+        if self.outline is None:
+            return _accumulate(values, groups)
+
+        outline = self.outline.frame.where(F.isnotnull("value"))
+        slices = _accumulate(_merge(outline, groups, _slice(_RESOLUTIONS[0])), groups)
+        for resolution, finer in pairwise([*_RESOLUTIONS, None]):
+            holding = slices.where(_holds_a_position(fractions))
+            wanted = materialize(holding.select(*groups, "slice", "n", "rows", F.expr("through - weight AS before")))
+            sliced = values.withColumn("slice", _slice(resolution))
+            inside = lookup_join(sliced, wanted, [*groups, "slice"]).where(F.isnotnull("n"))
+            if finer is None or wanted.frame.where(F.col("rows") > wanted.task_rows).isEmpty():
                 break
-        # Pooled groups repeat their values, and no slicing parts equal values.
-        return counts.groupBy(*self.groups, "value").agg(F.sum("weight").alias("weight"))
+            slices = _subdivide(inside, groups, _slice(finer))
+        return _subdivide(inside, groups, F.col("value"))
+
+    def _changed(self, change: Callable[[DataFrame], DataFrame]) -> "Distribution":
+        outline = self.outline and self.outline.derive(change(self.outline.frame))
+        return replace(self, counts=change(self.counts), outline=outline)
 
 
 def describe(distribution: Distribution) -> DataFrame:
     """Per group with values: ``n``, ``mean``, sample ``stddev``, the extremes and the exact quartiles."""
     groups = distribution.groups
-    present = distribution.counts.where(F.isnotnull("value"))
-    joined = attach_statistics(present, distribution.quantiles(**QUARTILES), groups)
-    summary = joined.groupBy(*groups, "n", *QUARTILES).agg(
+    values = distribution.with_quantiles(**QUARTILES)
+    summary = values.groupBy(*groups, "n", *QUARTILES).agg(
         *moments_around_median(F.col("value")), F.min("value").alias("min_value"), F.max("value").alias("max_value")
     )
     stddev = F.sqrt(F.try_divide("squared_deviations", F.col("n") - 1)).alias("stddev")
@@ -131,23 +160,52 @@ def moments_around_median(value: Column) -> list[Column]:
     ]
 
 
-def _accumulate(counts: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+def _count_values(frame: DataFrame, column: str, groups: Sequence[str]) -> Measured:
+    counts = frame.groupBy(*groups, F.col(column).alias("value")).agg(F.count("*").alias("weight"))
+    return measure(store(counts, "counts"))
+
+
+def _slice(resolution: int) -> Column:
+    """A number that rises with the value, in steps that widen with its magnitude."""
+    return F.expr(f"floor(signum(value) * log1p(abs(value)) * {resolution})")
+
+
+def _merge(counts: DataFrame, keys: Sequence[str], slice_of_value: Column) -> DataFrame:
+    """One row per ``slice``, under its smallest value."""
+    totals = [F.min("value").alias("value"), F.sum("weight").alias("weight"), F.sum("rows").alias("rows")]
+    return counts.groupBy(*keys, slice_of_value.alias("slice")).agg(*totals)
+
+
+def _in_value_order(groups: Sequence[str], last_row: int) -> WindowSpec:
+    return Window.partitionBy(*groups).orderBy("value").rowsBetween(Window.unboundedPreceding, last_row)
+
+
+def _accumulate(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Add the group's weight up to and including each row as ``through``, and all of it as ``n``."""
-    ordered = Window.partitionBy(*groups).orderBy(order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far, whole = _in_value_order(groups, Window.currentRow), _in_value_order(groups, Window.unboundedFollowing)
     return counts.withColumns({"through": F.sum("weight").over(so_far), "n": F.sum("weight").over(whole)})
 
 
+def _subdivide(inside: DataFrame, groups: Sequence[str], finer_slice: Column) -> DataFrame:
+    """Cut the values of some slices into finer ones, accumulated from the weight ``before`` their slice."""
+    parts = _merge(inside.withColumn("rows", F.lit(1)), [*groups, "n", "before"], finer_slice)
+    so_far = F.sum("weight").over(_in_value_order([*groups, "before"], Window.currentRow))
+    return parts.withColumn("through", F.col("before") + so_far)
+
+
 def _holds_a_position(fractions: Collection[float]) -> Column:
     """Whether an accumulated row covers one of the two ranks that a quantile lies between."""
     positions = (f"{fraction}D * (n - 1)" for fraction in fractions)
     return F.expr(" OR ".join(f"(through > floor({at}) AND through - weight <= ceil({at}))" for at in positions))
 
 
-def _interpolate(fraction: float) -> Column:
+def _interpolate(fraction: float, window: WindowSpec | None = None) -> Column:
+    """A quantile of accumulated rows, as an aggregate or over a window."""
     position = f"{fraction}D * (n - 1)"
-    below = f"min(IF(through > floor({position}), value, NULL))"
-    above = f"min(IF(through > ceil({position}), value, NULL))"
-    share = f"max({position} % 1)"
-    return F.expr(f"IF({below} = {above}, {below}, {below} * (1 - {share}) + {above} * {share})")
+    aggregates = (
+        F.expr(f"min(IF(through > floor({position}), value, NULL))"),
+        F.expr(f"min(IF(through > ceil({position}), value, NULL))"),
+        F.expr(f"max({position} - floor({position}))"),
+    )
+    below, above, share = (aggregate.over(window) if window else aggregate for aggregate in aggregates)
+    return F.when(below == above, below).otherwise(below * (1 - share) + above * share)

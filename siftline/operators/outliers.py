@@ -1,5 +1,8 @@
 """Outliers by the interquartile range: fences, what clamping to them does, and box plot figures."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,24 +47,24 @@ def clamping_effect(distribution: Distribution, fences: DataFrame | Measured) ->
     )
 
 
-def box_stats(distribution: Distribution, tolerance: float = 0.0) -> DataFrame:
+def box_stats(frame: DataFrame, column: str, groups: Sequence[str] = (), tolerance: float = 0.0) -> DataFrame:
     """The figures behind a box plot, per group with values.
 
     The whiskers are the extreme values inside the fences, and ``outliers`` counts the rest. A value
     within ``tolerance`` of a fence is inside.
     """
-    groups, value = distribution.groups, F.col("value")
+    value = F.col("value")
     inside = value.between(F.col("lower_fence") - tolerance, F.col("upper_fence") + tolerance)
-    boxes = with_fences(distribution.quantiles(**QUARTILES))
-    return (
-        attach_statistics(distribution.counts.where(F.isnotnull(value)), boxes, groups)
-        .groupBy(*groups, "n", *QUARTILES)
-        .agg(
-            F.min(F.when(inside, value)).alias("whisker_low"),
-            F.max(F.when(inside, value)).alias("whisker_high"),
-            _count_where(~inside).alias("outliers"),
-        )
+    figures = [
+        F.min(F.when(inside, value)).alias("whisker_low"),
+        F.max(F.when(inside, value)).alias("whisker_high"),
+        _count_where(~inside).alias("outliers"),
+    ]
+    boxes = (
+        with_fences(part.with_quantiles(**QUARTILES)).groupBy(*groups, "n", *QUARTILES).agg(*figures)
+        for part in Distribution.by_group_size(frame, column, groups)
     )
+    return reduce(DataFrame.union, boxes)
 
 
 def _count_where(condition: Column) -> Column:

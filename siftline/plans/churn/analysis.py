@@ -9,7 +9,6 @@ from siftline.functions.numeric import finite
 from siftline.ml.metrics import roc_auc
 from siftline.operators import significance
 from siftline.operators.aggregation import one_row_per
-from siftline.operators.distribution import Distribution
 from siftline.operators.outliers import box_stats
 from siftline.operators.ranking import with_place
 from siftline.plans.churn.schema import CATEGORICAL_ATTRIBUTES, LABEL, NUMERIC_ATTRIBUTES, is_labelled, labelled
@@ -49,7 +48,7 @@ def contract_crosstab(subscribers: DataFrame) -> DataFrame:
 def charge_boxes(subscribers: DataFrame) -> DataFrame:
     """The box plot figures of monthly charges, for those who left and those who stayed."""
     charges = labelled(subscribers).withColumn("monthly_charges", finite("monthly_charges"))
-    return box_stats(Distribution.of(charges, "monthly_charges", [LABEL]), FENCE_TOLERANCE)
+    return box_stats(charges, "monthly_charges", [LABEL], FENCE_TOLERANCE)
 
 
 def mean_differences(subscribers: DataFrame, attributes: Sequence[str] = NUMERIC_ATTRIBUTES) -> DataFrame:

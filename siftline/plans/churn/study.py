@@ -39,7 +39,7 @@ def run_churn_study(spark: SparkSession, source: str, output: str) -> StudyResul
     def train() -> list:
         experiment = Experiment(subscribers)
         forest = experiment.forest
-        return run_together(spark, lambda: save_model(forest, output), experiment.forest_auc)
+        return run_together(spark, lambda: save_model(spark, forest, output), experiment.forest_auc)
 
     (model_path, auc), figures, *_ = run_together(
         spark,

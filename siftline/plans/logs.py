@@ -9,7 +9,7 @@ from siftline.functions.numeric import percent_of, total
 from siftline.functions.parsing import parse_count, parse_hour_start, parse_timestamp
 from siftline.functions.text import null_to_empty
 from siftline.operators.anomalies import DEFAULT_Z_LIMIT, find_anomalies
-from siftline.operators.distribution import QUARTILES, Distribution
+from siftline.operators.distribution import QUARTILES
 from siftline.operators.joins import attach_scalars
 from siftline.operators.outliers import box_stats
 from siftline.operators.periods import Periods
@@ -128,7 +128,7 @@ def address_period_changes(log: DataFrame, days: int = 7) -> DataFrame:
 
 def size_boxes_by_path(log: DataFrame) -> DataFrame:
     """The exact box plot figures of response size for every path."""
-    return box_stats(Distribution.of(log.select(_field("path"), _size()), "size", ["path"]))
+    return box_stats(log.select(_field("path"), _size()), "size", ["path"])
 
 
 def approx_sizes_by_status(log: DataFrame, rank_error: float = DEFAULT_RANK_ERROR) -> DataFrame:

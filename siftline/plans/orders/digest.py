@@ -73,7 +73,7 @@ def price_cells(
     digest = measure(digest)
     price_keys = (*runs, "category")
     counts = digest.frame.where("is_price").selectExpr(*price_keys, "unit_price AS value", "row_count AS weight")
-    fill_prices = fill_rule(Distribution(digest.derive(counts), price_keys))
+    fill_prices = fill_rule(Distribution.from_counts(digest.derive(counts), price_keys))
     cell_keys = [name for name in digest.frame.columns if name not in ("unit_price", "is_price", *_MEASURES)]
     return fill_prices.attach(digest.frame.where("NOT is_price")).selectExpr(
         *cell_keys,

@@ -1,5 +1,6 @@
 """Queries over ``subscribers``, and over the ``new_subscribers`` that the model scores."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from siftline.ml.features import feature_statistics
@@ -95,7 +96,7 @@ def churn_logistic_odds(spark: SparkSession, tables: str) -> DataFrame:
 def churn_score_saved_model(spark: SparkSession, tables: str) -> DataFrame:
     """The new customers' scores from a saved and reloaded model, beside those from before saving."""
     fitted = _experiment(spark, tables).forest
-    reloaded = model.load_model(model.save_model(fitted, scratch_folder(spark, "churn")))
+    reloaded = _saved_and_loaded(spark, fitted)
     customers = spread(_new_customers(spark, tables))
     scored = model.score(fitted, model.score(reloaded, customers), "probability_before_save")
     return scored.select(KEY, "probability", "probability_before_save")
@@ -103,7 +104,7 @@ def churn_score_saved_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_churn_scoring(spark: SparkSession, tables: str) -> DataFrame:
     """The scores of the new customers after they have arrived as a stream, beside their batch scores."""
-    saved = model.load_model(model.save_model(_experiment(spark, tables).forest, scratch_folder(spark, "churn")))
+    saved = _saved_and_loaded(spark, _experiment(spark, tables).forest)
     customers = _new_customers(spark, tables)
     output = replay(customers, lambda source, output: streams.start_churn_scoring(spark, source, saved, output))
     in_batch = model.score(saved, spread(customers), "batch_probability").select(KEY, "batch_probability")
@@ -118,5 +119,9 @@ def _new_customers(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "new_subscribers")
 
 
+def _saved_and_loaded(spark: SparkSession, fitted: PipelineModel) -> PipelineModel:
+    return model.load_model(model.save_model(spark, fitted, scratch_folder(spark, "churn")))
+
+
 def _experiment(spark: SparkSession, tables: str) -> Experiment:
     return Experiment(_subscribers(spark, tables))

@@ -64,5 +64,6 @@ def read_csv(
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Write a folder of CSV files in place of any earlier one, and return it as it reads back."""
+    filesystem.require_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
     return frame.sparkSession.read.options(**READ_OPTIONS).schema(frame.schema).csv(path)

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# What a finished or interrupted write leaves at the top of its folder.
+_OUTPUT_ENTRIES = ("_SUCCESS", "_temporary", "part-*", "*=*", "metadata")
+
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
@@ -25,6 +28,14 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Input not found: {path}")
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail if writing ``folder`` afresh would destroy anything but an earlier Spark output or saved model."""
+    system, path = _resolve(spark, folder)
+    if system.exists(path) and system.listStatusIterator(path).hasNext():
+        if not exists(spark, f"{folder}/{{{','.join(_OUTPUT_ENTRIES)}}}"):
+            raise FileExistsError(f"{folder} holds other files than an earlier output, and is not replaced")
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder that did not exist, and have it removed again when the application ends."""
     system, path = _resolve(spark, folder)

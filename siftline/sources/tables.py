@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from siftline.sources import filesystem
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -29,12 +31,14 @@ def write_parquet(frame: DataFrame, path: str, partition_by: tuple[str, ...] = (
 
     The rows are not shuffled by ``partition_by``, so a busy partition is written by many tasks.
     """
+    filesystem.require_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def write_json(frame: DataFrame, path: str) -> None:
     """Write one JSON record per row, null fields included, in place of any earlier ones."""
+    filesystem.require_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 

@@ -114,9 +114,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def _sized(stored: DataFrame, rows: int, size_bytes: int) -> Measured:
-    """Give a table no more partitions than its size calls for. Work on a single one needs no shuffle."""
+    """A table that measures small enough for one task is kept in one partition, where it needs no shuffles."""
     measured = Measured(stored, rows, size_bytes)
-    return measured.derive(stored.coalesce(measured.tasks))
+    return measured.derive(stored.coalesce(1)) if measured.tasks == 1 else measured
 
 
 def _size_figures(frame: DataFrame) -> list[Column]:

@@ -37,11 +37,11 @@ def test_quantiles_are_exact_in_every_group(values, either_plan):
         assert found[name] == pytest.approx((len(members), *quartiles(members)), rel=1e-15)
 
 
-def test_narrowing_leaves_few_rows_of_a_crowded_group(spark, large_plans):
+def test_few_values_of_a_crowded_group_are_put_in_order(spark, large_plans):
     crowded = spark.range(200_000).selectExpr("1e12 + id AS amount")
     spark.conf.set(TASK_ROWS_SETTING, 1_000)
     distribution = Distribution.of(crowded, "amount")
-    assert distribution.narrowed([0.5]).count() < 2_000
+    assert distribution.values_around([0.5]).count() < 1_000
     assert distribution.quantiles(median=0.5).first()["median"] == 1e12 + 99_999.5
 
 
@@ -61,4 +61,4 @@ def test_the_deviation_survives_a_large_offset(values):
 
 def test_a_value_on_a_fence_is_no_outlier(table):
     sizes = table("size bigint", *[(size,) for size in (-2, 2, 3, 4, 7)])
-    assert_same_rows(box_stats(Distribution.of(sizes, "size")), [(5, 2.0, 3.0, 4.0, 2, 7, 1)])
+    assert_same_rows(box_stats(sizes, "size"), [(5, 2.0, 3.0, 4.0, 2, 7, 1)])

@@ -40,6 +40,16 @@ def test_a_file_with_another_header_is_not_read_by_position(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
+def test_only_earlier_output_is_replaced(table, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for occupied in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(table("n int", (1,)), str(occupied))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    for number in (1, 2):
+        assert write_csv(table("n int", (number,)), str(tmp_path / "out")).collect() == [(number,)]
+
+
 def test_comparing_copies_notices_every_kind_of_damage(table):
     rows = [("a", "b"), ("a", "b"), ("c", None)]
     copies = {
