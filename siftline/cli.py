@@ -88,7 +88,7 @@ PARAMETERS = {
     "categories": {"help": "CSV lookup with category, category_name_ko and category_group"},
     "lookup": {"help": "the async function that calls the service, as module:function"},
     "model_path": {"help": "a model saved by churn-study"},
-    "file_format": {"choices": PAGE_FORMATS, "help": "one JSON document per file, or a table of page_id and body"},
+    "file_format": {"choices": PAGE_FORMATS, "help": "a document per file, per line, or per row of page_id and body"},
     "time_column": {"help": "name of the request time column"},
     "top_addresses": {"type": int, "help": "number of addresses to list"},
     "top_regions": {"type": int, "help": "number of regions to list"},

@@ -131,10 +131,21 @@ async def _fetch_batch(requests: list[dict], lookup: Lookup, policy: FetchPolicy
 async def _call(lookup: Lookup, request: dict, attempt: int, timeout: float) -> tuple[str | None, str | None]:
     """The body and no error, or no body and the name of the error."""
     try:
-        return await asyncio.wait_for(lookup(request, attempt), timeout), None
+        return await _within(timeout, lookup(request, attempt)), None
     except TimeoutError:
         return None, TIMEOUT
     except ConnectionError:
         return None, CONNECTION
     except Exception as failure:
         return None, str(getattr(failure, "fault", type(failure).__name__))
+
+
+async def _within(seconds: float, call: Awaitable[str | None]) -> str | None:
+    """Like ``asyncio.wait_for``, but an answer that came in time counts even if a busy loop gets to it late."""
+    async with asyncio.timeout(None) as limit:
+        # Expiring the limit queues the cancellation behind the answers that are already waiting.
+        alarm = asyncio.get_running_loop().call_later(seconds, limit.reschedule, 0)
+        try:
+            return await call
+        finally:
+            alarm.cancel()

@@ -11,6 +11,7 @@ from siftline.operators.distribution import QUARTILES, Distribution
 from siftline.operators.joins import attach_statistics
 from siftline.workspace import Measured
 
+# Tukey's fences lie this many interquartile ranges beyond the quartiles.
 FENCE_WIDTH = 1.5
 
 

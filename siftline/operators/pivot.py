@@ -10,6 +10,7 @@ from siftline.errors import InputError
 from siftline.functions.numeric import round_half_even, total
 from siftline.operators.joins import lookup_join
 from siftline.operators.ranking import with_place
+from siftline.sources.tables import spread
 from siftline.workspace import Measured, materialize
 
 MARGIN_LABEL = "Total"
@@ -49,7 +50,10 @@ class Pivot:
 
         # Each row is given a slot for every column number; the slots that no sum fills are the zeros.
         column_numbers = F.explode(F.sequence(F.lit(1), F.lit(headings.rows))).alias("column_no")
-        slots = sums.frame.where(column_flag).select(row_key, row_flag, column_numbers)
+        rows = sums.frame.where(column_flag)
+        if sums.rows * headings.rows > sums.task_rows:
+            rows = spread(rows)
+        slots = rows.select(row_key, row_flag, column_numbers)
         keys = [row_key, column_key, row_flag, column_flag]
         grid = lookup_join(slots, headings, ["column_no"]).join(sums.frame, keys, "left").fillna(0, subset=[value])
         return cls(row_key, column_key, value, materialize(grid).frame, headings)
@@ -65,7 +69,7 @@ class Pivot:
     def wide(self) -> DataFrame:
         """One row per row key and one column per column key, both sorted, with the margins last.
 
-        Column names that differ only in case, or that repeat a fixed name, get a suffix such as `` (2)``.
+        A real "Total" gets a suffix such as `` (2)``, as do column names that differ only in case.
         """
         if not self.fits_wide:
             raise InputError(f"{self.headings.rows} values of {self.column_key} are too many for a wide table")
@@ -73,11 +77,13 @@ class Pivot:
         labels = [row[self.column_key] for row in real.collect()]
         row_name, margin_name, *names = _distinct_names([self.row_key, MARGIN_LABEL, *labels])
         row_flag = _flag(self.row_key)
+        real_total = ~F.col(row_flag) & (F.col(self.row_key) == MARGIN_LABEL)
         return (
             self.grid.groupBy(row_flag, self.row_key)
             .pivot("column_no", list(range(1, len(labels) + 2)))
             .sum(self.value)
             .orderBy(row_flag, self.row_key)
+            .withColumn(self.row_key, F.when(real_total, f"{MARGIN_LABEL} (2)").otherwise(F.col(self.row_key)))
             .drop(row_flag)
             .toDF(row_name, *names, margin_name)
         )

@@ -15,6 +15,8 @@ from siftline.sources.csv_files import read_csv
 from siftline.workspace import materialize, run_together
 
 EVENT_SCHEMA = "event_id bigint, user_id bigint, event_type string, ts timestamp_ntz, amount double"
+
+# The event types that get a column of their own per shopper, and those of them that move money.
 SHOPPING_TYPES = ("browse", "search", "basket", "payment", "reversal")
 MONEY_TYPES = ("payment", "reversal")
 

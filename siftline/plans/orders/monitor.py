@@ -31,6 +31,7 @@ BRIEFING_LINES = 3
 # Applied again and again, the usual limit of 2 would go on to remove ordinary days.
 REPEATED_Z_LIMIT = 3.0
 
+# The statuses from best to worst, and the fall and the number of unusual days that each mean danger.
 STATUSES = ("normal", "warning", "danger")
 DANGER_CHANGE_PCT = -20
 DANGER_ANOMALY_DAYS = 3

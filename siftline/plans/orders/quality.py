@@ -21,6 +21,7 @@ from siftline.sources.metrics import report_metrics
 from siftline.sources.tables import write_parquet
 from siftline.workspace import run_together
 
+# What an order must hold to be accepted as delivered. ``in_lookup`` comes from a join with the categories.
 ORDER_RULES = (
     Field("order_id", TEXT),
     Field("order_date", DATE),

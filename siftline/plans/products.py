@@ -22,6 +22,7 @@ KEY = "item_id"
 DEFAULT_CHUNKS = 16
 LOAD_METRICS_SCHEMA = "total bigint, valid bigint, invalid bigint, rows_saved bigint, failed bigint"
 
+# What a fetched body must hold to be saved as a product.
 PRODUCT = (
     Field("id", INTEGER, [greater_than(0)]),
     Field("name", TEXT, [min_length(1)]),

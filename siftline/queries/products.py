@@ -33,8 +33,8 @@ def fetch_failures_by_error(spark: SparkSession, tables: str) -> DataFrame:
 def keyed_fetch_live(spark: SparkSession, tables: str) -> DataFrame:
     """The collection against the clock: replies take their time, slow calls are cancelled, pauses double.
 
-    The limit on calls in flight holds for the whole cluster. A reply that comes within a few milliseconds
-    of the time limit may fall on either side of it.
+    The limit on calls in flight holds for the whole cluster. As with any real clock, a reply at the very
+    edge of the time limit may now and then fall on the other side of it.
     """
     policy = FetchPolicy(max_in_flight=LIVE_CALLS_PER_CORE * spark.sparkContext.defaultParallelism)
     output = scratch_folder(spark, "products")

@@ -11,6 +11,10 @@ from siftline.operators.fetch import Lookup, ServiceFault
 
 _NEVER_ANSWERS = {"wait_ms": math.inf, "fault": None, "body": None}
 
+# Waits are recorded in whole milliseconds. Answering in the middle of the last one keeps a reply that was
+# recorded exactly at the time limit within it.
+_HALF_MILLISECOND = 0.0005
+
 
 def instant_playback(timeout_seconds: float) -> Lookup:
     """Answer at once. A reply that was recorded as slower than the time limit is a timeout."""
@@ -27,7 +31,7 @@ def instant_playback(timeout_seconds: float) -> Lookup:
 async def real_time_playback(request: dict[str, Any], attempt: int) -> str | None:
     """Take as long as the recorded call did, and leave it to the caller to give up."""
     reply = _reply(request, attempt)
-    await asyncio.sleep(_wait_seconds(reply))
+    await asyncio.sleep(_wait_seconds(reply) - _HALF_MILLISECOND)
     return _body(reply)
 
 

@@ -18,7 +18,8 @@ SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", SETTINGS)
+    """A session in which a failed task gets a second attempt, as it would on a cluster."""
+    session = build_session("local[*, 2]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -61,4 +61,4 @@ def test_a_wide_pivot_keeps_clashing_names_apart(table):
     rows = [("Total", "Total", 1.0), ("North", "toys", 2.0), ("North", "Toys", 4.0), ("North", None, 8.0)]
     wide = pivot.Pivot.of(table("region string, kind string, sales double", *rows), "region", "kind", "sales").wide()
     assert wide.columns == ["region", "Total (2)", "Toys", "toys (2)", "Total"]
-    assert wide.collect() == [("North", 0, 4, 2, 6), ("Total", 1, 0, 0, 1), ("Total", 1, 4, 2, 7)]
+    assert wide.collect() == [("North", 0, 4, 2, 6), ("Total (2)", 1, 0, 0, 1), ("Total", 1, 4, 2, 7)]

@@ -3,12 +3,14 @@
 import asyncio
 import itertools
 import json
+import os
 import time
 import uuid
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from siftline.operators.fetch import FetchPolicy, ServiceFault, fetch_keys
 from siftline.plans import products
@@ -92,6 +94,19 @@ def test_the_limit_on_calls_in_flight_holds_across_tasks(items, tmp_path, limit)
     assert 1 < max(itertools.accumulate(step for _, step in moments)) <= limit
 
 
+def test_a_busy_task_keeps_timely_answers_and_drops_late_ones(items):
+    async def crowded(request, attempt):
+        item = request["item_id"]
+        await asyncio.sleep({1: 0.05, 2: 0.2, 3: 0.4}[item])
+        if item == 1:
+            time.sleep(0.5)
+
+    # Rows with one key share a task, so the first call blocks the other two beyond the time limit.
+    together = items.where("item_id <= 3").selectExpr("item_id", "0 AS batch")
+    outcomes = fetch_keys(together, "batch", crowded, FetchPolicy(max_in_flight=1_000, max_attempts=1))
+    assert Counter(row["error"] for row in outcomes.collect()) == {None: 2, "timeout": 1}
+
+
 def test_the_pause_doubles(items, tmp_path):
     async def down(request, attempt):
         raise ConnectionError
@@ -111,6 +126,18 @@ def test_the_load_saves_the_same_valid_products_in_both_formats(spark, items, tm
     assert_same_rows(result.quarantine.drop("body"), [(item, ["price:rule"]) for item in (17, 34, 51)])
 
 
+def test_the_load_survives_workers_that_die_in_the_middle_of_a_task(items, tmp_path):
+    answer = shop()
+
+    async def fatal(request, attempt):
+        if request["item_id"] in (30, 59) and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return await answer(request, attempt)
+
+    result = products.run_product_etl(items, fatal, str(tmp_path), NO_PAUSES)
+    assert result.metrics == {"total": 60, "valid": 57, "invalid": 3, "rows_saved": 57, "failed": 0}
+
+
 def test_a_resumed_load_fetches_and_saves_each_item_once(items, tmp_path):
     lookup, output = logged(shop(), tmp_path / "calls"), str(tmp_path / "out")
     products.fetch_pending(items, lookup, output, NO_PAUSES, chunks=3, stop_after=1)

@@ -1,5 +1,8 @@
 """Each query must return what its SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from siftline.errors import InputError
@@ -97,6 +100,8 @@ STATEMENTS = {
     churn.churn_feature_matrix: churn_sql.FEATURE_MATRIX,
 }
 
+CASES = [case for case in product(STATEMENTS, ["odd", "empty"]) if case != (monitor.sales_monitor, "empty")]
+
 # Columns of free wording, which no statement can predict.
 FREE_TEXT = ("message", "sentence")
 
@@ -123,14 +128,19 @@ def check(query, spark, tables: str) -> None:
     assert_same_rows(result, rows, absolute=0.0101 if query in ROUNDED_SUMS else 1e-9)
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_on_odd_tables(query, spark, odd_tables):
-    check(query, spark, odd_tables)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_tables, empty_tables):
+    """Runs the selected cases four at a time, since on tables this small a query leaves most cores idle."""
+    folders = {"odd": odd_tables, "empty": empty_tables}
+    selected = (item for item in request.session.items if item.function is test_a_query_matches_its_statement)
+    cases = [(item.callspec.params["query"], item.callspec.params["kind"]) for item in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {(query, kind): pool.submit(check, query, spark, folders[kind]) for query, kind in cases}
 
 
-@pytest.mark.parametrize("query", [query for query in STATEMENTS if query is not monitor.sales_monitor])
-def test_on_empty_tables(query, spark, empty_tables):
-    check(query, spark, empty_tables)
+@pytest.mark.parametrize(("query", "kind"), CASES)
+def test_a_query_matches_its_statement(query, kind, comparisons):
+    comparisons[query, kind].result()
 
 
 def test_the_monitor_refuses_empty_tables(spark, empty_tables):
