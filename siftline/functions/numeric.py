@@ -33,6 +33,11 @@ def round_half_even(number: ColumnOrName, places: int = 0) -> Column:
     return F.rint(as_column(number) * scale) / scale
 
 
+def fixed_point(number: ColumnOrName, places: int) -> Column:
+    """The rounded number as a decimal, which is written with all its places and never with an exponent."""
+    return round_half_even(number, places).try_cast(f"decimal(38,{places})")
+
+
 def whole_part(number: ColumnOrName) -> Column:
     """Truncate a sum toward zero, first removing the noise that the order of addition leaves."""
     settled = F.round(number, 9)

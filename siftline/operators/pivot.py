@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftline.errors import InputError
-from siftline.functions.numeric import round_half_even, total
+from siftline.functions.numeric import fixed_point, round_half_even, total
 from siftline.operators.joins import lookup_join
 from siftline.operators.ranking import with_place
 from siftline.sources.tables import spread
@@ -26,6 +26,7 @@ class Pivot:
     value: str
     grid: DataFrame
     headings: Measured
+    places: int | None
 
     @classmethod
     def of(cls, frame: DataFrame, row_key: str, column_key: str, value: str, places: int | None = None) -> "Pivot":
@@ -56,7 +57,7 @@ class Pivot:
         slots = rows.select(row_key, row_flag, column_numbers)
         keys = [row_key, column_key, row_flag, column_flag]
         grid = lookup_join(slots, headings, ["column_no"]).join(sums.frame, keys, "left").fillna(0, subset=[value])
-        return cls(row_key, column_key, value, materialize(grid).frame, headings)
+        return cls(row_key, column_key, value, materialize(grid).frame, headings, places)
 
     @property
     def fits_wide(self) -> bool:
@@ -81,7 +82,7 @@ class Pivot:
         return (
             self.grid.groupBy(row_flag, self.row_key)
             .pivot("column_no", list(range(1, len(labels) + 2)))
-            .sum(self.value)
+            .agg(F.sum(self.value) if self.places is None else F.sum(fixed_point(self.value, self.places)))
             .orderBy(row_flag, self.row_key)
             .withColumn(self.row_key, F.when(real_total, f"{MARGIN_LABEL} (2)").otherwise(F.col(self.row_key)))
             .drop(row_flag)

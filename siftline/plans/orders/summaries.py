@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.errors import VerificationError
-from siftline.functions.numeric import round_half_even, total
+from siftline.functions.numeric import fixed_point, round_half_even, total
 from siftline.operators.joins import attach_scalars, checked_lookup, lookup_join
 from siftline.operators.outliers import clamping_effect
 from siftline.operators.pivot import Pivot
@@ -31,6 +31,9 @@ METRICS_SCHEMA = (
     "order_rows bigint, unmatched_rows bigint, rows_written bigint, rows_clamped bigint, outliers_left bigint"
 )
 
+# The decimal places of the figures in the CSV summaries.
+WRITTEN_PLACES = {"average_unit_price": 2, "average_discount": 4, "total_sales": 2}
+
 log = logging.getLogger(__name__)
 
 
@@ -98,11 +101,7 @@ def lookup_coverage(segments: Measured, lookup: Measured) -> DataFrame:
 def write_region_category_summary(segments: Measured, output: str) -> DataFrame:
     """Write the summary as CSV with its averages rounded for reading, and return it unrounded."""
     summary = region_category_summary(segments)
-    rounded = {
-        "average_unit_price": round_half_even("average_unit_price", 2),
-        "average_discount": round_half_even("average_discount", 4),
-    }
-    write_csv(summary.withColumns(rounded).orderBy("place"), f"{output}/region_category_summary")
+    _write_summary(summary, f"{output}/region_category_summary")
     return summary
 
 
@@ -117,7 +116,7 @@ def write_sales_pivot(segments: Measured, output: str) -> DataFrame:
 
 def write_category_group_summary(segments: Measured, lookup: Measured, output: str) -> DataFrame:
     summary = category_group_summary(segments, lookup)
-    write_csv(summary.orderBy("place"), f"{output}/category_group_summary")
+    _write_summary(summary, f"{output}/category_group_summary")
     return summary
 
 
@@ -171,5 +170,10 @@ def run_monthly_sales(raw: DataFrame, output: str) -> DataFrame:
     )
 
 
+def _write_summary(summary: DataFrame, path: str) -> None:
+    rounded = {name: fixed_point(name, places) for name, places in WRITTEN_PLACES.items() if name in summary.columns}
+    write_csv(summary.withColumns(rounded).orderBy("place"), path)
+
+
 def _in_cents(amount: Column) -> Column:
     return round_half_even(amount, 2)

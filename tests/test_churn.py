@@ -41,10 +41,17 @@ def tables(data_folder) -> str:
 
 
 @pytest.fixture(scope="module")
-def experiment(spark, tables) -> model.Experiment:
+def fitted_experiment(spark, tables) -> model.Experiment:
     return model.Experiment(read_table(spark, tables, "subscribers"))
 
 
+@pytest.fixture
+def experiment(fitted_experiment, monkeypatch) -> model.Experiment:
+    """Makes the model queries share one forest, which is slow to train."""
+    monkeypatch.setattr(churn, "Experiment", lambda subscribers: fitted_experiment)
+    return fitted_experiment
+
+
 @pytest.fixture(scope="module")
 def baseline_auc(tables) -> float:
     """What scoring everyone by the churn rate of their contract achieves."""
@@ -127,8 +134,8 @@ def test_metrics_of_a_few_tied_scores(table):
     assert_same_rows(threshold_metrics(scored, "label", "score", [30, 80]), expected)
 
 
-def test_the_forest_is_calibrated_and_matches_the_baseline_on_held_out_rows(experiment, tables, baseline_auc):
-    scores = experiment.held_out_scores().toPandas()
+def test_the_forest_is_calibrated_and_matches_the_baseline_on_held_out_rows(spark, experiment, tables, baseline_auc):
+    scores = churn.churn_forest_holdout(spark, tables).toPandas()
     assert scores["probability"].between(0, 1).all()
     assert scores["probability"].mean() == pytest.approx(labelled_rows(tables)["churn"].mean(), abs=0.03)
     area = auc_by_pairs(scores["churn"], scores["probability"])
@@ -142,21 +149,21 @@ def test_held_out_rows_take_no_part_in_fitting(experiment):
     assert learned["center"] == pytest.approx(charges.fillna(charges.median()).mean(), rel=1e-12)
 
 
-def test_higher_thresholds_flag_fewer_customers(experiment, baseline_auc):
-    rows = experiment.forest_thresholds().toPandas().set_index("threshold_pct").sort_index()
+def test_higher_thresholds_flag_fewer_customers(spark, tables, experiment, baseline_auc):
+    rows = churn.churn_threshold_metrics(spark, tables).toPandas().set_index("threshold_pct").sort_index()
     assert list(rows.index) == list(range(10, 100, 10))
     assert (rows["true_positives"] + rows["false_positives"]).is_monotonic_decreasing
     assert (rows["recall"] - rows["false_positives"] / rows["negatives"])[30] >= baseline_auc - 0.5
 
 
-def test_the_forest_relies_most_on_the_contract(experiment):
-    importances = experiment.forest_importances().orderBy("place").collect()
+def test_the_forest_relies_most_on_the_contract(spark, tables, experiment):
+    importances = churn.churn_feature_importance(spark, tables).orderBy("place").collect()
     assert len(importances) == 8 and importances[0]["feature"] == "contract"
     assert sum(row["importance"] for row in importances) == pytest.approx(1)
 
 
-def test_all_three_models_beat_the_baseline(experiment, baseline_auc):
-    ranked = experiment.compare(model.candidate_classifiers()).orderBy("place").toPandas()
+def test_all_three_models_beat_the_baseline(spark, tables, experiment, baseline_auc):
+    ranked = churn.churn_model_comparison(spark, tables).orderBy("place").toPandas()
     assert sorted(ranked["model"]) == ["gradient_boosting", "logistic_regression", "random_forest"]
     assert ranked["roc_auc"].is_monotonic_decreasing and ranked["roc_auc"].min() > baseline_auc
     assert set(ranked["train_rows"]) == {experiment.training.count()}
@@ -186,19 +193,20 @@ def test_one_class_has_no_odds(spark, odd_tables):
     assert model.logistic_odds(read_table(spark, odd_tables, "subscribers").where("churn = 1")).isEmpty()
 
 
-def test_the_study_saves_a_model_that_scores_new_files(spark, odd_tables, tmp_path):
+def test_the_study_saves_a_model_that_scores_new_files(spark, odd_tables, tmp_path, monkeypatch):
     subscribers, customers = (read_table(spark, odd_tables, name) for name in ("subscribers", "new_subscribers"))
-    result = study.run_churn_study(spark, as_csv_files(subscribers), str(tmp_path))
+    monkeypatch.setattr(churn, "scratch_folder", lambda *_: str(tmp_path))
+    metrics = churn.churn_study(spark, odd_tables).first().asDict()
 
     (record,) = (line for path in tmp_path.glob("metrics/*.json") for line in path.read_text().splitlines())
-    assert json.loads(record) == result.metrics
-    assert result.metrics["customers"] == subscribers.count() and result.metrics["roc_auc"] > 0.6
+    assert json.loads(record) == metrics
+    assert metrics["customers"] == subscribers.count() and metrics["roc_auc"] > 0.6
     by_contract = churn.churn_chi_square_tests(spark, odd_tables).where("feature = 'contract'").first()
-    assert result.metrics["chi2_pvalue"] == pytest.approx(by_contract["p_value"], abs=0)
+    assert metrics["chi2_pvalue"] == pytest.approx(by_contract["p_value"], abs=0)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/segment_rates"), churn.churn_segment_rates(spark, odd_tables))
     assert spark.read.parquet(f"{tmp_path}/charge_boxes").count() == 2
 
-    scores = study.run_churn_scoring(spark, as_csv_files(customers), result.model_path, str(tmp_path))
+    scores = study.run_churn_scoring(spark, as_csv_files(customers), f"{tmp_path}/model", str(tmp_path))
     assert scores.where(F.col("probability").between(0, 1)).count() == customers.count()
 
 

@@ -123,9 +123,10 @@ def test_the_cleaning_job(spark, table, tmp_path):
     assert result.orders.where("order_id = 8").first()[5:] == ("Unknown", "Toys", 16, 10, 0, 160, "놀잇감", "Leisure")
     wide = read_csv(spark, f"{output}/sales_pivot")
     assert wide.columns == ["region", "Kites", "Toys", "Total"]
-    assert wide.collect() == [(region, "30.0", "560.0", "590.0") for region in ("Unknown", "Total")]
-    assert read_csv(spark, f"{output}/category_group_summary").collect() == [("Leisure", "8", "56", "560.0", "1")]
-    assert read_csv(spark, f"{output}/region_category_summary").count() == 2
+    assert wide.collect() == [(region, "30.00", "560.00", "590.00") for region in ("Unknown", "Total")]
+    assert read_csv(spark, f"{output}/category_group_summary").collect() == [("Leisure", "8", "56", "560.00", "1")]
+    largest = read_csv(spark, f"{output}/region_category_summary").first()
+    assert largest == ("Unknown", "Toys", "8", "56", "10.00", "0.0000", "560.00", "1")
     assert (tmp_path / "orders.csv").read_bytes() == delivered
 
 
