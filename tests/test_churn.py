@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from siftline.ml.features import FeatureEncoder
 from siftline.ml.metrics import roc_auc, threshold_metrics
+from siftline.ml.split import stratified_split
 from siftline.operators import significance
 from siftline.plans.churn import model, study
 from siftline.plans.churn.schema import NUMERIC_ATTRIBUTES
@@ -116,6 +117,12 @@ def test_the_split_is_exact_and_depends_on_the_seed_alone(spark, tables):
     assert len(held_out(model.split_customers(subscribers, seed=1)) & chosen) < len(chosen) / 3
 
 
+def test_the_split_is_exact_for_large_and_tiny_classes(spark, large_plans):
+    rows = spark.range(500_003).selectExpr("id", "CASE WHEN id < 2 THEN 2 WHEN id < 5 THEN 1 ELSE 0 END AS label")
+    held_out = stratified_split(rows, "label", "id").where("split = 'test'").groupBy("label").count()
+    assert dict(held_out.collect()) == {0: 100_000, 1: 1}
+
+
 def test_encoding_of_constant_empty_tied_and_unseen_values(table):
     schema = "size double, flat int, unseen double, color string, unnamed string"
     training = table(schema, (1.0, 7, None, "red", None), (3.0, 7, math.nan, "blue", None))
