@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from importlib import import_module
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from siftline.session import build_session
 from siftline.sources.csv_files import read_csv
 from siftline.sources.json_documents import PAGE_FORMATS
 from siftline.sources.snapshots import Snapshot
+from siftline.sources.tables import write_parquet
 from siftline.streaming import churn as churn_streams
 from siftline.streaming import events as event_streams
 from siftline.streaming import logs as log_streams
@@ -60,6 +62,17 @@ def stream_churn_scores(spark: SparkSession, source: str, model_path: str, outpu
     return churn_streams.start_churn_scoring(spark, source, model.load_model(model_path), output, pace)
 
 
+def run_query(spark: SparkSession, query: str, source: str, save_to: str | None = None) -> DataFrame:
+    """Run any function of siftline.queries over a folder of Parquet tables."""
+    module, _, function = query.partition(".")
+    try:
+        run = getattr(import_module(f"siftline.queries.{module}"), function)
+    except (ImportError, AttributeError) as unknown:
+        raise InputError(f"Unknown query: {query}") from unknown
+    result = run(spark, source)
+    return write_parquet(result, save_to) if save_to else result
+
+
 JOBS: dict[str, Callable] = {
     "log-report": logs.run_log_report,
     "event-summary": events.run_event_summary,
@@ -71,6 +84,7 @@ JOBS: dict[str, Callable] = {
     "sales-monitor": monitor.run_sales_monitor,
     "churn-study": study.run_churn_study,
     "score-churn": study.run_churn_scoring,
+    "query": run_query,
     "stream-log-counts": log_streams.start_log_counts,
     "stream-address-counts": log_streams.start_address_counts,
     "stream-hourly-errors": log_streams.start_hourly_errors,
@@ -87,6 +101,8 @@ PARAMETERS = {
     "output": {"help": "folder that the job's tables are written under"},
     "categories": {"help": "CSV lookup with category, category_name_ko and category_group"},
     "lookup": {"help": "the async function that calls the service, as module:function"},
+    "query": {"help": "module and function, such as sales.sales_pivot"},
+    "save_to": {"help": "folder to write the whole result to, as Parquet"},
     "model_path": {"help": "a model saved by churn-study"},
     "file_format": {"choices": PAGE_FORMATS, "help": "a document per file, per line, or per row of page_id and body"},
     "time_column": {"help": "name of the request time column"},

@@ -22,6 +22,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Slices per unit of a value's logarithm. The first resolution, with slices under 1% wide, usually suffices.
 # A crowded slice is cut again at the next one; at the last, it has room for only a few thousand doubles.
 _RESOLUTIONS = (2**7, 2**19, 2**31, 2**43)
+# No positive double has a logarithm this low.
+_LOWEST_LOGARITHM = -745
 
 # A group is small if a task can take this many of its size, which keeps tasks even when several share one.
 _GROUPS_PER_TASK = 10
@@ -98,39 +100,42 @@ class Distribution:
 
         A quantile is interpolated linearly at position ``p * (n - 1)`` of the sorted values.
         """
+        if self.outline is None:
+            exact = F.percentile("value", list(fractions.values()), F.col("weight"))
+            quantiles = (F.get(exact, index).alias(name) for index, name in enumerate(fractions))
+            return self._values.groupBy(*self.groups).agg(F.sum("weight").alias("n"), *quantiles)
         quantiles = (_interpolate(fraction).alias(name) for name, fraction in fractions.items())
-        return self.values_around(fractions.values()).groupBy(*self.groups).agg(F.max("n").alias("n"), *quantiles)
+        return self._values_around(fractions.values()).groupBy(*self.groups).agg(F.max("n").alias("n"), *quantiles)
 
     def with_quantiles(self, **fractions: float) -> DataFrame:
         """The counts of the non-null values, each beside the ``quantiles`` of its group."""
-        values = self.counts.where(F.isnotnull("value"))
         if self.outline is not None:
-            return attach_statistics(values, self.quantiles(**fractions), self.groups)
+            return attach_statistics(self._values, self.quantiles(**fractions), self.groups)
         group = _in_value_order(self.groups, Window.unboundedFollowing)
         quantiles = {name: _interpolate(fraction, group) for name, fraction in fractions.items()}
-        return _accumulate(values, self.groups).withColumns(quantiles).drop("through")
+        return _accumulate(self._values, self.groups).withColumns(quantiles).drop("through")
 
-    def values_around(self, fractions: Collection[float]) -> DataFrame:
-        """Few enough values for one task per group, among them those that the quantiles lie between.
+    def _values_around(self, fractions: Collection[float]) -> DataFrame:
+        """From the outline: few enough values for one task per group, among them those that the quantiles lie between.
 
         Each has its group's size ``n``, and the number of the group's values up to it as ``through``.
         """
-        groups, values = self.groups, self.counts.where(F.isnotnull("value"))
-        if self.outline is None:
-            return _accumulate(values, groups)
-
-        outline = self.outline.frame.where(F.isnotnull("value"))
+        groups, outline = self.groups, self.outline.frame.where(F.isnotnull("value"))
         slices = _accumulate(_merge(outline, groups, _slice(_RESOLUTIONS[0])), groups)
         for resolution, finer in pairwise([*_RESOLUTIONS, None]):
             holding = slices.where(_holds_a_position(fractions))
             wanted = materialize(holding.select(*groups, "slice", "n", "rows", F.expr("through - weight AS before")))
-            sliced = values.withColumn("slice", _slice(resolution))
+            sliced = self._values.withColumn("slice", _slice(resolution))
             inside = lookup_join(sliced, wanted, [*groups, "slice"]).where(F.isnotnull("n"))
             if finer is None or wanted.frame.where(F.col("rows") > wanted.task_rows).isEmpty():
                 break
             slices = _subdivide(inside, groups, _slice(finer))
         return _subdivide(inside, groups, F.col("value"))
 
+    @property
+    def _values(self) -> DataFrame:
+        return self.counts.where(F.isnotnull("value"))
+
     def _changed(self, change: Callable[[DataFrame], DataFrame]) -> "Distribution":
         outline = self.outline and self.outline.derive(change(self.outline.frame))
         return replace(self, counts=change(self.counts), outline=outline)
@@ -166,8 +171,8 @@ def _count_values(frame: DataFrame, column: str, groups: Sequence[str]) -> Measu
 
 
 def _slice(resolution: int) -> Column:
-    """A number that rises with the value, in steps that widen with its magnitude."""
-    return F.expr(f"floor(signum(value) * log1p(abs(value)) * {resolution})")
+    """A number that rises with the value, in steps proportional to its magnitude."""
+    return F.expr(f"IF(value = 0, 0, floor(signum(value) * (ln(abs(value)) + {-_LOWEST_LOGARITHM}) * {resolution}))")
 
 
 def _merge(counts: DataFrame, keys: Sequence[str], slice_of_value: Column) -> DataFrame:

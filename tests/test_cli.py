@@ -32,6 +32,13 @@ def test_a_stream_catches_up_and_ends(spark, tmp_path):
     assert [row[1:] for row in read_daily_events(spark, str(tmp_path / "out")).collect()] == [("payment", 2, 6.5, 3.25)]
 
 
+def test_a_query_is_run_by_name_and_saved(spark, odd_tables, tmp_path):
+    cli.main(["query", "order_quality.orders_profile", odd_tables, "--save-to", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path)).count() == 7
+    with pytest.raises(SystemExit, match="Unknown query: sales"):
+        cli.main(["query", "sales", odd_tables])
+
+
 def test_a_missing_input_ends_with_a_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="Input not found"):
         cli.main(["event-summary", str(tmp_path / "nothing.csv")])

@@ -13,6 +13,7 @@ GROUPS = {
     "hot": chance.lognormal(8, 2, 3000).round(),
     "crowded": 1e9 + chance.random(1500) * 1e-3,
     "around zero": chance.normal(0, 0.01, 800),
+    "tiny": np.concatenate([chance.normal(0, 1e-200, 300), [0.0, 5e-324]]),
     "mostly one value": np.array([5.0] * 500 + [-1.0, 9.0]),
     "two clusters": np.concatenate([1 + chance.random(200) / 999, 1e6 + chance.random(200)]),
     "single": np.array([2.5]),
@@ -34,14 +35,14 @@ def test_quantiles_are_exact_in_every_group(values, either_plan):
     found = {row[0]: row[1:] for row in Distribution.of(values, "amount", ["name"]).quantiles(**QUARTILES).collect()}
     assert found.keys() == GROUPS.keys()
     for name, members in GROUPS.items():
-        assert found[name] == pytest.approx((len(members), *quartiles(members)), rel=1e-15)
+        assert found[name] == pytest.approx((len(members), *quartiles(members)), rel=1e-15, abs=0)
 
 
 def test_few_values_of_a_crowded_group_are_put_in_order(spark, large_plans):
     crowded = spark.range(200_000).selectExpr("1e12 + id AS amount")
     spark.conf.set(TASK_ROWS_SETTING, 1_000)
     distribution = Distribution.of(crowded, "amount")
-    assert distribution.values_around([0.5]).count() < 1_000
+    assert distribution._values_around([0.5]).count() < 1_000
     assert distribution.quantiles(median=0.5).first()["median"] == 1e12 + 99_999.5
 
 
