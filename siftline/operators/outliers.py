@@ -28,7 +28,10 @@ def iqr_fences(distribution: Distribution, width: float = FENCE_WIDTH) -> DataFr
 
 
 def clamping_effect(distribution: Distribution, fences: DataFrame | Measured) -> DataFrame:
-    """Per group: its fences, the values beyond them, and the extremes and mean once those are clamped."""
+    """Per group: its fences, the values beyond them, and the extremes and mean once those are clamped.
+
+    ``n`` counts the values, and ``cells`` the missing ones too.
+    """
     value, lower, upper = F.col("value"), F.col("lower_fence"), F.col("upper_fence")
     clamped = clip(value, lower, upper)
     n = _count_where(F.isnotnull(value))
@@ -36,6 +39,7 @@ def clamping_effect(distribution: Distribution, fences: DataFrame | Measured) ->
         attach_statistics(distribution.counts, fences, distribution.groups)
         .groupBy(*distribution.groups, "q1", "q3", "lower_fence", "upper_fence")
         .agg(
+            F.sum("weight").alias("cells"),
             n.alias("n"),
             _count_where(value < lower).alias("below"),
             _count_where(value > upper).alias("above"),

@@ -172,20 +172,35 @@ class FullCleaning:
         return impute_medians(orders, self.medians, CLAMPED_COLUMNS, ["category"])
 
     def clamp(self, orders: DataFrame) -> DataFrame:
-        """Impute, then clamp to the whole-column fences, keeping the unclamped values as ``..._before``."""
+        """Impute, then clamp to the whole-column fences.
+
+        The unclamped values are kept as ``..._before``, and ``was_clamped`` marks the rows that changed. A
+        value that was null and stays null is no change.
+        """
         both = self.impute(orders).withColumns({f"{name}_before": F.col(name) for name in CLAMPED_COLUMNS})
-        return winsorize(both, self.fences, CLAMPED_COLUMNS)
+        changed = F.expr(" OR ".join(f"NOT ({name} <=> {name}_before)" for name in CLAMPED_COLUMNS))
+        return winsorize(both, self.fences, CLAMPED_COLUMNS).withColumn("was_clamped", changed)
 
     def apply(self, orders: DataFrame) -> DataFrame:
-        return finish_full_cleaning(self.clamp(orders))
+        return _finish_full_cleaning(self.clamp(orders))
 
 
-def was_clamped() -> Column:
-    """Whether clamping changed a row. A value that was null and stays null is no change."""
-    return F.expr(" OR ".join(f"NOT ({name} <=> {name}_before)" for name in CLAMPED_COLUMNS))
+def clean_fully(raw: DataFrame) -> DataFrame:
+    """Every order, fully cleaned."""
+    orders = screened_orders(raw)
+    return FullCleaning.learn(orders).apply(orders).select(*FULLY_CLEANED_COLUMNS)
 
 
-def finish_full_cleaning(clamped: DataFrame) -> DataFrame:
+def side_by_side(orders: DataFrame, **cleanings: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply several cleanings in one scan. Each leaves its version of the row as a struct under its name."""
+    frame = orders.withColumn("_given", F.struct(*ORDER_COLUMNS))
+    for name, clean in cleanings.items():
+        others = [column for column in frame.columns if column not in ORDER_COLUMNS]
+        frame = clean(frame).select("_given.*", *others, F.struct(*ORDER_COLUMNS, "sales_amount").alias(name))
+    return frame.drop("_given")
+
+
+def _finish_full_cleaning(clamped: DataFrame) -> DataFrame:
     """Round the quantity, price the row, and add the date parts."""
     settled = clamped.withColumns(
         {
@@ -205,20 +220,5 @@ def finish_full_cleaning(clamped: DataFrame) -> DataFrame:
     )
 
 
-def clean_fully(raw: DataFrame) -> DataFrame:
-    """Every order, fully cleaned."""
-    orders = screened_orders(raw)
-    return FullCleaning.learn(orders).apply(orders).select(*FULLY_CLEANED_COLUMNS)
-
-
-def side_by_side(orders: DataFrame, **cleanings: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply several cleanings in one scan. Each leaves its version of the row as a struct under its name."""
-    frame = orders.withColumn("_given", F.struct(*ORDER_COLUMNS))
-    for name, clean in cleanings.items():
-        others = [column for column in frame.columns if column not in ORDER_COLUMNS]
-        frame = clean(frame).select("_given.*", *others, F.struct(*ORDER_COLUMNS, "sales_amount").alias(name))
-    return frame.drop("_given")
-
-
 def _discount_or_zero() -> Column:
     return F.coalesce("discount", F.lit(0.0))

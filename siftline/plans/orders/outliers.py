@@ -10,7 +10,7 @@ from siftline.operators.distribution import COLUMN_NAME
 from siftline.operators.joins import lookup_join
 from siftline.operators.outliers import clamping_effect, iqr_fences, with_fences
 from siftline.operators.sketches import DEFAULT_RANK_ERROR, approx_quantiles
-from siftline.plans.orders.cleaning import CLAMPED_COLUMNS, FullCleaning, screened_orders, was_clamped
+from siftline.plans.orders.cleaning import CLAMPED_COLUMNS, FullCleaning, screened_orders
 from siftline.sources.tables import write_parquet
 from siftline.workspace import materialize
 
@@ -51,7 +51,7 @@ def fence_report(raw: DataFrame) -> DataFrame:
 def clamped_rows(raw: DataFrame) -> DataFrame:
     """The orders that the full cleaning clamps, with quantity and price before and after."""
     orders = screened_orders(raw)
-    changed = FullCleaning.learn(orders).clamp(orders).where(was_clamped())
+    changed = FullCleaning.learn(orders).clamp(orders).where("was_clamped")
     pairs = (column for name in CLAMPED_COLUMNS for column in (f"{name}_before", f"{name} AS {name}_after"))
     return changed.selectExpr("order_id", "category", *pairs)
 

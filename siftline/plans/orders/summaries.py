@@ -8,27 +8,21 @@ from pyspark.sql import functions as F
 
 from siftline.errors import VerificationError
 from siftline.functions.numeric import fixed_point, round_half_even, total
+from siftline.operators.guards import require_columns
 from siftline.operators.joins import attach_scalars, checked_lookup, lookup_join
 from siftline.operators.outliers import clamping_effect
 from siftline.operators.pivot import Pivot
 from siftline.operators.ranking import with_place
-from siftline.plans.orders.cleaning import (
-    FULLY_CLEANED_COLUMNS,
-    FullCleaning,
-    clean_fully,
-    finish_full_cleaning,
-    screened_orders,
-    was_clamped,
-)
+from siftline.plans.orders.cleaning import FULLY_CLEANED_COLUMNS, FullCleaning, clean_fully, screened_orders
 from siftline.plans.orders.schema import read_orders
 from siftline.sources.csv_files import write_csv
 from siftline.sources.metrics import report_metrics
 from siftline.sources.tables import write_parquet
 from siftline.workspace import Measured, materialize, run_together
 
-LOOKUP_COLUMNS = ("category", "category_name_ko", "category_group")
+CATEGORY_DETAILS = ("category_name_ko", "category_group")
 METRICS_SCHEMA = (
-    "order_rows bigint, unmatched_rows bigint, rows_written bigint, rows_clamped bigint, outliers_left bigint"
+    "input_rows bigint, saved_rows bigint, unmatched_rows bigint, clamped_rows bigint, outliers_left bigint"
 )
 
 # The decimal places of the figures in the CSV summaries.
@@ -47,7 +41,8 @@ class CleaningResult:
 
 def category_lookup(categories: DataFrame) -> Measured:
     """The display name and group of each category. Refuses a lookup that repeats a category."""
-    return checked_lookup(categories.select(*LOOKUP_COLUMNS), ["category"])
+    require_columns(categories, ["category", *CATEGORY_DETAILS])
+    return checked_lookup(categories.select("category", *CATEGORY_DETAILS), ["category"])
 
 
 def segment_totals(cleaned: DataFrame) -> Measured:
@@ -130,19 +125,20 @@ def run_sales_cleaning(spark: SparkSession, source: str, categories: DataFrame,
     lookup = category_lookup(categories)
     cleaning = FullCleaning.learn(orders)
 
-    written = Observation()
-    clamped = cleaning.clamp(orders).observe(
-        written, F.count("*").alias("rows_written"), F.count_if(was_clamped()).alias("rows_clamped")
-    )
-    cleaned = finish_full_cleaning(clamped).select(*FULLY_CLEANED_COLUMNS)
-    saved = write_csv(lookup_join(cleaned, lookup, ["category"]), f"{output}/cleaned_orders")
+    writing = Observation()
+    cleaned = lookup_join(cleaning.apply(orders), lookup, ["category"])
+    counted = cleaned.observe(writing, F.count_if("was_clamped").alias("clamped_rows"))
+    saved = write_csv(counted.select(*FULLY_CLEANED_COLUMNS, *CATEGORY_DETAILS), f"{output}/cleaned_orders")
     segments = segment_totals(saved)
 
     def report() -> dict[str, int]:
-        effect = clamping_effect(cleaning.filled_columns(), cleaning.fences)
-        left = effect.agg(total("outside_after").alias("outliers_left"))
-        counts = lookup_coverage(segments, lookup).withColumns({name: F.lit(n) for name, n in written.get.items()})
-        return report_metrics(attach_scalars(counts, left), output)
+        clamping = clamping_effect(cleaning.filled_columns(), cleaning.fences).agg(
+            F.coalesce(F.max("cells"), F.lit(0)).alias("input_rows"),
+            F.lit(writing.get["clamped_rows"]).alias("clamped_rows"),
+            total("outside_after").alias("outliers_left"),
+        )
+        coverage = lookup_coverage(segments, lookup).withColumnRenamed("order_rows", "saved_rows")
+        return report_metrics(attach_scalars(clamping, coverage), output)
 
     metrics, *_ = run_together(
         spark,
@@ -151,8 +147,8 @@ def run_sales_cleaning(spark: SparkSession, source: str, categories: DataFrame,
         lambda: write_sales_pivot(segments, output),
         lambda: write_category_group_summary(segments, lookup, output),
     )
-    if metrics["order_rows"] != metrics["rows_written"]:
-        raise VerificationError(f"Wrote {metrics['rows_written']} cleaned orders, read back {metrics['order_rows']}")
+    if metrics["saved_rows"] != metrics["input_rows"]:
+        raise VerificationError(f"Cleaned {metrics['input_rows']} orders, but read back {metrics['saved_rows']}")
     return CleaningResult(saved, metrics)
 
 

@@ -18,7 +18,7 @@ def sales_clean_full(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sales_cleaning_checks(spark: SparkSession, tables: str) -> DataFrame:
-    """The cleaning job's own checks: rows read back and written, unmatched and clamped rows, outliers left."""
+    """The cleaning job's own checks: rows given and read back, unmatched and clamped rows, outliers left."""
     output = scratch_folder(spark, "sales")
     _run_cleaning(spark, tables, output)
     return read_metrics(spark, output, summaries.METRICS_SCHEMA)

@@ -14,8 +14,8 @@ SELECT full_rows.*, category_name_ko, category_group FROM full_rows LEFT JOIN ca
 
 CLEANING_CHECKS = f"""
 WITH {CLEANINGS}
-SELECT count(*) AS order_rows, count(*) - count(category_group) AS unmatched_rows, count(*) AS rows_written,
-       count(*) FILTER (quantity <> quantity_after OR unit_price <> unit_price_after) AS rows_clamped,
+SELECT count(*) AS input_rows, count(*) AS saved_rows, count(*) - count(category_group) AS unmatched_rows,
+       count(*) FILTER (quantity <> quantity_after OR unit_price <> unit_price_after) AS clamped_rows,
        0::BIGINT AS outliers_left
 FROM clamped LEFT JOIN category_info USING (category)
 """

@@ -45,6 +45,12 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(path)
 
 
+def claim(spark: SparkSession, marker: str) -> bool:
+    """Create an empty file, and say whether this call was the one to do so."""
+    system, path = _resolve(spark, marker)
+    return system.createNewFile(path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     system, path = _resolve(spark, source)
     if not system.rename(path, _resolve(spark, target)[1]):

@@ -35,9 +35,9 @@ class Snapshots:
     folder: str
 
     def add(self, tables: Mapping[str, DataFrame], now: datetime.datetime | None = None) -> Snapshot:
-        """Store a new run under the current UTC time, or the next second that no earlier run has."""
+        """Store a new run under the current UTC time, or the next second that no other run has claimed."""
         moment = now or datetime.datetime.now(datetime.UTC)
-        while filesystem.exists(self.spark, self._path("*", moment.strftime(STAMP_FORMAT))):
+        while not filesystem.claim(self.spark, f"{self.folder}/_runs/{moment:{STAMP_FORMAT}}"):
             moment += datetime.timedelta(seconds=1)
         return self.write(moment.strftime(STAMP_FORMAT), tables)
 

@@ -53,8 +53,9 @@ def start_sales_monitor(
 ) -> StreamingQuery:
     """Keep a snapshot of the monitor's summary after every batch, and raise an alert when its status worsens.
 
-    With ``details``, a snapshot holds all the tables of the batch job. There is no snapshot until a usable
-    order has arrived, and the status before the first one counts as normal.
+    With ``details``, a snapshot holds all the tables of the batch job; a stream that began without them
+    cannot take them up later. There is no snapshot until a usable order has arrived, and the status before
+    the first one counts as normal.
     """
     snapshots = Snapshots(spark, output)
 
@@ -99,10 +100,11 @@ def _start_digesting(
         return f"{output}/digest/{batch_id % 2}"
 
     def refresh(orders: DataFrame, batch_id: int) -> None:
-        session, arrived = orders.sparkSession, digest_of(orders)
+        digest = digest_of(orders)
         if batch_id > 0:
-            arrived = merge_digests(arrived.union(session.read.schema(arrived.schema).parquet(folder(batch_id - 1))))
-        publish(write_parquet(arrived, folder(batch_id)), batch_id)
+            earlier = orders.sparkSession.read.parquet(folder(batch_id - 1))
+            digest = merge_digests(digest.union(earlier.select(*digest.columns)))
+        publish(write_parquet(digest, folder(batch_id)), batch_id)
 
     return start_batches(read_arrivals(spark, source, ORDER_SCHEMA, pace), output, pace, refresh)
 

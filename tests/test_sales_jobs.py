@@ -6,11 +6,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from siftline.errors import InputError
+from siftline.errors import InputError, VerificationError
 from siftline.plans.orders import cleaning, outliers, quality, report, summaries
 from siftline.plans.orders.monitor import SalesMonitor, health_status, run_sales_monitor
 from siftline.plans.orders.schema import ORDER_COLUMNS, ORDER_SCHEMA
-from siftline.sources.csv_files import read_csv
+from siftline.sources.csv_files import read_csv, write_csv
 from siftline.sources.snapshots import Snapshots
 from siftline.sources.tables import read_table
 from tests.support import assert_same_rows, write_csv_file
@@ -118,7 +118,7 @@ def test_the_cleaning_job(spark, table, tmp_path):
 
     result = summaries.run_sales_cleaning(spark, source, table(LOOKUP_SCHEMA, ("Toys", "놀잇감", "Leisure")), output)
 
-    assert result.metrics == dict(order_rows=9, unmatched_rows=1, rows_written=9, rows_clamped=1, outliers_left=0)
+    assert result.metrics == dict(input_rows=9, saved_rows=9, unmatched_rows=1, clamped_rows=1, outliers_left=0)
     # The upper fence is 15.5, which then rounds to the even 16.
     assert result.orders.where("order_id = 8").first()[5:] == ("Unknown", "Toys", 16, 10, 0, 160, "놀잇감", "Leisure")
     wide = read_csv(spark, f"{output}/sales_pivot")
@@ -130,6 +130,12 @@ def test_the_cleaning_job(spark, table, tmp_path):
     assert (tmp_path / "orders.csv").read_bytes() == delivered
 
 
+def test_the_cleaning_job_notices_lost_rows(spark, table, source, tmp_path, monkeypatch):
+    monkeypatch.setattr(summaries, "write_csv", lambda frame, path: write_csv(frame, path).limit(2))
+    with pytest.raises(VerificationError, match="Cleaned 3 orders, but read back 2"):
+        summaries.run_sales_cleaning(spark, source, table(LOOKUP_SCHEMA), str(tmp_path / "out"))
+
+
 def test_the_cleaning_job_refuses_a_lookup_that_repeats_a_category(spark, table, source, tmp_path):
     with pytest.raises(InputError, match="Repeated category"):
         summaries.run_sales_cleaning(spark, source, table(LOOKUP_SCHEMA, *[("Food", "a", "b")] * 2), str(tmp_path))

@@ -2,6 +2,7 @@
 
 import datetime
 import random
+from types import SimpleNamespace
 
 import pytest
 
@@ -78,6 +79,13 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(workspace.shared_folder(spark))
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_measuring_counts_long_text(table):
     measured = workspace.materialize(table("cell string", ("x" * 1_000_000,), (None,)))
     assert measured.rows == 2 and measured.size_bytes > 1_000_000

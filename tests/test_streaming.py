@@ -117,6 +117,13 @@ def test_an_alert_is_raised_once_each_time_the_status_worsens(spark, inbox, outp
     assert_same_rows(alerts, [(1, "normal", "warning"), (3, "warning", "danger")])
 
 
+def test_a_detailed_monitor_keeps_all_its_tables(spark, inbox, output):
+    write_csv_file(inbox / "orders.csv", ORDER_COLUMNS, [order(1, "10"), order(2, "20")])
+    sales.start_sales_monitor(spark, str(inbox), output, details=True).awaitTermination()
+    sizes = {"summary": 1, "daily_sales": 2, "period_changes": 2, "discount_effect": 1, "briefing": 2}
+    assert {name: Snapshots(spark, output).latest(name).count() for name in sizes} == sizes
+
+
 def test_alerts_over_a_whole_table_lead_to_its_final_status(spark, odd_tables):
     _, [summary] = run_sql(MONITOR_SUMMARY, odd_tables)
     assert summary[-1] == "danger"
