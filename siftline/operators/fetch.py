@@ -1,12 +1,12 @@
 """Enrichment of a table of keys through an unreliable service."""
 
 import asyncio
+import math
 from collections.abc import Awaitable, Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,9 +50,10 @@ class FetchPolicy:
         """The pause doubles with every failed call."""
         return self.first_pause_seconds * 2 ** (attempt - 1)
 
-    def slots_of(self, task: int, tasks: int) -> int:
-        """One task's share of the calls in flight. The shares of all tasks add up to the limit."""
-        return len(range(task % tasks, self.max_in_flight, tasks))
+    def divide_among(self, cores: int) -> tuple[int, int]:
+        """A number of tasks that can all run at once, and the calls in flight that each may have."""
+        slots = math.ceil(self.max_in_flight / cores)
+        return self.max_in_flight // slots, slots
 
 
 def outcome_schema(requests: DataFrame, key: str) -> StructType:
@@ -68,10 +69,9 @@ def fetch_keys(requests: DataFrame, key: str, lookup: Lookup, policy: FetchPolic
     The result is lazy and calls the service whenever it is computed, so store it before using it twice.
     The lookup must be safe to repeat, because Spark reruns the task of a lost executor.
     """
-    tasks = min(policy.max_in_flight, requests.sparkSession.sparkContext.defaultParallelism)
+    tasks, slots = policy.divide_among(requests.sparkSession.sparkContext.defaultParallelism)
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = policy.slots_of(TaskContext.get().partitionId(), tasks)
         with asyncio.Runner() as runner:
             for batch in batches:
                 outcomes = runner.run(_fetch_batch(batch.to_pylist(), lookup, policy, slots))

@@ -69,6 +69,5 @@ def _load(spark: SparkSession, tables: str) -> products.LoadResult:
 
 
 def _playback_policy(spark: SparkSession) -> FetchPolicy:
-    """A recording needs no pauses, and no protection from a cluster with more cores than the usual limit."""
-    in_flight = max(FetchPolicy.max_in_flight, spark.sparkContext.defaultParallelism)
-    return FetchPolicy(max_in_flight=in_flight, first_pause_seconds=0)
+    """A recording answers at once, so it needs no pauses, and one call per core keeps the cluster busy."""
+    return FetchPolicy(max_in_flight=spark.sparkContext.defaultParallelism, first_pause_seconds=0)

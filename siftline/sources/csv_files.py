@@ -9,7 +9,11 @@ from siftline.functions.text import missing_words_to_null
 from siftline.operators.guards import require_columns
 from siftline.sources import filesystem
 
-READ_OPTIONS = {
+# Quoted fields may hold line breaks, which makes each file the work of one task. Where the input never has
+# any, set this to false in the session, and Spark splits large files.
+MULTILINE_SETTING = "spark.siftline.csvMultiline"
+
+_READ_OPTIONS = {
     "header": True,
     "escape": '"',
     # Left unset, the parser takes NUL for this character and drops it from the text.
@@ -30,12 +34,16 @@ WRITE_OPTIONS = {
 }
 
 
+def input_options(spark: SparkSession) -> dict[str, str | bool]:
+    """The reader options for the CSV input of any job or stream."""
+    return {**_READ_OPTIONS, "multiLine": spark.conf.get(MULTILINE_SETTING, "true")}
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
     missing_words: Sequence[str] = (),
-    multiline: bool = True,
     infer_types: bool = False,
 ) -> DataFrame:
     """Read CSV files that share one header. Fails if ``path`` does not exist.
@@ -43,12 +51,9 @@ def read_csv(
     The columns of ``schema`` are required, are found by name and get its types; a cell that does not fit
     its type becomes null. All other columns are text, unless ``infer_types`` pays an extra pass to find
     their types. In text columns, ``missing_words`` become null.
-
-    Quoted fields may hold line breaks, which makes each file the work of one task. If they never do, pass
-    ``multiline=False`` and Spark splits large files.
     """
     filesystem.require_input(spark, path)
-    options = {**READ_OPTIONS, "multiLine": multiline}
+    options = input_options(spark)
     frame = spark.read.options(**options, inferSchema=infer_types).csv(path)
     if schema is not None:
         declared = {field.name: field for field in (StructType.fromDDL(schema) if isinstance(schema, str) else schema)}
@@ -66,4 +71,4 @@ def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Write a folder of CSV files in place of any earlier one, and return it as it reads back."""
     filesystem.require_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-    return frame.sparkSession.read.options(**READ_OPTIONS).schema(frame.schema).csv(path)
+    return frame.sparkSession.read.options(**_READ_OPTIONS).schema(frame.schema).csv(path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from siftline.sources import filesystem
-from siftline.sources.csv_files import READ_OPTIONS
+from siftline.sources.csv_files import input_options
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -35,7 +35,7 @@ def read_arrivals(spark: SparkSession, folder: str, schema: str, pace: Pace, fil
     # By default Spark passes over a file that is dated a week before the newest one.
     reader = reader.option("maxFileAge", "36500d")
     if file_format == "csv":
-        reader = reader.options(**READ_OPTIONS)
+        reader = reader.options(**input_options(spark))
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     return reader.option("recursiveFileLookup", True).load(folder)

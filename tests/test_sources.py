@@ -9,10 +9,10 @@ import pytest
 from siftline import workspace
 from siftline.errors import InputError
 from siftline.functions.text import MISSING_WORDS
-from siftline.sources.csv_files import read_csv, write_csv
+from siftline.sources.csv_files import MULTILINE_SETTING, read_csv, write_csv
 from siftline.sources.export import compare_copies
 from siftline.sources.snapshots import Snapshots
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_csv_file
 
 
 def test_any_text_survives_a_csv_round_trip(table, tmp_path):
@@ -28,12 +28,22 @@ def test_columns_are_found_by_name_and_bad_cells_become_null(spark, tmp_path):
     path.write_text('note,amount,id\r\n"a ""b"", c",1.5,1\r\nNA,many,2\r\n', encoding="utf-8-sig")
     frame = read_csv(spark, str(path), "id bigint, amount double", missing_words=MISSING_WORDS)
     assert_same_rows(frame.select("id", "amount", "note"), [(1, 1.5, 'a "b", c'), (2, None, None)])
-    assert read_csv(spark, str(path), multiline=False).first() == ('a "b", c', "1.5", "1")
     assert dict(read_csv(spark, str(path), infer_types=True).dtypes) == dict(note="string", amount="string", id="int")
     with pytest.raises(InputError, match="Missing columns: price, size"):
         read_csv(spark, str(path), "size int, id int, price int")
 
 
+def test_a_file_without_quoted_line_breaks_can_be_split(spark, tmp_path):
+    path = write_csv_file(tmp_path / "long.csv", ["n", "note"], [(n, "a, " * 100) for n in range(30_000)])
+    spark.conf.set(MULTILINE_SETTING, False)
+    try:
+        frame = read_csv(spark, path, "n int")
+    finally:
+        spark.conf.unset(MULTILINE_SETTING)
+    total, tasks = frame.selectExpr("n", "spark_partition_id() AS task").selectExpr("sum(n)", "max(task) + 1").first()
+    assert total == sum(range(30_000)) and tasks > 1
+
+
 def test_a_file_with_another_header_is_not_read_by_position(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
