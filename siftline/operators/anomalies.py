@@ -67,7 +67,9 @@ def peel_anomalies(series: DataFrame, measure: str, groups: Sequence[str], limit
         return marked.filter(pa.array(round_numbers > 0))
 
     schema = StructType(list(series.schema)).add("round_no", "integer").add("z_score", "double")
-    return series.groupBy(*groups).applyInArrow(peel, schema)
+    # No point among n lies sqrt(n) deviations from their mean, so short groups need not leave the JVM.
+    sized = series.withColumn("_points", F.count("*").over(Window.partitionBy(*groups)))
+    return sized.where(F.col("_points") > limit**2).drop("_points").groupBy(*groups).applyInArrow(peel, schema)
 
 
 def count_anomalies_so_far(

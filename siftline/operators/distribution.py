@@ -6,8 +6,9 @@ than sorted for: the value axis is cut into slices, the slices' totals show whic
 and only the values in these are put in order.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -44,18 +45,8 @@ class Distribution:
     @classmethod
     def of(cls, frame: DataFrame, column: str, groups: Sequence[str] = ()) -> "Distribution":
         """Count the values of one column, which must be finite numbers or null."""
-        return cls.from_counts(_count_values(frame, column, groups), groups)
-
-    @classmethod
-    def by_group_size(cls, frame: DataFrame, column: str, groups: Sequence[str]) -> list["Distribution"]:
-        """Like ``of``, but in parts, so that a long tail of small groups is not sliced along with the large ones."""
-        counts = _count_values(frame, column, groups)
-        if counts.tasks == 1 or not groups:
-            return [cls.from_counts(counts, groups)]
-        large = counts.frame.groupBy(*groups).count().where(F.col("count") > counts.task_rows // _GROUPS_PER_TASK)
-        marked = lookup_join(counts.frame, large, groups)
-        of_small, of_large = (marked.where(test("count")).drop("count") for test in (F.isnull, F.isnotnull))
-        return [cls(of_small, tuple(groups)), cls.from_counts(counts.derive(of_large), groups)]
+        counts = frame.groupBy(*groups, F.col(column).alias("value")).agg(F.count("*").alias("weight"))
+        return cls.from_counts(measure(store(counts, "counts")), groups)
 
     @classmethod
     def of_columns(cls, frame: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> "Distribution":
@@ -91,6 +82,18 @@ class Distribution:
 
         return self._changed(fill)
 
+    def parts(self) -> list["Distribution"]:
+        """Itself; or, if a long tail of small groups makes even the outline large, that tail and the rest."""
+        if self.outline is None or self.outline.tasks == 1 or not self.groups:
+            return [self]
+        sizes = self.outline.frame.groupBy(*self.groups).agg(F.sum("rows").alias("_size"))
+        large = materialize(sizes.where(F.col("_size") > self.outline.task_rows // _GROUPS_PER_TASK))
+
+        def part(condition: Column) -> "Distribution":
+            return self._changed(lambda counts: lookup_join(counts, large, self.groups).where(condition).drop("_size"))
+
+        return [replace(part(F.isnull("_size")), outline=None), part(F.isnotnull("_size"))]
+
     def medians(self) -> Measured:
         """``n`` and ``median`` per group, stored for use as a lookup."""
         return materialize(self.quantiles(median=0.5))
@@ -100,12 +103,7 @@ class Distribution:
 
         A quantile is interpolated linearly at position ``p * (n - 1)`` of the sorted values.
         """
-        if self.outline is None:
-            exact = F.percentile("value", list(fractions.values()), F.col("weight"))
-            quantiles = (F.get(exact, index).alias(name) for index, name in enumerate(fractions))
-            return self._values.groupBy(*self.groups).agg(F.sum("weight").alias("n"), *quantiles)
-        quantiles = (_interpolate(fraction).alias(name) for name, fraction in fractions.items())
-        return self._values_around(fractions.values()).groupBy(*self.groups).agg(F.max("n").alias("n"), *quantiles)
+        return reduce(DataFrame.union, (part._quantiles(fractions) for part in self.parts()))
 
     def with_quantiles(self, **fractions: float) -> DataFrame:
         """The counts of the non-null values, each beside the ``quantiles`` of its group."""
@@ -115,6 +113,14 @@ class Distribution:
         quantiles = {name: _interpolate(fraction, group) for name, fraction in fractions.items()}
         return _accumulate(self._values, self.groups).withColumns(quantiles).drop("through")
 
+    def _quantiles(self, fractions: Mapping[str, float]) -> DataFrame:
+        if self.outline is None:
+            exact = F.percentile("value", list(fractions.values()), F.col("weight"))
+            quantiles = (F.get(exact, index).alias(name) for index, name in enumerate(fractions))
+            return self._values.groupBy(*self.groups).agg(F.sum("weight").alias("n"), *quantiles)
+        quantiles = (_interpolate(fraction).alias(name) for name, fraction in fractions.items())
+        return self._values_around(fractions.values()).groupBy(*self.groups).agg(F.max("n").alias("n"), *quantiles)
+
     def _values_around(self, fractions: Collection[float]) -> DataFrame:
         """From the outline: few enough values for one task per group, among them those that the quantiles lie between.
 
@@ -165,11 +171,6 @@ def moments_around_median(value: Column) -> list[Column]:
     ]
 
 
-def _count_values(frame: DataFrame, column: str, groups: Sequence[str]) -> Measured:
-    counts = frame.groupBy(*groups, F.col(column).alias("value")).agg(F.count("*").alias("weight"))
-    return measure(store(counts, "counts"))
-
-
 def _slice(resolution: int) -> Column:
     """A number that rises with the value, in steps proportional to its magnitude."""
     return F.expr(f"IF(value = 0, 0, floor(signum(value) * (ln(abs(value)) + {-_LOWEST_LOGARITHM}) * {resolution}))")

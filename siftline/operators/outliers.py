@@ -67,7 +67,7 @@ def box_stats(frame: DataFrame, column: str, groups: Sequence[str] = (), toleran
     ]
     boxes = (
         with_fences(part.with_quantiles(**QUARTILES)).groupBy(*groups, "n", *QUARTILES).agg(*figures)
-        for part in Distribution.by_group_size(frame, column, groups)
+        for part in Distribution.of(frame, column, groups).parts()
     )
     return reduce(DataFrame.union, boxes)
 

@@ -27,7 +27,7 @@ def category_medians(raw: DataFrame) -> DataFrame:
         return F.when(F.col(COLUMN_NAME) == column, F.col(figure))
 
     return (
-        lookup_join(sizes, cleaning.medians, keys)
+        sizes.join(cleaning.medians.frame, list(keys), "left")
         .groupBy("category")
         .agg(
             F.max("rows").alias("row_count"),
