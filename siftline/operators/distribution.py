@@ -108,7 +108,7 @@ class Distribution:
     def with_quantiles(self, **fractions: float) -> DataFrame:
         """The counts of the non-null values, each beside the ``quantiles`` of its group."""
         if self.outline is not None:
-            return attach_statistics(self._values, self.quantiles(**fractions), self.groups)
+            return attach_statistics(self._values, self._quantiles(fractions), self.groups)
         group = _in_value_order(self.groups, Window.unboundedFollowing)
         quantiles = {name: _interpolate(fraction, group) for name, fraction in fractions.items()}
         return _accumulate(self._values, self.groups).withColumns(quantiles).drop("through")
