@@ -4,6 +4,7 @@ from siftline import cli
 from siftline.errors import VerificationError
 from siftline.plans import events
 from siftline.streaming.events import read_daily_events
+from tests.sample_tables import reply
 from tests.support import write_csv_file
 
 EVENT_COLUMNS = ("event_id", "user_id", "event_type", "ts", "amount")
@@ -39,9 +40,30 @@ def test_a_query_is_run_by_name_and_saved(spark, odd_tables, tmp_path):
         cli.main(["query", "sales", odd_tables])
 
 
-def test_a_missing_input_ends_with_a_message(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("job", "paths"),
+    [
+        ("log-report", 1),
+        ("event-summary", 1),
+        ("clean-sales", 3),
+        ("sales-report", 2),
+        ("churn-study", 2),
+        ("stream-sales-report", 2),
+    ],
+)
+def test_a_missing_input_ends_with_a_message(spark, tmp_path, job, paths):
     with pytest.raises(SystemExit, match="Input not found"):
-        cli.main(["event-summary", str(tmp_path / "nothing.csv")])
+        cli.main([job, *(str(tmp_path / f"nothing-{number}") for number in range(paths))])
+    assert not any(tmp_path.iterdir())
+
+
+def test_products_are_loaded_through_a_named_lookup(spark, table, tmp_path):
+    body = '{"id": 1, "name": "Kite", "category": "Toys", "price": 9}'
+    schema = "item_id bigint, replies array<struct<wait_ms: int, fault: string, body: string>>"
+    table(schema, (1, [reply(fault="connection"), reply(body)])).write.parquet(str(tmp_path / "keys"))
+    lookup = "siftline.sources.recorded_calls:real_time_playback"
+    cli.main(["load-products", str(tmp_path / "keys"), lookup, str(tmp_path / "out"), "--resumable"])
+    assert spark.read.parquet(str(tmp_path / "out/products/parquet")).collect() == [(1, 1, "Kite", "toys", 9.0)]
 
 
 def test_the_event_summary_fails_when_its_sql_disagrees(spark, tmp_path, monkeypatch):
