@@ -1,0 +1,42 @@
+"""Array expressions for the operators that run wholly inside Spark SQL."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_SUM_BLOCK = 512
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once and hand it to ``body``.
+
+    Spark evaluates an expression anew wherever it is used, and inside a lambda once for every element.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def positions(count: Column) -> Column:
+    """The array 1, 2, ..., ``count``; empty if ``count`` is below 1."""
+    return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sums of the first 1, 2, ... integers of an array.
+
+    Appending to an array copies it, so the sums are built block by block to keep long arrays cheap.
+    """
+
+    def add_number(sums: Column, number: Column) -> Column:
+        return F.concat(sums, F.array(F.element_at(sums, -1) + number))
+
+    def add_block(sums: Column, block: Column) -> Column:
+        continued = F.aggregate(block, F.slice(sums, -1, 1), add_number)
+        return F.concat(sums, F.slice(continued, 2, _SUM_BLOCK))
+
+    def over_blocks(array: Column) -> Column:
+        count = F.ceil(F.size(array) / _SUM_BLOCK).cast("int")
+        blocks = F.transform(positions(count), lambda block: F.slice(array, (block - 1) * _SUM_BLOCK + 1, _SUM_BLOCK))
+        return F.slice(F.aggregate(blocks, F.array(F.lit(0)).cast("array<int>"), add_block), 2, F.size(array))
+
+    return let(numbers, over_blocks)
