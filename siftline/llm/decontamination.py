@@ -13,16 +13,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftline.llm.documents import KEY, join_measured, key_columns, keyed_rows, keyed_texts, whole_text
+from siftline.llm.documents import KEY, join_measured, keyed_rows, keyed_texts, whole_text
 from siftline.llm.expressions import let, positions
 from siftline.workspace import Measured, materialize, store
 
 DEFAULT_WINDOW_WORDS = 13
 DEFAULT_MIN_SHARE = Fraction(1, 20)
-_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
-# A mark is a k-gram's hash with its position in the low bits, so that the leftmost of equal k-grams is the smallest.
-_POSITION_BITS = 30
-_POSITION_MASK = (1 << _POSITION_BITS) - 1
+# Anything but ASCII that is no letter or digit. Listed one by one, Java tests the characters against a bitmap.
+_WORD = "[^" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
+# A mark is a k-gram's hash above the number of words before it, so that the leftmost of equal k-grams is the smallest.
+_LEAD_BITS = 10
 
 
 def find_contamination(
@@ -71,10 +71,10 @@ def _search(
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each window's ``phrase``, ``length``, ``item_id``, ``fingerprint``, and the ``lead`` of words before that.
+    """Each window's ``item_id``, ``phrase`` and ``length``, and the ``span`` of words that give its fingerprint.
 
-    A shorter item is fingerprinted by its first 1, 2, 4, ... words, its ``span``, so that documents are winnowed
-    only a few times whatever the lengths of the items.
+    A shorter item is fingerprinted by its first 1, 2, 4, ... words, so that documents are winnowed for only a few
+    spans whatever the lengths of the items.
     """
 
     def windows_of(words: Column) -> Column:
@@ -82,49 +82,78 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         return F.transform(positions(count), lambda start: F.slice(words, start, window_words))
 
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
-    words = F.col("words")
-    spans = [window_words, *(1 << power for power in reversed(range((window_words - 1).bit_length())))]
-    span = F.coalesce(*(F.when(F.size(words) >= span, span) for span in spans))
-    mark = F.coalesce(*(F.when(F.size(words) >= span, _smallest_marks(words, span)[0]) for span in spans))
-    return (
-        benchmark.select(item_id, F.explode(let(_words(), windows_of)).alias("words"))
-        .select("item_id", "words", span.alias("span"), mark.alias("mark"))
-        .select(
-            "item_id",
-            "span",
-            F.array_join(words, " ").alias("phrase"),
-            F.size(words).alias("length"),
-            _fingerprint(F.col("mark")).alias("fingerprint"),
-            (_position(F.col("mark")) - 1).alias("lead"),
-        )
+    spans = [window_words, *(1 << power for power in reversed(range(window_words.bit_length())))]
+    return benchmark.select(item_id, F.explode(let(_exact_words(), windows_of)).alias("words")).select(
+        "item_id",
+        F.array_join("words", " ").alias("phrase"),
+        F.size("words").alias("length"),
+        F.coalesce(*(F.when(F.size("words") >= span, span) for span in spans)).alias("span"),
     )
 
 
 def _screen(documents: DataFrame, windows: DataFrame, spans: Sequence[int]) -> DataFrame:
     """Per document key: ``n_words``, its number of ``copies``, and the ``places`` where a window may lie."""
-
-    def entries(words: Column) -> Column:
-        marks = F.concat(*(F.array_distinct(_smallest_marks(words, span)) for span in spans))
-        # Position 0 is no word: that entry stands for the document itself, whether or not it has hits.
-        itself = F.array(F.shiftleft(F.xxhash64(*KEY), _POSITION_BITS))
-        return F.array(F.struct(F.size(words).alias("n_words"), F.concat(itself, marks).alias("marks")))
-
-    fingerprints = (
-        keyed_texts(documents)
-        .select(*KEY, F.inline(let(_words(), entries)))
-        .select(*KEY, "n_words", F.explode("marks").alias("mark"))
-        .select(*KEY, "n_words", _fingerprint(F.col("mark")).alias("fingerprint"), _position(F.col("mark")).alias("at"))
-    )
-    shapes = windows.groupBy("fingerprint").agg(F.collect_set(F.struct("lead", "length")).alias("shapes"))
-    is_itself = F.col("at") == 0
-    places = F.transform(
-        "shapes", lambda shape: F.struct((F.col("at") - shape["lead"]).alias("start"), shape["length"].alias("length"))
+    phrases = windows.select("length", F.col("span").alias("own_span"), F.col("phrase").alias("text"))
+    shapes = (
+        _winnow(phrases, spans)
+        .where(F.col("opens") & (F.col("span") == F.col("own_span")))
+        .groupBy("fingerprint")
+        .agg(F.collect_set(F.struct((F.col("position") - 1).alias("lead"), "length")).alias("shapes"))
     )
+
+    def place(shape: Column) -> Column:
+        return F.struct((F.col("position") - shape["lead"]).alias("start"), shape["length"].alias("length"))
+
+    once_per_row = F.col("opens") & (F.col("span") == spans[0])
     return (
-        join_measured(fingerprints, shapes, ["fingerprint"], "left")
-        .where(is_itself | F.isnotnull("shapes"))
+        join_measured(_winnow(keyed_texts(documents), spans), shapes, ["fingerprint"], "left")
+        .where(once_per_row | F.isnotnull("shapes"))
         .groupBy(*KEY, "n_words")
-        .agg(F.count_if(is_itself).alias("copies"), F.flatten(F.collect_set(F.when(~is_itself, places))).alias("places"))
+        .agg(F.count_if(once_per_row).alias("copies"), F.collect_set(F.transform("shapes", place)).alias("places"))
+        .withColumn("places", F.flatten("places"))
+    )
+
+
+def _winnow(texts: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """For each ``span``, the ``fingerprint`` and ``position`` of every k-gram that is the smallest of some stretch.
+
+    A k-gram is half a stretch long. The first stretch of a text ``opens`` it and always gives a row, even if the text
+    is too short. ``text`` gives way to ``n_words``; other columns stay. Each stretch is a row with a column per word,
+    which keeps the work in generated code, where a lambda over arrays would be interpreted.
+    """
+    kept = [*(name for name in texts.columns if name != "text"), "n_words"]
+    shifts = range(max(spans) + 1)
+    # Upper case makes more words equal than the rule does, never fewer, and is much cheaper than folding A-Z alone.
+    split = texts.withColumn("words", _words(F.upper("text"))).withColumn("n_words", F.size("words"))
+    stretches = F.arrays_zip(*(F.slice("words", shift + 1, "n_words").alias(str(shift)) for shift in shifts))
+    rows = split.select(*kept, F.posexplode_outer(stretches).alias("start", "stretch"))
+    kept.append("start")
+    hashed = rows.select(*kept, *(F.xxhash64(f"stretch.{shift}").alias(f"word_{shift}") for shift in shifts))
+
+    start = F.coalesce("start", F.lit(0))
+    marks, chosen = {}, []
+    for span in spans:
+        gram_words = (span + 1) // 2
+        names = [f"mark_{span}_{lead}" for lead in range(span - gram_words + 2)]
+        for lead, name in enumerate(names):
+            gram = F.xxhash64(F.lit(span), *(f"word_{lead + shift}" for shift in range(gram_words)))
+            marks[name] = F.shiftleft(gram, _LEAD_BITS).bitwiseOR(lead)
+        smallest, next_smallest = _least(names[:-1]), _least(names[1:])
+        spare_words = F.col("n_words") - start - span
+        is_last_to_choose = (spare_words == 0) | ((spare_words > 0) & (smallest != next_smallest))
+        chosen.append(F.when((start == 0) | is_last_to_choose, smallest))
+
+    return (
+        hashed.withColumns(marks)
+        .select(*kept, F.posexplode(F.array(*chosen)).alias("tier", "mark"))
+        .where(F.isnotnull("mark"))
+        .select(
+            *kept[:-1],
+            F.lit(list(spans))[F.col("tier")].alias("span"),
+            (start == 0).alias("opens"),
+            F.shiftright("mark", _LEAD_BITS).alias("fingerprint"),
+            (start + 1 + F.col("mark").bitwiseAND((1 << _LEAD_BITS) - 1).cast("int")).alias("position"),
+        )
     )
 
 
@@ -141,8 +170,8 @@ def _extend(documents: DataFrame, screened: DataFrame, windows: Measured, min_sh
         return F.transform(F.filter("places", fits), with_phrase)
 
     suspects = screened.where(F.size("places") > 0).drop("copies")
-    candidates = join_measured(documents.select(*key_columns(), "text"), suspects, KEY).select(
-        *KEY, "n_words", F.inline(let(_words(), phrases))
+    candidates = join_measured(keyed_texts(documents), suspects, KEY).select(
+        *KEY, "n_words", F.inline(let(_exact_words(), phrases))
     )
     items = windows.derive(windows.frame.select("phrase", "item_id").distinct())
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
@@ -159,29 +188,13 @@ def _extend(documents: DataFrame, screened: DataFrame, windows: Measured, min_sh
     )
 
 
-def _smallest_marks(words: Column, span: int) -> Column:
-    """For every stretch of ``span`` words, the smallest mark among its k-grams, which are half as long."""
-    gram_words = (span + 1) // 2
-    grams_per_stretch = span - gram_words + 1
-
-    def mark(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(F.lit(span), F.slice(words, start, gram_words)), _POSITION_BITS).bitwiseOR(start)
-
-    def smallest(marks: Column) -> Column:
-        starts = positions(F.size(marks) - grams_per_stretch + 1)
-        return F.transform(starts, lambda start: F.array_min(F.slice(marks, start, grams_per_stretch)))
-
-    return let(F.transform(positions(F.size(words) - gram_words + 1), mark), smallest)
-
-
-def _words() -> Column:
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+def _exact_words() -> Column:
+    return _words(F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase))
 
 
-def _fingerprint(mark: Column) -> Column:
-    return F.shiftright(mark, _POSITION_BITS)
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _position(mark: Column) -> Column:
-    return mark.bitwiseAND(_POSITION_MASK).cast("int")
+def _least(names: Sequence[str]) -> Column:
+    return F.least(*names) if len(names) > 1 else F.col(names[0])

@@ -17,7 +17,6 @@ from siftline.llm.expressions import let, positions, running_sums
 
 # The characters of hexadecimal, Base64 and URL-safe tokens.
 ALPHABET = string.digits + string.ascii_letters + "+/_-"
-_TOKEN_CHARACTERS = "A-Za-z0-9+/_-"
 _SMOOTHING = 0.5
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -33,7 +32,7 @@ class Form:
 
 
 KNOWN_FORMS = (
-    Form("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Form("assign", r"""(?i)(?=[psta])(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
     Form("access", r"AKIA[A-Z0-9]{12,}"),
     Form("hex", r"[0-9a-f]{32,}"),
 )
@@ -55,7 +54,7 @@ class RandomnessModel:
         steps = samples.dropna(subset=["sample", "is_random"]).select(
             F.col("is_random").cast("boolean").alias("is_random"), F.explode(_steps(F.col("sample"))).alias("letters")
         )
-        counted = steps.groupBy("is_random", "letters").count().where(letters.rlike(rf"\A[{_TOKEN_CHARACTERS}]{{2}}\z"))
+        counted = steps.groupBy("is_random", "letters").count().where(letters.rlike(rf"\A[{ALPHABET}]{{2}}\z"))
         counts = Counter({(is_random, step): count for is_random, step, count in counted.collect()})
 
         def log_chances(is_random: bool, before: str) -> list[float]:
@@ -103,7 +102,7 @@ def find_secrets(
     def random_length(token: Column) -> Column:
         return F.when(model.log_likelihood_ratio(token) >= min_log_ratio, F.length(token))
 
-    tokens = Form("random", f"(?<![{_TOKEN_CHARACTERS}])[{_TOKEN_CHARACTERS}]{{{min_token_length},}}")
+    tokens = Form("random", f"(?<![{ALPHABET}])[{ALPHABET}]{{{min_token_length},}}")
     candidates = F.regexp_extract_all(text, F.lit(tokens.pattern), 0)
     random_spans = _locate(text, tokens, len(forms), F.transform(candidates, random_length))
 
@@ -139,12 +138,13 @@ def bootstrap_samples(documents: DataFrame) -> DataFrame:
             _joined(F.concat_ws(" ", phrase, number), "_"),
             F.concat_ws("-", number, F.crc32(phrase).cast("string")),
         ]
-        return F.elt(F.pmod(F.hash(phrase), F.lit(len(styles))) + 1, *styles)
+        return _one_of(styles, phrase)
 
     def as_keys(digest: Column) -> Column:
         encoded = F.rtrim(F.base64(F.unhex(digest)), F.lit("="))
         plain = F.translate(encoded, "+/", "")
-        return F.array(digest, encoded, F.translate(F.reverse(encoded), "+/", "-_"), F.upper(plain), F.lower(plain))
+        encodings = [digest, encoded, F.translate(encoded, "+/", "-_"), F.upper(plain), F.lower(plain)]
+        return F.array(_one_of(encodings, digest))
 
     def labelled(samples: Column, is_random: bool) -> Column:
         return F.transform(samples, lambda sample: F.struct(sample.alias("sample"), F.lit(is_random).alias("is_random")))
@@ -154,6 +154,10 @@ def bootstrap_samples(documents: DataFrame) -> DataFrame:
     return documents.select(F.inline(F.concat(ordinary, labelled(let(F.sha2(whole_text(), 256), as_keys), True))))
 
 
+def _one_of(choices: list[Column], seed: Column) -> Column:
+    return F.elt(F.pmod(F.hash(seed), F.lit(len(choices))) + 1, *choices)
+
+
 def _joined(phrase: Column, separator: str) -> Column:
     return F.replace(phrase, F.lit(" "), F.lit(separator))
 

@@ -32,6 +32,11 @@ def byte_slices(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
+def byte_grams(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number, the first byte lowest, with zeros beyond the end."""
+    return np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+
 def hash_each(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)), np.uint64, len(values))
 
