@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer, through Hadoop's file system API."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # What a finished or interrupted write leaves at the top of its folder.
@@ -57,6 +58,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def move_into(spark: SparkSession, folder: str, parent: str) -> bool:
+    """Move a filled folder into ``parent`` unless one of its name is there, and say whether it was moved.
+
+    Hadoop's plain rename would put the folder inside the one that is in its way.
+    """
+    system, source = _resolve(spark, folder)
+    target = _resolve(spark, f"{parent}/{source.getName()}")[1]
+    system.mkdirs(target.getParent())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    try:
+        context.rename(source, target, spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0))
+    except Py4JJavaError:
+        if not system.exists(target):
+            raise
+        return False
+    return True
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI of a path, which means the same on every machine and to readers other than Spark."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
