@@ -1,16 +1,22 @@
 """How the operators name a document, and join their findings back to it."""
 
 import math
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.operators.joins import join_null_safe
+from siftline.sources.tables import spread
 from siftline.workspace import Measured, materialize
 
 # Ids may be null or reused, so findings are filed under the id together with a hash of the text.
 KEY = ("doc_id", "text_hash")
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
 
 
 def whole_text() -> Column:
@@ -44,6 +50,33 @@ def join_measured(rows: DataFrame, findings: DataFrame | Measured, keys: Sequenc
     return join_null_safe(rows, side, keys, how)
 
 
+def map_texts(
+    texts: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    keep_partitions: bool = False,
+) -> DataFrame:
+    """``mapInArrow`` in small batches. A scan with fewer splits than cores is spread, unless ``keep_partitions``."""
+    use_small_batches(texts.sparkSession)
+    return (texts if keep_partitions else spread(texts)).mapInArrow(function, schema)
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a few megabytes of text at a time instead of 10,000 rows."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its classes, which a plain broadcast expects to be installed."""
+
+    class Packed:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Packed())
+
+
 def parts(size: float, size_per_part: float) -> int:
     """How many parts it takes, at least one, to keep each within ``size_per_part``."""
     return max(1, math.ceil(size / size_per_part))

@@ -1,13 +1,49 @@
 """The corpus operators as functions of a session and a folder with ``documents``, ``labels`` and ``benchmark``."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftline.llm.context_tree import code_lengths
 from siftline.llm.decontamination import find_contamination
+from siftline.llm.documents import KEY, fold
 from siftline.llm.exact_copies import mark_copies
+from siftline.llm.jaccard_join import similarity_classes
 from siftline.llm.mixing import mix_sources
+from siftline.llm.repeated_passages import remove_repeated_passages
 from siftline.llm.secret_scan import KNOWN_FORMS, RandomnessModel, bootstrap_samples, find_secrets
+from siftline.llm.token_files import Layout, token_file_index, write_token_files
+from siftline.llm.tokenizing import tokenizer_path
+from siftline.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
+from siftline.llm.unigram import unigram_scores
+from siftline.operators.joins import join_null_safe
 from siftline.sources.tables import read_table
+from siftline.workspace import scratch_folder
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+TOKEN_LAYOUT = Layout(end_id=2)
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The log10 probability of each text under context-tree weighting, beside that under a unigram model.
+
+    One id in seven is held out of training. A null id is never held out.
+    """
+    documents = read_table(spark, tables, "documents")
+    held_out = fold(7).eqNullSafe(2)
+    training = documents.where(~held_out)
+    coded = code_lengths(training, documents.where(held_out)).dropDuplicates(list(KEY))
+    return join_null_safe(unigram_scores(documents, training), coded, KEY).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("log10_probability").alias("base_score"),
+        (F.col("bits") * -math.log10(2)).alias("score"),
+        "bits_per_byte",
+    )
 
 
 def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,6 +66,35 @@ def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each text is to be toxic. The labels of one id in five are held out; a null id never is."""
+    documents = read_table(spark, tables, "documents")
+    held_out = fold(5).eqNullSafe(0)
+    model = ToxicityModel.fit(documents, read_table(spark, tables, "labels").where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def repeated_passage_removal(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document lie in passages that occur again, with a digest of the words that are left."""
+    cleaned = remove_repeated_passages(read_table(spark, tables, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's class of near duplicates, and to how many documents it is directly similar."""
+    return similarity_classes(read_table(spark, tables, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def token_file_contents(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the corpus as token files, and read from them where each document lies and a checksum of its ids."""
+    folder = scratch_folder(spark, "token-files")
+    write_token_files(read_table(spark, tables, "documents"), folder, tokenizer_path(TOKENIZER_FILE), TOKEN_LAYOUT)
+    return token_file_index(spark, folder)
+
+
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """One shuffled epoch in which each source has a share in proportion to the square root of its documents."""
     return mix_sources(read_table(spark, tables, "documents"), copy_column="copy")
