@@ -1,8 +1,10 @@
 """Enrichment of a table of keys through an unreliable service."""
 
 import asyncio
-import math
+import inspect
+import json
 from collections.abc import Awaitable, Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Takes a request (the row, as a dict) and the number of this call for it, from 1. Returns the body.
-Lookup = Callable[[dict[str, Any], int], Awaitable[str | None]]
+# A plain or async function of a request (the row, as a dict) and the number of this call for it, from 1.
+# It returns the body: text, UTF-8 bytes, None, or a record that is then stored as JSON.
+Lookup = Callable[[dict[str, Any], int], Any]
 
 TIMEOUT = "timeout"
 CONNECTION = "connection"
@@ -35,12 +38,17 @@ class ServiceFault(Exception):
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How hard a service may be pressed. ``max_in_flight`` holds for the whole cluster."""
+    """How hard a service may be pressed. ``max_in_flight`` holds for the whole cluster.
+
+    A job stores its outcomes after about ``keys_per_step`` keys for each call in flight, which is all that a lost
+    task has to fetch again.
+    """
 
     max_in_flight: int = 10
     max_attempts: int = 3
     timeout_seconds: float = 0.3
     first_pause_seconds: float = 0.2
+    keys_per_step: int = 5_000
 
     def __post_init__(self) -> None:
         if self.max_in_flight < 1 or self.max_attempts < 1:
@@ -50,10 +58,8 @@ class FetchPolicy:
         """The pause doubles with every failed call."""
         return self.first_pause_seconds * 2 ** (attempt - 1)
 
-    def divide_among(self, cores: int) -> tuple[int, int]:
-        """A number of tasks that can all run at once, and the calls in flight that each may have."""
-        slots = math.ceil(self.max_in_flight / cores)
-        return self.max_in_flight // slots, slots
+    def steps_for(self, keys: int) -> int:
+        return max(1, -(-keys // (self.keys_per_step * self.max_in_flight)))
 
 
 def outcome_schema(requests: DataFrame, key: str) -> StructType:
@@ -64,20 +70,26 @@ def fetch_keys(requests: DataFrame, key: str, lookup: Lookup, policy: FetchPolic
     """Call ``lookup`` for every row, giving its ``key`` with ``ok``, ``attempts``, ``body`` and ``error``.
 
     A call that overruns the time limit or raises ``TimeoutError`` or ``ConnectionError`` is retried. Any
-    other exception fails its key at once, and no key fails the job.
+    other exception fails its key at once, and no key fails the job. A plain function runs in a thread and cannot
+    be interrupted, so a call that overruns keeps its slot until it returns.
 
     The result is lazy and calls the service whenever it is computed, so store it before using it twice.
     The lookup must be safe to repeat, because Spark reruns the task of a lost executor.
     """
-    tasks, slots = policy.divide_among(requests.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(policy.max_in_flight, requests.sparkSession.sparkContext.defaultParallelism)
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with asyncio.Runner() as runner:
+            runner.get_loop().set_default_executor(ThreadPoolExecutor(policy.max_in_flight))
             for batch in batches:
-                outcomes = runner.run(_fetch_batch(batch.to_pylist(), lookup, policy, slots))
+                slots = len(range(batch["_task"][0].as_py(), policy.max_in_flight, tasks))
+                outcomes = runner.run(_fetch_batch(batch.drop_columns("_task").to_pylist(), lookup, policy, slots))
                 yield pa.RecordBatch.from_struct_array(outcomes).add_column(0, key, batch[key])
 
-    return requests.repartition(tasks, key).mapInArrow(fetch_partition, outcome_schema(requests, key))
+    # Keys are dealt to slots and slots to tasks, so every slot is used and a task with more slots gets more keys.
+    task = F.pmod(F.hash(key), F.lit(policy.max_in_flight)) % tasks
+    dealt = requests.withColumn("_task", task).repartitionById(tasks, "_task")
+    return dealt.mapInArrow(fetch_partition, outcome_schema(requests, key))
 
 
 def summarize_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -131,16 +143,36 @@ async def _fetch_batch(requests: list[dict], lookup: Lookup, policy: FetchPolicy
 async def _call(lookup: Lookup, request: dict, attempt: int, timeout: float) -> tuple[str | None, str | None]:
     """The body and no error, or no body and the name of the error."""
     try:
-        return await _within(timeout, lookup(request, attempt)), None
+        return _as_text(await _within(timeout, _answer(lookup, request, attempt))), None
     except TimeoutError:
         return None, TIMEOUT
     except ConnectionError:
         return None, CONNECTION
-    except Exception as failure:
+    except (Exception, asyncio.CancelledError, SystemExit) as failure:
         return None, str(getattr(failure, "fault", type(failure).__name__))
 
 
-async def _within(seconds: float, call: Awaitable[str | None]) -> str | None:
+async def _answer(lookup: Lookup, request: dict, attempt: int) -> Any:
+    if inspect.iscoroutinefunction(lookup):
+        return await lookup(request, attempt)
+    in_thread = asyncio.get_running_loop().run_in_executor(None, lookup, request, attempt)
+    try:
+        answer = await asyncio.shield(in_thread)
+    finally:
+        await asyncio.wait([in_thread])
+    return await answer if inspect.isawaitable(answer) else answer
+
+
+def _as_text(body: Any) -> str | None:
+    """Raises for a body that cannot be stored as UTF-8 text, which fails only its own key."""
+    if body is None:
+        return None
+    if not isinstance(body, (bytes, bytearray)):
+        body = (body if isinstance(body, str) else json.dumps(body, ensure_ascii=False)).encode()
+    return body.decode()
+
+
+async def _within(seconds: float, call: Awaitable[Any]) -> Any:
     """Like ``asyncio.wait_for``, but an answer that came in time counts even if a busy loop gets to it late."""
     async with asyncio.timeout(None) as limit:
         # Expiring the limit queues the cancellation behind the answers that are already waiting.

@@ -62,7 +62,7 @@ def run_product_collection(
     requests: DataFrame, lookup: Lookup, output: str, policy: FetchPolicy = FetchPolicy()
 ) -> CollectionResult:
     """Fetch every ``item_id``, and store all ``outcomes`` with lists of the ``retried`` and ``failed`` keys."""
-    outcomes = write_parquet(fetch.fetch_keys(requests, KEY, lookup, policy), f"{output}/outcomes")
+    outcomes = _fetch_all(requests, lookup, output, policy)
     metrics, *_ = run_together(
         requests.sparkSession,
         lambda: report_metrics(fetch.summarize_outcomes(outcomes), output),
@@ -76,8 +76,7 @@ def run_product_etl(
     requests: DataFrame, lookup: Lookup, output: str, policy: FetchPolicy = FetchPolicy()
 ) -> LoadResult:
     """Fetch every ``item_id`` and save the valid products as CSV and Parquet. A rerun replaces the output."""
-    outcomes = write_parquet(fetch.fetch_keys(requests, KEY, lookup, policy), f"{output}/outcomes")
-    return save_products(outcomes, output)
+    return save_products(_fetch_all(requests, lookup, output, policy), output)
 
 
 def run_resumable_product_etl(
@@ -141,5 +140,15 @@ def save_products(outcomes: DataFrame, output: str) -> LoadResult:
     return LoadResult(products, quarantine, report_metrics(counts, output))
 
 
+def _fetch_all(requests: DataFrame, lookup: Lookup, output: str, policy: FetchPolicy) -> DataFrame:
+    """Fetch every key afresh into ``outcomes``, in as many stored steps as the policy asks for."""
+    steps = policy.steps_for(requests.count())
+    if steps == 1:
+        return write_parquet(fetch.fetch_keys(requests, KEY, lookup, policy), f"{output}/outcomes")
+    folder = scratch_folder(requests.sparkSession, "products")
+    fetch_pending(requests, lookup, folder, policy, steps)
+    return write_parquet(stored_outcomes(requests, folder), f"{output}/outcomes")
+
+
 def _stored_steps(requests: DataFrame, output: str) -> list[str]:
     return filesystem.complete_folders(requests.sparkSession, f"{output}/outcome_steps/*")

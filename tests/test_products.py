@@ -1,4 +1,4 @@
-"""Fetching and loading products. The services below are made up for the tests and run inside the tasks."""
+"""Fetching and loading products. The services below are stand-ins that run inside the tasks."""
 
 import asyncio
 import itertools
@@ -27,14 +27,14 @@ def items(spark):
     return spark.range(1, 61).toDF("item_id")
 
 
-def shop():
-    """Every 20th item drops its first connection, and every 17th has a negative price."""
+def shop(flaky_every: int = 7, unpriced_every: int = 11):
+    """Some items drop their first connection, and some have a negative price."""
 
     async def lookup(request, attempt):
         item = request["item_id"]
-        if attempt == 1 and item % 20 == 0:
+        if attempt == 1 and item % flaky_every == 0:
             raise ConnectionResetError
-        return json.dumps({"id": item, "name": f'"{item}",\n', "category": " FOOD ", "price": 9.5 if item % 17 else -1})
+        return {"id": item, "name": f'"{item}",\n', "category": " FOOD ", "price": 9.5 if item % unpriced_every else -1}
 
     return lookup
 
@@ -94,6 +94,40 @@ def test_the_limit_on_calls_in_flight_holds_across_tasks(items, tmp_path, limit)
     assert 1 < max(itertools.accumulate(step for _, step in moments)) <= limit
 
 
+def test_every_slot_is_used(spark, tmp_path):
+    async def waits_for_ten(request, attempt):
+        (tmp_path / str(request["id"])).touch()
+        while len(os.listdir(tmp_path)) < 10:
+            await asyncio.sleep(0.05)
+
+    policy = FetchPolicy(max_in_flight=10, max_attempts=1, timeout_seconds=60)
+    assert fetch_keys(spark.range(300), "id", waits_for_ten, policy).where("ok").count() == 300
+
+
+@pytest.mark.parametrize("is_async", [True, False])
+def test_no_answer_of_a_plain_or_async_lookup_fails_the_job(items, is_async):
+    def plain(request, attempt):
+        if request["item_id"] == 1:
+            raise asyncio.CancelledError
+        return {2: {"id": 2}, 3: "é".encode(), 4: object(), 5: "\ud800"}[request["item_id"]]
+
+    async def awaited(request, attempt):
+        return plain(request, attempt)
+
+    policy = FetchPolicy(timeout_seconds=30)
+    outcomes = fetch_keys(items.where("item_id <= 5"), "item_id", awaited if is_async else plain, policy)
+    failures = [(1, None, "CancelledError"), (4, None, "TypeError"), (5, None, "UnicodeEncodeError")]
+    assert_same_rows(outcomes.select("item_id", "body", "error"), [(2, '{"id": 2}', None), (3, "é", None), *failures])
+
+
+def test_a_long_collection_is_stored_in_steps(items, tmp_path):
+    async def stage(request, attempt):
+        return str(TaskContext.get().stageId())
+
+    result = products.run_product_collection(items, stage, str(tmp_path), FetchPolicy(2, keys_per_step=10))
+    assert result.metrics["successes"] == 60 and result.outcomes.select("body").distinct().count() == 3
+
+
 def test_a_busy_task_keeps_timely_answers_and_drops_late_ones(items):
     async def crowded(request, attempt):
         item = request["item_id"]
@@ -118,7 +152,7 @@ def test_the_pause_doubles(items, tmp_path):
 
 def test_the_load_saves_the_same_valid_products_in_both_formats(spark, items, tmp_path):
     products.run_product_etl(items.selectExpr("item_id + 100 AS item_id"), shop(), str(tmp_path), NO_PAUSES)
-    result = products.run_product_etl(items, shop(), str(tmp_path), NO_PAUSES)
+    result = products.run_product_etl(items, shop(flaky_every=20, unpriced_every=17), str(tmp_path), NO_PAUSES)
 
     assert result.metrics == {"total": 60, "valid": 57, "invalid": 3, "rows_saved": 57, "failed": 0}
     assert result.products.where("id = 20").first() == (20, 20, '"20",\n', "food", 9.5)
@@ -135,7 +169,7 @@ def test_the_load_survives_workers_that_die_in_the_middle_of_a_task(items, tmp_p
         return await answer(request, attempt)
 
     result = products.run_product_etl(items, fatal, str(tmp_path), NO_PAUSES)
-    assert result.metrics == {"total": 60, "valid": 57, "invalid": 3, "rows_saved": 57, "failed": 0}
+    assert result.metrics == {"total": 60, "valid": 55, "invalid": 5, "rows_saved": 55, "failed": 0}
 
 
 def test_a_resumed_load_fetches_and_saves_each_item_once(items, tmp_path):
@@ -148,9 +182,9 @@ def test_a_resumed_load_fetches_and_saves_each_item_once(items, tmp_path):
 
     for _ in range(2):
         result = products.run_resumable_product_etl(items, lookup, output, NO_PAUSES, chunks=3)
-        assert result.metrics == {"total": 60, "valid": 57, "invalid": 3, "rows_saved": 57, "failed": 0}
+        assert result.metrics == {"total": 60, "valid": 55, "invalid": 5, "rows_saved": 55, "failed": 0}
         made = Counter(item for item, _, _ in calls(tmp_path / "calls"))
-        assert made == {item: 1 if item % 20 else 2 for item in range(1, 61)}
+        assert made == {item: 1 if item % 7 else 2 for item in range(1, 61)}
 
 
 def test_real_waiting_gives_the_recorded_outcomes(spark, odd_tables):
