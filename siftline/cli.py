@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from itertools import chain
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from siftline.plans import events, logs, products, users
 from siftline.plans.churn import model, study
 from siftline.plans.orders import monitor, report, summaries
 from siftline.session import build_session
-from siftline.sources.csv_files import read_csv
+from siftline.sources.csv_files import MULTILINE_SETTING, read_csv
 from siftline.sources.json_documents import PAGE_FORMATS
 from siftline.sources.snapshots import Snapshot
 from siftline.sources.tables import write_parquet
@@ -25,10 +26,13 @@ from siftline.streaming import events as event_streams
 from siftline.streaming import logs as log_streams
 from siftline.streaming import sales as sales_streams
 from siftline.streaming import users as user_streams
-from siftline.streaming.runner import Pace
+from siftline.streaming.runner import Pace, skipped_files
 
-PREVIEW_ROWS = 100
-PREVIEW_PLACES = 25
+log = logging.getLogger(__name__)
+
+# Jobs that return one table, which is printed whole unless it is saved.
+TABLE_JOBS = ("log-report", "event-summary", "query")
+_STREAM_POLL_SECONDS = 5
 
 
 def clean_sales(spark: SparkSession, source: str, categories: str, output: str) -> summaries.CleaningResult:
@@ -62,15 +66,14 @@ def stream_churn_scores(spark: SparkSession, source: str, model_path: str, outpu
     return churn_streams.start_churn_scoring(spark, source, model.load_model(model_path), output, pace)
 
 
-def run_query(spark: SparkSession, query: str, source: str, save_to: str | None = None) -> DataFrame:
+def run_query(spark: SparkSession, query: str, source: str) -> DataFrame:
     """Run any function of siftline.queries over a folder of Parquet tables."""
     module, _, function = query.partition(".")
     try:
         run = getattr(import_module(f"siftline.queries.{module}"), function)
     except (ImportError, AttributeError) as unknown:
         raise InputError(f"Unknown query: {query}") from unknown
-    result = run(spark, source)
-    return write_parquet(result, save_to) if save_to else result
+    return run(spark, source)
 
 
 JOBS: dict[str, Callable] = {
@@ -100,9 +103,8 @@ PARAMETERS = {
     "source": {"help": "input file or folder"},
     "output": {"help": "folder that the job's tables are written under"},
     "categories": {"help": "CSV lookup with category, category_name_ko and category_group"},
-    "lookup": {"help": "the async function that calls the service, as module:function"},
+    "lookup": {"help": "the function that calls the service, as module:function"},
     "query": {"help": "module and function, such as sales.sales_pivot"},
-    "save_to": {"help": "folder to write the whole result to, as Parquet"},
     "model_path": {"help": "a model saved by churn-study"},
     "file_format": {"choices": PAGE_FORMATS, "help": "a document per file, per line, or per row of page_id and body"},
     "time_column": {"help": "name of the request time column"},
@@ -111,6 +113,7 @@ PARAMETERS = {
     "period_days": {"type": int, "help": "length of each compared period"},
     "z_limit": {"type": float, "help": "standard deviations from which a day is unusual"},
     "max_in_flight": {"type": int, "help": "most calls under way at once, over the whole cluster"},
+    "max_training_rows": {"type": int, "help": "most labelled rows that the forest is fitted on"},
     "resumable": {"action": "store_true", "help": "store outcomes step by step, and skip keys that have one"},
     "details": {"action": "store_true", "help": "keep all the monitor's tables, not only its summary"},
 }
@@ -124,6 +127,12 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
+        if name in TABLE_JOBS:
+            command.add_argument("--save-to", help="folder to write the result to as Parquet, instead of printing it")
+        if not name.startswith("stream-"):
+            command.add_argument(
+                "--split-files", action="store_true", help="read large CSV files in parallel; no field may span lines"
+            )
     return parser
 
 
@@ -134,8 +143,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["pace"] = Pace(arguments.pop("interval"), arguments.pop("files_per_batch"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("siftline").setLevel(logging.INFO)
+    spark = build_session(settings={MULTILINE_SETTING: "false"} if arguments.pop("split_files", False) else None)
+    save_to = arguments.pop("save_to", None)
     try:
-        _present(job(build_session(), **arguments))
+        result = job(spark, **arguments)
+        if save_to:
+            write_parquet(result, save_to)
+        else:
+            _present(result)
     except (FileNotFoundError, FileExistsError, InputError, VerificationError) as refusal:
         raise SystemExit(f"siftline: {refusal}") from refusal
 
@@ -152,20 +167,31 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
 
 
 def _present(result: object) -> None:
-    """Wait for a stream, or print a preview of a report. The other jobs have logged their metrics."""
+    """Wait for a stream, or print a report. The other jobs have logged their metrics."""
     if isinstance(result, StreamingQuery):
-        result.awaitTermination()
+        _follow(result)
     elif isinstance(result, DataFrame):
-        _preview(result)
+        _print_table(result)
     elif isinstance(result, Snapshot):
         for name, table in result.tables.items():
             print(f"{name} (run {result.stamp})")
-            _preview(table)
+            _print_table(table)
+
+
+def _follow(stream: StreamingQuery) -> None:
+    """Wait until the stream ends, warning of each file that it passes over."""
+    reported, ended = set(), False
+    while not ended:
+        ended = stream.awaitTermination(_STREAM_POLL_SECONDS)
+        recent = set(skipped_files(stream))
+        for complaint in sorted(recent - reported):
+            log.warning("Skipped a file. %s", complaint)
+        reported = recent
 
 
-def _preview(table: DataFrame) -> None:
-    """Print the leading rows; of a ranked table, those of every section."""
+def _print_table(table: DataFrame) -> None:
+    """Print every row, fetching one partition at a time. A ranked table comes section by section."""
     if "place" in table.columns:
-        sections = [name for name in ("section", "dimension") if name in table.columns]
-        table = table.where(f"place <= {PREVIEW_PLACES}").orderBy(*sections, "place")
-    table.show(PREVIEW_ROWS, truncate=100)
+        table = table.orderBy(*(name for name in ("section", "dimension") if name in table.columns), "place")
+    for row in chain([table.columns], table.toLocalIterator()):
+        print("|", " | ".join("" if cell is None else str(cell) for cell in row), "|")

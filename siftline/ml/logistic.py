@@ -1,62 +1,88 @@
 """Ridge-penalized logistic regression, fitted to the exact minimum so that its weights can be reported."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftline.errors import VerificationError
 from siftline.ml.features import FEATURES
 
-# A Newton step needs a square matrix over the terms, so wider models keep the quasi-Newton result.
-MAX_NEWTON_TERMS = 500
-_MAX_NEWTON_STEPS = 10
+_MAX_NEWTON_STEPS = 25
 # Newton's method squares its error, so a step this small leaves about 1e-10.
 _FINAL_STEP = 1e-5
 
 
 def fit_logistic(examples: DataFrame, label: str, rows: int) -> np.ndarray:
-    """The intercept and weights that minimize the summed loss plus half the squared weights.
+    """The intercept and weights that minimize the summed loss plus half the squared weights, for sparse ``features``.
 
     Spark's solver compares losses, and stops where doubles can no longer tell them apart; the weight of a
-    rare category is then right to a few digits only. Newton steps use the gradient and supply the rest.
+    rare category is then right to a few digits only. Newton steps use the gradient and supply the rest. They are
+    solved by conjugate gradients, which need products with the Hessian but never the matrix, so the method is the
+    same for any number of terms. Raises ``VerificationError`` if they do not converge.
     """
-    newton = len(examples.first()[FEATURES]) <= MAX_NEWTON_TERMS
     # Spark averages the loss, so the penalty is divided by the number of rows.
-    fitted = LogisticRegression(
-        labelCol=label, regParam=1 / rows, standardization=False, tol=1e-9 if newton else 1e-14, maxIter=1_000
-    ).fit(examples)
-    weights = np.array([fitted.intercept, *fitted.coefficients.toArray()])
-    if not newton:
-        return weights
-
-    inputs = examples.select(F.array_prepend(vector_to_array(F.col(FEATURES)), 1.0), label).toDF("terms", "label")
-    penalty = np.diag([0.0] + [1.0] * (len(weights) - 1))
+    solver = LogisticRegression(labelCol=label, regParam=1 / rows, standardization=False, tol=1e-12, maxIter=1_000)
+    fitted = solver.fit(examples)
+    weights = np.append(fitted.intercept, fitted.coefficients.toArray())
+    penalty = np.minimum(np.arange(len(weights)), 1.0)
+    inputs = examples.select(F.unwrap_udt(FEATURES).alias("vector"), label).selectExpr(
+        "array_prepend(vector.indices, -1) AS terms", "array_prepend(vector.values, 1D) AS values", f"`{label}` AS label"
+    )
     for _ in range(_MAX_NEWTON_STEPS):
-        gradient, hessian = _loss_derivatives(inputs, weights)
-        step = np.linalg.solve(hessian + penalty, gradient + penalty @ weights)
+        gradient, diagonal, _ = _loss_derivatives(inputs, weights, weights)
+        step, solved = _conjugate_gradients(
+            lambda direction: _loss_derivatives(inputs, weights, direction)[2] + penalty * direction,
+            diagonal + penalty,
+            gradient + penalty * weights,
+        )
         weights = weights - step
-        if np.abs(step).max() < _FINAL_STEP:
-            break
-    return weights
+        if solved and np.abs(step).max() < _FINAL_STEP:
+            return weights
+    raise VerificationError(f"The logistic weights did not converge in {_MAX_NEWTON_STEPS} Newton steps")
 
 
-def _loss_derivatives(inputs: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient and Hessian of the summed loss. Each task sums its rows, and Spark adds up the tasks."""
-    size = len(weights)
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
+) -> tuple[np.ndarray, bool]:
+    """Solve ``multiply(x) = target`` with the matrix's ``diagonal`` as preconditioner, and say whether that worked."""
+    solution, residual, direction = np.zeros_like(target), target, target / diagonal
+    good_enough = max(_FINAL_STEP * np.abs(direction).max(), _FINAL_STEP**2)
+    for _ in range(2 * len(target) + 1):
+        if np.abs(residual / diagonal).max() <= good_enough:
+            return solution, True
+        product, error = multiply(direction), residual @ (residual / diagonal)
+        length = error / (direction @ product)
+        solution, residual = solution + length * direction, residual - length * product
+        direction = residual / diagonal + residual @ (residual / diagonal) / error * direction
+    return solution, False
+
+
+def _loss_derivatives(inputs: DataFrame, weights: np.ndarray, direction: np.ndarray) -> np.ndarray:
+    """The summed loss's gradient, its Hessian's diagonal, and the Hessian times ``direction``.
+
+    Each task sums its rows, and Spark adds up the tasks. What is collected is three numbers per weight.
+    """
+    names = ["gradient", "diagonal", "product"]
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size + 1, size))
+        sums = np.zeros((len(names), len(weights)))
         for batch in batches:
-            terms = batch["terms"].flatten().to_numpy().reshape(-1, size)
-            chances = 0.5 + 0.5 * np.tanh(terms @ weights / 2)
-            sums[0] += terms.T @ (chances - batch["label"].to_numpy())
-            sums[1:] += (terms.T * (chances * (1 - chances))) @ terms
-        yield pa.record_batch({"cell": np.arange(sums.size), "amount": sums.ravel()})
-
-    cells = inputs.mapInArrow(sum_partition, "cell bigint, amount double").groupBy("cell").sum("amount")
-    sums = np.array([amount for _, amount in sorted(cells.collect())]).reshape(size + 1, size)
-    return sums[0], sums[1:]
+            row = pc.list_parent_indices(batch["terms"]).to_numpy()
+            term, value = batch["terms"].flatten().to_numpy() + 1, batch["values"].flatten().to_numpy()
+            chances = 0.5 + 0.5 * np.tanh(np.bincount(row, value * weights[term]) / 2)
+            misses, curvature = (chances - batch["label"].to_numpy())[row], (chances * (1 - chances))[row]
+            along = np.bincount(row, value * direction[term])[row]
+            for total, factor in zip(sums, [misses, curvature * value, curvature * along]):
+                np.add.at(total, term, value * factor)
+        yield pa.record_batch({"term": np.arange(len(weights)), **dict(zip(names, sums))}).filter(sums.any(axis=0))
+
+    partial = inputs.mapInArrow(sum_partition, "term bigint, gradient double, diagonal double, product double")
+    term, *totals = (column.to_numpy() for column in partial.groupBy("term").sum(*names).toArrow().columns)
+    derivatives = np.zeros((len(names), len(weights)))
+    derivatives[:, term] = totals
+    return derivatives

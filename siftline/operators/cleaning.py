@@ -12,10 +12,17 @@ from siftline.workspace import Measured
 
 
 def impute_medians(
-    frame: DataFrame, medians: DataFrame | Measured, columns: Sequence[str], groups: Sequence[str] = ()
+    frame: DataFrame,
+    medians: DataFrame | Measured,
+    columns: Sequence[str],
+    groups: Sequence[str] = (),
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Fill the nulls of ``columns``. ``medians`` has a ``median`` per group and ``column_name``."""
-    return _adjust(frame, medians, columns, groups, ["median"], F.coalesce)
+    """Fill the nulls of ``columns``. ``medians`` has a ``median`` per group and ``column_name``.
+
+    ``key_counts`` is as for ``lookup_join``.
+    """
+    return _adjust(frame, medians, columns, groups, ["median"], F.coalesce, key_counts)
 
 
 def winsorize(
@@ -35,6 +42,7 @@ def _adjust(
     groups: Sequence[str],
     figures: Sequence[str],
     adjust: Callable[..., Column],
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each column by ``adjust(column, *its figures)``, with one join for all columns."""
     names = {(column, figure): f"_{column}_{figure}" for column in columns for figure in figures}
@@ -49,7 +57,7 @@ def _adjust(
             )
         )
     )
-    joined = attach_statistics(frame, statistics.derive(per_group) if measured else per_group, groups)
+    joined = attach_statistics(frame, statistics.derive(per_group) if measured else per_group, groups, key_counts)
     adjusted = {
         column: adjust(F.col(column), *(F.col(names[column, figure]) for figure in figures)) for column in columns
     }

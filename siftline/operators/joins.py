@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.operators.guards import require_unique
-from siftline.workspace import Measured, materialize
+from siftline.workspace import Measured, checkpoint, materialize
 
-# Outside the most frequent keys, no key holds more than one part in this many of the rows.
+# A key that holds more than one part in this many of the rows is split, so at most this many keys are.
 HOT_KEYS = 2_000
 
 
@@ -26,21 +26,35 @@ def checked_lookup(lookup: DataFrame, keys: Sequence[str]) -> Measured:
     return measured
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str]) -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], key_counts: DataFrame | None = None
+) -> DataFrame:
     """Add to each row the columns of its one lookup row, or nulls. A null key matches a null key.
 
-    A lookup that measures small is broadcast. For a larger one, only its rows for the most frequent keys
-    are broadcast, so the facts of hot keys stay where they are and just the others are shuffled.
+    A lookup that measures small is broadcast. A larger one is joined by shuffle, with the facts of each hot key
+    salted over several tasks. Finding those keys takes a scan of the facts, unless ``key_counts`` already has the
+    keys with a ``weight`` for their rows. The batches of a stream are not salted.
     """
     lookup = materialize(lookup)
     if lookup.fits_broadcast:
         return join_null_safe(facts, F.broadcast(lookup.frame), keys, "left")
+    if facts.isStreaming:
+        return join_null_safe(facts, lookup.frame, keys, "left")
 
-    frequent = facts.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(HOT_KEYS).select(*keys)
-    hot_lookup = F.broadcast(materialize(join_null_safe(frequent, lookup.frame, keys, "left")).frame)
-    hot = join_null_safe(facts, hot_lookup, keys)
-    cold = join_null_safe(facts, hot_lookup.select(*keys), keys, "left_anti")
-    return hot.unionByName(join_null_safe(cold, lookup.frame, keys, "left"))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    counted = facts.select(*keys, F.lit(1).alias("weight")) if key_counts is None else key_counts
+    weights = checkpoint(counted.groupBy(key_hash.alias("_key_hash")).agg(F.sum("weight").alias("weight")))
+    rows_per_salt = (weights.agg(F.sum("weight")).first()[0] or 1) / HOT_KEYS
+    # At most HOT_KEYS rows of two numbers, however long the keys are.
+    hot = weights.select("_key_hash", F.ceil(F.col("weight") / rows_per_salt).alias("_salts")).where("_salts > 1")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        joined = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+        return joined.withColumn("_salt", salt).drop("_key_hash", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    copies = salted(lookup.frame, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(salted(facts, F.spark_partition_id() % salts), copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 def attach_scalars(frame: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -49,10 +63,12 @@ def attach_scalars(frame: DataFrame, one_row: DataFrame) -> DataFrame:
     return frame.withColumns({field.name: F.lit(figures[field.name]).cast(field.dataType) for field in one_row.schema})
 
 
-def attach_statistics(frame: DataFrame, statistics: DataFrame | Measured, groups: Sequence[str]) -> DataFrame:
+def attach_statistics(
+    frame: DataFrame, statistics: DataFrame | Measured, groups: Sequence[str], key_counts: DataFrame | None = None
+) -> DataFrame:
     """Add to each row the statistics of its group, or of the whole table if there are no groups."""
     if groups:
-        return lookup_join(frame, statistics, groups)
+        return lookup_join(frame, statistics, groups, key_counts)
     return attach_scalars(frame, statistics.frame if isinstance(statistics, Measured) else statistics)
 
 
@@ -67,9 +83,8 @@ def unmatched_keys(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 def repeated_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys on more than one row, with their ``copies`` and how many distinct ``variants`` those are.
 
-    Only the keys are shuffled to find the repeats, and only the repeated rows to compare them. Identical rows
-    merge before that shuffle, and the others are spread by all their columns, so a hot key is no hot task.
+    One scan: identical rows merge before the shuffle and the others are spread by all their columns, so a hot key
+    is no hot task.
     """
-    repeated = frame.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-    variants = lookup_join(frame, repeated, keys).where(F.isnotnull("copies")).distinct()
-    return variants.groupBy(*keys, "copies").agg(F.count("*").alias("variants"))
+    variants = frame.groupBy(*frame.columns).agg(F.count("*").alias("_rows"))
+    return variants.groupBy(*keys).agg(F.sum("_rows").alias("copies"), F.count("*").alias("variants")).where("copies > 1")

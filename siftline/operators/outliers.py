@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.functions.numeric import clip, total
-from siftline.operators.distribution import QUARTILES, Distribution
+from siftline.operators.distribution import COLUMN_NAME, QUARTILES, Distribution
 from siftline.operators.joins import attach_statistics
 from siftline.workspace import Measured
 
@@ -28,10 +28,7 @@ def iqr_fences(distribution: Distribution, width: float = FENCE_WIDTH) -> DataFr
 
 
 def clamping_effect(distribution: Distribution, fences: DataFrame | Measured) -> DataFrame:
-    """Per group: its fences, the values beyond them, and the extremes and mean once those are clamped.
-
-    ``n`` counts the values, and ``cells`` the missing ones too.
-    """
+    """Per group: its fences, the values beyond them, and the mean before and after those are clamped."""
     value, lower, upper = F.col("value"), F.col("lower_fence"), F.col("upper_fence")
     clamped = clip(value, lower, upper)
     n = _count_where(F.isnotnull(value))
@@ -39,19 +36,35 @@ def clamping_effect(distribution: Distribution, fences: DataFrame | Measured) ->
         attach_statistics(distribution.counts, fences, distribution.groups)
         .groupBy(*distribution.groups, "q1", "q3", "lower_fence", "upper_fence")
         .agg(
-            F.sum("weight").alias("cells"),
             n.alias("n"),
             _count_where(value < lower).alias("below"),
             _count_where(value > upper).alias("above"),
-            F.min(clamped).alias("min_after"),
-            F.max(clamped).alias("max_after"),
-            _count_where(~clamped.between(lower, upper)).alias("outside_after"),
             F.try_divide(F.sum(value * F.col("weight")), n).alias("mean_before"),
             F.try_divide(F.sum(clamped * F.col("weight")), n).alias("mean_after"),
         )
     )
 
 
+def left_outside(
+    clamped: DataFrame, fences: DataFrame | Measured, columns: Sequence[str], flags: Sequence[str] = ()
+) -> DataFrame:
+    """Check rows that should have been clamped. Per ``column_name``: its extremes and the values ``outside_after``.
+
+    For each boolean column in ``flags``, the rows where it holds are counted in the same scan.
+    """
+    cells = clamped.unpivot(list(flags), list(columns), COLUMN_NAME, "value")
+    return (
+        attach_statistics(cells, fences, [COLUMN_NAME])
+        .groupBy(COLUMN_NAME)
+        .agg(
+            F.min("value").alias("min_after"),
+            F.max("value").alias("max_after"),
+            F.expr("count_if(value NOT BETWEEN lower_fence AND upper_fence) AS outside_after"),
+            *(F.count_if(flag).alias(flag) for flag in flags),
+        )
+    )
+
+
 def box_stats(frame: DataFrame, column: str, groups: Sequence[str] = (), tolerance: float = 0.0) -> DataFrame:
     """The figures behind a box plot, per group with values.
 

@@ -1,20 +1,18 @@
 """Cross-tabulation with zeros in empty cells and totals on both margins."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftline.errors import InputError
 from siftline.functions.numeric import fixed_point, round_half_even, total
 from siftline.operators.joins import lookup_join
 from siftline.operators.ranking import with_place
+from siftline.sources import filesystem
 from siftline.sources.tables import spread
 from siftline.workspace import Measured, materialize
 
 MARGIN_LABEL = "Total"
-MAX_WIDE_COLUMNS = 2_000
 
 
 @dataclass(frozen=True)
@@ -59,47 +57,48 @@ class Pivot:
         grid = lookup_join(slots, headings, ["column_no"]).join(sums.frame, keys, "left").fillna(0, subset=[value])
         return cls(row_key, column_key, value, materialize(grid).frame, headings, places)
 
-    @property
-    def fits_wide(self) -> bool:
-        return self.headings.rows <= MAX_WIDE_COLUMNS
-
     def long(self) -> DataFrame:
         """One row per cell."""
         return self.grid.drop("column_no")
 
-    def wide(self) -> DataFrame:
-        """One row per row key and one column per column key, both sorted, with the margins last.
+    def write_wide(self, path: str) -> None:
+        """Write CSV with one row per row key and one column per column key, both sorted, with the margins last.
 
-        A real "Total" gets a suffix such as `` (2)``, as do column names that differ only in case.
+        Each line is built from an array of cells, so the plan is the same for any number of columns. Every file has
+        the header. A real "Total" gets a suffix such as `` (2)``, as do column names that differ only in case.
         """
-        if not self.fits_wide:
-            raise InputError(f"{self.headings.rows} values of {self.column_key} are too many for a wide table")
-        real = self.headings.frame.where(~F.col(_flag(self.column_key))).orderBy("column_no")
-        labels = [row[self.column_key] for row in real.collect()]
-        row_name, margin_name, *names = _distinct_names([self.row_key, MARGIN_LABEL, *labels])
-        row_flag = _flag(self.row_key)
-        real_total = ~F.col(row_flag) & (F.col(self.row_key) == MARGIN_LABEL)
-        return (
-            self.grid.groupBy(row_flag, self.row_key)
-            .pivot("column_no", list(range(1, len(labels) + 2)))
-            .agg(F.sum(self.value) if self.places is None else F.sum(fixed_point(self.value, self.places)))
-            .orderBy(row_flag, self.row_key)
-            .withColumn(self.row_key, F.when(real_total, f"{MARGIN_LABEL} (2)").otherwise(F.col(self.row_key)))
-            .drop(row_flag)
-            .toDF(row_name, *names, margin_name)
-        )
+        row_flag, label = _flag(self.row_key), F.col(self.row_key)
+        label = F.when(~F.col(row_flag) & (label == MARGIN_LABEL), f"{MARGIN_LABEL} (2)").otherwise(label)
+        cell = F.col(self.value) if self.places is None else fixed_point(self.value, self.places)
+        text = F.coalesce(cell.cast("string"), F.col(self.value).cast("string"))
+        lines = materialize(self.grid.groupBy(row_flag, self.row_key).agg(_line(_quoted(label), text)))
+        placed = with_place(lines, [row_flag, self.row_key], data_type="bigint")
+        body = placed.selectExpr("line", "place", f"int((place - 1) * {lines.tasks} DIV {max(lines.rows, 1)}) AS file")
+        headers = self._header().selectExpr("line", "0 AS place", f"explode(sequence(0, {lines.tasks - 1})) AS file")
+        files = headers.union(body).repartitionById(lines.tasks, "file").sortWithinPartitions("place")
+        filesystem.require_replaceable(files.sparkSession, path)
+        files.select("line").write.mode("overwrite").text(path)
+
+    def _header(self) -> DataFrame:
+        label = F.col(self.column_key)
+        is_taken = F.lower(label).isin(self.row_key.lower(), MARGIN_LABEL.lower())
+        copy = F.row_number().over(Window.partitionBy(F.lower(label)).orderBy("column_no")) + is_taken.cast("int")
+        name = F.when(copy > 1, F.format_string("%s (%d)", label, copy)).otherwise(label)
+        names = self.headings.frame.where(~F.col(_flag(self.column_key))).select("column_no", name.alias("name"))
+        header = names.agg(_line(_quoted(F.lit(self.row_key)), _quoted(F.col("name"))))
+        return header.select(F.concat_ws(",", "line", F.lit(MARGIN_LABEL)).alias("line"))
 
 
 def _flag(key: str) -> str:
     return f"{key}_is_total"
 
 
-def _distinct_names(labels: Iterable[str]) -> list[str]:
-    names: dict[str, str] = {}
-    for label in labels:
-        name, copy = label, 1
-        while name.casefold() in names:
-            copy += 1
-            name = f"{label} ({copy})"
-        names[name.casefold()] = name
-    return list(names.values())
+def _line(first: Column, cell: Column) -> Column:
+    """Aggregate: ``first`` and the cells in the order of their columns, as one CSV ``line``."""
+    cells = F.sort_array(F.collect_list(F.struct("column_no", cell.alias("cell"))))["cell"]
+    return F.concat_ws(",", first, cells).alias("line")
+
+
+def _quoted(text: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(text)

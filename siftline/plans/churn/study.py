@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from siftline.operators.joins import attach_scalars
 from siftline.plans.churn import analysis
-from siftline.plans.churn.model import Experiment, load_model, save_model, score
+from siftline.plans.churn.model import MAX_TRAINING_ROWS, Experiment, load_model, save_model, score
 from siftline.plans.churn.schema import CUSTOMER_SCHEMA, KEY, LABELLED_SCHEMA
-from siftline.sources.csv_files import read_csv
+from siftline.sources.csv_files import scan_csv
 from siftline.sources.metrics import report_metrics
 from siftline.sources.tables import write_parquet
 from siftline.workspace import run_together, store
@@ -27,17 +27,19 @@ class StudyResult:
     metrics: dict[str, float]
 
 
-def run_churn_study(spark: SparkSession, source: str, output: str) -> StudyResult:
+def run_churn_study(
+    spark: SparkSession, source: str, output: str, max_training_rows: int = MAX_TRAINING_ROWS
+) -> StudyResult:
     """Study the customers in CSV files. Fails if the path or a column is missing.
 
     Writes ``segment_rates``, ``charge_boxes``, the fitted ``model``, and ``metrics``: whether charges differ
     between leavers and stayers, whether the contract is independent of leaving, and the held-out AUC.
     """
     # The study passes over its input many times, each time for a few columns, so the text is parsed once.
-    subscribers = store(read_csv(spark, source, LABELLED_SCHEMA), "subscribers")
+    subscribers = scan_csv(spark, source, LABELLED_SCHEMA, lambda parsed: store(parsed, "subscribers"))
 
     def train() -> list:
-        experiment = Experiment(subscribers)
+        experiment = Experiment(subscribers, max_training_rows=max_training_rows)
         forest = experiment.forest
         return run_together(spark, lambda: save_model(spark, forest, output), experiment.forest_auc)
 
@@ -53,8 +55,12 @@ def run_churn_study(spark: SparkSession, source: str, output: str) -> StudyResul
 
 def run_churn_scoring(spark: SparkSession, source: str, model_path: str, output: str) -> DataFrame:
     """Score the customers in CSV files with a saved model, and write their ``scores``."""
-    scored = score(load_model(model_path), read_csv(spark, source, CUSTOMER_SCHEMA))
-    return write_parquet(scored.select(KEY, "probability"), f"{output}/scores")
+    model = load_model(model_path)
+
+    def write_scores(customers: DataFrame) -> DataFrame:
+        return write_parquet(score(model, customers).select(KEY, "probability"), f"{output}/scores")
+
+    return scan_csv(spark, source, CUSTOMER_SCHEMA, write_scores)
 
 
 def _headline_figures(subscribers: DataFrame) -> DataFrame:

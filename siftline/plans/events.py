@@ -11,8 +11,8 @@ from siftline.functions.text import empty_to_null
 from siftline.operators.anomalies import DEFAULT_Z_LIMIT, find_anomalies
 from siftline.operators.ranking import with_place
 from siftline.operators.reconcile import reconcile
-from siftline.sources.csv_files import read_csv
-from siftline.workspace import materialize, run_together
+from siftline.sources.csv_files import scan_csv
+from siftline.workspace import materialize, run_together, store
 
 EVENT_SCHEMA = "event_id bigint, user_id bigint, event_type string, ts timestamp_ntz, amount double"
 
@@ -71,7 +71,7 @@ def compare_definitions(events: DataFrame) -> DataFrame:
 
 def run_event_summary(spark: SparkSession, source: str) -> DataFrame:
     """Summarize event CSV files by type. Fails if the path is missing or the SQL statement disagrees."""
-    events = read_csv(spark, source, EVENT_SCHEMA)
+    events = scan_csv(spark, source, EVENT_SCHEMA, lambda parsed: store(parsed.drop("user_id"), "events"))
     summary, from_sql = run_together(
         spark, lambda: materialize(summarize(events)), lambda: materialize(summarize_with_sql(events))
     )

@@ -15,13 +15,17 @@ from siftline.operators.outliers import box_stats
 from siftline.operators.periods import Periods
 from siftline.operators.ranking import top_rows, with_place
 from siftline.operators.sketches import DEFAULT_RANK_ERROR, approx_quantiles, frequent_keys
-from siftline.sources.csv_files import read_csv
+from siftline.sources.csv_files import scan_csv
 from siftline.workspace import materialize, store
 
-LOG_SCHEMA = "ip string, ts string, method string, path string, status string, bytes string, user_agent string"
 TOP_ADDRESSES = 10
 
 
+def log_schema(time_column: str = "ts") -> str:
+    """The columns that the report and the streams need of a log file."""
+    return f"ip string, `{time_column}` string, path string, status string"
+
+
 def is_server_error(status: str = "status") -> Column:
     return F.startswith(status, F.lit("5"))
 
@@ -77,8 +81,11 @@ def run_log_report(
     spark: SparkSession, source: str, top_addresses: int = TOP_ADDRESSES, time_column: str = "ts"
 ) -> DataFrame:
     """Report on headed CSV log files. Fails if the path or a needed column is missing."""
-    log = read_csv(spark, source, f"ip string, `{time_column}` string, path string, status string")
-    return build_report(log.withColumnRenamed(time_column, "ts"), top_addresses)
+
+    def report(log: DataFrame) -> DataFrame:
+        return build_report(log.withColumnRenamed(time_column, "ts"), top_addresses)
+
+    return scan_csv(spark, source, log_schema(time_column), report)
 
 
 def path_error_rates(log: DataFrame) -> DataFrame:

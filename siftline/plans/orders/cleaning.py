@@ -61,13 +61,13 @@ class FillPrices:
     """The price for an order that has none: its category's median, or else ``fallback``."""
 
     medians: Measured
-    keys: tuple[str, ...]
+    prices: Distribution
     fallback: float | None = None
 
     @classmethod
     def for_report(cls, prices: Distribution) -> "FillPrices":
         """Orders without a category, or in one that has no prices, stay unpriced."""
-        return cls(prices.where(F.isnotnull("category")).medians(), prices.groups)
+        return cls(prices.where(F.isnotnull("category")).medians(), prices)
 
     @classmethod
     def for_monitor(cls, prices: Distribution) -> "FillPrices":
@@ -75,12 +75,13 @@ class FillPrices:
         prices = prices.relabelled("category", or_unknown("category"))
         medians = prices.medians()
         overall = prices.filled(medians).pooled().quantiles(median=0.5).first()
-        return cls(medians, prices.groups, overall["median"])
+        return cls(medians, prices, overall["median"])
 
     def attach(self, frame: DataFrame) -> DataFrame:
         """Add ``fill_price``."""
-        lookup = self.medians.derive(self.medians.frame.select(*self.keys, F.col("median").alias("fill_price")))
-        joined = lookup_join(frame, lookup, self.keys)
+        keys = self.prices.groups
+        lookup = self.medians.derive(self.medians.frame.select(*keys, F.col("median").alias("fill_price")))
+        joined = lookup_join(frame, lookup, keys, self.prices.counts)
         return joined.withColumn("fill_price", F.coalesce("fill_price", F.lit(self.fallback)))
 
     def price(self, orders: DataFrame) -> DataFrame:
@@ -169,7 +170,7 @@ class FullCleaning:
 
     def impute(self, orders: DataFrame) -> DataFrame:
         """Give missing quantities and prices their category's median."""
-        return impute_medians(orders, self.medians, CLAMPED_COLUMNS, ["category"])
+        return impute_medians(orders, self.medians, CLAMPED_COLUMNS, ["category"], self.observed.counts)
 
     def clamp(self, orders: DataFrame) -> DataFrame:
         """Impute, then clamp to the whole-column fences.

@@ -7,17 +7,26 @@ and the other rows are cells, one per category and combination of the chosen dim
 
 Digests take one scan to make and merge by addition. The batch reports read their input once because of
 this, the streams never reread old orders, and all month ends are backfilled together.
+
+The price rows grow with the orders. A *coarse* digest merges them into bands under 1% wide and stays small. It shows
+which bands hold the medians, and with the exact prices of only those bands put back, it gives the exact medians.
 """
 
+import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftline.operators.distribution import Distribution
 from siftline.plans.orders.cleaning import FillPrices, sales_amount
-from siftline.workspace import measure
+from siftline.workspace import Measured, measure
+
+BAND = "band"
+# Per unit of a price's logarithm. All doubles together fill fewer than 200,000 bands.
+_BANDS_PER_UNIT = 128
 
+# Decimals add up to the same digits in any order, which a figure that is rounded to cents needs.
 _CELL_MEASURES = {
     "id_count": "count(order_id)",
     "quantity": "sum(quantity)",
@@ -25,6 +34,8 @@ _CELL_MEASURES = {
     "priced_sales": "sum(_amount)",
     "unpriced_rows": "count(_units)",
     "unpriced_units": "sum(_units)",
+    "decimal_sales": "try_sum(try_cast(_amount AS decimal(28, 6)))",
+    "decimal_units": "try_sum(try_cast(_units AS decimal(28, 12)))",
 }
 _MEASURES = ("row_count", *_CELL_MEASURES)
 
@@ -50,6 +61,46 @@ def merge_digests(digests: DataFrame) -> DataFrame:
     return digests.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _MEASURES))
 
 
+def price_band(price: str = "unit_price") -> Column:
+    return F.floor(F.log(price) * _BANDS_PER_UNIT)
+
+
+def coarsen(digests: DataFrame) -> DataFrame:
+    """Merge digests, with every price moved to the middle of its band."""
+    middle = F.least(F.exp((price_band() + 0.5) / _BANDS_PER_UNIT), F.lit(sys.float_info.max))
+    return merge_digests(digests.withColumn("unit_price", F.when(F.isnotnull("unit_price"), middle)))
+
+
+def exact_prices(digest: DataFrame) -> DataFrame:
+    """The rows that ``coarsen`` blurs, each with its ``band``."""
+    return digest.where(F.isnotnull("unit_price")).withColumn(BAND, price_band())
+
+
+def sharpen(coarse: DataFrame, exact: DataFrame, bands: Sequence[int]) -> DataFrame:
+    """A coarse digest with the ``exact_prices`` of some bands put back. The filter on them reaches the scan."""
+    blurred = coarse.where(~price_band().isin(*bands).eqNullSafe(True))
+    return blurred.unionByName(exact.where(F.col(BAND).isin(*bands)).select(*coarse.columns))
+
+
+def median_bands(counts: DataFrame, groups: Sequence[str]) -> list[int]:
+    """The bands that hold a middle value of any group, from counts with a ``value`` and a ``weight``."""
+    bands = counts.where(F.isnotnull("value")).groupBy(*groups, price_band("value").alias(BAND))
+    in_order = Window.partitionBy(*groups).orderBy(BAND)
+    through = F.sum("weight").over(in_order)
+    size = F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    holds_middle = size.between(2 * (through - F.col("weight")), 2 * through)
+    marked = bands.agg(F.sum("weight").alias("weight")).select(F.when(holds_middle, F.col(BAND)).alias(BAND))
+    return marked.agg(F.collect_set(BAND)).first()[0]
+
+
+def price_counts(digest: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
+    return digest.where("is_price").selectExpr(*runs, "category", "unit_price AS value", "row_count AS weight")
+
+
+def price_distribution_of(digest: Measured, runs: Sequence[str] = ()) -> Distribution:
+    return Distribution.from_counts(digest.derive(price_counts(digest.frame, runs)), (*runs, "category"))
+
+
 def accumulate_digests(digests: DataFrame, number: str, last: int) -> DataFrame:
     """Turn digests that are numbered 1 to ``last`` into cumulative ones: each then covers all up to its own.
 
@@ -68,12 +119,10 @@ def price_cells(
     """The cells of a stored digest, with prices filled.
 
     Each has its keys, ``row_count``, ``id_count`` (rows with an order id), ``quantity``, ``priced_rows``
-    (rows with an amount) and ``sales``.
+    (rows with an amount), ``sales``, and ``decimal_sales``, which leaves out amounts beyond the range of a decimal.
     """
     digest = measure(digest)
-    price_keys = (*runs, "category")
-    counts = digest.frame.where("is_price").selectExpr(*price_keys, "unit_price AS value", "row_count AS weight")
-    fill_prices = fill_rule(Distribution.from_counts(digest.derive(counts), price_keys))
+    fill_prices = fill_rule(price_distribution_of(digest, runs))
     cell_keys = [name for name in digest.frame.columns if name not in ("unit_price", "is_price", *_MEASURES)]
     return fill_prices.attach(digest.frame.where("NOT is_price")).selectExpr(
         *cell_keys,
@@ -82,4 +131,5 @@ def price_cells(
         "quantity",
         "priced_rows + IF(fill_price IS NULL, 0, unpriced_rows) AS priced_rows",
         "coalesce(priced_sales, 0) + coalesce(fill_price * unpriced_units, 0) AS sales",
+        "zeroifnull(decimal_sales) + zeroifnull(try_cast(fill_price * decimal_units AS decimal(28, 6))) AS decimal_sales",
     )

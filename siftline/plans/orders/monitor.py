@@ -22,7 +22,7 @@ from siftline.operators.periods import Periods, best_and_worst, compare_as_of_ea
 from siftline.operators.ranking import with_place
 from siftline.plans.orders.cleaning import FillPrices, monitor_steps, screened_orders
 from siftline.plans.orders.digest import digest_orders, price_cells
-from siftline.plans.orders.schema import read_orders
+from siftline.plans.orders.schema import scan_orders
 from siftline.sources.snapshots import Snapshot, Snapshots
 from siftline.workspace import Measured, materialize, store
 
@@ -92,7 +92,7 @@ class SalesMonitor:
     ) -> "SalesMonitor":
         """The monitor of a stored ``monitor_digest``."""
         usable = price_cells(digest, FillPrices.for_monitor).where("order_date IS NOT NULL AND priced_rows > 0")
-        return cls(materialize(usable.drop("quantity", "priced_rows")), period_days, z_limit)
+        return cls(materialize(usable.drop("quantity", "priced_rows", "decimal_sales")), period_days, z_limit)
 
     @property
     def has_orders(self) -> bool:
@@ -207,7 +207,7 @@ def run_sales_monitor(
 
     Fails if the input or one of its columns is missing, or if no usable order is left after cleaning.
     """
-    monitor = SalesMonitor.of(read_orders(spark, source), BREAKDOWNS, period_days, z_limit)
+    monitor = scan_orders(spark, source, lambda raw: SalesMonitor.of(raw, BREAKDOWNS, period_days, z_limit))
     if not monitor.has_orders:
         raise InputError(f"No order in {source} has a valid date, quantity and price")
     return Snapshots(spark, output).add(monitor.tables())

@@ -8,7 +8,7 @@ from siftline.operators.aggregation import one_row_per
 from siftline.operators.cleaning import impute_medians, winsorize
 from siftline.operators.distribution import COLUMN_NAME
 from siftline.operators.joins import lookup_join
-from siftline.operators.outliers import clamping_effect, iqr_fences, with_fences
+from siftline.operators.outliers import clamping_effect, iqr_fences, left_outside, with_fences
 from siftline.operators.sketches import DEFAULT_RANK_ERROR, approx_quantiles
 from siftline.plans.orders.cleaning import CLAMPED_COLUMNS, FullCleaning, screened_orders
 from siftline.sources.tables import write_parquet
@@ -41,10 +41,11 @@ def category_medians(raw: DataFrame) -> DataFrame:
 
 def fence_report(raw: DataFrame) -> DataFrame:
     """For quantity and price: the fences of the filled column, and the values beyond them before and after."""
-    cleaning = FullCleaning.learn(screened_orders(raw))
-    effect = clamping_effect(cleaning.filled_columns(), cleaning.fences).select(
-        COLUMN_NAME, "n", "q1", "q3", *_FENCES, "below", "above", "min_after", "max_after", "outside_after"
-    )
+    orders = screened_orders(raw)
+    cleaning = FullCleaning.learn(orders)
+    before = clamping_effect(cleaning.filled_columns(), cleaning.fences)
+    after = left_outside(cleaning.clamp(orders), cleaning.fences, CLAMPED_COLUMNS)
+    effect = before.select(COLUMN_NAME, "n", "q1", "q3", *_FENCES, "below", "above").join(after, COLUMN_NAME)
     return one_row_per(effect, COLUMN_NAME, CLAMPED_COLUMNS, zero=["n", "below", "above", "outside_after"])
 
 

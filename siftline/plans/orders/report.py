@@ -5,13 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftline.functions.numeric import round_half_even, total, whole_part
+from siftline.functions.numeric import is_close, round_half_even, total, whole_part
 from siftline.functions.parsing import parse_date
 from siftline.operators.joins import lookup_join
 from siftline.operators.ranking import top_rows, with_place
 from siftline.plans.orders.cleaning import FillPrices, clean_for_report, report_steps, screened_orders
-from siftline.plans.orders.digest import accumulate_digests, digest_orders, price_cells
-from siftline.plans.orders.schema import read_orders
+from siftline.plans.orders.digest import (
+    accumulate_digests,
+    coarsen,
+    digest_orders,
+    exact_prices,
+    median_bands,
+    price_cells,
+    price_counts,
+    sharpen,
+)
+from siftline.plans.orders.schema import scan_orders
 from siftline.sources.snapshots import RUN, Snapshot, Snapshots, end_of_day_stamp
 from siftline.workspace import materialize, store
 
@@ -28,18 +37,20 @@ def build_report(digest: DataFrame, top_regions: int = TOP_REGIONS, runs: Sequen
     """The report of a stored digest, as one table with the sections ``total``, ``category`` and ``region``.
 
     ``orders`` counts all rows in the total, and rows with an order id elsewhere. ``place`` follows the
-    unrounded sales; the sales of categories are then rounded to cents and the total quantity truncated.
+    unrounded sales; the sales of categories are then rounded to cents, from a decimal sum that does not depend on
+    the order of the rows and with half a cent going up. The total quantity is truncated.
     """
     cells = price_cells(digest, FillPrices.for_report, runs)
     figures = [
         total("quantity").alias("quantity"),
         total("sales").alias("sales"),
+        total("decimal_sales").alias("decimal_sales"),
         F.try_divide(F.sum("sales"), F.sum("priced_rows")).alias("average_order"),
     ]
     overall = cells.groupBy(*runs).agg(
         F.lit("total").alias("section"), F.lit("all").alias("label"), total("row_count").alias("orders"), *figures
     )
-    measures = ["id_count", "quantity", "sales", "priced_rows"]
+    measures = ["id_count", "quantity", "sales", "decimal_sales", "priced_rows"]
     parts = (
         cells.unpivot([*runs, *measures], ["category", "region"], "section", "label")
         .where(F.isnotnull("label"))
@@ -47,6 +58,8 @@ def build_report(digest: DataFrame, top_regions: int = TOP_REGIONS, runs: Sequen
         .agg(total("id_count").alias("orders"), *figures)
     )
     section = F.col("section")
+    fits_decimal = is_close(F.col("decimal_sales").cast("double"), "sales", relative=1e-9, absolute=1e-3)
+    cents = F.when(fits_decimal, F.round("decimal_sales", 2).cast("double")).otherwise(round_half_even("sales", 2))
     return (
         with_place(overall.unionByName(parts), [F.desc("sales"), "label"], [*runs, "section"])
         .where((section != "region") | (F.col("place") <= top_regions))
@@ -57,7 +70,7 @@ def build_report(digest: DataFrame, top_regions: int = TOP_REGIONS, runs: Sequen
             "place",
             "orders",
             F.when(section == "total", whole_part("quantity")).otherwise(F.col("quantity")).alias("quantity"),
-            F.when(section == "category", round_half_even("sales", 2)).otherwise(F.col("sales")).alias("sales"),
+            F.when(section == "category", cents).otherwise(F.col("sales")).alias("sales"),
             "average_order",
         )
     )
@@ -67,14 +80,18 @@ def month_end_reports(raw: DataFrame, top_regions: int = TOP_REGIONS) -> DataFra
     """The report as it would have read on the last day, ``as_of``, of every month that has orders.
 
     Each run sees the orders dated up to then, and takes its medians from those alone. The orders are read
-    once; the digest of each month is then added to those of the months after it.
+    once; the coarse digest of each month is then added to those of the months after it, with exact prices only
+    in the bands that hold a median.
     """
     dated = report_steps(screened_orders(raw)).withColumn("as_of", F.last_day(parse_date("order_date")))
     monthly = store(digest_orders(dated, ["region"], runs=["as_of"]), "digest").where(F.isnotnull("as_of"))
     months = materialize(monthly.select("as_of").distinct())
     months = months.derive(with_place(months, ["as_of"], name="month_no"))
     numbered = lookup_join(monthly, months, ["as_of"]).drop("as_of")
-    cumulative = lookup_join(accumulate_digests(numbered, "month_no", months.rows), months, ["month_no"])
+    coarse = materialize(coarsen(numbered)).frame
+    so_far = price_counts(accumulate_digests(coarse, "month_no", months.rows), ["month_no"])
+    sharp = sharpen(coarse, exact_prices(numbered), median_bands(so_far, ["month_no", "category"]))
+    cumulative = lookup_join(accumulate_digests(sharp, "month_no", months.rows), months, ["month_no"])
     return build_report(store(cumulative.drop("month_no"), "digest"), top_regions, runs=["as_of"])
 
 
@@ -88,8 +105,8 @@ def largest_orders(raw: DataFrame, count: int = 20) -> DataFrame:
 
 def run_sales_report(spark: SparkSession, source: str, output: str, top_regions: int = TOP_REGIONS) -> Snapshot:
     """Report on order CSV files, and keep the report under a new run stamp beside the earlier ones."""
-    report = build_report(store(report_digest(read_orders(spark, source)), "digest"), top_regions)
-    return Snapshots(spark, output).add({REPORT_TABLE: report})
+    digest = scan_orders(spark, source, lambda raw: store(report_digest(raw), "digest"))
+    return Snapshots(spark, output).add({REPORT_TABLE: build_report(digest, top_regions)})
 
 
 def run_report_backfill(raw: DataFrame, output: str, top_regions: int = TOP_REGIONS) -> DataFrame:

@@ -1,11 +1,13 @@
 """The layout of raw orders, in which every field is text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from siftline.functions.parsing import parse_date, parse_number
 from siftline.functions.text import empty_to_null
 from siftline.operators.guards import require_columns
-from siftline.sources.csv_files import read_csv
+from siftline.sources.csv_files import read_csv, scan_csv
 
 ORDER_COLUMNS = ("order_id", "order_date", "region", "category", "quantity", "unit_price", "discount")
 NUMBER_COLUMNS = ("quantity", "unit_price", "discount")
@@ -14,10 +16,15 @@ PARSERS = {"order_date": parse_date, **dict.fromkeys(NUMBER_COLUMNS, parse_numbe
 
 
 def read_orders(spark: SparkSession, path: str) -> DataFrame:
-    """Raw orders from headed CSV files. Fails if the path or any order column is missing."""
+    """Raw orders from CSV files with one header. Fails if the path or any order column is missing."""
     return read_csv(spark, path, ORDER_SCHEMA)
 
 
+def scan_orders[Result](spark: SparkSession, path: str, consume: Callable[[DataFrame], Result]) -> Result:
+    """``scan_csv`` over raw orders."""
+    return scan_csv(spark, path, ORDER_SCHEMA, consume)
+
+
 def order_text(raw: DataFrame) -> DataFrame:
     """The order columns, with empty text as null."""
     require_columns(raw, ORDER_COLUMNS)

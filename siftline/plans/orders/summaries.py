@@ -1,24 +1,30 @@
 """Summaries of fully cleaned orders, and the job that cleans a delivery and writes them all."""
 
-import logging
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.errors import VerificationError
 from siftline.functions.numeric import fixed_point, round_half_even, total
 from siftline.operators.guards import require_columns
 from siftline.operators.joins import attach_scalars, checked_lookup, lookup_join
-from siftline.operators.outliers import clamping_effect
+from siftline.operators.outliers import left_outside
 from siftline.operators.pivot import Pivot
 from siftline.operators.ranking import with_place
-from siftline.plans.orders.cleaning import FULLY_CLEANED_COLUMNS, FullCleaning, clean_fully, screened_orders
-from siftline.plans.orders.schema import read_orders
+from siftline.plans.orders.cleaning import (
+    CLAMPED_COLUMNS,
+    FULLY_CLEANED_COLUMNS,
+    FullCleaning,
+    clean_fully,
+    screened_orders,
+)
+from siftline.plans.orders.schema import scan_orders
 from siftline.sources.csv_files import write_csv
 from siftline.sources.metrics import report_metrics
 from siftline.sources.tables import write_parquet
-from siftline.workspace import Measured, materialize, run_together
+from siftline.workspace import Measured, materialize, run_together, store
 
 CATEGORY_DETAILS = ("category_name_ko", "category_group")
 METRICS_SCHEMA = (
@@ -28,8 +34,6 @@ METRICS_SCHEMA = (
 # The decimal places of the figures in the CSV summaries.
 WRITTEN_PLACES = {"average_unit_price": 2, "average_discount": 4, "total_sales": 2}
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class CleaningResult:
@@ -103,9 +107,7 @@ def write_region_category_summary(segments: Measured, output: str) -> DataFrame:
 def write_sales_pivot(segments: Measured, output: str) -> DataFrame:
     """Write the pivot as a wide CSV table, and return it with one row per cell."""
     pivot = sales_pivot(segments)
-    if not pivot.fits_wide:
-        log.warning("Too many categories for a column each; the pivot is written with one row per cell")
-    write_csv(pivot.wide() if pivot.fits_wide else pivot.long(), f"{output}/sales_pivot")
+    pivot.write_wide(f"{output}/sales_pivot")
     return pivot.long()
 
 
@@ -118,23 +120,26 @@ def write_category_group_summary(segments: Measured, lookup: Measured, output: s
 def run_sales_cleaning(spark: SparkSession, source: str, categories: DataFrame, output: str) -> CleaningResult:
     """Fully clean order CSV files, add the category lookup, and write the table and its three summaries.
 
-    The input is read twice: once for medians and fences, and once to clean it. The written table is read
-    once, which both checks its row count and yields the summaries.
+    The text is parsed once, into a table that all tasks share. Clamping is checked on the clamped rows themselves.
+    The written table is read once, which both checks its row count and yields the summaries.
     """
-    orders = screened_orders(read_orders(spark, source))
+    orders = scan_orders(spark, source, lambda raw: store(screened_orders(raw), "orders"))
     lookup = category_lookup(categories)
     cleaning = FullCleaning.learn(orders)
-
-    writing = Observation()
-    cleaned = lookup_join(cleaning.apply(orders), lookup, ["category"])
-    counted = cleaned.observe(writing, F.count_if("was_clamped").alias("clamped_rows"))
-    saved = write_csv(counted.select(*FULLY_CLEANED_COLUMNS, *CATEGORY_DETAILS), f"{output}/cleaned_orders")
+    cleaned = lookup_join(cleaning.apply(orders), lookup, ["category"], cleaning.observed.counts)
+    audit = left_outside(cleaning.clamp(orders), cleaning.fences, CLAMPED_COLUMNS, ["was_clamped"])
+    saved, audit, input_rows = run_together(
+        spark,
+        lambda: write_csv(cleaned.select(*FULLY_CLEANED_COLUMNS, *CATEGORY_DETAILS), f"{output}/cleaned_orders"),
+        partial(materialize, audit),
+        orders.count,
+    )
     segments = segment_totals(saved)
 
     def report() -> dict[str, int]:
-        clamping = clamping_effect(cleaning.filled_columns(), cleaning.fences).agg(
-            F.coalesce(F.max("cells"), F.lit(0)).alias("input_rows"),
-            F.lit(writing.get["clamped_rows"]).alias("clamped_rows"),
+        clamping = audit.frame.agg(
+            F.lit(input_rows).alias("input_rows"),
+            F.zeroifnull(F.max("was_clamped")).alias("clamped_rows"),
             total("outside_after").alias("outliers_left"),
         )
         coverage = lookup_coverage(segments, lookup).withColumnRenamed("order_rows", "saved_rows")

@@ -5,7 +5,8 @@ from siftline.queries.cleaning_sql import CLEANINGS, cents, filled
 _TOTAL_QUANTITY = "coalesce(sum(quantity), 0)::BIGINT AS total_quantity"
 _TOTAL_SALES = f"{cents('coalesce(sum(sales_amount), 0)')} AS total_sales"
 _REPORT_FIGURES = """
-    coalesce(sum(quantity), 0) AS units, coalesce(sum(sales_amount), 0) AS amount, avg(sales_amount) AS average_order"""
+    coalesce(sum(quantity), 0) AS units, coalesce(sum(sales_amount), 0) AS amount, avg(sales_amount) AS average_order,
+    coalesce(sum(sales_amount::DECIMAL(38, 6)), 0) AS decimal_amount"""
 
 FULLY_CLEANED_ORDERS = f"""
 WITH {CLEANINGS}
@@ -76,7 +77,7 @@ sections AS (
     FROM report_rows WHERE category IS NOT NULL GROUP BY category)
 SELECT section, label, (row_number() OVER (PARTITION BY section ORDER BY amount DESC, label))::INT AS place, orders,
        CASE WHEN section = 'total' THEN trunc(units) ELSE units END AS quantity,
-       CASE WHEN section = 'category' THEN {cents("amount")} ELSE amount END AS sales, average_order
+       CASE WHEN section = 'category' THEN round(decimal_amount, 2)::DOUBLE ELSE amount END AS sales, average_order
 FROM sections QUALIFY section <> 'region' OR place <= 5
 """
 

@@ -1,17 +1,30 @@
 """Headed UTF-8 CSV files. Quotes are doubled, padding is kept and a byte order mark is allowed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from siftline.errors import InputError
 from siftline.functions.text import missing_words_to_null
 from siftline.operators.guards import require_columns
 from siftline.sources import filesystem
+from siftline.sources.tables import spread
 
 # Quoted fields may hold line breaks, which makes each file the work of one task. Where the input never has
 # any, set this to false in the session, and Spark splits large files.
 MULTILINE_SETTING = "spark.siftline.csvMultiline"
+# Where each file is read by its own header, this many other columns may stand before and among the wanted ones.
+SPARE_COLUMNS_SETTING = "spark.siftline.csvSpareColumns"
+DEFAULT_SPARE_COLUMNS = 16
+UNFIT_FILE = "_unfit_file"
 
 _READ_OPTIONS = {
     "header": True,
@@ -19,7 +32,7 @@ _READ_OPTIONS = {
     # Left unset, the parser takes NUL for this character and drops it from the text.
     "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
-    # A file whose header differs from the others fails the job instead of being read by position.
+    # A file whose header differs from the others fails the read instead of being read by position.
     "enforceSchema": False,
     # Two noncharacters that no text holds, so that an empty field is null and a quoted one is empty text.
     "nullValue": "\ufdd0\ufdd1",
@@ -34,11 +47,6 @@ WRITE_OPTIONS = {
 }
 
 
-def input_options(spark: SparkSession) -> dict[str, str | bool]:
-    """The reader options for the CSV input of any job or stream."""
-    return {**_READ_OPTIONS, "multiLine": spark.conf.get(MULTILINE_SETTING, "true")}
-
-
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -53,7 +61,7 @@ def read_csv(
     their types. In text columns, ``missing_words`` become null.
     """
     filesystem.require_input(spark, path)
-    options = input_options(spark)
+    options = {**_READ_OPTIONS, "multiLine": spark.conf.get(MULTILINE_SETTING, "true")}
     frame = spark.read.options(**options, inferSchema=infer_types).csv(path)
     if schema is not None:
         declared = {field.name: field for field in (StructType.fromDDL(schema) if isinstance(schema, str) else schema)}
@@ -67,6 +75,60 @@ def read_csv(
     return frame
 
 
+def scan_csv[Result](spark: SparkSession, path: str, schema: str, consume: Callable[[DataFrame], Result]) -> Result:
+    """Run ``consume`` on the columns of ``schema``, found by name in every file. It must compute what it needs.
+
+    Files mostly share one header and are read wholly inside the JVM. If one turns out to differ, ``consume`` runs
+    again with each file read by its own header, and then gets no columns beyond ``schema``. Fails if the path is
+    missing, or a column of any file. The rows of a few large files are dealt to all cores once they are parsed.
+    """
+    try:
+        return consume(spread(read_csv(spark, path, schema)))
+    except (Py4JJavaError, PySparkException) as failure:
+        if "CSV header" not in str(failure):
+            raise
+    rows = read_by_own_headers(spark, spark.read, path, schema)
+    if unfit := rows.where(F.isnotnull(UNFIT_FILE)).first():
+        raise InputError(unfit[UNFIT_FILE])
+    return consume(spread(rows.drop(UNFIT_FILE)))
+
+
+def read_by_own_headers(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, schema: str
+) -> DataFrame:
+    """The columns of ``schema`` from a table or stream of files whose headers may all differ.
+
+    A file that lacks a column gives one row only, whose ``UNFIT_FILE`` says so. Spark parses the files by position
+    and delivers each from its first line on; Python only picks whole Arrow columns by that line.
+    """
+    fields = StructType.fromDDL(schema)
+    names = fields.names
+    width = len(names) + int(spark.conf.get(SPARE_COLUMNS_SETTING, str(DEFAULT_SPARE_COLUMNS)))
+
+    def pick_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, header, missing = None, [], []
+        for batch in batches:
+            for start, end in pairwise([0, *pc.run_end_encode(batch["file"]).run_ends.to_pylist()]):
+                rows = batch[start:end]
+                if rows["file"][0].as_py() != file:
+                    *header, file = (column[0].as_py() for column in rows.columns)
+                    header[0] = (header[0] or "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}").strip('"')
+                    rows, missing = rows[1:], sorted(set(names) - set(header))
+                    if missing:
+                        complaint = pa.array([f"Missing columns in {file}: {', '.join(missing)}"])
+                        yield pa.record_batch([pa.nulls(1, pa.string())] * len(names) + [complaint], [*names, UNFIT_FILE])
+                if not missing:
+                    picked = [rows.column(header.index(name)) for name in names]
+                    yield pa.record_batch([*picked, pa.nulls(len(rows), pa.string())], [*names, UNFIT_FILE])
+
+    by_position = reader.options(**{**_READ_OPTIONS, "header": False})
+    cells = by_position.schema(", ".join(f"cell_{number} string" for number in range(width))).csv(path)
+    texts = cells.withColumn("file", F.col("_metadata.file_path")).mapInArrow(
+        pick_columns, ", ".join(f"`{name}` string" for name in [*names, UNFIT_FILE])
+    )
+    return texts.withColumns({field.name: F.col(f"`{field.name}`").try_cast(field.dataType) for field in fields})
+
+
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Write a folder of CSV files in place of any earlier one, and return it as it reads back."""
     filesystem.require_replaceable(frame.sparkSession, path)

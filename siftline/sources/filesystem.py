@@ -46,6 +46,12 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(path)
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made earlier in this run."""
+    system, path = _resolve(spark, folder)
+    system.delete(path, True)
+
+
 def claim(spark: SparkSession, marker: str) -> bool:
     """Create an empty file, and say whether this call was the one to do so."""
     system, path = _resolve(spark, marker)

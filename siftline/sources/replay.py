@@ -47,9 +47,10 @@ def replay(
 
 
 def delivery_by_date(table: DataFrame, date: Column, deliveries: int = DELIVERIES) -> Column:
-    """Delivery numbers that cut the table's date range into equal spans. Undated rows come first."""
+    """Delivery numbers that cut the rows, in date order, into about equal parts. Undated rows come first.
+
+    A few stray dates hardly move the cuts. The exact percentiles hold one count per day, which the calendar bounds.
+    """
     day = F.unix_date(date)
-    first, last = table.agg(F.min(day), F.max(day)).first()
-    if first is None:
-        return F.lit(1)
-    return F.coalesce(F.width_bucket(day, F.lit(first), F.lit(last + 1), deliveries), F.lit(1))
+    last_days = table.agg(F.percentile(day, [part / deliveries for part in range(1, deliveries + 1)])).first()[0]
+    return sum((F.when(day > last, 1).otherwise(0) for last in last_days or []), F.lit(1))

@@ -9,10 +9,12 @@ from siftline.streaming.runner import Pace, read_arrivals
 from siftline.streaming.tables import AppendTable, KeyedTable
 
 
-def start_log_counts(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_log_counts(
+    spark: SparkSession, source: str, output: str, pace: Pace = Pace(), time_column: str = "ts"
+) -> StreamingQuery:
     """Count requests by status, path and hour of day, in total, and with a server error."""
     totals = [("total", F.lit("all")), ("total", F.when(logs.is_server_error(), "5xx"))]
-    log = read_arrivals(spark, source, logs.LOG_SCHEMA, pace)
+    log = _requests(spark, source, pace, time_column)
     counts = logs.count_sections(log, logs.traffic_sections() + totals)
     return _log_counts(spark, output).follow(counts, output, pace)
 
@@ -21,9 +23,11 @@ def read_log_counts(spark: SparkSession, output: str) -> DataFrame:
     return _log_counts(spark, output).read()
 
 
-def start_address_counts(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_address_counts(
+    spark: SparkSession, source: str, output: str, pace: Pace = Pace(), time_column: str = "ts"
+) -> StreamingQuery:
     """Count the requests and server errors of every address."""
-    counts = logs.errors_by_address(read_arrivals(spark, source, logs.LOG_SCHEMA, pace))
+    counts = logs.errors_by_address(_requests(spark, source, pace, time_column))
     return _address_counts(spark, output).follow(counts, output, pace)
 
 
@@ -31,9 +35,11 @@ def read_address_counts(spark: SparkSession, output: str) -> DataFrame:
     return _address_counts(spark, output).read()
 
 
-def start_hourly_errors(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_hourly_errors(
+    spark: SparkSession, source: str, output: str, pace: Pace = Pace(), time_column: str = "ts"
+) -> StreamingQuery:
     """Track the server error rate of each calendar hour. Late rows correct the hours already published."""
-    counts = logs.with_error_pct(logs.errors_by_hour(read_arrivals(spark, source, logs.LOG_SCHEMA, pace)))
+    counts = logs.with_error_pct(logs.errors_by_hour(_requests(spark, source, pace, time_column)))
     return _hourly_errors(spark, output).follow(counts, output, pace)
 
 
@@ -41,6 +47,10 @@ def read_hourly_errors(spark: SparkSession, output: str) -> DataFrame:
     return _hourly_errors(spark, output).read()
 
 
+def _requests(spark: SparkSession, source: str, pace: Pace, time_column: str) -> DataFrame:
+    return read_arrivals(spark, source, logs.log_schema(time_column), pace).withColumnRenamed(time_column, "ts")
+
+
 def _log_counts(spark: SparkSession, output: str) -> KeyedTable:
     schema = "section string, label string, requests bigint"
     return KeyedTable(AppendTable(spark, f"{output}/log_counts", schema), ("section", "label"))

@@ -1,15 +1,18 @@
 """Reading a folder as a stream, and running a function on each batch."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from siftline.sources import filesystem
-from siftline.sources.csv_files import input_options
+from siftline.sources.csv_files import UNFIT_FILE, read_by_own_headers
 
 BatchHandler = Callable[[DataFrame, int], None]
+_SKIPPED = "skipped"
 
 # No row is dropped for lateness, so no group ever leaves the state. RocksDB keeps it on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -29,16 +32,26 @@ class Pace:
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str, pace: Pace, file_format: str = "csv") -> DataFrame:
-    """The files that land in ``folder``, as a stream with a declared schema. Fails if it does not exist."""
+    """The files that land in ``folder``, as a stream with a declared schema. Fails if it does not exist.
+
+    CSV columns are found by name in each file. A file that lacks one is passed over and named by ``skipped_files``,
+    so it cannot stop the stream.
+    """
     filesystem.require_input(spark, folder)
-    reader = spark.readStream.format(file_format).schema(schema)
     # By default Spark passes over a file that is dated a week before the newest one.
-    reader = reader.option("maxFileAge", "36500d")
-    if file_format == "csv":
-        reader = reader.options(**input_options(spark))
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.option("recursiveFileLookup", True).load(folder)
+    if file_format != "csv":
+        return reader.format(file_format).schema(schema).load(folder)
+    rows = read_by_own_headers(spark, reader, folder, schema).observe(_SKIPPED, F.collect_set(UNFIT_FILE).alias("files"))
+    return rows.where(F.isnull(UNFIT_FILE)).drop(UNFIT_FILE)
+
+
+def skipped_files(query: StreamingQuery) -> list[str]:
+    """Which files the recent batches passed over, and why. Spark's progress log and listeners get the same."""
+    batches = (json.loads(progress.json).get("observedMetrics", {}) for progress in query.recentProgress)
+    return [complaint for observed in batches for complaint in observed.get(_SKIPPED, {}).get("files", [])]
 
 
 def paced_writer(stream: DataFrame, output: str, pace: Pace) -> DataStreamWriter:

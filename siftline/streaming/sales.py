@@ -1,23 +1,26 @@
 """The sales report and the sales monitor, refreshed over all orders so far whenever order files arrive.
 
-A new order can move a median and with it the amounts of old orders. The streams therefore keep a digest of
-everything seen, add each batch to it, and price that: a refresh never reads an old order again.
+A new order can move a median and with it the amounts of old orders. The streams therefore keep a coarse digest of
+everything seen, and each batch appends its exact price counts. A refresh reads those of only the bands that hold a
+median. It never reads an old order again.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from siftline.operators.anomalies import DEFAULT_Z_LIMIT
+from siftline.plans.orders import digest as digests
 from siftline.plans.orders import monitor, report
-from siftline.plans.orders.digest import merge_digests
 from siftline.plans.orders.monitor import PERIOD_DAYS, STATUSES, SUMMARY_TABLE, SalesMonitor
 from siftline.plans.orders.schema import ORDER_SCHEMA
 from siftline.sources.snapshots import Snapshots
 from siftline.sources.tables import small_table, write_parquet
 from siftline.streaming.runner import Pace, read_arrivals, start_batches
-from siftline.streaming.tables import AppendTable
+from siftline.streaming.tables import AppendTable, TieredTable
+from siftline.workspace import measure, run_together
 
 _ALERT_SCHEMA = "as_of date, previous_status string, status string, change_pct double, anomaly_days bigint"
 
@@ -67,7 +70,8 @@ def start_sales_monitor(
             _raise_alert(_alerts(spark, output), earlier, stored.tables[SUMMARY_TABLE], batch_id)
 
     breakdowns = monitor.BREAKDOWNS if details else ()
-    return _start_digesting(spark, source, output, pace, lambda raw: monitor.monitor_digest(raw, breakdowns), publish)
+    digest_of = partial(monitor.monitor_digest, breakdowns=breakdowns)
+    return _start_digesting(spark, source, output, pace, digest_of, publish, overall_median=True)
 
 
 def read_latest_summary(spark: SparkSession, output: str) -> DataFrame:
@@ -89,22 +93,35 @@ def _start_digesting(
     pace: Pace,
     digest_of: Callable[[DataFrame], DataFrame],
     publish: Callable[[DataFrame, int], None],
+    overall_median: bool = False,
 ) -> StreamingQuery:
     """Add each batch to the stored digest, and publish from the sum.
 
     Batches take turns between two folders. Only the latest batch is ever replayed, and it then finds its
-    predecessor's digest untouched, so no order is added twice.
+    predecessor's digest untouched, so no order is added twice. ``overall_median`` also makes the median of all
+    filled prices exact.
     """
 
     def folder(batch_id: int) -> str:
         return f"{output}/digest/{batch_id % 2}"
 
     def refresh(orders: DataFrame, batch_id: int) -> None:
-        digest = digest_of(orders)
-        if batch_id > 0:
-            earlier = orders.sparkSession.read.parquet(folder(batch_id - 1))
-            digest = merge_digests(digest.union(earlier.select(*digest.columns)))
-        publish(write_parquet(digest, folder(batch_id)), batch_id)
+        session = orders.sparkSession
+        fresh = write_parquet(digest_of(orders), f"{output}/digest/latest_batch")
+        earlier = session.read.schema(fresh.schema).parquet(*([folder(batch_id - 1)] if batch_id else []))
+        new_prices = digests.exact_prices(fresh)
+        prices = TieredTable(AppendTable(session, f"{output}/digest/prices", new_prices.schema.toDDL()), digests.BAND)
+        coarse, _ = run_together(
+            session,
+            lambda: measure(write_parquet(digests.coarsen(fresh.union(earlier)), folder(batch_id))).frame,
+            lambda: prices.add(new_prices, batch_id),
+        )
+        exact = prices.read_through(batch_id)
+        bands = digests.median_bands(digests.price_counts(coarse), ["category"])
+        if overall_median:
+            by_category = digests.price_distribution_of(measure(digests.sharpen(coarse, exact, bands)))
+            bands += digests.median_bands(by_category.filled(by_category.medians()).counts, [])
+        publish(digests.sharpen(coarse, exact, bands), batch_id)
 
     return start_batches(read_arrivals(spark, source, ORDER_SCHEMA, pace), output, pace, refresh)
 

@@ -4,7 +4,9 @@ Everything goes to the shared folder named by ``spark.checkpoint.dir``, so losin
 nothing. Operators choose between a small-table and a large-table plan from measured sizes only.
 """
 
+import atexit
 import math
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -36,6 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="siftline-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

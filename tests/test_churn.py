@@ -8,7 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from siftline.ml.features import FeatureEncoder
+from siftline.errors import VerificationError
+from siftline.ml import logistic
+from siftline.ml.features import FeatureEncoder, feature_statistics
 from siftline.ml.metrics import roc_auc, threshold_metrics
 from siftline.ml.split import stratified_split
 from siftline.operators import significance
@@ -36,6 +38,24 @@ def student_tails_by_integration(statistic: float, dof: float) -> float:
     return 2 * scale * np.trapezoid((1 + points**2 / dof) ** (-(dof + 1) / 2), points)
 
 
+def chi_square_tail(statistic: float, dof: int) -> float:
+    """The finite series for whole degrees of freedom."""
+    half = statistic / 2
+    powers = np.arange(dof % 2 / 2, dof / 2)
+    series = sum(math.exp(-half) * half**power / math.gamma(power + 1) for power in powers)
+    return series + dof % 2 * math.erfc(math.sqrt(half))
+
+
+def odds_by_newton(terms: dict, labels: pd.Series) -> dict[str, float]:
+    inputs, weights = pd.DataFrame(terms).to_numpy(), np.zeros(len(terms))
+    penalty = np.diag([float(name != "intercept") for name in terms])
+    for _ in range(25):
+        chances = 1 / (1 + np.exp(-inputs @ weights))
+        gradient = inputs.T @ (chances - labels.to_numpy()) + penalty @ weights
+        weights -= np.linalg.solve((inputs.T * chances * (1 - chances)) @ inputs + penalty, gradient)
+    return dict(zip(terms, np.exp(weights)))
+
+
 @pytest.fixture(scope="module")
 def tables(data_folder) -> str:
     return str(data_folder / "sf0.01")
@@ -81,8 +101,8 @@ def test_chi_square_tests(spark, odd_tables):
         expected = np.outer(observed.sum(1), observed.sum(0)) / observed.sum()
         gaps = np.maximum(abs(observed - expected) - (0.5 if len(observed) == 2 else 0), 0)
         assert (count, dof, statistic) == pytest.approx((observed.sum(), len(observed) - 1, (gaps**2 / expected).sum()))
-        closed_forms = {1: math.erfc(math.sqrt(statistic / 2)), 2: math.exp(-statistic / 2)}
-        assert p_value == pytest.approx(closed_forms[dof]) if dof in closed_forms else 0 < p_value < 1
+        assert p_value == pytest.approx(chi_square_tail(statistic, dof), rel=1e-9, abs=0)
+    assert max(result[2] for result in results) > 2
 
 
 def test_degenerate_features_give_no_test(table):
@@ -129,9 +149,16 @@ def test_encoding_of_constant_empty_tied_and_unseen_values(table):
     encoder = FeatureEncoder(training.columns).fit(training)
     new = table(schema, (None, 9, 1.0, None, "a"), (4.0, None, None, "green", None))
     expected = [(0.0, 2.0, None, [1, 0], None), (2.0, 0.0, None, [0, 0], None)]
-    assert_same_rows(new.withColumns(encoder.encoded_columns()), expected)
-    assert encoder.terms() == [("size", None), ("flat", None), ("color", "blue"), ("color", "red")]
-    assert list(encoder.transform(new).first()["features"]) == [0, 2, 1, 0]
+    assert_same_rows(encoder.encode_columns(new), expected)
+    assert_same_rows(encoder.terms(), [("size", None, 0), ("flat", None, 1), ("color", "blue", 2), ("color", "red", 3)])
+    assert [list(row["features"]) for row in encoder.transform(new).collect()] == [[0, 2, 1, 0], [2, 0, 0, 0]]
+
+
+def test_a_feature_may_have_any_number_of_categories(spark):
+    towns = spark.range(120_000).selectExpr("format_string('%06d', id) AS town")
+    assert feature_statistics(towns, ["town"]).selectExpr("size(categories)", "categories[7]").first() == (120_000, "000007")
+    vector = FeatureEncoder(["town"]).fit(towns).transform(towns.where("town = '110000'")).first()["features"]
+    assert (vector.size, list(vector.indices), list(vector.values)) == (120_000, [110_000], [1.0])
 
 
 def test_metrics_of_a_few_tied_scores(table):
@@ -149,6 +176,15 @@ def test_the_forest_is_calibrated_and_matches_the_baseline_on_held_out_rows(spar
     assert experiment.forest_auc().first()[0] == pytest.approx(area) and area > baseline_auc
 
 
+def test_a_bounded_fit_ignores_the_layout_and_scores_every_held_out_row(spark, tables, baseline_auc):
+    subscribers, forest = read_table(spark, tables, "subscribers"), model.random_forest().setNumTrees(40)
+    first, second = (model.Experiment(subscribers.repartition(parts), max_training_rows=2_000) for parts in (1, 5))
+    scores = first.held_out_scores(first.fit(forest)).toPandas()
+    assert first._examples.count() == 2_000 and len(scores) == first.held_out.count()
+    assert auc_by_pairs(scores["churn"], scores["probability"]) > baseline_auc
+    assert_same_rows(second.held_out_scores(second.fit(forest)), scores.itertuples(index=False))
+
+
 def test_held_out_rows_take_no_part_in_fitting(experiment):
     assert experiment.training.join(experiment.held_out, "customer_id").isEmpty()
     charges = experiment.training.toPandas()["total_charges"]
@@ -185,15 +221,24 @@ def test_the_odds_are_those_of_the_exact_minimum(spark, odd_tables):
     for name in ("gender", "contract", "payment_method"):
         others = set(rows[name].dropna()) - {rows[name].mode().min()}
         terms |= {f"{name}={value}": (rows[name] == value).astype(float) for value in others}
-    inputs, weights = pd.DataFrame(terms).to_numpy(), np.zeros(len(terms))
-    penalty = np.diag([float(name != "intercept") for name in terms])
-    for _ in range(25):
-        chances = 1 / (1 + np.exp(-inputs @ weights))
-        gradient = inputs.T @ (chances - rows["churn"].to_numpy()) + penalty @ weights
-        weights -= np.linalg.solve((inputs.T * chances * (1 - chances)) @ inputs + penalty, gradient)
 
     found = dict(churn.churn_logistic_odds(spark, odd_tables).collect())
-    assert found == pytest.approx(dict(zip(terms, np.exp(weights))), rel=1e-7)
+    assert found == pytest.approx(odds_by_newton(terms, rows["churn"]), rel=1e-7)
+
+
+def test_the_odds_are_as_exact_with_six_hundred_terms(spark):
+    customers = spark.range(3_000, numPartitions=1).selectExpr(
+        "string(id) AS customer_id", "string(least(id % 750, 600)) AS town", "int(pmod(hash(id), 9) < id % 5) AS churn"
+    )
+    rows = customers.toPandas()
+    terms = {"intercept": 1.0} | {f"town={town}": (rows["town"] == str(town)).astype(float) for town in range(600)}
+    assert dict(model.logistic_odds(customers).collect()) == pytest.approx(odds_by_newton(terms, rows["churn"]), rel=1e-7)
+
+
+def test_weights_that_do_not_converge_are_refused(table, monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_NEWTON_STEPS", 0)
+    with pytest.raises(VerificationError, match="did not converge"):
+        model.logistic_odds(table("customer_id string, age int, churn int", ("a", 1, 0), ("b", 2, 1)))
 
 
 def test_one_class_has_no_odds(spark, odd_tables):

@@ -26,6 +26,15 @@ def test_a_report_is_printed(spark, tmp_path, capsys):
     assert "|total|5xx|3|75.0|1|" in printed and "|hour|07|4|100.0|1|" in printed and "2.2.2.2" not in printed
 
 
+def test_a_long_report_is_printed_and_saved_whole(spark, tmp_path, capsys):
+    rows = [("1.1.1.1", "2026-01-01T07:00:00", f"/page/{number}", "200") for number in range(300)]
+    source = write_csv_file(tmp_path / "log.csv", ("ip", "ts", "path", "status"), rows)
+    cli.main(["log-report", source])
+    assert capsys.readouterr().out.count("/page/") == 300
+    cli.main(["log-report", source, "--save-to", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).where("section = 'path'").count() == 300
+
+
 def test_a_stream_catches_up_and_ends(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     write_csv_file(tmp_path / "inbox/events.csv", EVENT_COLUMNS, EVENTS)

@@ -9,6 +9,7 @@ from siftline.functions.numeric import is_close
 from siftline.operators import joins, pivot
 from siftline.operators.ranking import top_rows, with_place, with_running_totals
 from siftline.operators.reconcile import reconcile
+from siftline.sources.csv_files import read_csv
 from tests.support import assert_same_rows
 
 
@@ -20,6 +21,20 @@ def test_a_lookup_reaches_hot_cold_null_and_unknown_keys(table, either_plan, mon
     assert_same_rows(joins.lookup_join(facts, lookup, ["key"]), [(key, names.get(key)) for key in keys])
 
 
+def test_a_large_lookup_spreads_a_hot_key_of_another_type_over_tasks(spark, table, large_plans):
+    facts = spark.range(9_000, numPartitions=30).selectExpr("IF(id % 3 = 0, 7, id) AS key")
+    settings = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = joins.lookup_join(facts, table("key int, name string", (7, "hot")), ["key"])
+        tasks = Counter(task for name, task in joined.select("name", F.spark_partition_id()).collect() if name)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert tasks.total() == 3_001 and max(tasks.values()) < 1_200
+
+
 def test_a_lookup_that_repeats_a_key_is_refused(table):
     with pytest.raises(InputError, match="'Toys'"):
         joins.checked_lookup(table("category string", ("Toys",), ("Sleds",), ("Toys",)), ["category"])
@@ -57,8 +72,28 @@ def test_reconciling_gives_every_verdict(table):
     assert_same_rows(verdicts, expected.items())
 
 
-def test_a_wide_pivot_keeps_clashing_names_apart(table):
-    rows = [("Total", "Total", 1.0), ("North", "toys", 2.0), ("North", "Toys", 4.0), ("North", None, 8.0)]
-    wide = pivot.Pivot.of(table("region string, kind string, sales double", *rows), "region", "kind", "sales").wide()
+def wide_pivot(sales, folder):
+    pivot.Pivot.of(sales, "region", "kind", "sales", places=0).write_wide(str(folder))
+    return read_csv(sales.sparkSession, str(folder))
+
+
+def test_a_wide_pivot_keeps_clashing_and_awkward_names_apart(table, tmp_path):
+    rows = [("Total", "Total", 1.0), ('N,"\n', "toys", 2.0), ('N,"\n', "Toys", 4.0), ("North", None, 8.0)]
+    wide = wide_pivot(table("region string, kind string, sales double", *rows), tmp_path)
     assert wide.columns == ["region", "Total (2)", "Toys", "toys (2)", "Total"]
-    assert wide.collect() == [("North", 0, 4, 2, 6), ("Total (2)", 1, 0, 0, 1), ("Total", 1, 4, 2, 7)]
+    assert wide.collect() == [('N,"\n', *"0426"), ("Total (2)", *"1001"), ("Total", *"1427")]
+
+
+def test_a_pivot_stays_wide_with_thousands_of_columns(spark, tmp_path):
+    sales = spark.range(2_500).selectExpr("string(id % 2) AS region", "format_string('k%04d', id) AS kind", "id AS sales")
+    pivot.Pivot.of(sales, "region", "kind", "sales", places=0).write_wide(str(tmp_path))
+    (file,) = tmp_path.glob("part-*")
+    header, even, _, margin = (line.split(",") for line in file.read_text().splitlines())
+    assert header == ["region", *(f"k{n:04d}" for n in range(2_500)), "Total"]
+    assert even[-3:] == ["2498", "0", "1561250"] and margin == ["Total", *map(str, range(2_500)), "3123750"]
+
+
+def test_every_file_of_a_long_pivot_has_the_header(spark, tmp_path, large_plans):
+    wide = wide_pivot(spark.range(150).selectExpr("string(id) AS region", "'a' AS kind", "1 AS sales"), tmp_path)
+    assert len(wide.inputFiles()) == 2
+    assert_same_rows(wide, [*((str(n), "1", "1") for n in range(150)), ("Total", "150", "150")])

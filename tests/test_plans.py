@@ -2,6 +2,7 @@
 
 import pytest
 
+from siftline.operators.joins import repeated_keys
 from siftline.plans import logs
 from siftline.plans.orders import cleaning, quality, report
 from siftline.plans.orders.monitor import SalesMonitor
@@ -29,9 +30,11 @@ def counting(frame, rows_read):
         ("raw_orders", lambda raw: SalesMonitor.of(raw).briefing(), 1),
         ("raw_orders", cleaning.clean_fully, 2),
         ("raw_orders", quality.compare_cleanings, 2),
+        ("raw_orders", quality.disputed_orders, 2),
+        ("raw_orders", lambda raw: repeated_keys(raw, ["order_id"]), 1),
     ],
 )
-def test_passes_over_the_input(spark, odd_tables, name, job, passes):
+def test_passes_over_the_input(spark, odd_tables, name, job, passes, either_plan):
     source, rows_read = read_table(spark, odd_tables, name), spark.sparkContext.accumulator(0)
     job(counting(source, rows_read)).collect()
     assert rows_read.value == passes * source.count()

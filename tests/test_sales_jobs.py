@@ -130,6 +130,16 @@ def test_the_cleaning_job(spark, table, tmp_path):
     assert (tmp_path / "orders.csv").read_bytes() == delivered
 
 
+def test_a_broken_clamp_leaves_outliers_that_are_counted(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "winsorize", lambda frame, *_: frame)
+    orders = [("A", "2025-01-01", "North", "Toys", quantity, "10", "0") for quantity in [*"33355888", "900"]]
+    source = write_csv_file(tmp_path / "orders.csv", ORDER_COLUMNS, orders)
+    result = summaries.run_sales_cleaning(spark, source, table(LOOKUP_SCHEMA), str(tmp_path / "out"))
+    assert (result.metrics["outliers_left"], result.metrics["clamped_rows"]) == (1, 0)
+    fences = outliers.fence_report(table(ORDER_SCHEMA, *orders)).select("column_name", "max_after", "outside_after")
+    assert_same_rows(fences, [("quantity", 900.0, 1), ("unit_price", 10.0, 0)])
+
+
 def test_the_cleaning_job_notices_lost_rows(spark, table, source, tmp_path, monkeypatch):
     monkeypatch.setattr(summaries, "write_csv", lambda frame, path: write_csv(frame, path).limit(2))
     with pytest.raises(VerificationError, match="Cleaned 3 orders, but read back 2"):

@@ -9,7 +9,7 @@ import pytest
 from siftline import workspace
 from siftline.errors import InputError
 from siftline.functions.text import MISSING_WORDS
-from siftline.sources.csv_files import MULTILINE_SETTING, read_csv, write_csv
+from siftline.sources.csv_files import MULTILINE_SETTING, read_csv, scan_csv, write_csv
 from siftline.sources.export import compare_copies
 from siftline.sources.snapshots import Snapshots
 from tests.support import assert_same_rows, write_csv_file
@@ -51,6 +51,23 @@ def test_a_file_with_another_header_is_not_read_by_position(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
+def test_a_scan_reads_each_file_by_its_own_header(spark, tmp_path):
+    write_csv_file(tmp_path / "one.csv", ["a", "b"], [(1, "x\ny")])
+    write_csv_file(tmp_path / "two.csv", ["b", "extra", "a"], [("z", "?", 2), ("", "?", "many")])
+    rows = scan_csv(spark, str(tmp_path), "a int, b string", lambda frame: frame.select("a", "b").collect())
+    assert_same_rows(rows, [(1, "x\ny"), (2, "z"), (None, None)])
+    write_csv_file(tmp_path / "three.csv", ["a"], [(3,)])
+    with pytest.raises(InputError, match="three.csv: b"):
+        scan_csv(spark, str(tmp_path), "a int, b string", lambda frame: frame.collect())
+
+
+def test_one_file_with_quoted_line_breaks_is_shared_among_tasks_once_parsed(spark, tmp_path):
+    path = write_csv_file(tmp_path / "long.csv", ["n", "note"], [(n, "a\nb") for n in range(1_000)])
+    rows = scan_csv(spark, path, "n int", lambda frame: frame.selectExpr("*", "spark_partition_id()").collect())
+    assert_same_rows([row[:2] for row in rows], [(n, "a\nb") for n in range(1_000)])
+    assert len({row[2] for row in rows}) == spark.sparkContext.defaultParallelism
+
+
 def test_only_earlier_output_is_replaced(table, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for occupied in (tmp_path, tmp_path / "notes.txt"):

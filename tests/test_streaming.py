@@ -5,16 +5,19 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from siftline.plans.orders.report import REPORT_TABLE
 from siftline.plans.orders.schema import ORDER_COLUMNS
 from siftline.queries.monitor import stream_monitor_alerts
 from siftline.queries.monitor_sql import MONITOR_SUMMARY
+from siftline.queries.sales import sales_report, stream_report_refresh
 from siftline.sources.json_documents import PAGE_SCHEMA
+from siftline.sources.replay import delivery_by_date
 from siftline.sources.snapshots import Snapshots
 from siftline.streaming import logs, sales, users
-from siftline.streaming.runner import Pace
-from siftline.streaming.tables import AppendTable, KeyedTable
+from siftline.streaming.runner import Pace, skipped_files
+from siftline.streaming.tables import AppendTable, KeyedTable, TieredTable
 from tests.sample_tables import GOOD_USER, page, user
 from tests.support import assert_same_rows, run_sql, write_csv_file
 
@@ -62,6 +65,36 @@ def test_late_rows_and_old_files_correct_published_hours_once(spark, inbox, outp
     assert_same_rows(catch_up(), corrected)
 
 
+def test_a_stream_reads_reordered_columns_and_goes_on_after_an_unfit_file(spark, inbox, output):
+    header = [name.replace("ts", "timestamp") for name in LOG_COLUMNS]
+    write_csv_file(inbox / "usual.csv", header, [request("09:15")])
+    write_csv_file(inbox / "reordered.csv", header[::-1], [("two\nlines", *request("09:20", "500")[-2::-1])])
+    write_csv_file(inbox / "unfit.csv", ["ip", "path"], [("10.0.0.1", "/")])
+    stream = logs.start_hourly_errors(spark, str(inbox), output, time_column="timestamp")
+    stream.awaitTermination()
+    assert_same_rows(logs.read_hourly_errors(spark, output), [(datetime.datetime(2026, 3, 1, 9), 2, 1, 50.0)])
+    (complaint,) = skipped_files(stream)
+    assert complaint.endswith("unfit.csv: status, timestamp")
+
+
+def test_a_run_removes_the_superseded_folders_that_it_made_and_no_others(spark, table, output):
+    folders = AppendTable(spark, output, "key int, total int")
+    folders.append(table(folders.schema, (0, 0)), 0)
+    keyed = KeyedTable(folders, ("key",), compact_every=2)
+    for batch_id in (1, 2, 3, 4, 4):
+        keyed.upsert(table(folders.schema, (batch_id, batch_id)), batch_id)
+    assert folders.batch_ids() == [0, 2, 3, 4]
+    assert_same_rows(keyed.read(), [(n, n) for n in range(5)])
+
+
+def test_a_tiered_table_holds_each_row_once_in_few_folders(spark, table, output):
+    tiered = TieredTable(AppendTable(spark, output, "n int"), "n", fan_in=2)
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        tiered.add(table("n int", (batch_id,)), batch_id)
+    assert_same_rows(tiered.read_through(4), zip(range(5)))
+    assert {Path(path).parent.name for path in tiered.read_through(4).inputFiles()} == {"batch_id=3", "batch_id=4"}
+
+
 def test_a_keyed_table_reads_the_same_across_compactions_and_replays(spark, table, output):
     schema = "key string, total int"
     keyed = KeyedTable(AppendTable(spark, output, schema), ("key",), compact_every=2)
@@ -79,6 +112,7 @@ def test_a_replayed_batch_of_pages_is_stored_once(spark, table, inbox, output):
     users.start_user_validation(spark, str(inbox), output).awaitTermination()
     expected = [("valid", "", "", 1), ("invalid", "", "", 1), ("error", "age", "rule", 1)]
     assert_same_rows(users.read_validation_counts(spark, output), expected)
+    assert users.read_unread_pages(spark, output).collect() == [(2, "unreadable", "{")]
 
 
 def test_new_orders_reprice_old_ones_and_each_batch_keeps_one_snapshot(spark, inbox, output):
@@ -96,6 +130,20 @@ def test_new_orders_reprice_old_ones_and_each_batch_keeps_one_snapshot(spark, in
 
     totals = Snapshots(spark, output).history(REPORT_TABLE).where("section = 'total'")
     assert totals.orderBy("run").select("orders", "sales").collect() == [(2, 10 + 10), (3, 10 + 20 + 30)]
+    assert spark.read.parquet(f"{output}/digest/prices/batch_id=1").select("unit_price").collect() == [(30,)]
+
+
+def test_the_refresh_equals_the_batch_report_to_the_cent(spark, data_folder):
+    reports = (query(spark, str(data_folder / "sf0.01")) for query in (sales_report, stream_report_refresh))
+    in_batch, streamed = (dict(rows.where("section = 'category'").select("label", "sales").collect()) for rows in reports)
+    assert in_batch == streamed
+
+
+def test_a_stray_date_does_not_move_the_deliveries(table):
+    days = [datetime.date(2025, 1, day) for day in range(1, 10) for _ in range(5)] + [datetime.date(1970, 1, 1), None]
+    dated = table("day date", *zip(days))
+    numbers = dict(dated.select("day", delivery_by_date(dated, F.col("day"))).collect())
+    assert [numbers[day] for day in dict.fromkeys(days)] == [1, 1, 1, 2, 2, 2, 3, 3, 3, 1, 1]
 
 
 def test_an_alert_is_raised_once_each_time_the_status_worsens(spark, inbox, output):
