@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siftline.errors import InputError, VerificationError
 from siftline.operators.fetch import FetchPolicy
-from siftline.plans import events, logs, products, users
+from siftline.plans import events, logs, products, traffic, users
 from siftline.plans.churn import model, study
-from siftline.plans.orders import monitor, report, summaries
+from siftline.plans.orders import monitor, report, restatements, summaries
 from siftline.session import build_session
 from siftline.sources.csv_files import MULTILINE_SETTING, read_csv
 from siftline.sources.json_documents import PAGE_FORMATS
@@ -25,6 +25,7 @@ from siftline.streaming import churn as churn_streams
 from siftline.streaming import events as event_streams
 from siftline.streaming import logs as log_streams
 from siftline.streaming import sales as sales_streams
+from siftline.streaming import uploads as upload_streams
 from siftline.streaming import users as user_streams
 from siftline.streaming.runner import Pace, skipped_files
 
@@ -79,12 +80,14 @@ def run_query(spark: SparkSession, query: str, source: str) -> DataFrame:
 JOBS: dict[str, Callable] = {
     "log-report": logs.run_log_report,
     "event-summary": events.run_event_summary,
+    "traffic-report": traffic.run_traffic_report,
     "validate-users": users.run_user_validation,
     "collect-products": collect_products,
     "load-products": load_products,
     "clean-sales": clean_sales,
     "sales-report": report.run_sales_report,
     "sales-monitor": monitor.run_sales_monitor,
+    "sales-restatements": restatements.run_sales_restatements,
     "churn-study": study.run_churn_study,
     "score-churn": study.run_churn_scoring,
     "query": run_query,
@@ -93,6 +96,7 @@ JOBS: dict[str, Callable] = {
     "stream-hourly-errors": log_streams.start_hourly_errors,
     "stream-daily-events": event_streams.start_daily_events,
     "stream-users": user_streams.start_user_validation,
+    "stream-uploads": upload_streams.start_upload_intake,
     "stream-sales-report": sales_streams.start_report_refresh,
     "stream-sales-monitor": sales_streams.start_sales_monitor,
     "stream-churn-scores": stream_churn_scores,
@@ -101,6 +105,7 @@ JOBS: dict[str, Callable] = {
 # How each parameter of a job is given on the command line. One with a default becomes an option.
 PARAMETERS = {
     "source": {"help": "input file or folder"},
+    "event_source": {"help": "event CSV file or folder"},
     "output": {"help": "folder that the job's tables are written under"},
     "categories": {"help": "CSV lookup with category, category_name_ko and category_group"},
     "lookup": {"help": "the function that calls the service, as module:function"},

@@ -30,8 +30,8 @@ def fit_logistic(examples: DataFrame, label: str, rows: int) -> np.ndarray:
     fitted = solver.fit(examples)
     weights = np.append(fitted.intercept, fitted.coefficients.toArray())
     penalty = np.minimum(np.arange(len(weights)), 1.0)
-    inputs = examples.select(F.unwrap_udt(FEATURES).alias("vector"), label).selectExpr(
-        "array_prepend(vector.indices, -1) AS terms", "array_prepend(vector.values, 1D) AS values", f"`{label}` AS label"
+    inputs = examples.select(F.unwrap_udt(FEATURES).alias("vector"), F.col(label).alias("label")).selectExpr(
+        "array_prepend(vector.indices, -1) AS terms", "array_prepend(vector.values, 1D) AS values", "label"
     )
     for _ in range(_MAX_NEWTON_STEPS):
         gradient, diagonal, _ = _loss_derivatives(inputs, weights, weights)

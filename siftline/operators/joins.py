@@ -87,4 +87,5 @@ def repeated_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     is no hot task.
     """
     variants = frame.groupBy(*frame.columns).agg(F.count("*").alias("_rows"))
-    return variants.groupBy(*keys).agg(F.sum("_rows").alias("copies"), F.count("*").alias("variants")).where("copies > 1")
+    counts = variants.groupBy(*keys).agg(F.sum("_rows").alias("copies"), F.count("*").alias("variants"))
+    return counts.where(F.col("copies") > 1)

@@ -71,9 +71,14 @@ def compare_definitions(events: DataFrame) -> DataFrame:
 
 def run_event_summary(spark: SparkSession, source: str) -> DataFrame:
     """Summarize event CSV files by type. Fails if the path is missing or the SQL statement disagrees."""
-    events = scan_csv(spark, source, EVENT_SCHEMA, lambda parsed: store(parsed.drop("user_id"), "events"))
+    parsed = scan_csv(spark, source, EVENT_SCHEMA, lambda events: store(events.drop("user_id"), "events"))
+    return verified_summary(parsed)
+
+
+def verified_summary(events: DataFrame) -> DataFrame:
+    """The summary by type, with places. Fails if the SQL statement gives another."""
     summary, from_sql = run_together(
-        spark, lambda: materialize(summarize(events)), lambda: materialize(summarize_with_sql(events))
+        events.sparkSession, lambda: materialize(summarize(events)), lambda: materialize(summarize_with_sql(events))
     )
     dispute = reconcile_summaries(summary.frame, from_sql.frame).where(F.col("verdict") != "match").first()
     if dispute:

@@ -17,7 +17,7 @@ from siftline.functions.parsing import parse_date
 from siftline.functions.text import blank_to_null, date_label, or_unknown
 from siftline.operators.cleaning import impute_medians, winsorize
 from siftline.operators.distribution import COLUMN_NAME, Distribution
-from siftline.operators.joins import lookup_join
+from siftline.operators.joins import attach_statistics, lookup_join
 from siftline.operators.outliers import iqr_fences
 from siftline.plans.orders.schema import ORDER_COLUMNS, parse_amounts
 from siftline.workspace import Measured, materialize
@@ -58,11 +58,11 @@ def price_distribution(orders: DataFrame) -> Distribution:
 
 @dataclass(frozen=True)
 class FillPrices:
-    """The price for an order that has none: its category's median, or else ``fallback``."""
+    """The price for an order that has none: its category's median, or else the ``fallback`` median of its run."""
 
     medians: Measured
     prices: Distribution
-    fallback: float | None = None
+    fallback: DataFrame | None = None
 
     @classmethod
     def for_report(cls, prices: Distribution) -> "FillPrices":
@@ -74,15 +74,17 @@ class FillPrices:
         """Unknown is a category, and the fallback is the median of all prices after the first fill."""
         prices = prices.relabelled("category", or_unknown("category"))
         medians = prices.medians()
-        overall = prices.filled(medians).pooled().quantiles(median=0.5).first()
-        return cls(medians, prices, overall["median"])
+        return cls(medians, prices, prices.filled(medians).pooled(*_runs(prices)).quantiles(fallback=0.5).drop("n"))
 
     def attach(self, frame: DataFrame) -> DataFrame:
         """Add ``fill_price``."""
         keys = self.prices.groups
         lookup = self.medians.derive(self.medians.frame.select(*keys, F.col("median").alias("fill_price")))
         joined = lookup_join(frame, lookup, keys, self.prices.counts)
-        return joined.withColumn("fill_price", F.coalesce("fill_price", F.lit(self.fallback)))
+        if self.fallback is None:
+            return joined
+        joined = attach_statistics(joined, self.fallback, _runs(self.prices), self.prices.counts)
+        return joined.withColumn("fill_price", F.coalesce("fill_price", "fallback")).drop("fallback")
 
     def price(self, orders: DataFrame) -> DataFrame:
         """Fill the missing prices and add ``sales_amount``."""
@@ -221,5 +223,10 @@ def _finish_full_cleaning(clamped: DataFrame) -> DataFrame:
     )
 
 
+def _runs(prices: Distribution) -> list[str]:
+    """The group columns that tell several runs apart, if the prices are those of more than one."""
+    return [group for group in prices.groups if group != "category"]
+
+
 def _discount_or_zero() -> Column:
     return F.coalesce("discount", F.lit(0.0))

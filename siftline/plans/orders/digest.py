@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftline.operators.distribution import Distribution
+from siftline.operators.joins import lookup_join
+from siftline.operators.ranking import with_place
 from siftline.plans.orders.cleaning import FillPrices, sales_amount
-from siftline.workspace import Measured, measure
+from siftline.workspace import Measured, materialize, measure, store
 
 BAND = "band"
 # Per unit of a price's logarithm. All doubles together fill fewer than 200,000 bands.
@@ -82,23 +84,35 @@ def sharpen(coarse: DataFrame, exact: DataFrame, bands: Sequence[int]) -> DataFr
     return blurred.unionByName(exact.where(F.col(BAND).isin(*bands)).select(*coarse.columns))
 
 
-def median_bands(counts: DataFrame, groups: Sequence[str]) -> list[int]:
-    """The bands that hold a middle value of any group, from counts with a ``value`` and a ``weight``."""
-    bands = counts.where(F.isnotnull("value")).groupBy(*groups, price_band("value").alias(BAND))
-    in_order = Window.partitionBy(*groups).orderBy(BAND)
-    through = F.sum("weight").over(in_order)
-    size = F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    holds_middle = size.between(2 * (through - F.col("weight")), 2 * through)
-    marked = bands.agg(F.sum("weight").alias("weight")).select(F.when(holds_middle, F.col(BAND)).alias(BAND))
-    return marked.agg(F.collect_set(BAND)).first()[0]
+def with_exact_medians(
+    sharpened: Callable[[Sequence[int]], DataFrame], runs: Sequence[str] = (), overall_median: bool = False
+) -> DataFrame:
+    """``sharpened(bands)`` for the bands that make each category's median exact.
 
+    ``overall_median`` also makes the median of all filled prices exact, which depends on those of the categories.
+    """
+    bands = _median_bands(_price_counts(sharpened([]), runs), [*runs, "category"])
+    if overall_median:
+        prices = _distribution(measure(sharpened(bands)), runs)
+        bands += _median_bands(prices.filled(prices.medians()).counts, runs)
+    return sharpened(bands)
 
-def price_counts(digest: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
-    return digest.where("is_price").selectExpr(*runs, "category", "unit_price AS value", "row_count AS weight")
 
+def cumulative_digests(digests: DataFrame, run: str, overall_median: bool = False) -> DataFrame:
+    """From stored digests, one per value of ``run``, those of all orders up to each run.
 
-def price_distribution_of(digest: Measured, runs: Sequence[str] = ()) -> Distribution:
-    return Distribution.from_counts(digest.derive(price_counts(digest.frame, runs)), (*runs, "category"))
+    Only the coarse rows, and the prices in bands that hold a median, are repeated for later runs.
+    """
+    runs = materialize(digests.select(run).distinct())
+    runs = runs.derive(with_place(runs, [run], name="run_no"))
+    numbered = lookup_join(digests, runs, [run]).drop(run)
+    coarse, exact = materialize(coarsen(numbered)).frame, exact_prices(numbered)
+
+    def so_far(bands: Sequence[int]) -> DataFrame:
+        return accumulate_digests(sharpen(coarse, exact, bands), "run_no", runs.rows)
+
+    cumulative = with_exact_medians(so_far, ["run_no"], overall_median)
+    return store(lookup_join(cumulative, runs, ["run_no"]).drop("run_no"), "digest")
 
 
 def accumulate_digests(digests: DataFrame, number: str, last: int) -> DataFrame:
@@ -122,7 +136,7 @@ def price_cells(
     (rows with an amount), ``sales``, and ``decimal_sales``, which leaves out amounts beyond the range of a decimal.
     """
     digest = measure(digest)
-    fill_prices = fill_rule(price_distribution_of(digest, runs))
+    fill_prices = fill_rule(_distribution(digest, runs))
     cell_keys = [name for name in digest.frame.columns if name not in ("unit_price", "is_price", *_MEASURES)]
     return fill_prices.attach(digest.frame.where("NOT is_price")).selectExpr(
         *cell_keys,
@@ -131,5 +145,24 @@ def price_cells(
         "quantity",
         "priced_rows + IF(fill_price IS NULL, 0, unpriced_rows) AS priced_rows",
         "coalesce(priced_sales, 0) + coalesce(fill_price * unpriced_units, 0) AS sales",
-        "zeroifnull(decimal_sales) + zeroifnull(try_cast(fill_price * decimal_units AS decimal(28, 6))) AS decimal_sales",
+        "nvl(decimal_sales, 0) + nvl(try_cast(fill_price * decimal_units AS decimal(28, 6)), 0) AS decimal_sales",
     )
+
+
+def _median_bands(counts: DataFrame, groups: Sequence[str]) -> list[int]:
+    """The bands that hold a middle value of any group, from counts with a ``value`` and a ``weight``."""
+    bands = counts.where(F.isnotnull("value")).groupBy(*groups, price_band("value").alias(BAND))
+    in_order = Window.partitionBy(*groups).orderBy(BAND)
+    through = F.sum("weight").over(in_order)
+    size = F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    holds_middle = size.between(2 * (through - F.col("weight")), 2 * through)
+    marked = bands.agg(F.sum("weight").alias("weight")).select(F.when(holds_middle, F.col(BAND)).alias(BAND))
+    return marked.agg(F.collect_set(BAND)).first()[0]
+
+
+def _price_counts(digest: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
+    return digest.where("is_price").selectExpr(*runs, "category", "unit_price AS value", "row_count AS weight")
+
+
+def _distribution(digest: Measured, runs: Sequence[str] = ()) -> Distribution:
+    return Distribution.from_counts(digest.derive(_price_counts(digest.frame, runs)), (*runs, "category"))

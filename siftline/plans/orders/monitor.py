@@ -57,14 +57,24 @@ def health_status(change_pct: Column, anomaly_days: Column) -> Column:
 
 
 def monitor_digest(raw: DataFrame, breakdowns: Sequence[str] = BREAKDOWNS) -> DataFrame:
+    return daily_digest(screened_orders(raw), breakdowns)
+
+
+def daily_digest(orders: DataFrame, breakdowns: Sequence[str] = (), runs: Sequence[str] = ()) -> DataFrame:
     """Digest orders by day. Unusable rows are in it too, since their prices count toward the medians."""
-    orders = monitor_steps(screened_orders(raw)).withColumns(
+    orders = monitor_steps(orders).withColumns(
         {
             "order_date": F.when(F.isnotnull("quantity"), F.col("order_date")),
             "discount_group": percent_label("discount"),
         }
     )
-    return digest_orders(orders, ["order_date", *breakdowns])
+    return digest_orders(orders, ["order_date", *breakdowns], runs)
+
+
+def usable_cells(digest: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
+    """The cells of a stored ``daily_digest`` whose orders the strict cleaning keeps, with their sales."""
+    usable = price_cells(digest, FillPrices.for_monitor, runs).where("order_date IS NOT NULL AND priced_rows > 0")
+    return usable.drop("quantity", "priced_rows", "decimal_sales")
 
 
 @dataclass(frozen=True)
@@ -91,8 +101,7 @@ class SalesMonitor:
         cls, digest: DataFrame, period_days: int = PERIOD_DAYS, z_limit: float = DEFAULT_Z_LIMIT
     ) -> "SalesMonitor":
         """The monitor of a stored ``monitor_digest``."""
-        usable = price_cells(digest, FillPrices.for_monitor).where("order_date IS NOT NULL AND priced_rows > 0")
-        return cls(materialize(usable.drop("quantity", "priced_rows", "decimal_sales")), period_days, z_limit)
+        return cls(materialize(usable_cells(digest)), period_days, z_limit)
 
     @property
     def has_orders(self) -> bool:

@@ -7,22 +7,12 @@ from pyspark.sql import functions as F
 
 from siftline.functions.numeric import is_close, round_half_even, total, whole_part
 from siftline.functions.parsing import parse_date
-from siftline.operators.joins import lookup_join
 from siftline.operators.ranking import top_rows, with_place
 from siftline.plans.orders.cleaning import FillPrices, clean_for_report, report_steps, screened_orders
-from siftline.plans.orders.digest import (
-    accumulate_digests,
-    coarsen,
-    digest_orders,
-    exact_prices,
-    median_bands,
-    price_cells,
-    price_counts,
-    sharpen,
-)
+from siftline.plans.orders.digest import cumulative_digests, digest_orders, price_cells
 from siftline.plans.orders.schema import scan_orders
 from siftline.sources.snapshots import RUN, Snapshot, Snapshots, end_of_day_stamp
-from siftline.workspace import materialize, store
+from siftline.workspace import store
 
 TOP_REGIONS = 5
 REPORT_TABLE = "report"
@@ -79,20 +69,11 @@ def build_report(digest: DataFrame, top_regions: int = TOP_REGIONS, runs: Sequen
 def month_end_reports(raw: DataFrame, top_regions: int = TOP_REGIONS) -> DataFrame:
     """The report as it would have read on the last day, ``as_of``, of every month that has orders.
 
-    Each run sees the orders dated up to then, and takes its medians from those alone. The orders are read
-    once; the coarse digest of each month is then added to those of the months after it, with exact prices only
-    in the bands that hold a median.
+    Each run sees the orders dated up to then, and takes its medians from those alone. The orders are read once.
     """
     dated = report_steps(screened_orders(raw)).withColumn("as_of", F.last_day(parse_date("order_date")))
     monthly = store(digest_orders(dated, ["region"], runs=["as_of"]), "digest").where(F.isnotnull("as_of"))
-    months = materialize(monthly.select("as_of").distinct())
-    months = months.derive(with_place(months, ["as_of"], name="month_no"))
-    numbered = lookup_join(monthly, months, ["as_of"]).drop("as_of")
-    coarse = materialize(coarsen(numbered)).frame
-    so_far = price_counts(accumulate_digests(coarse, "month_no", months.rows), ["month_no"])
-    sharp = sharpen(coarse, exact_prices(numbered), median_bands(so_far, ["month_no", "category"]))
-    cumulative = lookup_join(accumulate_digests(sharp, "month_no", months.rows), months, ["month_no"])
-    return build_report(store(cumulative.drop("month_no"), "digest"), top_regions, runs=["as_of"])
+    return build_report(cumulative_digests(monthly, "as_of"), top_regions, runs=["as_of"])
 
 
 def largest_orders(raw: DataFrame, count: int = 20) -> DataFrame:

@@ -1,6 +1,6 @@
 """The layout of raw orders, in which every field is text."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,11 +31,11 @@ def order_text(raw: DataFrame) -> DataFrame:
     return raw.select(*(empty_to_null(name).alias(name) for name in ORDER_COLUMNS))
 
 
-def parse_amounts(raw: DataFrame) -> DataFrame:
-    """``order_text`` with quantity, price and discount as numbers; the date is still text."""
+def parse_amounts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``order_text`` with quantity, price and discount as numbers, and the columns to ``keep``. The date stays text."""
     require_columns(raw, ORDER_COLUMNS)
     readers = {name: parse_number if name in NUMBER_COLUMNS else empty_to_null for name in ORDER_COLUMNS}
-    return raw.select(*(read(name).alias(name) for name, read in readers.items()))
+    return raw.select(*(read(name).alias(name) for name, read in readers.items()), *keep)
 
 
 def parse_orders(raw: DataFrame) -> DataFrame:

@@ -32,6 +32,12 @@ def scan_typed(files: DataFrame) -> DataFrame:
     return cells.withColumns({**typed, "bad_cells": bad_cells})
 
 
+def with_missing_columns(files: DataFrame) -> DataFrame:
+    """Each file unchanged, with the sorted order columns that its header lacks."""
+    documents = split_documents(files.withColumn("_text", F.col("content")), "_text")
+    return documents.select("file_id", "content", missing_columns(ORDER_COLUMNS).alias("missing_columns"))
+
+
 def run_upload_load(files: DataFrame, output: str) -> DataFrame:
     """Store the typed records of the uploads as a table, and return it as it reads back."""
     return write_parquet(scan_typed(files), f"{output}/uploaded_orders")

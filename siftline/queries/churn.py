@@ -3,7 +3,8 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from siftline.ml.features import feature_statistics
+from siftline.ml.features import feature_statistics, split_by_type
+from siftline.operators.drift import distribution_shift
 from siftline.plans.churn import analysis, model
 from siftline.plans.churn.model import Experiment
 from siftline.plans.churn.schema import KEY, LABEL, labelled, model_features
@@ -68,6 +69,13 @@ def churn_feature_matrix(spark: SparkSession, tables: str) -> DataFrame:
     return model.encode_customers(_subscribers(spark, tables), _new_customers(spark, tables))
 
 
+def churn_input_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each attribute of the new customers lies from what the model learns from, to check before scoring."""
+    training = labelled(_subscribers(spark, tables))
+    numeric, categorical = split_by_type(training, model_features(training))
+    return distribution_shift(training, _new_customers(spark, tables), numeric, categorical)
+
+
 def churn_forest_holdout(spark: SparkSession, tables: str) -> DataFrame:
     """The forest's chance of leaving for each customer that it was not trained on."""
     return _experiment(spark, tables).held_out_scores()

@@ -4,10 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftline.plans import logs
+from siftline.plans import logs, traffic
 from siftline.sources.replay import as_csv_files, replay
 from siftline.sources.tables import read_table
 from siftline.streaming import logs as streams
+from siftline.workspace import scratch_folder
 
 
 def log_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -15,6 +16,12 @@ def log_report(spark: SparkSession, tables: str) -> DataFrame:
     return logs.run_log_report(spark, as_csv_files(_log(spark, tables)))
 
 
+def daily_traffic_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests, addresses, errors, shoppers and payments per day, as stored beside the two complete reports."""
+    sources = as_csv_files(_log(spark, tables)), as_csv_files(read_table(spark, tables, "shop_events"))
+    return traffic.run_traffic_report(spark, *sources, scratch_folder(spark, "traffic"))
+
+
 def log_path_error_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Each path's requests by status class, to see which routes fail."""
     return logs.path_error_rates(_log(spark, tables))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from siftline.functions.parsing import parse_date
 from siftline.plans.orders import cleaning
 from siftline.plans.orders.monitor import SUMMARY_TABLE, SalesMonitor, run_sales_monitor
+from siftline.plans.orders.restatements import run_sales_restatements
 from siftline.sources.replay import as_csv_files, delivery_by_date, replay
-from siftline.sources.tables import read_table
+from siftline.sources.tables import read_table, table_path
 from siftline.streaming import sales as streams
 from siftline.workspace import scratch_folder
 
@@ -64,6 +65,11 @@ def monitor_backtest(spark: SparkSession, tables: str) -> DataFrame:
     return _monitor(spark, tables).backtest()
 
 
+def sales_restatements(spark: SparkSession, tables: str) -> DataFrame:
+    """Each day's sales as first published and as they ended up, over the runs after each of ``order_deliveries``."""
+    return run_sales_restatements(spark, table_path(tables, "order_deliveries"), scratch_folder(spark, "monitor"))
+
+
 def stream_sales_monitor(spark: SparkSession, tables: str) -> DataFrame:
     """The monitor's newest summary after the orders have arrived as a stream, in no order of date."""
     output = replay(_orders(spark, tables), partial(streams.start_sales_monitor, spark))

@@ -1,9 +1,13 @@
 """Queries over ``order_files``, the CSV files that senders upload."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from siftline.plans.orders import uploads
+from siftline.sources.replay import replay
 from siftline.sources.tables import read_table
+from siftline.streaming import uploads as streams
 from siftline.workspace import scratch_folder
 
 
@@ -27,5 +31,11 @@ def order_files_input_check(spark: SparkSession, tables: str) -> DataFrame:
     return uploads.check_for_monitor(_files(spark, tables))
 
 
+def stream_upload_intake(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each upload was loaded or set aside after all have arrived as a stream, and what it brought."""
+    output = replay(_files(spark, tables), partial(streams.start_upload_intake, spark), "parquet")
+    return streams.read_file_outcomes(spark, output)
+
+
 def _files(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "order_files")

@@ -102,7 +102,7 @@ def read_by_own_headers(
     and delivers each from its first line on; Python only picks whole Arrow columns by that line.
     """
     fields = StructType.fromDDL(schema)
-    names = fields.names
+    names, outputs = fields.names, [*fields.names, UNFIT_FILE]
     width = len(names) + int(spark.conf.get(SPARE_COLUMNS_SETTING, str(DEFAULT_SPARE_COLUMNS)))
 
     def pick_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,15 +116,15 @@ def read_by_own_headers(
                     rows, missing = rows[1:], sorted(set(names) - set(header))
                     if missing:
                         complaint = pa.array([f"Missing columns in {file}: {', '.join(missing)}"])
-                        yield pa.record_batch([pa.nulls(1, pa.string())] * len(names) + [complaint], [*names, UNFIT_FILE])
+                        yield pa.record_batch([pa.nulls(1, pa.string())] * len(names) + [complaint], outputs)
                 if not missing:
                     picked = [rows.column(header.index(name)) for name in names]
-                    yield pa.record_batch([*picked, pa.nulls(len(rows), pa.string())], [*names, UNFIT_FILE])
+                    yield pa.record_batch([*picked, pa.nulls(len(rows), pa.string())], outputs)
 
     by_position = reader.options(**{**_READ_OPTIONS, "header": False})
     cells = by_position.schema(", ".join(f"cell_{number} string" for number in range(width))).csv(path)
     texts = cells.withColumn("file", F.col("_metadata.file_path")).mapInArrow(
-        pick_columns, ", ".join(f"`{name}` string" for name in [*names, UNFIT_FILE])
+        pick_columns, ", ".join(f"`{name}` string" for name in outputs)
     )
     return texts.withColumns({field.name: F.col(f"`{field.name}`").try_cast(field.dataType) for field in fields})
 

@@ -44,8 +44,9 @@ def read_arrivals(spark: SparkSession, folder: str, schema: str, pace: Pace, fil
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     if file_format != "csv":
         return reader.format(file_format).schema(schema).load(folder)
-    rows = read_by_own_headers(spark, reader, folder, schema).observe(_SKIPPED, F.collect_set(UNFIT_FILE).alias("files"))
-    return rows.where(F.isnull(UNFIT_FILE)).drop(UNFIT_FILE)
+    rows = read_by_own_headers(spark, reader, folder, schema)
+    observed = rows.observe(_SKIPPED, F.collect_set(UNFIT_FILE).alias("files"))
+    return observed.where(F.isnull(UNFIT_FILE)).drop(UNFIT_FILE)
 
 
 def skipped_files(query: StreamingQuery) -> list[str]:

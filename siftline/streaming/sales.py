@@ -98,8 +98,7 @@ def _start_digesting(
     """Add each batch to the stored digest, and publish from the sum.
 
     Batches take turns between two folders. Only the latest batch is ever replayed, and it then finds its
-    predecessor's digest untouched, so no order is added twice. ``overall_median`` also makes the median of all
-    filled prices exact.
+    predecessor's digest untouched, so no order is added twice.
     """
 
     def folder(batch_id: int) -> str:
@@ -116,12 +115,8 @@ def _start_digesting(
             lambda: measure(write_parquet(digests.coarsen(fresh.union(earlier)), folder(batch_id))).frame,
             lambda: prices.add(new_prices, batch_id),
         )
-        exact = prices.read_through(batch_id)
-        bands = digests.median_bands(digests.price_counts(coarse), ["category"])
-        if overall_median:
-            by_category = digests.price_distribution_of(measure(digests.sharpen(coarse, exact, bands)))
-            bands += digests.median_bands(by_category.filled(by_category.medians()).counts, [])
-        publish(digests.sharpen(coarse, exact, bands), batch_id)
+        sharpened = partial(digests.sharpen, coarse, prices.read_through(batch_id))
+        publish(digests.with_exact_medians(sharpened, overall_median=overall_median), batch_id)
 
     return start_batches(read_arrivals(spark, source, ORDER_SCHEMA, pace), output, pace, refresh)
 

@@ -156,11 +156,32 @@ def test_encoding_of_constant_empty_tied_and_unseen_values(table):
 
 def test_a_feature_may_have_any_number_of_categories(spark):
     towns = spark.range(120_000).selectExpr("format_string('%06d', id) AS town")
-    assert feature_statistics(towns, ["town"]).selectExpr("size(categories)", "categories[7]").first() == (120_000, "000007")
+    statistics = feature_statistics(towns, ["town"])
+    assert statistics.selectExpr("size(categories)", "categories[7]").first() == (120_000, "000007")
     vector = FeatureEncoder(["town"]).fit(towns).transform(towns.where("town = '110000'")).first()["features"]
     assert (vector.size, list(vector.indices), list(vector.values)) == (120_000, [110_000], [1.0])
 
 
+def test_drift_matches_the_shares_compared_at_every_value(spark, odd_tables):
+    new = pd.read_parquet(f"{odd_tables}/new_subscribers.parquet").replace([np.inf, -np.inf], np.nan)
+    expected = []
+    for feature in new.columns[1:]:
+        sides = labelled_rows(odd_tables)[feature], new[feature]
+        shares = [side.value_counts(normalize=True) for side in sides]
+        gaps, missing = shares[0].sub(shares[1], fill_value=0), [float(100 * side.isna().mean()) for side in sides]
+        if feature in NUMERIC_ATTRIBUTES:
+            expected.append((feature, "numeric", *missing, float(gaps.sort_index().cumsum().abs().max()), None))
+        else:
+            unseen = int((~sides[1].dropna().isin(sides[0])).sum())
+            expected.append((feature, "categorical", *missing, float(gaps.abs().sum() / 2), unseen))
+    assert_same_rows(churn.churn_input_drift(spark, odd_tables), expected)
+
+
+def test_without_rows_there_is_no_drift_to_measure(spark, empty_tables):
+    expected = [("numeric", None, None, None, None)] * 5 + [("categorical", None, None, None, 0)] * 3
+    assert_same_rows(churn.churn_input_drift(spark, empty_tables).drop("feature"), expected)
+
+
 def test_metrics_of_a_few_tied_scores(table):
     scored = table("label int, score double", (1, 0.7), (1, 0.3), (0, 0.3), (0, 0.1))
     assert roc_auc(scored, "label", "score").collect() == [(2, 2, 0.875)]
@@ -232,7 +253,8 @@ def test_the_odds_are_as_exact_with_six_hundred_terms(spark):
     )
     rows = customers.toPandas()
     terms = {"intercept": 1.0} | {f"town={town}": (rows["town"] == str(town)).astype(float) for town in range(600)}
-    assert dict(model.logistic_odds(customers).collect()) == pytest.approx(odds_by_newton(terms, rows["churn"]), rel=1e-7)
+    found = dict(model.logistic_odds(customers).collect())
+    assert found == pytest.approx(odds_by_newton(terms, rows["churn"]), rel=1e-7)
 
 
 def test_weights_that_do_not_converge_are_refused(table, monkeypatch):

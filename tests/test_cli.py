@@ -1,3 +1,5 @@
+import datetime
+
 import pytest
 
 from siftline import cli
@@ -5,7 +7,7 @@ from siftline.errors import VerificationError
 from siftline.plans import events
 from siftline.streaming.events import read_daily_events
 from tests.sample_tables import reply
-from tests.support import write_csv_file
+from tests.support import assert_same_rows, write_csv_file
 
 EVENT_COLUMNS = ("event_id", "user_id", "event_type", "ts", "amount")
 EVENTS = [(1, 1, "payment", "2026-01-01T10:00:00", 2.5), (2, 1, "payment", "2026-01-01 23:59:59.5", 4)]
@@ -35,6 +37,22 @@ def test_a_long_report_is_printed_and_saved_whole(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "out")).where("section = 'path'").count() == 300
 
 
+def test_the_traffic_report_joins_log_and_events_by_day(spark, tmp_path):
+    rows = [("a", "2026-01-01T07:00:00", "/b", "503"), ("a", "2026-01-01T08:00:00", "/a", "200"), ("", "noon", "", "")]
+    log = write_csv_file(tmp_path / "log.csv", ("ip", "timestamp", "path", "status"), rows)
+    anonymous = ("", "", "browse", "2026-01-02T00:00:00", 9)
+    shop_events = write_csv_file(tmp_path / "events.csv", EVENT_COLUMNS, [*EVENTS, anonymous])
+    cli.main(["traffic-report", log, shop_events, str(tmp_path / "out"), "--time-column", "timestamp"])
+    expected = [
+        (datetime.date(2026, 1, 1), 2, 1, 50.0, "/a", 2, 1, 6.5),
+        (datetime.date(2026, 1, 2), 0, 0, 0.0, None, 0, 0, 0.0),
+        (None, 1, 1, 0.0, "", 0, 0, 0.0),
+    ]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out/daily_traffic")), expected)
+    assert spark.read.parquet(str(tmp_path / "out/log_report")).where("section = 'path'").count() == 3
+    assert spark.read.parquet(str(tmp_path / "out/event_summary")).count() == 2
+
+
 def test_a_stream_catches_up_and_ends(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     write_csv_file(tmp_path / "inbox/events.csv", EVENT_COLUMNS, EVENTS)
@@ -54,6 +72,7 @@ def test_a_query_is_run_by_name_and_saved(spark, odd_tables, tmp_path):
     [
         ("log-report", 1),
         ("event-summary", 1),
+        ("traffic-report", 3),
         ("clean-sales", 3),
         ("sales-report", 2),
         ("churn-study", 2),

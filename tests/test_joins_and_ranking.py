@@ -85,7 +85,7 @@ def test_a_wide_pivot_keeps_clashing_and_awkward_names_apart(table, tmp_path):
 
 
 def test_a_pivot_stays_wide_with_thousands_of_columns(spark, tmp_path):
-    sales = spark.range(2_500).selectExpr("string(id % 2) AS region", "format_string('k%04d', id) AS kind", "id AS sales")
+    sales = spark.range(2_500).selectExpr("string(id % 2) AS region", "printf('k%04d', id) AS kind", "id AS sales")
     pivot.Pivot.of(sales, "region", "kind", "sales", places=0).write_wide(str(tmp_path))
     (file,) = tmp_path.glob("part-*")
     header, even, _, margin = (line.split(",") for line in file.read_text().splitlines())

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siftline.errors import InputError, VerificationError
-from siftline.plans.orders import cleaning, outliers, quality, report, summaries
+from siftline.plans.orders import cleaning, outliers, quality, report, restatements, summaries
 from siftline.plans.orders.monitor import SalesMonitor, health_status, run_sales_monitor
 from siftline.plans.orders.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from siftline.sources.csv_files import read_csv, write_csv
@@ -110,6 +110,26 @@ def test_backfilling_one_month_again_leaves_the_others(table, tmp_path):
     assert_same_rows(history, expected)
 
 
+def test_every_run_equals_cleaning_the_deliveries_so_far(spark, data_folder):
+    deliveries = read_table(spark, str(data_folder / "sf0.001"), "order_deliveries")
+    runs = restatements.daily_sales_by_run(deliveries).collect()
+    for number in sorted({row["delivery_no"] for row in runs})[::6]:
+        cleaned = cleaning.clean_for_monitor(deliveries.where(F.col("delivery_no") <= number))
+        expected = cleaned.groupBy("order_date").agg(F.lit(number), F.count("*"), F.sum("sales_amount"))
+        assert_same_rows([row for row in runs if row["delivery_no"] == number], expected)
+
+
+def test_late_orders_and_moved_medians_restate_published_days(spark, table, tmp_path):
+    orders = [(1, "Toys", None, 5), (1, "Food", "10", 7), (2, "Food", "10.02", 8), (1, "Food", "10.04", 9)]
+    rows = [("a", f"2025-01-0{day}", None, kind, "1", price, None, number) for day, kind, price, number in orders]
+    deliveries = table(f"{ORDER_SCHEMA}, delivery_no bigint", *rows)
+    restatements.store_runs(deliveries, str(tmp_path))
+    restatements.store_runs(deliveries.where("delivery_no <= 7"), str(tmp_path))
+    # The toy is never priced, and takes the median of all prices so far: 10, then 10.01, then 10.02.
+    expected = [(january(1), 7, 2, 20.0, 9, 3, 30.06), (january(2), 8, 1, 10.02, 8, 1, 10.02)]
+    assert_same_rows(restatements.compare_runs(spark, str(tmp_path)), expected)
+
+
 def test_the_cleaning_job(spark, table, tmp_path):
     quantities = [3, 3, 3, 5, 5, 8, 8, 8, 900]
     orders = [(str(n), "2025-01-01", " ", "Toys" if n else "Kites", q, 10, 0) for n, q in enumerate(quantities)]

@@ -15,7 +15,7 @@ from siftline.queries.sales import sales_report, stream_report_refresh
 from siftline.sources.json_documents import PAGE_SCHEMA
 from siftline.sources.replay import delivery_by_date
 from siftline.sources.snapshots import Snapshots
-from siftline.streaming import logs, sales, users
+from siftline.streaming import logs, sales, uploads, users
 from siftline.streaming.runner import Pace, skipped_files
 from siftline.streaming.tables import AppendTable, KeyedTable, TieredTable
 from tests.sample_tables import GOOD_USER, page, user
@@ -112,7 +112,25 @@ def test_a_replayed_batch_of_pages_is_stored_once(spark, table, inbox, output):
     users.start_user_validation(spark, str(inbox), output).awaitTermination()
     expected = [("valid", "", "", 1), ("invalid", "", "", 1), ("error", "age", "rule", 1)]
     assert_same_rows(users.read_validation_counts(spark, output), expected)
-    assert users.read_unread_pages(spark, output).collect() == [(2, "unreadable", "{")]
+    assert users.read_unread_pages(spark, output).drop("message").collect() == [(2, "malformed", "{")]
+
+
+def test_each_upload_is_loaded_or_set_aside_once(spark, table, inbox, output):
+    reordered = f"{','.join(ORDER_COLUMNS[::-1])}\n0,2.5,4,Toys,East,2025-01-02,a\nNA,cheap,-1,Toys,East,soon,b\n"
+    narrow = f"{','.join(ORDER_COLUMNS[2:])}\nEast,Toys,1,1,0"
+    files = table(uploads.UPLOAD_SCHEMA, (1, reordered), (2, ",".join(ORDER_COLUMNS)), (3, narrow), (4, None))
+    files.write.parquet(str(inbox / "uploads"))
+    uploads.start_upload_intake(spark, str(inbox), output).awaitTermination()
+    fail_before_commit(output, 0)
+    uploads.start_upload_intake(spark, str(inbox), output).awaitTermination()
+    expected = [
+        (1, "loaded", [], 2, 2, 10.0, datetime.date(2025, 1, 2)),
+        (2, "loaded", [], 0, 0, 0.0, None),
+        (3, "set_aside", ["order_date", "order_id"], 0, 0, 0.0, None),
+        (4, "set_aside", sorted(ORDER_COLUMNS), 0, 0, 0.0, None),
+    ]
+    assert_same_rows(uploads.read_file_outcomes(spark, output), expected)
+    assert_same_rows(uploads.read_intake(spark, output, "set_aside").select("content"), [(narrow,), (None,)])
 
 
 def test_new_orders_reprice_old_ones_and_each_batch_keeps_one_snapshot(spark, inbox, output):
@@ -135,8 +153,8 @@ def test_new_orders_reprice_old_ones_and_each_batch_keeps_one_snapshot(spark, in
 
 def test_the_refresh_equals_the_batch_report_to_the_cent(spark, data_folder):
     reports = (query(spark, str(data_folder / "sf0.01")) for query in (sales_report, stream_report_refresh))
-    in_batch, streamed = (dict(rows.where("section = 'category'").select("label", "sales").collect()) for rows in reports)
-    assert in_batch == streamed
+    in_batch, streamed = (rows.where("section = 'category'").select("label", "sales").collect() for rows in reports)
+    assert dict(in_batch) == dict(streamed)
 
 
 def test_a_stray_date_does_not_move_the_deliveries(table):

@@ -11,7 +11,7 @@ from siftline.operators.joins import repeated_keys
 from siftline.operators.profiling import profile_columns, value_counts
 from siftline.plans import events, logs, users
 from siftline.plans.churn import analysis
-from siftline.plans.orders import outliers, quality
+from siftline.plans.orders import outliers, quality, report
 from siftline.plans.orders.monitor import SalesMonitor
 from siftline.plans.orders.schema import ORDER_SCHEMA, PARSERS, order_text
 from siftline.sources.json_documents import PAGE_SCHEMA
@@ -39,7 +39,7 @@ def request(ip: str = "a", hour: int = 0, path: str | None = "/", status: str |
     return ip, f"2026-03-01T{hour:02d}:30:00", path, status
 
 
-def event(kind: str | None, amount: float = 0.0, user_id: int | None = 1, day: int = 1, event_id: int | None = 1) -> tuple:
+def event(kind, amount=0.0, user_id=1, day=1, event_id=1) -> tuple:
     return event_id, user_id, kind, datetime.datetime(2026, 3, day), amount
 
 
@@ -50,7 +50,8 @@ def test_error_rates_by_path(table):
 
 def test_an_outage_hour(table):
     log = table(logs.log_schema(), *(request(hour=hour) for hour in range(6)), request(hour=2, status="500"))
-    assert_same_rows(logs.unusual_error_hours(log), [(datetime.datetime(2026, 3, 1, 2), 2, 1, 50.0, ONE_IN_SIX, "spike")])
+    expected = [(datetime.datetime(2026, 3, 1, 2), 2, 1, 50.0, ONE_IN_SIX, "spike")]
+    assert_same_rows(logs.unusual_error_hours(log), expected)
 
 
 def test_top_addresses_of_each_path(table):
@@ -138,13 +139,20 @@ def test_the_three_cleanings_side_by_side(orders):
 
 
 def test_orders_on_which_report_and_monitor_disagree(orders):
-    assert_same_rows(quality.disputed_orders(orders), [("b", 90.0, None, "report_only"), ("c", -1_000.0, 0.0, "differs")])
+    expected = [("b", 90.0, None, "report_only"), ("c", -1_000.0, 0.0, "differs")]
+    assert_same_rows(quality.disputed_orders(orders), expected)
+
+
+def test_the_largest_orders(orders):
+    expected = [(1, "b", "Unknown", "Toys", 3.0, 30.0, 0.0, 90.0), (2, "a", "East", "Toys", 2.0, 20.0, 0.5, 20.0)]
+    assert_same_rows(report.largest_orders(orders, count=2), expected)
 
 
 def test_a_peak_day_of_one_segment(table):
     rows = [("a", f"2025-01-0{day}", "East", "Toys", "1", "70" if day == 4 else "10", "0") for day in range(1, 7)]
     monitor = SalesMonitor.of(table(ORDER_SCHEMA, *rows, ("b", "2025-01-04", "West", "Toys", "1", "10", "0")))
-    assert_same_rows(monitor.segment_anomalies(), [("East", "Toys", datetime.date(2025, 1, 4), 70.0, ONE_IN_SIX, "spike")])
+    expected = [("East", "Toys", datetime.date(2025, 1, 4), 70.0, ONE_IN_SIX, "spike")]
+    assert_same_rows(monitor.segment_anomalies(), expected)
 
 
 def test_the_field_types_of_records(table):
