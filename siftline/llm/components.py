@@ -1,7 +1,5 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020), in joins and aggregates."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,26 +8,24 @@ from siftline.workspace import Measured, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between the nodes ``a`` and ``b``: each ``node`` that has a neighbour, and a number for its ``component``.
+    """For edges from ``a`` to ``b``: each ``node`` that has a neighbour, and a node that names its ``component``.
 
     In each pass every node joins whichever of itself and its neighbours has the smallest hash. That shrinks the graph
     by a constant factor whatever its shape, so even a long chain takes only logarithmically many passes.
     """
     graph = materialize(edges.select("a", "b").where("a != b"))
     passes: list[Measured] = []
-    for seed in count():
-        if not graph.rows:
-            break
+    while graph.rows:
         ends = graph.frame.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        leaders = materialize(ends.groupBy("node").agg(F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour")).alias("leader")))
+        draw = F.xxhash64(F.lit(len(passes)), "neighbour")
+        leaders = materialize(ends.groupBy("node").agg(F.min_by("neighbour", draw).alias("leader")))
         contracted = _follow(_follow(graph.frame, "a", leaders), "b", leaders).where("a != b")
         graph = materialize(contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         passes.append(leaders)
 
-    # A name may pass to another node of its component in a later pass, but never to another component.
-    labels = graph.derive(graph.frame.toDF("node", "leader")) if not passes else passes.pop()
+    labels = passes.pop() if passes else graph
     for leaders in reversed(passes):
-        labels = materialize(_follow(leaders.frame.toDF("a", "b"), "b", labels).toDF("node", "leader"))
+        labels = materialize(_follow(leaders.frame.toDF("a", "b"), "b", labels))
     return labels.frame.toDF("node", "component")
 
 

@@ -148,7 +148,7 @@ class _Tier:
         return pa.table({"key": self.grams, "mixture": _as_bit_lists(mixture), "left": _as_bit_lists(left)})
 
     def _trees(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[_Nodes]]]:
-        """For each bit: the order that brings each node's grams together, their values of it, and the levels downward."""
+        """For each bit: the order that groups the grams by node, their values of it, and the levels downward."""
         for bit in range(8):
             deepest_nodes = (self.grams & 0xFF) >> (8 - bit) << 8 * self.depth | self.grams >> 8
             order = np.argsort(deepest_nodes)

@@ -13,8 +13,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftline.functions.arrays import let, positions
 from siftline.llm.documents import KEY, join_measured, keyed_rows, keyed_texts, whole_text
-from siftline.llm.expressions import let, positions
 from siftline.workspace import Measured, materialize, store
 
 DEFAULT_WINDOW_WORDS = 13

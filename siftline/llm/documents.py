@@ -43,8 +43,13 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def join_measured(rows: DataFrame, findings: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join null-safely. Findings that measure small are broadcast, so the rows stay put; others are shuffled."""
+def join_measured(
+    rows: DataFrame, findings: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join null-safely. Findings that measure small are broadcast, so the rows stay put.
+
+    Larger ones are joined by shuffle, where adaptive execution splits the partition of a hot key.
+    """
     findings = materialize(findings)
     side = F.broadcast(findings.frame) if findings.fits_broadcast else findings.frame
     return join_null_safe(rows, side, keys, how)
@@ -68,7 +73,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of bounded size together with its classes, which a plain broadcast expects to be installed."""
+    """Broadcast an object of bounded size with its classes, which a plain broadcast expects to be installed."""
 
     class Packed:
         def __reduce__(self):

@@ -119,8 +119,8 @@ def _cells(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFr
 
     A node is at home in its largest bucket. Similar nodes mostly have the same home, and so fill few blocks.
     """
-    width = similarity.band_size
-    bands = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(similarity.bands)]
+    width, numbers = similarity.band_size, range(similarity.bands)
+    bands = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in numbers]
     places = F.ceil(F.col("size") / _SHINGLES_PER_PLACE).alias("places")
     banded = nodes.select("node", places, F.explode(F.array(*bands)).alias("bucket"))
     crowds = banded.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
@@ -134,39 +134,32 @@ def _cells(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFr
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
     blocked = join_measured(homed, homes, ["home"]).select("node", block, F.explode("buckets").alias("bucket"))
     present = blocked.groupBy("bucket").agg(F.collect_set("block").alias("others"))
+    cell = F.struct(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     return (
         join_measured(blocked, present, ["bucket"])
         .groupBy("node", "block")
         .agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
         .join(nodes.select("node", "signature"), "node")
         .select("node", "signature", "block", F.explode("others").alias("other"))
-        .withColumn("cell", F.struct(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+        .withColumn("cell", cell)
     )
 
 
 def _prune(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes with a promising pair in a ``cell``: their ``slot`` in it, and the later slots of their ``partners``."""
+    """The nodes with a promising pair in a ``cell``: their ``slot`` in it, and the later slots of ``partners``."""
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["members"].value_lengths().to_numpy()
             is_high, nodes, signatures = batch["members"].flatten().flatten()
-            is_high, cell_of, offsets = is_high.to_numpy(zero_copy_only=False), run_of(sizes), offsets_of(sizes)
-            rows, stops = np.arange(len(nodes)), offsets[cell_of + 1]
-            # In a cell of two blocks the low one comes first and meets the high one. Otherwise all meet each other.
-            high_counts = np.add.reduceat(is_high, offsets[:-1], dtype=np.int64)[cell_of]
-            counts = np.where(high_counts > 0, high_counts * ~is_high, stops - rows - 1)
             band_values = similarity.band_values(signatures)
-            pairs = [
-                similarity.promising(band_values, np.repeat(rows[some], counts[some]), ranges((stops - counts)[some], counts[some]))
-                for some in bounded_slices(counts, _PAIRS_AT_ONCE)
-            ]
-            left, right = np.concatenate(pairs, axis=1, dtype=np.int32)
-            slots, partner_counts = (rows - offsets[cell_of]).astype(np.int32), np.bincount(left, minlength=len(rows))
-            found = pa.record_batch(
-                {"cell": batch["cell"].take(cell_of), "node": nodes, "slot": slots, "partners": as_lists(slots[right], partner_counts)}
-            )
-            yield found.filter(partner_counts + np.bincount(right, minlength=len(rows)) > 0)
+            candidates = _pairs_in_cells(sizes, is_high.to_numpy(zero_copy_only=False))
+            pairs = [np.array(similarity.promising(band_values, *some), np.int32) for some in candidates]
+            left, right = np.concatenate(pairs, axis=1)
+            slots, partner_counts = ranges(0, sizes).astype(np.int32), np.bincount(left, minlength=len(nodes))
+            columns = [batch["cell"].take(run_of(sizes)), nodes, slots, as_lists(slots[right], partner_counts)]
+            has_pair = partner_counts + np.bincount(right, minlength=len(nodes)) > 0
+            yield pa.record_batch(columns, ["cell", "node", "slot", "partners"]).filter(has_pair)
 
     member = F.struct((F.col("block") != F.col("cell.low")).alias("is_high"), "node", "signature")
     cells = members.groupBy("cell").agg(F.sort_array(F.collect_list(member)).alias("members"))
@@ -174,6 +167,18 @@ def _prune(members: DataFrame, similarity: Similarity) -> DataFrame:
     return cells.where(F.size("members") > 1).mapInArrow(prune, schema)
 
 
+def _pairs_in_cells(sizes: np.ndarray, is_high: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows to compare among the members of consecutive cells, a bounded number of pairs at a time.
+
+    In a cell of two blocks the low one comes first and meets the high one. Otherwise all members meet each other.
+    """
+    rows, cell_of, offsets = np.arange(len(is_high)), run_of(sizes), offsets_of(sizes)
+    stops, high_counts = offsets[cell_of + 1], np.add.reduceat(is_high, offsets[:-1], dtype=np.int64)[cell_of]
+    counts = np.where(high_counts > 0, high_counts * ~is_high, stops - rows - 1)
+    for some in bounded_slices(counts, _PAIRS_AT_ONCE):
+        yield np.repeat(rows[some], counts[some]), ranges(stops[some] - counts[some], counts[some])
+
+
 def _verify(survivors: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each cell and linked ``node``: its ``links`` there, and the ``root`` of the nodes connected to it there."""
 
@@ -195,7 +200,8 @@ def _verify(survivors: DataFrame, nodes: DataFrame, texts: DataFrame, similarity
         links = linked @ copies
         return pa.table({"node": nodes, "links": links, "root": _smallest_connected(linked, nodes)}).filter(links > 0)
 
-    wanted = nodes.join(survivors.select("node").distinct(), "node").select("node", "copies", "claim.doc_id", "claim.text_hash")
+    representatives = nodes.select("node", "copies", "claim.doc_id", "claim.text_hash")
+    wanted = representatives.join(survivors.select("node").distinct(), "node")
     wanted_texts = join_measured(texts, wanted, KEY).select("node", "copies", "text").distinct()
     shingled = map_texts(wanted_texts, shingle, "node long, copies long, shingles binary", keep_partitions=True)
     return survivors.join(shingled, "node").groupBy("cell").applyInArrow(verify, "node long, links long, root long")
@@ -205,7 +211,8 @@ def _intersections(sets: list[np.ndarray]) -> np.ndarray:
     """How many elements each two different sets share: the product of their incidence matrix with its transpose."""
     _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     is_shared = holders[column] > 1
-    row, column = run_of([len(elements) for elements in sets])[is_shared], (np.cumsum(holders > 1) - 1)[column[is_shared]]
+    row = run_of([len(elements) for elements in sets])[is_shared]
+    column = (np.cumsum(holders > 1) - 1)[column[is_shared]]
     width = np.count_nonzero(holders > 1)
     shared = np.zeros((len(sets), len(sets)), np.int64)
     for start in range(0, width, _SHINGLES_AT_ONCE):

@@ -4,12 +4,12 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from siftline.llm.arrays import equal_runs, scramble, sliding_hashes
+from siftline.llm.arrays import equal_runs, offsets_of, scramble, sliding_hashes
 from siftline.llm.words import LOWER_CASE, Words
 
 _SHINGLES_AT_ONCE = 512
@@ -37,13 +37,13 @@ class Similarity:
             raise ValueError("threshold must be above 0 and at most 1, and band_size from 1 to 8")
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """The sorted, distinct 64-bit hashes of each text's shingles. A shorter text, even an empty one, is one shingle."""
+        """The sorted, distinct 64-bit hashes of each text's shingles. A shorter or empty text is one shingle."""
         words = Words.of(texts, LOWER_CASE)
         missing = np.maximum(self.shingle_words - words.counts, 0)
         padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], missing), 0)
         shingles = sliding_hashes(padded, self.shingle_words)
-        stops = np.cumsum(words.counts + missing)
-        ordered = (np.sort(shingles[a:b]) for a, b in zip(stops - words.counts - missing, stops - self.shingle_words + 1))
+        edges = offsets_of(words.counts + missing)
+        ordered = (np.sort(shingles[start : stop - self.shingle_words + 1]) for start, stop in pairwise(edges))
         return [hashes[equal_runs(hashes)[0]] for hashes in ordered]
 
     def signatures(self, shingle_sets: list[np.ndarray]) -> list[bytes]:

@@ -1,4 +1,4 @@
-"""The work of one shard in the search for repeated passages: confirm them, compile automata, locate every occurrence."""
+"""One shard of the search for repeated passages: confirm them, compile automata, locate every occurrence."""
 
 from collections.abc import Iterator
 
@@ -27,8 +27,7 @@ def recurring_passages(words: Words, copies: np.ndarray, window_words: int) -> t
     starts, text_of = window_starts(words, window_words)
     hashes = sliding_hashes(words.hashes(), window_words)[starts]
     _, first, window, occurrences = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    successor = np.where(np.diff(starts, append=-1) == 1, np.roll(window, -1), -1)
-    successor[np.diff(text_of, append=-1) != 0] = -1
+    successor = np.where(np.diff(text_of, append=-1) == 0, np.roll(window, -1), -1)
     usual = successor[first]
     strays = np.bincount(window, successor != usual[window])
     goes_on = (usual >= 0) & (strays == 0) & (occurrences[usual] == occurrences)
@@ -55,7 +54,9 @@ def repeated_words(words: Words, copies: np.ndarray, window_words: int) -> np.nd
     return np.cumsum(depth_changes[:-1]) > 0
 
 
-def _occurrences(words: Words, first_words: np.ndarray, end_words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _occurrences(
+    words: Words, first_words: np.ndarray, end_words: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Stream all words through automata of bounded size. Each gives the passage and the end word of its matches.
 
     A pattern has a space on either side and so matches whole words only. Latin-1 makes one character of each byte.

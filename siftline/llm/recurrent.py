@@ -44,7 +44,9 @@ class AttentiveGru:
         """The log-odds of each window."""
         return self._pool(self._run(projected, windows))[0]
 
-    def gradients(self, vectors: np.ndarray, windows: np.ndarray, slopes: np.ndarray) -> tuple["AttentiveGru", np.ndarray]:
+    def gradients(
+        self, vectors: np.ndarray, windows: np.ndarray, slopes: np.ndarray
+    ) -> tuple["AttentiveGru", np.ndarray]:
         """The gradients of ``sum(slopes * logits)`` for the weights and for the input ``vectors``."""
         tape = []
         projected = self.project(vectors)

@@ -12,6 +12,7 @@ excerpts routed again with whole windows as anchors, which strips what is unique
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -60,12 +61,10 @@ def remove_repeated_passages(
             _, starts, ends = _word_ranges(words, chunk["spans"])
             is_kept = np.ones(words.offsets[-1], bool)
             is_kept[ranges(starts, ends - starts)] = False
-            word_bytes = np.diff(words.bounds)
-            kept = Words(words.data[np.repeat(is_kept, word_bytes)], offsets_of(word_bytes[is_kept]), offsets_of(is_kept)[words.offsets])
-            texts = [kept.phrase(start, stop) for start, stop in zip(kept.offsets, kept.offsets[1:])]
-            yield pa.record_batch(
-                {"doc_id": chunk["doc_id"], "n_words": words.counts, "n_removed": words.counts - kept.counts, "text": texts}
-            )
+            kept = words.filtered(is_kept)
+            texts = [kept.phrase(start, stop) for start, stop in pairwise(kept.offsets)]
+            columns = [chunk["doc_id"], words.counts, words.counts - kept.counts, texts]
+            yield pa.record_batch(columns, ["doc_id", "n_words", "n_removed", "text"])
 
     spans = repeated_spans(documents, window_words, shard_bytes)
     marked = join_measured(spread(keyed_texts(documents)), spans, KEY, "left")
@@ -74,7 +73,7 @@ def remove_repeated_passages(
 
 
 def _search(texts: DataFrame, window_words: int, anchor_words: int, shard_bytes: int) -> DataFrame:
-    """``repeated_spans`` of texts that stand for so many ``copies``. An excerpt is such a text too, with its owner as id."""
+    """``repeated_spans`` of texts with a number of ``copies``. An excerpt is such a text, with its owner as id."""
     excerpts = store(_excerpts(texts, window_words, anchor_words), "excerpts")
     distinct = excerpts.groupBy(*KEY, "text").agg(F.sum("copies").alias("copies"))
     loads = materialize(excerpts.select(*KEY, "bytes").distinct().groupBy("doc_id").agg(F.sum("bytes").alias("load")))
@@ -89,7 +88,8 @@ def _search(texts: DataFrame, window_words: int, anchor_words: int, shard_bytes:
         starts, sizes = starts[is_repeated[starts]], sizes[is_repeated[starts]]
         first = starts - words.offsets[text_of[starts]]
         spans = pa.StructArray.from_arrays(np.array([first, first + sizes], np.int32), ["start", "end"])
-        return shard.select(KEY).append_column("spans", as_lists(spans, np.bincount(text_of[starts], minlength=len(shard))))
+        counts = np.bincount(text_of[starts], minlength=len(shard))
+        return shard.select(KEY).append_column("spans", as_lists(spans, counts))
 
     found = (
         join_measured(distinct, crowded, ["doc_id"], "left_anti")
@@ -110,9 +110,10 @@ def _search(texts: DataFrame, window_words: int, anchor_words: int, shard_bytes:
 
 
 def _excerpts(texts: DataFrame, window_words: int, anchor_words: int) -> DataFrame:
-    """The stretches whose anchors recur, each with the key of its ``origin``, its ``offset`` there and its ``bytes``."""
+    """The stretches whose anchors recur, each with the key of its ``origin`` and its ``offset`` there."""
     schema = "doc_id long, text_hash long, copies long, anchor long, start int, end int"
-    anchors = store(map_texts(texts, partial(_anchors, window_words=window_words, anchor_words=anchor_words), schema), "anchors")
+    find_anchors = partial(_anchors, window_words=window_words, anchor_words=anchor_words)
+    anchors = store(map_texts(texts, find_anchors, schema), "anchors")
     place = F.xxhash64(*KEY, F.floor(F.col("start") / _OWNER_WORDS))
     owners = anchors.groupBy("anchor").agg(F.sum("copies").alias("total"), F.min(place).alias("owner"))
     routes = (

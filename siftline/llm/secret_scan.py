@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftline.functions.arrays import let, positions, running_sums
 from siftline.llm.documents import whole_text
-from siftline.llm.expressions import let, positions, running_sums
 
 # The characters of hexadecimal, Base64 and URL-safe tokens.
 ALPHABET = string.digits + string.ascii_letters + "+/_-"
@@ -112,10 +112,11 @@ def find_secrets(
 
         return F.sort_array(F.concat(spans, F.filter(random_spans, is_new)))
 
+    def without_rank(span: Column) -> Column:
+        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
+
     known_spans = F.concat(F.array().cast(_SPANS), *(known(rank, form) for rank, form in enumerate(forms)))
-    spans = F.transform(
-        let(known_spans, with_random), lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
-    )
+    spans = F.transform(let(known_spans, with_random), without_rank)
     return documents.select("doc_id", whole_text().alias("text")).select("doc_id", spans.alias("spans"))
 
 
@@ -147,7 +148,8 @@ def bootstrap_samples(documents: DataFrame) -> DataFrame:
         return F.array(_one_of(encodings, digest))
 
     def labelled(samples: Column, is_random: bool) -> Column:
-        return F.transform(samples, lambda sample: F.struct(sample.alias("sample"), F.lit(is_random).alias("is_random")))
+        label = F.lit(is_random).alias("is_random")
+        return F.transform(samples, lambda sample: F.struct(sample.alias("sample"), label))
 
     openings = F.regexp_extract_all(whole_text(), F.lit("(?md)^[A-Za-z]+(?: [A-Za-z]+){0,2}"), 0)
     ordinary = labelled(F.transform(openings, as_identifier), False)

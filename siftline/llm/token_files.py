@@ -9,6 +9,7 @@ A shard is named after its task attempt, and counts only once the ``manifest`` t
 from the attempts that succeeded, so a lost or repeated task leaves at most a file that nothing refers to.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -53,7 +54,7 @@ def write_token_files(
     spark = documents.sparkSession
     encoder = Encoder(tokenizer_file)
     id_type = np.uint16 if max(encoder.vocabulary_size - 1, layout.end_id, layout.pad_id) < 1 << 16 else np.uint32
-    shared, shards = broadcast_with_code(spark, encoder), filesystem.qualified(spark, f"{folder}/shards")
+    shared, shards = broadcast_with_code(spark, encoder), _shard_folder(spark, folder)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = text_chunks(batches, TOKENIZER_CHUNK_BYTES)
@@ -80,7 +81,7 @@ def write_token_files(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``shard``: its ``file``, ``documents``, ``tokens``, ``sequences``, ``first_token`` and ``first_sequence``."""
+    """Each ``shard`` with its ``file``, its counts, and the numbers of its ``first_token`` and ``first_sequence``."""
     shards = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     counts = {"first_token": F.col("tokens"), "first_sequence": F.col("sequences")}
     return with_running_totals(shards, ["shard"], counts).withColumns(
@@ -93,7 +94,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``start`` counts the ids of all earlier documents. End ids are included, and padding is not.
     """
-    shards = filesystem.qualified(spark, f"{folder}/shards")
+    shards = _shard_folder(spark, folder)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = fs.FileSystem.from_uri(shards)
@@ -127,6 +128,11 @@ class Shard:
         return columns["input_ids"][row].values.to_numpy(), columns["attention_mask"][row].values
 
 
+def _shard_folder(spark: SparkSession, folder: str) -> str:
+    """Its URI as Arrow's file systems spell it. They reach mounted disks, HDFS, S3, GCS and Azure."""
+    return re.sub("^s3[an]:", "s3:", filesystem.qualified(spark, f"{folder}/shards"))
+
+
 def _pack(encoded: Iterable[tuple[pa.Array, pa.ListArray]], layout: Layout, id_type: type) -> Iterator[pa.RecordBatch]:
     """Turn chunks of document ids and token lists into full batches, and one last batch with what is left."""
     capacity = layout.sequence_length * layout.sequences_per_batch

@@ -76,7 +76,7 @@ class TokenLedger:
         return self._publish(target, totals=_summed(reduce(DataFrame.unionByName, signed, self._read([]))))
 
     def totals(self) -> DataFrame:
-        """The ``documents`` and ``tokens`` of each group that has any, from the latest snapshot and the later deltas."""
+        """The ``documents`` and ``tokens`` of each group that has any: the latest snapshot plus later deltas."""
         return self._current()[0]
 
     def rollup(self) -> DataFrame:
@@ -101,7 +101,8 @@ class TokenLedger:
     def _current(self) -> tuple[DataFrame, list[str]]:
         """The totals, and the names of the batches that they include."""
         latest = filesystem.matching(self.spark, f"{self.folder}/snapshots/*/table")[-1:]
-        deltas = {path.split("/")[-2]: path for path in filesystem.matching(self.spark, f"{self.folder}/deltas/*/table")}
+        committed = filesystem.matching(self.spark, f"{self.folder}/deltas/*/table")
+        deltas = {path.split("/")[-2]: path for path in committed}
         included = {row.batch for path in latest for row in self.spark.read.parquet(f"{path}/batches").collect()}
         later = [path for batch, path in deltas.items() if batch not in included]
         return _summed(self._read(latest + later)), list(deltas)

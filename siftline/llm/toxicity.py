@@ -74,7 +74,7 @@ class _Inputs:
         numbers = np.append(encoded.indices.to_numpy(), len(encoded.dictionary))
         windows = numbers[np.where(positions < words.offsets[text_of + 1, None], positions, -1)]
 
-        # An n-gram starts at each letter and at the space before a word, and ends with the space after it at the latest.
+        # An n-gram starts at each letter and at the space before a word, and is cut off behind the space after it.
         distinct = Words.of(encoded.dictionary)
         gram_counts = np.diff(distinct.bounds)
         room = (np.repeat(distinct.bounds[1:], gram_counts) - np.arange(len(distinct.data)) + 1).astype(np.uint64)
@@ -148,8 +148,8 @@ class ToxicityModel:
     def _vectors(self, inputs: _Inputs) -> np.ndarray:
         starts = offsets_of(inputs.gram_counts)[:-1]
         characters = [np.add.reduceat(row[inputs.gram_slots].sum(axis=0), starts) for row in self.gram_table]
-        vectors = np.vstack([self.word_table[:, inputs.word_slots], characters / np.sqrt(inputs.gram_counts, dtype="f")])
-        return np.pad(vectors.T, [(0, 1), (0, 0)])
+        scaled = characters / np.sqrt(inputs.gram_counts, dtype=np.float32)
+        return np.pad(np.vstack([self.word_table[:, inputs.word_slots], scaled]).T, [(0, 1), (0, 0)])
 
     def _window_logits(self, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
         projected = self.network.project(vectors)

@@ -38,4 +38,5 @@ def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The end of a text is the empty word."""
     words = Words.of(texts, LOWER_CASE)
     ends = words.offsets[1:]
-    return byte_slices(words.data, np.insert(words.bounds, ends, words.bounds[ends])).dictionary_encode(), words.counts + 1
+    bounds = np.insert(words.bounds, ends, words.bounds[ends])
+    return byte_slices(words.data, bounds).dictionary_encode(), words.counts + 1

@@ -77,6 +77,12 @@ class Words:
         encoded = self.encoded()
         return hash_each(encoded.dictionary)[encoded.indices.to_numpy()]
 
+    def filtered(self, is_kept: np.ndarray) -> "Words":
+        """The same texts with only some of their words."""
+        sizes = np.diff(self.bounds)
+        data = self.data[np.repeat(is_kept, sizes)]
+        return Words(data, offsets_of(sizes[is_kept]), offsets_of(is_kept)[self.offsets])
+
     def phrase(self, start: int, stop: int) -> bytes:
         """The words ``start:stop``, joined by single spaces."""
         return self.data[self.bounds[start] : self.bounds[stop]][:-1].tobytes()

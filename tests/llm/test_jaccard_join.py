@@ -59,14 +59,15 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_those_well_below():
     def survivors(shared: int) -> int:
         unions = generator.integers(1 << 63, size=(1_000, 200), dtype=np.uint64)
         signatures = pa.array(similarity.signatures([*unions, *unions[:, :shared]]))
-        return len(similarity.promising(similarity.band_values(signatures), np.arange(1_000), np.arange(1_000, 2_000))[0])
+        return len(similarity.promising(similarity.band_values(signatures), *np.split(np.arange(2_000), 2))[0])
 
     assert survivors(160) == 1_000 and survivors(100) == 0
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(table):
     groups = [set(range(150)), {500, *range(600, 700)}, {900, 901}]
-    edges = [(n, n + 1) for n in range(149)] + [(500, n) for n in range(600, 700)] + [(900, 901), (901, 900), (7_000, 7_000)]
+    edges = [(n, n + 1) for n in range(149)] + [(500, n) for n in range(600, 700)]
+    edges += [(900, 901), (901, 900), (7_000, 7_000)]
     found = defaultdict(set)
     for node, component in connected_components(table("a long, b long", *edges)).collect():
         found[component].add(node)

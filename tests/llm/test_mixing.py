@@ -26,7 +26,8 @@ def test_the_quantile_inverts_the_distribution_at_any_mean(table):
         totals = accumulate(poisson_chance(value, mean) for value in count())
         return next(value for value, total in enumerate(totals) if total >= probability)
 
-    cases = list(product([1e-9, 0.01, 0.37, 0.5, 0.93, 0.999999], [0.0, 0.01, 1.0, 7.5, 150.0, 160.0, 2_000.0, 50_000.0]))
+    means = [0.0, 0.01, 1.0, 7.5, 150.0, 160.0, 2_000.0, 50_000.0]
+    cases = list(product([1e-9, 0.01, 0.37, 0.5, 0.93, 0.999999], means))
     found = table("p double, mean double", *cases).withColumn("value", poisson_quantile(F.col("p"), F.col("mean")))
     assert_same_rows(found, [(*case, quantile(*case)) for case in cases])
 

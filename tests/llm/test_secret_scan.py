@@ -4,12 +4,11 @@ import math
 import random
 import re
 import string
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from siftline.llm.expressions import running_sums
 from siftline.llm.secret_scan import ALPHABET, RandomnessModel, bootstrap_samples, find_secrets
 from siftline.sources.tables import read_table
 from tests.llm.corpus import odd_rows
@@ -36,7 +35,7 @@ def by_rules(text: str | None) -> list[tuple]:
 def test_known_forms_are_located_by_code_point(corpus):
     chance = random.Random(2)
     pieces = ["token", "API_Key", "apikey", "PassWd", "secret", "=", ": ", '"', "'", " ", "\n", "\N{SEEDLING}", "é"]
-    pieces += ["AKIA", "QRS234TUV567", "0123456789abcdef", "short", "toKen=", "token="]
+    pieces += ["AKIA", "QRS234TUV567", "0123456789abcdef", "short", "to\N{KELVIN SIGN}en=", "token="]
     rows = [(n, "".join(chance.choices(pieces, k=60))) for n in range(300)]
     rows += [(300, "token: secret: abcdefghij"), (301, "가 passwd=12345678\n" * 1_500), *odd_rows()]
     found = [(number, list(map(tuple, spans))) for number, spans in find_secrets(corpus(rows), UNTRAINED).collect()]
@@ -76,9 +75,3 @@ def test_a_random_token_inside_a_known_form_is_reported_once(corpus):
     suspicious = RandomnessModel((1.0,) * len(ALPHABET) ** 2)
     (found,) = find_secrets(corpus([(1, f"token: {'Zx9' * 8} {'Qq7' * 8}")]), suspicious).collect()
     assert found.spans == [("assign", 7, 31), ("random", 32, 56)]
-
-
-def test_running_sums_across_blocks(table):
-    arrays = [[], [4], list(range(512)), list(range(1_300))]
-    sums = table("numbers array<int>", *zip(arrays)).select(running_sums(F.col("numbers")))
-    assert [row[0] for row in sums.collect()] == [list(accumulate(numbers)) for numbers in arrays]

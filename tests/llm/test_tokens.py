@@ -19,8 +19,8 @@ from tests.support import assert_same_rows
 
 VERSIONS = ("word_bpe_49k.json", "byte_bpe_50k.json")
 COUNTS = "source string, lang string, tokenizer string, tokens long"
-PIECES = [" ", "  ", "\n", "\t", "\r\n", " ", " ", "\x1c", "\x85", "a", "The", "'s", "'", ".", ",", "7", "é"]
-PIECES += ["é", "́", "Σ", "가", "\N{SEEDLING}", "<|endoftext|>", "#", "\0"]
+PIECES = [" ", "  ", "\n", "\t", "\r\n", "\xa0", "\u2003", "\x1c", "\x85", "a", "The", "'s", "'", ".", ",", "7", "é"]
+PIECES += ["e\u0301", "\u0301", "Σ", "가", "\N{SEEDLING}", "<|endoftext|>", "#", "\0"]
 
 
 @pytest.fixture(scope="module")

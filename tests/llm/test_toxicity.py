@@ -33,7 +33,8 @@ def test_the_gradients_match_finite_differences():
     generator = np.random.default_rng(0)
     shapes = [array.shape for array in AttentiveGru.random(3, 2, generator).arrays()]
     network = AttentiveGru(*(generator.normal(size=shape) for shape in shapes))
-    vectors, windows, slopes = generator.normal(size=(6, 3)), generator.integers(6, size=(4, 5)), generator.normal(size=4)
+    vectors, slopes = generator.normal(size=(6, 3)), generator.normal(size=4)
+    windows = generator.integers(6, size=(4, 5))
     d_network, d_vectors = network.gradients(vectors, windows, slopes)
 
     def loss_with(array: np.ndarray, change: np.ndarray) -> float:
