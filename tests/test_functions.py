@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from siftline.functions import json_values, numeric, parsing, probability, text
+from siftline.functions import arrays, json_values, numeric, parsing, probability, text
 
 
 @pytest.fixture
@@ -107,3 +107,9 @@ def test_student_tails_match_their_closed_forms(apply):
         assert math.isclose(cauchy[statistic], 1 - 2 * math.atan(abs(statistic)) / math.pi, rel_tol=1e-10)
         assert math.isclose(normal[statistic], math.erfc(abs(statistic) / math.sqrt(2)), rel_tol=1e-8)
         assert math.isclose(below[statistic], above[statistic], rel_tol=1e-6)
+
+
+def test_running_sums_across_blocks(table):
+    lists = [[], [4], list(range(512)), list(range(1_300))]
+    sums = table("numbers array<int>", *zip(lists)).select(arrays.running_sums(F.col("numbers")))
+    assert [row[0] for row in sums.collect()] == [[sum(row[: n + 1]) for n in range(len(row))] for row in lists]
