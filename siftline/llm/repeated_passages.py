@@ -24,6 +24,7 @@ from siftline.llm.arrays import as_lists, equal_runs, offsets_of, ranges, run_of
 from siftline.llm.documents import KEY, join_measured, keyed_texts, map_texts, parts
 from siftline.llm.passage_automata import repeated_words, window_starts
 from siftline.llm.words import Words, text_chunks
+from siftline.operators.joins import join_null_safe
 from siftline.sources.tables import spread
 from siftline.workspace import materialize, store
 
@@ -116,12 +117,15 @@ def _excerpts(texts: DataFrame, window_words: int, anchor_words: int) -> DataFra
     anchors = store(map_texts(texts, find_anchors, schema), "anchors")
     place = F.xxhash64(*KEY, F.floor(F.col("start") / _OWNER_WORDS))
     owners = anchors.groupBy("anchor").agg(F.sum("copies").alias("total"), F.min(place).alias("owner"))
-    routes = (
-        join_measured(anchors.drop("copies"), owners.where(F.col("total") > 1).drop("total"), ["anchor"])
+    # Owners and routes grow with the words of the corpus, so they are joined by shuffle at every size.
+    routes = store(
+        anchors.join(owners.where(F.col("total") > 1), "anchor")
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "owner"))).alias("runs"))
-        .select(*KEY, _merged_runs(F.col("runs"), window_words).alias("routes"))
+        .select(*KEY, _merged_runs(F.col("runs"), window_words).alias("routes")),
+        "routes",
     )
+    routed = join_null_safe(join_measured(texts, routes.select(*KEY), KEY, "left_semi"), routes, KEY)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -132,7 +136,7 @@ def _excerpts(texts: DataFrame, window_words: int, anchor_words: int) -> DataFra
             yield origins.append_column("route", chunk["routes"].flatten()).append_column("text", phrases)
 
     schema = "doc_id long, text_hash long, copies long, route struct<start: int, end: int, owner: long>, text binary"
-    return map_texts(join_measured(texts, routes, KEY), cut, schema, keep_partitions=True).select(
+    return map_texts(routed, cut, schema, keep_partitions=True).select(
         F.struct(*KEY).alias("origin"),
         F.col("route.start").alias("offset"),
         F.col("route.owner").alias("doc_id"),
