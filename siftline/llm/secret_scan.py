@@ -18,12 +18,12 @@ from siftline.llm.documents import whole_text
 # The characters of hexadecimal, Base64 and URL-safe tokens.
 ALPHABET = string.digits + string.ascii_letters + "+/_-"
 _SMOOTHING = 0.5
-_SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+_SPANS = "array<struct<start:int,rank:int,end:int,kind:string,secret_start:int>>"
 
 
 @dataclass(frozen=True)
 class Form:
-    """A kind of secret: ``group`` of a match of ``pattern``, if it is long enough. The group ends the match."""
+    """A kind of finding: a match of ``pattern`` whose ``group``, the secret that ends it, is long enough."""
 
     kind: str
     pattern: str
@@ -86,11 +86,12 @@ def find_secrets(
     min_log_ratio: float = 12.0,
     forms: tuple[Form, ...] = KNOWN_FORMS,
 ) -> DataFrame:
-    """One row per document: ``doc_id`` and ``spans``, an array of ``kind``, ``start`` and ``end``. Nothing is shuffled.
+    """One row per document: ``doc_id`` and ``spans``, an array of ``kind``, ``start``, ``end`` and ``secret_start``.
 
-    A span covers the secret itself, without the name that it is assigned to, in code points from 0 with the end left
-    out. Each form is matched leftmost without overlaps, on its own. The model adds the kind ``random``, for tokens
-    that reach ``min_log_ratio`` and lie in no other span. Spans are ordered by start, then as ``forms`` are.
+    A span covers a whole match, in code points from 0 with the end left out. ``secret_start`` skips the name that a
+    secret is assigned to. Each form is matched leftmost without overlaps, on its own. The model adds the kind
+    ``random``, for tokens that reach ``min_log_ratio`` and lie in no other span. Spans are ordered by start, then as
+    ``forms`` are. Each row is scanned where it lies, whatever its id, and a null or empty text has no spans.
     """
     text = F.col("text")
 
@@ -113,7 +114,7 @@ def find_secrets(
         return F.sort_array(F.concat(spans, F.filter(random_spans, is_new)))
 
     def without_rank(span: Column) -> Column:
-        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
+        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "secret_start")))
 
     known_spans = F.concat(F.array().cast(_SPANS), *(known(rank, form) for rank, form in enumerate(forms)))
     spans = F.transform(let(known_spans, with_random), without_rank)
@@ -175,14 +176,18 @@ def _locate(text: Column, form: Form, rank: int, secret_lengths: Column) -> Colu
     Spark's regular expressions give no offsets, so these are summed from the lengths of the matches and of the gaps
     between them. That happens only for texts with a finding.
     """
-    gaps, matches = F.split(text, form.pattern), F.regexp_extract_all(text, F.lit(form.pattern), 0)
-    ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-
-    def span(length: Column, end: Column) -> Column:
-        return F.when(length.isNotNull(), F.struct(end - length, F.lit(rank), end, F.lit(form.kind)))
 
     def spans(lengths: Column) -> Column:
-        located = F.filter(F.zip_with(lengths, ends, span), lambda found: found.isNotNull()).cast(_SPANS)
+        def place(matches: Column) -> Column:
+            def span(end: Column, index: Column) -> Column:
+                start, secret_start = end - F.length(F.get(matches, index)), end - F.get(lengths, index)
+                fields = F.struct(start, F.lit(rank), end, F.lit(form.kind), secret_start)
+                return F.when(secret_start.isNotNull(), fields)
+
+            steps = F.zip_with(F.split(text, form.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
+            return F.filter(F.transform(running_sums(steps), span), lambda found: found.isNotNull()).cast(_SPANS)
+
+        located = let(F.regexp_extract_all(text, F.lit(form.pattern), 0), place)
         return F.when(F.array_max(lengths).isNotNull(), located).otherwise(F.array().cast(_SPANS))
 
     return let(secret_lengths, spans)

@@ -52,8 +52,8 @@ def test_language_model_scores_hold_out_a_seventh(spark, small_tables):
     assert sum(row.bits_per_byte for row in held_out) / len(held_out) < 3.5
 
 
-def test_secret_findings_count_and_digest_the_known_forms(spark, small_tables):
-    findings = queries.secret_findings(spark, small_tables).collect()
+def test_secret_findings_count_and_digest_the_known_forms(spark, data_folder):
+    findings = queries.secret_findings(spark, str(data_folder / "sf0.01")).collect()
     assert any(row.spans for row in findings)
     for row in findings:
         known = ",".join(span for span in row.spans.split(",") if not span.startswith("random"))

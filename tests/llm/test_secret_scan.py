@@ -24,12 +24,12 @@ RULES = [
 
 def by_rules(text: str | None) -> list[tuple]:
     found = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind, match.start(group))
         for rank, (kind, pattern, group, length) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
     ]
-    return [(kind, start, end) for start, _, end, kind in sorted(found)]
+    return [(kind, start, end, secret_start) for start, _, end, kind, secret_start in sorted(found)]
 
 
 def test_known_forms_are_located_by_code_point(corpus):
@@ -40,7 +40,7 @@ def test_known_forms_are_located_by_code_point(corpus):
     rows += [(300, "token: secret: abcdefghij"), (301, "가 passwd=12345678\n" * 1_500), *odd_rows()]
     found = [(number, list(map(tuple, spans))) for number, spans in find_secrets(corpus(rows), UNTRAINED).collect()]
     assert_same_rows(found, [(number, by_rules(text)) for number, text in rows])
-    assert {kind for _, spans in found for kind, _, _ in spans} == {"assign", "access", "hex"}
+    assert {kind for _, spans in found for kind, *_ in spans} == {"assign", "access", "hex"}
 
 
 def test_the_ratio_is_that_of_the_two_smoothed_chains(table):
@@ -67,11 +67,11 @@ def test_a_bootstrapped_model_tells_unseen_keys_from_identifiers(spark, corpus,
     names += ["".join(word.title() for word in chance.choices(words, k=4)) for _ in range(100)]
 
     spans = dict(find_secrets(corpus(enumerate(f"é {token}." for token in keys + names)), model).collect())
-    assert sum(spans[n] == [("random", 2, 2 + len(key))] for n, key in enumerate(keys)) >= 0.95 * len(keys)
+    assert sum(spans[n] == [("random", 2, 2 + len(key), 2)] for n, key in enumerate(keys)) >= 0.95 * len(keys)
     assert sum(bool(spans[len(keys) + n]) for n in range(len(names))) <= 0.01 * len(names)
 
 
 def test_a_random_token_inside_a_known_form_is_reported_once(corpus):
     suspicious = RandomnessModel((1.0,) * len(ALPHABET) ** 2)
     (found,) = find_secrets(corpus([(1, f"token: {'Zx9' * 8} {'Qq7' * 8}")]), suspicious).collect()
-    assert found.spans == [("assign", 7, 31), ("random", 32, 56)]
+    assert found.spans == [("assign", 0, 31, 7), ("random", 32, 56, 32)]
