@@ -42,8 +42,8 @@ def code_lengths(
     """Learn from ``training``, then score it and ``others``: ``KEY``, ``n_bytes``, ``bits`` and ``bits_per_byte``.
 
     The model stays fixed while it scores. With ``normalize`` a text is read as its words, A-Z lower-cased and each
-    followed by one space. The end of a text counts as a byte, so an empty text has one. Without training texts every
-    byte costs 8 bits.
+    followed by one space. The end of a text counts as a byte, so a null or empty text has one. Repeated rows each
+    train and each get a row. Without training texts every byte costs 8 bits.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 0 to {MAX_DEPTH}, so that a gram fits into a long")

@@ -37,6 +37,7 @@ def find_contamination(
     ``window_words`` consecutive words of a ``benchmark`` item (``item_id``, ``text``), or all words of a shorter item.
     A word inside any occurrence of a window is hit, and a document is contaminated if it has hits and they make up
     ``min_share`` of its words. Items without words match nothing. Item ids are given as distinct strings, null as "".
+    A null text has no words and is never contaminated, and repeated rows each get a row.
     """
     screened, overlaps = _search(documents, benchmark, window_words, min_share)
     rows = screened.select(*KEY, "n_words", F.explode(F.sequence(F.lit(1), "copies")))

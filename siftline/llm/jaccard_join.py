@@ -40,7 +40,8 @@ def similarity_classes(
     Two documents are linked if their sets of shingles reach the threshold. Words lie between ASCII white space, with
     A-Z lower-cased. A text too short for a shingle is similar only to texts with the same words; all texts without
     words are thus linked. ``n_links`` counts a document's links, those to copies included. A class is a connected
-    group, and its id is its smallest ``doc_id``, which is null only if all are.
+    group, and its id is its smallest ``doc_id``, which is null only if all are. Repeated rows are copies of each
+    other, and each gets a row.
     """
     return _classify(documents, similarity, block_nodes).select(*KEY, "class_id", "class_size", "n_links")
 
@@ -48,7 +49,10 @@ def similarity_classes(
 def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = DEFAULT_BLOCK_NODES
 ) -> DataFrame:
-    """One row of each class, with all its columns: one that has the class's id."""
+    """One row of each class, with all its columns: one that has the class's id.
+
+    If several have it, a fixed hash of their texts decides, and of repeated rows exactly one stays.
+    """
     verdicts = materialize(
         _classify(documents, similarity, block_nodes)
         .where(F.col("class_size") > 1)

@@ -50,6 +50,7 @@ def write_token_files(
 
     Documents go in ascending ``doc_id``, null first and equal ids in a fixed order of their texts. Without
     ``sort_by_id`` they go as they lie in their partitions, which keeps a shuffled mix shuffled and moves nothing.
+    Repeated rows are each written, a null or empty text is just the end id, and an empty table gives no shard.
     """
     spark = documents.sparkSession
     encoder = Encoder(tokenizer_file)

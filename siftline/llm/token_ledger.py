@@ -28,7 +28,10 @@ _TOTALS = "source string, lang string, tokenizer string, documents long, tokens
 
 
 def count_tokens(documents: DataFrame, tokenizer_files: Mapping[str, str]) -> DataFrame:
-    """For each document and each named ``tokenizer`` version: ``doc_id``, ``source``, ``lang`` and ``tokens``."""
+    """For each document and each named ``tokenizer`` version: ``doc_id``, ``source``, ``lang`` and ``tokens``.
+
+    No special tokens are added, so a null or empty text has 0.
+    """
     by_version = {version: Encoder(path) for version, path in tokenizer_files.items()}
     encoders = broadcast_with_code(documents.sparkSession, by_version)
 

@@ -17,7 +17,7 @@ _CACHE_BYTES = 48 << 20
 _PIECES_PER_CALL = 1_024
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _SPACE_LEAD_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
-_PROBES = ["It's a test,  no?\n\nYes... it is.\n  Of\tcourse, e.g.,x 12.5 ' s \xa0 \xc9a\u0301 \u0301.", " a.\nb ,", "x"]
+_PROBES = ["It's so,  no?\n\nYes... it is.\n  Of\tcourse, e.g.,x 12.5 ' s \xa0 \xc9a\u0301 \u0301.", " a.\nb ,", "x"]
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:

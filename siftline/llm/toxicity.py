@@ -196,7 +196,10 @@ class ToxicityModel:
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """One row per document: ``doc_id`` and a ``score`` from 0 to 1, which depends on the text alone."""
+    """One row per document: ``doc_id`` and a ``score`` from 0 to 1, which depends on the text alone.
+
+    A null text scores as the empty one, and repeated rows each get their score. Nothing is shuffled by any key.
+    """
     texts = spread(documents.select("doc_id", "text"))
     return texts.select("doc_id", model.score_column(documents.sparkSession, whole_text()).alias("score"))
 

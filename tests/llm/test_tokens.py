@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 from itertools import accumulate
 
@@ -6,10 +7,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from siftline.errors import InputError
-from siftline.llm import tokenizing
+from siftline.llm import token_files, tokenizing
 from siftline.llm.token_files import Layout, Shard, read_token_files, write_token_files
 from siftline.llm.token_ledger import TokenLedger, count_tokens
 from siftline.llm.tokenizing import Encoder, tokenizer_path
@@ -74,13 +76,23 @@ def test_token_files_give_back_every_document_and_any_sequence(spark, corpus, pl
     assert stream == [token for own in ids for token in own]
 
 
-def test_unsorted_files_keep_the_order_of_arrival_and_wide_ids(spark, tmp_path):
+def test_unsorted_files_keep_their_order_and_wide_ids_even_if_a_worker_dies(spark, tmp_path, monkeypatch):
+    pack = token_files._pack
+
+    def fatal(*arguments):
+        for batch in pack(*arguments):
+            yield batch
+            if (TaskContext.get().partitionId(), TaskContext.get().attemptNumber()) == (1, 0):
+                os._exit(1)
+
+    monkeypatch.setattr(token_files, "_pack", fatal)
     documents = spark.range(0, 12, numPartitions=3).selectExpr("100 - id AS doc_id", "'a b c' AS text")
     layout = Layout(end_id=70_000, sequence_length=4, sequences_per_batch=2)
     write_token_files(documents, str(tmp_path), tokenizer_path(VERSIONS[0]), layout, sort_by_id=False)
     found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
     assert [(row.doc_id, row.start) for row in found] == [(100 - n, 4 * n) for n in range(12)]
     assert {np.frombuffer(row.ids, "<u4")[-1] for row in found} == {70_000}
+    assert len(list((tmp_path / "shards").iterdir())) == 4
 
 
 def test_inserted_documents_are_counted_under_every_tokenizer(spark, corpus, plain_ids, tmp_path):
