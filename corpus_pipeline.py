@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder that holds the tables
 ``documents``, ``labels`` and ``benchmark``. Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
+
+Every stage reads a null text as empty, accepts null and repeated ids, and gives an empty result for an empty table.
+All but the last return rows unchanged, extra columns included. Repeated rows are copies, of which one stays.
 """
 
 import argparse
