@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftline.llm.arrays import as_lists, equal_runs, offsets_of, ranges, run_of, sliding_hashes
+from siftline.llm.arrays import as_lists, equal_runs, ranges, run_of, sliding_hashes
 from siftline.llm.documents import KEY, join_measured, keyed_texts, map_texts, parts
 from siftline.llm.passage_automata import repeated_words, window_starts
 from siftline.llm.words import Words, text_chunks
@@ -53,7 +53,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_removed``, and the other words joined by spaces as ``text``.
 
-    All occurrences in ``repeated_spans`` go, the first one too. A text shorter than a window loses nothing.
+    All occurrences in ``repeated_spans`` go, the first one too. A text shorter than a window loses nothing, and a
+    null text comes out empty.
     """
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +118,11 @@ def _excerpts(texts: DataFrame, window_words: int, anchor_words: int) -> DataFra
     anchors = store(map_texts(texts, find_anchors, schema), "anchors")
     place = F.xxhash64(*KEY, F.floor(F.col("start") / _OWNER_WORDS))
     owners = anchors.groupBy("anchor").agg(F.sum("copies").alias("total"), F.min(place).alias("owner"))
-    # Owners and routes grow with the words of the corpus, so they are joined by shuffle at every size.
+    # Owners and routes grow with the words of the corpus, so they are joined by shuffle at every size. Adaptive
+    # execution splits a hot anchor only if the other side is no aggregate, so the owners are stored first.
+    recurring = store(owners.where(F.col("total") > 1).drop("total"), "owners")
     routes = store(
-        anchors.join(owners.where(F.col("total") > 1), "anchor")
+        anchors.join(recurring, "anchor")
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "owner"))).alias("runs"))
         .select(*KEY, _merged_runs(F.col("runs"), window_words).alias("routes")),
@@ -148,7 +151,10 @@ def _excerpts(texts: DataFrame, window_words: int, anchor_words: int) -> DataFra
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], window_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
-    """One row for each run of windows that choose the same k-gram: its hash, and the words that those windows cover."""
+    """One row for each run of windows with the same anchor, with the words that they cover.
+
+    In periodic text a run spans many occurrences of its anchor. It is still one row, which counts twice.
+    """
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"])
         grams = sliding_hashes(words.hashes(), anchor_words)
@@ -158,11 +164,13 @@ def _anchors(batches: Iterator[pa.RecordBatch], window_words: int, anchor_words:
             smallest, reach = np.minimum(smallest[:-step], smallest[step:]), reach + step
         starts, text_of = window_starts(words, window_words)
         chosen = smallest[starts].astype(np.uint32)
-        runs, sizes = equal_runs(chosen)
+        runs, sizes = equal_runs(grams[chosen] + text_of.astype(np.uint64))
+        is_periodic = chosen[runs] != chosen[runs + sizes - 1]
         first = starts[runs] - words.offsets[text_of[runs]]
         yield pa.record_batch(
             {
-                **{name: chunk[name].take(text_of[runs]) for name in (*KEY, "copies")},
+                **{name: chunk[name].take(text_of[runs]) for name in KEY},
+                "copies": chunk["copies"].to_numpy()[text_of[runs]] * (1 + is_periodic),
                 "anchor": grams[chosen[runs]].view(np.int64),
                 "start": first.astype(np.int32),
                 "end": (first + sizes + window_words - 1).astype(np.int32),
