@@ -30,7 +30,8 @@ class ToxicitySettings:
     """The shape of the model, how it is trained, and the bounds on its training sample.
 
     The sample has at most ``max_rows_per_class`` whole texts of each label, chosen by a seeded hash, less those longer
-    than ``max_sample_text_bytes``. Neither bound applies to scoring.
+    than ``max_sample_text_bytes``. Neither bound applies to scoring. A table entry is trained if its G-statistic
+    against the labels reaches ``min_evidence``, or half that of the best entry.
     """
 
     window_words: int = 64
@@ -48,6 +49,10 @@ class ToxicitySettings:
     min_evidence: float = 15.0
     seed: int = 0
 
+    def __post_init__(self):
+        if not 0 < self.stride_words <= self.window_words:
+            raise ValueError("stride_words must be from 1 to window_words, so that no word is skipped")
+
 
 @dataclass(frozen=True)
 class _Inputs:
@@ -102,7 +107,7 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Train on the texts of a bounded sample of ``labels`` (``doc_id``, ``toxic``).
 
-        Labels other than 0 and 1 are ignored, and an id with both is toxic.
+        Labels other than 0 and 1 are ignored, an id with both is toxic, and a repeated row is sampled once.
         """
         verdicts = checkpoint(_verdicts(documents, labels))
         toxic_share = verdicts.agg((F.count_if(F.col("toxic") == 1) + 0.5) / (F.count("*") + 1.5)).first()[0]
@@ -247,6 +252,7 @@ def _training_sample(documents: DataFrame, verdicts: DataFrame, settings: Toxici
         .join(F.broadcast(clean.unionByName(toxic)), "doc_id")
         .where(F.octet_length("text") <= settings.max_sample_text_bytes)
         .select("text", "toxic", F.xxhash64("doc_id", "text").alias("draw"))
+        .distinct()
         .orderBy("draw")
         .limit(2 * settings.max_rows_per_class)
     )
