@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from siftline.llm.arrays import as_lists, offsets_of
 from siftline.llm.documents import KEY, broadcast_with_code, keyed_texts, map_texts
-from siftline.llm.tokenizing import TOKENIZER_CHUNK_BYTES, Encoder
+from siftline.llm.tokenizing import Encoder
 from siftline.llm.words import byte_slices, text_chunks
 from siftline.operators.ranking import with_running_totals
 from siftline.sources import filesystem
@@ -58,8 +58,8 @@ def write_token_files(
     shared, shards = broadcast_with_code(spark, encoder), _shard_folder(spark, folder)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = text_chunks(batches, TOKENIZER_CHUNK_BYTES)
-        packed = _pack(((chunk["doc_id"], shared.value.encode(chunk["text"])) for chunk in chunks), layout, id_type)
+        encoded = ((chunk["doc_id"], shared.value.encode(chunk["text"])) for chunk in text_chunks(batches))
+        packed = _pack(encoded, layout, id_type)
         first = next(packed, None)
         if first is None:
             return

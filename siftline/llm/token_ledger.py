@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from siftline.errors import InputError
 from siftline.llm.documents import broadcast_with_code, keyed_texts, map_texts
-from siftline.llm.tokenizing import TOKENIZER_CHUNK_BYTES, Encoder
+from siftline.llm.tokenizing import Encoder
 from siftline.llm.words import text_chunks
 from siftline.sources import filesystem
 from siftline.sources.tables import small_table
@@ -36,7 +36,7 @@ def count_tokens(documents: DataFrame, tokenizer_files: Mapping[str, str]) -> Da
     encoders = broadcast_with_code(documents.sparkSession, by_version)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, TOKENIZER_CHUNK_BYTES):
+        for chunk in text_chunks(batches):
             for version, encoder in encoders.value.items():
                 described = chunk.drop_columns("text").append_column("tokenizer", pa.repeat(version, len(chunk)))
                 yield described.append_column("tokens", encoder.encode(chunk["text"]).value_lengths().cast(pa.int64()))

@@ -11,8 +11,6 @@ from tokenizers import Tokenizer
 from siftline.llm.arrays import as_lists, offsets_of
 from siftline.llm.words import SPACE, byte_slices
 
-# Large chunks repay the look into the cache, which costs the same for any chunk.
-TOKENIZER_CHUNK_BYTES = 4 << 20
 _CACHE_BYTES = 48 << 20
 _PIECES_PER_CALL = 1_024
 # The first bytes of all white space beyond ASCII, in UTF-8.
@@ -61,14 +59,15 @@ class Encoder:
         if self._pieces.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
         wanted_as = pc.index_in(self._pieces, value_set=pieces)
-        rows = np.full(len(pieces), -1)
-        rows[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
-        new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._pieces) + np.arange(len(new))
-        unknown = pieces.take(new)
-        encoded = [self._run(unknown[at : at + _PIECES_PER_CALL]) for at in range(0, len(new), _PIECES_PER_CALL)]
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, unknown]), pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(rows)
+        known, known_ids = wanted_as.drop_null().to_numpy(), self._ids.filter(wanted_as.is_valid()).chunks
+        new = np.flatnonzero(np.bincount(known, minlength=len(pieces)) == 0)
+        if len(new):
+            unknown, starts = pieces.take(new), range(0, len(new), _PIECES_PER_CALL)
+            known_ids.append(pa.concat_arrays([self._run(unknown[at : at + _PIECES_PER_CALL]) for at in starts]))
+            # The cache grows by chunks and is never copied.
+            self._pieces = pa.chunked_array([*self._pieces.chunks, unknown])
+            self._ids = pa.chunked_array([*self._ids.chunks, known_ids[-1]])
+        return pa.chunked_array(known_ids, self._ids.type).combine_chunks().take(np.argsort(np.append(known, new)))
 
     def _run(self, pieces: pa.Array) -> pa.ListArray:
         decoded = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
@@ -77,7 +76,7 @@ class Encoder:
         return as_lists(np.array(encoding.ids, np.int32), sizes)
 
     def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        self._pieces, self._ids = pa.chunked_array([], pa.large_binary()), pa.chunked_array([], pa.list_(pa.int32()))
 
 
 def _piece_starts(data: np.ndarray) -> np.ndarray:

@@ -23,6 +23,8 @@ from siftline.workspace import checkpoint
 THRESHOLD = 0.5
 _GRAM_BYTES = (4, 6)
 _WINDOWS_AT_ONCE = 512
+# Scoring takes about 50 bytes of memory for each byte of text.
+_CHUNK_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -144,7 +146,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for chunk in text_chunks(pa.record_batch({"text": texts}) for texts in batches):
+            for chunk in text_chunks((pa.record_batch({"text": texts}) for texts in batches), _CHUNK_BYTES):
                 yield pa.array(shared.value.scores(chunk["text"]))
 
         # Keeps the optimizer from running the network once more for a filter on the score.

@@ -21,10 +21,16 @@ LETTERS_AND_DIGITS = bytes(code if code > 127 or chr(code).isalnum() else SPACE
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with at most ``limit`` bytes in their ``text`` column, or one longer text."""
+    """Cut batches into slices with at most ``limit`` bytes in their ``text`` column, or one longer text.
+
+    Python workers outlive their tasks, and allocators keep what was freed. That is handed back before and after, so
+    that the peaks of successive operators do not add up.
+    """
+    _release_unused_memory()
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy() + 1, limit):
             yield batch[rows]
+    _release_unused_memory()
 
 
 def byte_slices(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -86,3 +92,8 @@ class Words:
     def phrase(self, start: int, stop: int) -> bytes:
         """The words ``start:stop``, joined by single spaces."""
         return self.data[self.bounds[start] : self.bounds[stop]][:-1].tobytes()
+
+
+def _release_unused_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
