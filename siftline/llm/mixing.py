@@ -2,7 +2,8 @@
 
 A source's repetition rate is the size that it should have in the mix over the size that it has. Each document is
 repeated a Poisson number of times with that mean. The draw is a hash of the seed, id, source and text, so a rerun or a
-retried task makes the same mix in the same order, and rows that agree in all three get the same count.
+retried task makes the same mix in the same order. A row that occurs n times is drawn once with n times the mean, which
+is how the sum of n independent draws is distributed, and its copies are scattered like any others.
 """
 
 import math
@@ -12,15 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.errors import InputError
-from siftline.llm.documents import parts, whole_text
+from siftline.llm.documents import join_measured, parts, whole_text
 from siftline.operators.joins import lookup_join
 from siftline.sources.tables import small_table
-from siftline.workspace import TASK_BYTES, materialize
+from siftline.workspace import TASK_BYTES, materialize, store
 
 _COPIES_PER_BUNDLE = 1_024
 # Beyond so many standard deviations from the mean lies less probability than a double can resolve.
 _TAIL_DEVIATIONS = 9
 _STIRLING_FROM = 32
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def mix_sources(
@@ -35,22 +37,23 @@ def mix_sources(
     """The documents, repeated or left out so that each ``source`` has its target share, in random global order.
 
     See ``repetition_rates`` for the targets. The result has the columns of ``documents``. If ``copy_column`` is
-    given, it numbers each document's copies from 0, in place of any column of that name.
+    given, it numbers each document's copies from 0, in place of any column of that name. Identical rows are numbered
+    together. Ids may be null or reused, a null text stays null, and an empty table gives an empty mix.
     """
     rates = materialize(repetition_rates(documents, weights, smoothing, epochs, size))
     mix_bytes, top_rate = rates.frame.agg(F.sum(F.col("rate") * F.col("bytes")), F.max("rate")).fillna(0).first()
     cores = documents.sparkSession.sparkContext.defaultParallelism
     partitions = max(cores, parts(mix_bytes, TASK_BYTES))
 
-    draw = F.xxhash64(F.lit(seed), "doc_id", "source", whole_text())
-    rows = documents.select("source", draw.alias("draw"), F.struct("*").alias("row"))
+    rows, most_repeats = _distinct_rows(documents, seed)
+    mean = F.col("rate") * F.col("repeats")
     counted = lookup_join(rows, rates.derive(rates.frame.select("source", "rate")), ["source"]).select(
-        "row", "draw", poisson_quantile(_unit_interval(F.col("draw")), F.col("rate")).alias("copies")
+        "row", "draw", poisson_quantile(_unit_interval(F.col("draw")), mean).alias("copies")
     )
     # Copies are made bundle by bundle, so that a document repeated millions of times is shared among tasks.
     bundle_starts = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_BUNDLE)))
     bundles = counted.withColumn("first", F.explode(bundle_starts))
-    if top_rate > _COPIES_PER_BUNDLE:
+    if top_rate * most_repeats > _COPIES_PER_BUNDLE:
         bundles = bundles.repartition(partitions, "draw", "first")
     last = F.least(F.col("first") + _COPIES_PER_BUNDLE, F.col("copies")) - 1
     copies = bundles.withColumn("copy", F.explode(F.sequence("first", last)))
@@ -116,6 +119,28 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
     return F.aggregate(counts, state(lowest, first_term, first_term), advance, lambda reached: reached["count"])
 
 
+def _distinct_rows(documents: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """Each distinct ``row`` with its ``source``, a ``draw`` of its own and its ``repeats``, and the most of those.
+
+    Only rows that share an id can be identical, so only these are shuffled, after merging within each task.
+    """
+    draw = F.xxhash64(F.lit(seed), "doc_id", "source", whole_text())
+    rows = documents.select("doc_id", "source", draw.alias("draw"), F.struct("*").alias("row"))
+    rows = rows.withColumn("repeats", F.lit(1))
+    shared_ids = materialize(documents.groupBy("doc_id").count().where(F.col("count") > 1).drop("count"))
+    if not shared_ids.rows:
+        return rows.drop("doc_id"), 1
+    merged = store(
+        join_measured(rows, shared_ids, ["doc_id"], "left_semi")
+        .groupBy("source", F.sha2(F.to_json("row", _EXACT_TIMES), 256).alias("digest"))
+        .agg(F.any_value("row").alias("row"), F.sum("repeats").alias("repeats"))
+        .select("source", F.xxhash64(F.lit(seed), "digest").alias("draw"), "row", "repeats"),
+        "repeated-rows",
+    )
+    single = join_measured(rows, shared_ids, ["doc_id"], "left_anti").drop("doc_id")
+    return single.unionByName(merged), merged.agg(F.max("repeats")).first()[0]
+
+
 def _unit_interval(hashed: Column) -> Column:
     """A 64-bit hash as a number strictly between 0 and 1."""
     return (F.shiftrightunsigned(hashed, 12) + 0.5) / float(1 << 52)

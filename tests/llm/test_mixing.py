@@ -65,6 +65,24 @@ def test_a_tiny_source_can_be_repeated_many_thousand_times(skewed):
     assert figures[0] == 9_000 and figures[1] == figures[2] == figures[3] == pytest.approx(20_000, rel=0.03)
 
 
+def test_a_row_that_fills_a_third_of_the_table_keeps_its_share_and_is_scattered(spark, either_plan):
+    documents = spark.range(30_000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "'a' AS text", "'web' AS source")
+    mixed = mix_sources(documents, copy_column="copy").withColumn("partition", F.spark_partition_id()).collect()
+    repeated = [row for row in mixed if row.doc_id is None]
+    assert len(repeated) == pytest.approx(10_000, rel=0.04)
+    assert sorted(row.copy for row in repeated) == list(range(len(repeated)))
+    thirds = {partition: rows / 3 for partition, rows in Counter(row.partition for row in mixed).items()}
+    assert Counter(row.partition for row in repeated) == pytest.approx(thirds, rel=0.3)
+
+
+def test_rows_that_differ_only_in_an_extra_column_are_drawn_apart(spark):
+    same = ("1L AS doc_id", "'a' AS text", "'web' AS source", "map('k', 1) AS tags", "parse_json('[1]') AS extra")
+    mixed = mix_sources(spark.range(2_000).selectExpr(*same, "timestamp_micros(id) AS seen"))
+    copies = Counter(row.seen for row in mixed.select("seen").collect())
+    assert len(copies) == pytest.approx(2_000 * (1 - poisson_chance(0, 1.0)), rel=0.06)
+    assert copies.total() == pytest.approx(2_000, rel=0.08)
+
+
 def test_odd_rows_come_through_whole(corpus):
     documents = corpus(odd_rows())
     mixed = mix_sources(documents, epochs=12).collect()
