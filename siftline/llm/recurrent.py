@@ -9,6 +9,9 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 
+# BLAS splits a larger product over all cores, whose threads then spin between the many small steps of training.
+_ROWS_AT_ONCE = 512
+
 
 @dataclass
 class AttentiveGru:
@@ -38,7 +41,11 @@ class AttentiveGru:
 
     def project(self, vectors: np.ndarray) -> np.ndarray:
         """What each input vector adds to each gate. It is computed once per distinct input, not per position."""
-        return vectors @ self.input_weights + self.gate_bias
+        projected = np.empty((3, 2, len(vectors), self.gate_bias.shape[-1]), self.gate_bias.dtype)
+        for start in range(0, len(vectors), _ROWS_AT_ONCE):
+            rows = slice(start, start + _ROWS_AT_ONCE)
+            np.add(vectors[rows] @ self.input_weights, self.gate_bias, out=projected[:, :, rows])
+        return projected
 
     def logits(self, projected: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The log-odds of each window."""
