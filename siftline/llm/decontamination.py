@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.functions.arrays import let, positions
-from siftline.llm.documents import KEY, join_measured, keyed_rows, keyed_texts, whole_text
+from siftline.llm.documents import KEY, join_findings, join_measured, keyed_rows, keyed_texts, whole_text
 from siftline.workspace import Measured, materialize, store
 
 DEFAULT_WINDOW_WORDS = 13
@@ -59,7 +59,7 @@ def drop_contaminated(
     """The rows that ``find_contamination`` does not call contaminated, with all their columns."""
     _, overlaps = _search(documents, benchmark, window_words, min_share)
     contaminated = overlaps.where("contaminated").select(*KEY)
-    return join_measured(keyed_rows(documents), contaminated, KEY, "left_anti").select("row.*")
+    return join_findings(keyed_rows(documents), contaminated, "left_anti").select("row.*")
 
 
 def _search(
@@ -171,7 +171,7 @@ def _extend(documents: DataFrame, screened: DataFrame, windows: Measured, min_sh
         return F.transform(F.filter("places", fits), with_phrase)
 
     suspects = screened.where(F.size("places") > 0).drop("copies")
-    candidates = join_measured(keyed_texts(documents), suspects, KEY).select(
+    candidates = join_findings(keyed_texts(documents), suspects).select(
         *KEY, "n_words", F.inline(let(_exact_words(), phrases))
     )
     items = windows.derive(windows.frame.select("phrase", "item_id").distinct())

@@ -9,6 +9,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftline.llm.key_filter import MAX_USEFUL_KEYS, split_by_keys
 from siftline.operators.joins import join_null_safe
 from siftline.sources.tables import spread
 from siftline.workspace import Measured, materialize
@@ -55,6 +56,20 @@ def join_measured(
     return join_null_safe(rows, side, keys, how)
 
 
+def join_findings(rows: DataFrame, findings: DataFrame | Measured, how: str = "inner") -> DataFrame:
+    """Join findings to whole documents by ``KEY``, moving as few texts as their number allows.
+
+    Where the findings are too large to broadcast, a Bloom filter of their keys is, and only the rows that pass it are
+    shuffled. A left or anti join reads the other rows in a second scan, so ``rows`` must be the same each time.
+    """
+    findings = materialize(findings)
+    if findings.fits_broadcast or findings.rows > MAX_USEFUL_KEYS:
+        return join_measured(rows, findings, KEY, how)
+    possible, unmatched = split_by_keys(rows, findings, KEY)
+    joined = join_measured(possible, findings, KEY, how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
 def map_texts(
     texts: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from siftline.llm.arrays import as_lists, bounded_slices, offsets_of, ranges, run_of
 from siftline.llm.components import connected_components
-from siftline.llm.documents import KEY, join_measured, keyed_rows, keyed_texts, map_texts
+from siftline.llm.documents import KEY, join_findings, join_measured, keyed_rows, keyed_texts, map_texts
 from siftline.llm.minhash import Similarity
 from siftline.llm.words import text_chunks
 from siftline.workspace import materialize, store
@@ -59,7 +59,7 @@ def drop_near_duplicates(
         .groupBy(*KEY, "leads")
         .agg((F.count("*") > 1).alias("repeated"))
     )
-    judged = join_measured(keyed_rows(documents), verdicts, KEY, "left").where("leads IS NOT FALSE")
+    judged = join_findings(keyed_rows(documents), verdicts, "left").where("leads IS NOT FALSE")
     if verdicts.frame.where("leads AND repeated").isEmpty():
         return judged.select("row.*")
     single = judged.where("repeated").dropDuplicates(list(KEY))
@@ -206,7 +206,7 @@ def _verify(survivors: DataFrame, nodes: DataFrame, texts: DataFrame, similarity
 
     representatives = nodes.select("node", "copies", "claim.doc_id", "claim.text_hash")
     wanted = representatives.join(survivors.select("node").distinct(), "node")
-    wanted_texts = join_measured(texts, wanted, KEY).select("node", "copies", "text").distinct()
+    wanted_texts = join_findings(texts, wanted).select("node", "copies", "text").distinct()
     shingled = map_texts(wanted_texts, shingle, "node long, copies long, shingles binary", keep_partitions=True)
     return survivors.join(shingled, "node").groupBy("cell").applyInArrow(verify, "node long, links long, root long")
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.llm.arrays import as_lists, equal_runs, ranges, run_of, sliding_hashes
-from siftline.llm.documents import KEY, join_measured, keyed_texts, map_texts, parts
+from siftline.llm.documents import KEY, join_findings, join_measured, keyed_texts, map_texts, parts
 from siftline.llm.passage_automata import repeated_words, window_starts
 from siftline.llm.words import Words, text_chunks
 from siftline.operators.joins import join_null_safe
@@ -69,7 +69,7 @@ def remove_repeated_passages(
             yield pa.record_batch(columns, ["doc_id", "n_words", "n_removed", "text"])
 
     spans = repeated_spans(documents, window_words, shard_bytes)
-    marked = join_measured(spread(keyed_texts(documents)), spans, KEY, "left")
+    marked = join_findings(spread(keyed_texts(documents)), spans, "left")
     cleaned = map_texts(marked, remove, "doc_id long, n_words long, n_removed long, text binary", keep_partitions=True)
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
@@ -128,7 +128,7 @@ def _excerpts(texts: DataFrame, window_words: int, anchor_words: int) -> DataFra
         .select(*KEY, _merged_runs(F.col("runs"), window_words).alias("routes")),
         "routes",
     )
-    routed = join_null_safe(join_measured(texts, routes.select(*KEY), KEY, "left_semi"), routes, KEY)
+    routed = join_null_safe(join_findings(texts, routes.select(*KEY), "left_semi"), routes, KEY)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
