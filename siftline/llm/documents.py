@@ -56,17 +56,19 @@ def join_measured(
     return join_null_safe(rows, side, keys, how)
 
 
-def join_findings(rows: DataFrame, findings: DataFrame | Measured, how: str = "inner") -> DataFrame:
-    """Join findings to whole documents by ``KEY``, moving as few texts as their number allows.
+def join_findings(
+    rows: DataFrame, findings: DataFrame | Measured, how: str = "inner", keys: Sequence[str] = KEY
+) -> DataFrame:
+    """Join findings to whole documents null-safely, on ``keys`` of equal types, and move few of the texts.
 
     Where the findings are too large to broadcast, a Bloom filter of their keys is, and only the rows that pass it are
     shuffled. A left or anti join reads the other rows in a second scan, so ``rows`` must be the same each time.
     """
     findings = materialize(findings)
     if findings.fits_broadcast or findings.rows > MAX_USEFUL_KEYS:
-        return join_measured(rows, findings, KEY, how)
-    possible, unmatched = split_by_keys(rows, findings, KEY)
-    joined = join_measured(possible, findings, KEY, how)
+        return join_measured(rows, findings, keys, how)
+    possible, unmatched = split_by_keys(rows, findings, keys)
+    joined = join_measured(possible, findings, keys, how)
     return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.errors import InputError
-from siftline.llm.documents import join_measured, parts, whole_text
+from siftline.llm.documents import join_findings, parts, whole_text
 from siftline.operators.joins import lookup_join
 from siftline.sources.tables import small_table
 from siftline.workspace import TASK_BYTES, materialize, store
@@ -131,13 +131,13 @@ def _distinct_rows(documents: DataFrame, seed: int) -> tuple[DataFrame, int]:
     if not shared_ids.rows:
         return rows.drop("doc_id"), 1
     merged = store(
-        join_measured(rows, shared_ids, ["doc_id"], "left_semi")
+        join_findings(rows, shared_ids, "left_semi", ["doc_id"])
         .groupBy("source", F.sha2(F.to_json("row", _EXACT_TIMES), 256).alias("digest"))
         .agg(F.any_value("row").alias("row"), F.sum("repeats").alias("repeats"))
         .select("source", F.xxhash64(F.lit(seed), "digest").alias("draw"), "row", "repeats"),
         "repeated-rows",
     )
-    single = join_measured(rows, shared_ids, ["doc_id"], "left_anti").drop("doc_id")
+    single = join_findings(rows, shared_ids, "left_anti", ["doc_id"]).drop("doc_id")
     return single.unionByName(merged), merged.agg(F.max("repeats")).first()[0]
 
 

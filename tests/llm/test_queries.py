@@ -80,7 +80,22 @@ def test_empty_tables_give_empty_results_and_sql_operators_call_no_python(spark,
     assert not any(word in plans for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
 
 
-def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, corpus, tmp_path):
+def test_results_are_the_same_after_all_shuffle_output_and_cached_blocks_are_lost(spark, small_tables):
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(lambda query: query(spark, small_tables), OTHERS + SQL_ONLY))
+        before = list(pool.map(lambda result: result.collect(), results))
+        # In a local session all tasks run on the one executor whose id the environment holds.
+        environment = spark.sparkContext._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        after = list(pool.map(lambda result: result.collect(), results))
+    for first, second in zip(before, after):
+        assert first
+        assert_same_rows(second, first)
+
+
+def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, corpus, tmp_path, either_plan):
     # "grumble" stands in for an insult.
     toxic = [(n, f"{prose(n, 20)} grumble {prose(-n - 1_000, 20)} grumble") for n in range(40)]
     clean = [(n, prose(n, 42)) for n in range(40, 200)]
