@@ -21,10 +21,11 @@ from siftline.sources.tables import spread
 # Quoted fields may hold line breaks, which makes each file the work of one task. Where the input never has
 # any, set this to false in the session, and Spark splits large files.
 MULTILINE_SETTING = "spark.siftline.csvMultiline"
-# Where each file is read by its own header, this many other columns may stand before and among the wanted ones.
+# In a stream, this many other columns may stand before and among the wanted ones. A batch read widens as needed.
 SPARE_COLUMNS_SETTING = "spark.siftline.csvSpareColumns"
 DEFAULT_SPARE_COLUMNS = 16
 UNFIT_FILE = "_unfit_file"
+_MAYBE_BEYOND = f" (unless they lie further right than {SPARE_COLUMNS_SETTING} reaches)"
 
 _READ_OPTIONS = {
     "header": True,
@@ -83,27 +84,45 @@ def scan_csv[Result](spark: SparkSession, path: str, schema: str, consume: Calla
     missing, or a column of any file. The rows of a few large files are dealt to all cores once they are parsed.
     """
     try:
-        return consume(spread(read_csv(spark, path, schema)))
+        by_shared_header = read_csv(spark, path, schema)
+    except InputError:
+        # Among several files, the slower read tells which one is at fault.
+        if len(read_csv(spark, path).inputFiles()) > 1:
+            _read_mixed_headers(spark, path, schema)
+        raise
+    try:
+        return consume(spread(by_shared_header))
     except (Py4JJavaError, PySparkException) as failure:
         if "CSV header" not in str(failure):
             raise
-    rows = read_by_own_headers(spark, spark.read, path, schema)
-    if unfit := rows.where(F.isnotnull(UNFIT_FILE)).first():
-        raise InputError(unfit[UNFIT_FILE])
-    return consume(spread(rows.drop(UNFIT_FILE)))
+    return consume(spread(_read_mixed_headers(spark, path, schema)))
+
+
+def _read_mixed_headers(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Each file by its own header, as far to the right as it takes. Fails with the name of one that lacks a column."""
+    widening = 1
+    while True:
+        rows = read_by_own_headers(spark, spark.read, path, schema, widening)
+        unfit = rows.where(F.isnotnull(UNFIT_FILE)).first()
+        if unfit is None:
+            return rows.drop(UNFIT_FILE)
+        if not unfit[UNFIT_FILE].endswith(_MAYBE_BEYOND):
+            raise InputError(unfit[UNFIT_FILE])
+        widening *= 4
 
 
 def read_by_own_headers(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, schema: str
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, schema: str, widening: int = 1
 ) -> DataFrame:
     """The columns of ``schema`` from a table or stream of files whose headers may all differ.
 
     A file that lacks a column gives one row only, whose ``UNFIT_FILE`` says so. Spark parses the files by position
-    and delivers each from its first line on; Python only picks whole Arrow columns by that line.
+    and delivers each from its first line on; Python only picks whole Arrow columns by that line. It sees the wanted
+    and the spare columns, times ``widening``, and says so if a header fills them all and still lacks a wanted one.
     """
     fields = StructType.fromDDL(schema)
     names, outputs = fields.names, [*fields.names, UNFIT_FILE]
-    width = len(names) + int(spark.conf.get(SPARE_COLUMNS_SETTING, str(DEFAULT_SPARE_COLUMNS)))
+    width = widening * (len(names) + int(spark.conf.get(SPARE_COLUMNS_SETTING, str(DEFAULT_SPARE_COLUMNS))))
 
     def pick_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, header, missing = None, [], []
@@ -115,7 +134,8 @@ def read_by_own_headers(
                     header[0] = (header[0] or "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}").strip('"')
                     rows, missing = rows[1:], sorted(set(names) - set(header))
                     if missing:
-                        complaint = pa.array([f"Missing columns in {file}: {', '.join(missing)}"])
+                        doubt = "" if header[-1] is None else _MAYBE_BEYOND
+                        complaint = pa.array([f"Missing columns in {file}: {', '.join(missing)}{doubt}"])
                         yield pa.record_batch([pa.nulls(1, pa.string())] * len(names) + [complaint], outputs)
                 if not missing:
                     picked = [rows.column(header.index(name)) for name in names]

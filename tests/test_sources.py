@@ -116,3 +116,17 @@ def test_a_cluster_must_name_its_shared_folder(master):
 def test_measuring_counts_long_text(table):
     measured = workspace.materialize(table("cell string", ("x" * 1_000_000,), (None,)))
     assert measured.rows == 2 and measured.size_bytes > 1_000_000
+
+
+def test_wanted_columns_are_found_behind_hundreds_of_others(spark, tmp_path):
+    others = ",".join(f"other_{number}" for number in range(200))
+    (tmp_path / "narrow.csv").write_text("name,amount\nfirst,1\n")
+    (tmp_path / "wide.csv").write_text(f"amount,{others},name\n2,{others},second\n")
+
+    def read() -> list:
+        return scan_csv(spark, str(tmp_path), "name string, amount int", lambda rows: rows.collect())
+
+    assert sorted(read()) == [("first", 1), ("second", 2)]
+    (tmp_path / "lacking.csv").write_text(f"amount,{others}\n3,{others}\n")
+    with pytest.raises(InputError, match=r"lacking\.csv: name$"):
+        read()
