@@ -3,9 +3,11 @@
 import asyncio
 import inspect
 import json
+from collections import deque
 from collections.abc import Awaitable, Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Any
 
 import pyarrow as pa
@@ -26,6 +28,10 @@ _OUTCOME_ARROW = pa.struct({"ok": pa.bool_(), "attempts": pa.int32(), "body": pa
 
 # A key that pauses before a retry holds no call slot, so more keys are under way than there are slots.
 _KEYS_PER_SLOT = 4
+# A task reads this far beyond a batch before it waits for that batch's slowest key, so the other slots have work.
+_KEYS_AHEAD_PER_SLOT = 32
+# Turning rows into dicts holds up the calls in flight, so it is done for a few at a time.
+_ROWS_PER_CONVERSION = 256
 
 
 class ServiceFault(Exception):
@@ -79,12 +85,9 @@ def fetch_keys(requests: DataFrame, key: str, lookup: Lookup, policy: FetchPolic
     tasks = min(policy.max_in_flight, requests.sparkSession.sparkContext.defaultParallelism)
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with asyncio.Runner() as runner:
-            runner.get_loop().set_default_executor(ThreadPoolExecutor(policy.max_in_flight))
-            for batch in batches:
-                slots = len(range(batch["_task"][0].as_py(), policy.max_in_flight, tasks))
-                outcomes = runner.run(_fetch_batch(batch.drop_columns("_task").to_pylist(), lookup, policy, slots))
-                yield pa.RecordBatch.from_struct_array(outcomes).add_column(0, key, batch[key])
+        for number, own in groupby(batches, lambda batch: batch["_task"][0].as_py()):
+            slots = len(range(number, policy.max_in_flight, tasks))
+            yield from _fetch_batches((batch.drop_columns("_task") for batch in own), key, lookup, policy, slots)
 
     # Keys are dealt to slots and slots to tasks, so every slot is used and a task with more slots gets more keys.
     task = F.pmod(F.hash(key), F.lit(policy.max_in_flight)) % tasks
@@ -121,23 +124,68 @@ def failures_by_error(outcomes: DataFrame) -> DataFrame:
     return outcomes.where("NOT ok").groupBy("error").agg(*figures, F.col("error").isin(*RETRYABLE).alias("retryable"))
 
 
-async def _fetch_batch(requests: list[dict], lookup: Lookup, policy: FetchPolicy, slots: int) -> pa.StructArray:
-    outcomes: list[tuple | None] = [None] * len(requests)
-    waiting, free_slots = enumerate(requests), asyncio.Semaphore(slots)
+def _fetch_batches(
+    batches: Iterator[pa.RecordBatch], key: str, lookup: Lookup, policy: FetchPolicy, slots: int
+) -> Iterator[pa.RecordBatch]:
+    """The outcomes of each batch, in order. Later batches take over the slots that an earlier one no longer needs.
+
+    The calls run in a thread of their own, so none runs out of time while the task reads or writes rows.
+    """
+    workers = slots * _KEYS_PER_SLOT
+    free_slots, free_workers, ended = asyncio.Semaphore(slots), asyncio.Semaphore(workers), asyncio.Event()
+    started: deque[tuple[int, Future]] = deque()
+
+    async def fetch_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        outcomes: list[tuple | None] = [None] * len(batch)
+        waiting = enumerate(_requests(batch))
+
+        async def work() -> None:
+            async with free_workers:
+                for position, request in waiting:
+                    if ended.is_set():
+                        break
+                    outcomes[position] = await _fetch_key(request, lookup, policy, free_slots)
+
+        await asyncio.gather(*(work() for _ in range(min(workers, len(batch)))))
+        return pa.RecordBatch.from_struct_array(pa.array(outcomes, _OUTCOME_ARROW)).add_column(0, key, batch[key])
+
+    def oldest_outcomes(running: Future) -> pa.RecordBatch:
+        _, outcomes = started.popleft()
+        wait([outcomes, running], return_when=FIRST_COMPLETED)
+        # The loop ends early only by an error, which must fail the task instead of leaving it waiting.
+        return (running if running.done() else outcomes).result()
+
+    loop, keys_read = asyncio.new_event_loop(), 0
+    loop.set_default_executor(ThreadPoolExecutor(policy.max_in_flight))
+    with ThreadPoolExecutor(1) as thread:
+        running = thread.submit(asyncio.run, ended.wait(), loop_factory=lambda: loop)
+        try:
+            for batch in batches:
+                keys_read += len(batch)
+                started.append((keys_read, asyncio.run_coroutine_threadsafe(fetch_batch(batch), loop)))
+                while keys_read - started[0][0] >= slots * _KEYS_AHEAD_PER_SLOT:
+                    yield oldest_outcomes(running)
+            while started:
+                yield oldest_outcomes(running)
+        finally:
+            if not running.done():
+                loop.call_soon_threadsafe(ended.set)
+
+
+def _requests(batch: pa.RecordBatch) -> Iterator[dict]:
+    for start in range(0, len(batch), _ROWS_PER_CONVERSION):
+        yield from batch.slice(start, _ROWS_PER_CONVERSION).to_pylist()
 
-    async def work() -> None:
-        for position, request in waiting:
-            attempt, body, error = 0, None, TIMEOUT
-            while error in RETRYABLE and attempt < policy.max_attempts:
-                if attempt:
-                    await asyncio.sleep(policy.pause_after(attempt))
-                attempt += 1
-                async with free_slots:
-                    body, error = await _call(lookup, request, attempt, policy.timeout_seconds)
-            outcomes[position] = (error is None, attempt, body, error)
 
-    await asyncio.gather(*(work() for _ in range(slots * _KEYS_PER_SLOT)))
-    return pa.array(outcomes, _OUTCOME_ARROW)
+async def _fetch_key(request: dict, lookup: Lookup, policy: FetchPolicy, free_slots: asyncio.Semaphore) -> tuple:
+    attempt, body, error = 0, None, TIMEOUT
+    while error in RETRYABLE and attempt < policy.max_attempts:
+        if attempt:
+            await asyncio.sleep(policy.pause_after(attempt))
+        attempt += 1
+        async with free_slots:
+            body, error = await _call(lookup, request, attempt, policy.timeout_seconds)
+    return error is None, attempt, body, error
 
 
 async def _call(lookup: Lookup, request: dict, attempt: int, timeout: float) -> tuple[str | None, str | None]:

@@ -27,6 +27,14 @@ def items(spark):
     return spark.range(1, 61).toDF("item_id")
 
 
+@pytest.fixture
+def short_batches(spark):
+    """Rows reach Python five at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def shop(flaky_every: int = 7, unpriced_every: int = 11):
     """Some items drop their first connection, and some have a negative price."""
 
@@ -104,6 +112,33 @@ def test_every_slot_is_used(spark, tmp_path):
     assert fetch_keys(spark.range(300), "id", waits_for_ten, policy).where("ok").count() == 300
 
 
+def test_a_pausing_key_does_not_hold_up_later_batches(spark, short_batches):
+    made = []
+
+    async def drops_the_first_call(request, attempt):
+        made.append(request["id"])
+        if len(made) == 1:
+            raise ConnectionError
+        return f"call {len(made)}"
+
+    policy = FetchPolicy(max_in_flight=1, timeout_seconds=30, first_pause_seconds=2)
+    outcomes = fetch_keys(spark.range(20), "id", drops_the_first_call, policy).collect()
+    assert sorted(row["id"] for row in outcomes) == list(range(20))
+    assert [row["body"] for row in outcomes if row["attempts"] == 2] == ["call 21"]
+
+
+def test_overlapping_batches_share_the_limit_and_keep_their_own_answers(spark, short_batches, tmp_path):
+    async def uneven(request, attempt):
+        await asyncio.sleep(request["item_id"] % 5 / 500)
+        return str(request["item_id"])
+
+    keys, policy = spark.range(200).toDF("item_id"), FetchPolicy(max_in_flight=2, timeout_seconds=30)
+    outcomes = fetch_keys(keys, "item_id", logged(uneven, tmp_path / "calls"), policy)
+    assert_same_rows(outcomes, [(item, True, 1, str(item), None) for item in range(200)])
+    moments = sorted(moment for _, start, end in calls(tmp_path / "calls") for moment in ((start, 1), (end, -1)))
+    assert len(moments) == 400 and max(itertools.accumulate(step for _, step in moments)) <= 2
+
+
 @pytest.mark.parametrize("is_async", [True, False])
 def test_no_answer_of_a_plain_or_async_lookup_fails_the_job(items, is_async):
     def plain(request, attempt):
