@@ -11,10 +11,15 @@ from siftline.errors import InputError
 from siftline.functions.text import MISSING_WORDS
 from siftline.sources.csv_files import MULTILINE_SETTING, read_csv, scan_csv, write_csv
 from siftline.sources.export import compare_copies
+from siftline.sources.replay import as_csv_files
 from siftline.sources.snapshots import Snapshots
 from tests.support import assert_same_rows, write_csv_file
 
 
+def rows_in_fullest_file(frame) -> int:
+    return frame.groupBy("_metadata.file_path").count().agg({"count": "max"}).first()[0]
+
+
 def test_any_text_survives_a_csv_round_trip(table, tmp_path):
     chance = random.Random(6)
     pieces = ["", " ", "\t", ",", '"', "'", "\\", "\n", "\r", "\r\n", "#", "\0", "NaN", "null", "가", "\N{SEEDLING}"]
@@ -68,6 +73,21 @@ def test_one_file_with_quoted_line_breaks_is_shared_among_tasks_once_parsed(spar
     assert len({row[2] for row in rows}) == spark.sparkContext.defaultParallelism
 
 
+def test_a_long_table_is_written_as_csv_files_that_each_suit_one_task(spark, large_plans, tmp_path):
+    long = spark.range(10_000).selectExpr("id", "concat('a,\n', id) AS note")
+    for copy in (write_csv(long, str(tmp_path / "csv")), read_csv(spark, as_csv_files(long), long.schema)):
+        assert_same_rows(copy, long)
+        assert rows_in_fullest_file(copy) <= 100
+
+
+def test_wide_rows_make_shorter_csv_files(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "TASK_BYTES", 100_000)
+    wide = spark.range(400).selectExpr("id", "repeat('x', 10000) AS note")
+    copy = read_csv(spark, as_csv_files(wide), wide.schema)
+    assert_same_rows(copy, wide)
+    assert rows_in_fullest_file(copy) < 10
+
+
 def test_only_earlier_output_is_replaced(table, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for occupied in (tmp_path, tmp_path / "notes.txt"):
