@@ -11,7 +11,7 @@ from siftline.errors import InputError
 from siftline.functions.text import MISSING_WORDS
 from siftline.sources.csv_files import MULTILINE_SETTING, read_csv, scan_csv, write_csv
 from siftline.sources.export import compare_copies
-from siftline.sources.replay import as_csv_files
+from siftline.sources.replay import as_csv_files, replay
 from siftline.sources.snapshots import Snapshots
 from tests.support import assert_same_rows, write_csv_file
 
@@ -88,6 +88,18 @@ def test_wide_rows_make_shorter_csv_files(spark, monkeypatch):
     assert rows_in_fullest_file(copy) < 10
 
 
+def test_long_deliveries_arrive_as_csv_files_that_each_suit_one_task(spark, large_plans):
+    long, sources = spark.range(10_000).selectExpr("id", "concat('a,\\n', id) AS note"), []
+
+    def start(source, output):
+        return SimpleNamespace(awaitTermination=lambda: sources.append(source))
+
+    replay(long, start)
+    arrived = read_csv(spark, f"{sources[-1]}/*", long.schema)
+    assert_same_rows(arrived, long)
+    assert len(sources) == 3 and rows_in_fullest_file(arrived) <= 100
+
+
 def test_only_earlier_output_is_replaced(table, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for occupied in (tmp_path, tmp_path / "notes.txt"):
